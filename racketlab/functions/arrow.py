@@ -31,8 +31,8 @@ def from_numpy(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], values.ravel())
 
 
-def from_vectors(vectors: Sequence[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, vectors)]), np.concatenate(vectors))
+def from_vectors(vectors: Sequence[np.ndarray], is_null: pa.Array | None = None) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, vectors)]), np.concatenate(vectors), mask=is_null)
 
 
 def map_matrix(function: Callable[..., np.ndarray], *columns: Column | str) -> Column:
@@ -47,11 +47,13 @@ def map_matrix(function: Callable[..., np.ndarray], *columns: Column | str) -> C
 
 
 def map_vectors(function: Callable[..., np.ndarray], *columns: Column | str) -> Column:
-    """An ``array<double>`` column holding ``function`` of each row's arrays, which may differ in length."""
+    """An ``array<double>`` column holding ``function`` of each row's arrays of any length; null if one is null."""
     ship_package(SparkSession.active())
 
     @F.arrow_udf("array<double>")
     def on_batch(*batch: pa.Array) -> pa.Array:
-        return from_vectors(list(map(function, *map(to_vectors, batch))))
+        is_null = np.any([to_numpy(column.is_null()) for column in batch], axis=0)
+        results = map(function, *(to_vectors(column.filter(~is_null)) for column in batch))
+        return from_vectors([np.empty(0) if skipped else next(results) for skipped in is_null], pa.array(is_null))
 
     return on_batch(*columns)

@@ -1,0 +1,197 @@
+"""Growing bootstrapped Gini trees over sharded rows, as in PLANET (Panda et al., 2009).
+
+Roots and large nodes are split from histograms that Spark merges across all shards, a level of all trees per scan.
+Once a node is small, its rows are shuffled to one task, which finishes its subtree. Both ways give the same splits.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from racketlab.functions.arrow import to_numpy
+from racketlab.functions.numeric import SEED, scrambled, uniform
+from racketlab.models import splits
+from racketlab.models.shards import MAX_SHARD_ROWS, Shard, Shards, packed_row, unpack
+from racketlab.models.trees import NODE_SCHEMA, Trees, batches
+from racketlab.runtime import parallelism
+from racketlab.schema import CLASSES
+
+# Bounds a tree of unlimited depth, and so the model that is broadcast, on any amount of data.
+MAX_LEAVES = 8_192
+NODES_PER_BUNDLE = 64
+SAMPLED_ROWS_AT_ONCE = 1 << 18
+
+POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    n_estimators: int = 100
+    max_depth: int | None = None
+    max_features: str | float = "sqrt"
+    min_samples_leaf: int = 1
+
+    @property
+    def depth_limit(self) -> int:
+        return self.max_depth or MAX_LEAVES
+
+
+@dataclass(frozen=True)
+class Gini:
+    """Judges nodes whose totals are the weights of the three classes."""
+
+    settings: ForestSettings
+    n_features: int
+
+    @property
+    def max_depth(self) -> int:
+        return self.settings.depth_limit
+
+    def score(self, totals: np.ndarray, tree: np.ndarray | None = None) -> np.ndarray:
+        return np.einsum("k...,k...->...", totals, totals) / np.maximum(totals.sum(axis=0), 1)
+
+    def is_large_enough(self, totals: np.ndarray, tree: np.ndarray) -> np.ndarray:
+        return totals.sum(axis=0) >= self.settings.min_samples_leaf
+
+    def need(self, totals: np.ndarray) -> np.ndarray:
+        return np.maximum(totals.sum(axis=0) - self.score(totals), 0)
+
+    def candidates(self, leaves: Trees) -> np.ndarray:
+        share = self.settings.max_features
+        count = math.isqrt(self.n_features) if share == "sqrt" else max(1, int(share * self.n_features))
+        return leaves.shuffled_features(self.n_features)[:, :count]
+
+
+def bootstrap_counts(ids: np.ndarray, trees: np.ndarray) -> np.ndarray:
+    """How often each tree drew each row: Poisson with mean 1, the limit of drawing n of n rows with replacement."""
+    return np.searchsorted(POISSON_CDF, uniform(scrambled(trees[:, None], SEED), ids))
+
+
+def grow_forest(shards: Shards, gini: Gini, held_out_fold: int | None = None, task_rows: int = MAX_SHARD_ROWS) -> Trees:
+    """Grow all trees on the rows outside ``held_out_fold``. A node of at most ``task_rows`` counts as small."""
+    numbers = np.arange(gini.settings.n_estimators)
+    trees = Trees.leaves(numbers, depth=0, key=scrambled(numbers, -SEED), budget=MAX_LEAVES, totals=0)
+    large, small = trees.roots, np.arange(0)
+    while len(large):
+        n_before = len(trees)
+        trees = _OpenLeaves(trees, large, gini, held_out_fold).split_from_histograms(shards)
+        children = np.arange(n_before, len(trees))
+        children = children[splits.can_split(trees, children, gini)]
+        is_large = trees.totals[children].sum(axis=1) > task_rows
+        large, small = children[is_large], np.append(small, children[~is_large])
+    if len(small) == 0:
+        return trees
+    by_tree = small[np.argsort(trees.tree[small], kind="stable")]
+    return _OpenLeaves(trees, by_tree, gini, held_out_fold).finish_in_tasks(shards, task_rows)
+
+
+class _Sampled(NamedTuple):
+    """Rows of a shard that reach the leaves of one bundle: which leaf of it, and how often its tree drew the row."""
+
+    bundle: int
+    rows: np.ndarray
+    slots: np.ndarray
+    counts: np.ndarray
+
+
+@dataclass(frozen=True)
+class _OpenLeaves:
+    """The leaves that one Spark job grows. Neighbouring leaves form bundles, which are the unit of shuffling."""
+
+    trees: Trees
+    nodes: np.ndarray
+    gini: Gini
+    held_out_fold: int | None
+
+    def split_from_histograms(self, shards: Shards) -> Trees:
+        bundles = self._bundles(shards, np.ones(len(self.nodes)), NODES_PER_BUNDLE)
+
+        def partial_histograms(shard: Shard) -> Iterator[pa.RecordBatch]:
+            for bundle, rows, slots, counts in self._sampled(shard, bundles):
+                features = self.gini.candidates(self.trees.stubs(bundles[bundle]))
+                sums = splits.histograms(shard.x, rows, slots, _class_weights(shard.labels[rows], counts), features)
+                yield packed_row(bundle=bundle, sums=_narrow(sums))
+
+        def split(stubs: Trees, partials: Iterator[dict]) -> Trees:
+            sums = sum(unpack(partial["sums"]).astype(np.float64) for partial in partials)
+            return splits.split(stubs, self.gini.candidates(stubs), sums, self.gini)
+
+        return self._grow_bundles(shards.emit(partial_histograms, "bundle bigint, sums binary"), bundles, split)
+
+    def finish_in_tasks(self, shards: Shards, task_rows: int) -> Trees:
+        bundles = self._bundles(shards, self.trees.totals[self.nodes].sum(axis=1), task_rows)
+
+        def rows_of_leaves(shard: Shard) -> Iterator[pa.RecordBatch]:
+            for bundle, rows, slots, counts in self._sampled(shard, bundles):
+                is_sent = np.bincount(rows, minlength=len(shard.ids)) > 0  # Once, however many trees drew it.
+                entries = np.stack([np.cumsum(is_sent)[rows] - 1, slots, counts, shard.labels[rows]])
+                yield packed_row(bundle=bundle, bins=shard.x[is_sent], entries=_narrow(entries))
+
+        def finish(stubs: Trees, pieces: Iterator[dict]) -> Trees:
+            bins, entries = zip(*((unpack(piece["bins"]), unpack(piece["entries"])) for piece in pieces), strict=True)
+            rows, slots, counts, labels = np.concatenate(entries, axis=1, dtype=np.int64)
+            rows += np.repeat(np.cumsum([0, *map(len, bins[:-1])]), [piece.shape[1] for piece in entries])
+            return splits.grow(stubs, np.concatenate(bins), rows, slots, _class_weights(labels, counts), self.gini)
+
+        pieces = shards.emit(rows_of_leaves, "bundle bigint, bins binary, entries binary")
+        return self._grow_bundles(pieces, bundles, finish)
+
+    def _bundles(self, shards: Shards, costs: np.ndarray, limit: int) -> list[np.ndarray]:
+        """Runs of the leaves that cost about ``limit`` each, or less if that is needed to occupy every core."""
+        limit = min(limit, costs.sum() / shards.frame.sparkSession.sparkContext.defaultParallelism)
+        return np.split(self.nodes, np.flatnonzero(np.diff((np.cumsum(costs) - costs) // limit)) + 1)
+
+    def _sampled(self, shard: Shard, bundles: list[np.ndarray]) -> Iterator[_Sampled]:
+        place_of = np.full(len(self.trees), len(self.nodes))
+        place_of[self.nodes] = np.arange(len(self.nodes))
+        place_of = _narrow(place_of)
+        starts = np.cumsum([0, *map(len, bundles)])
+        roots, fitted = np.unique(self.trees.tree[self.nodes]), np.flatnonzero(shard.folds != self.held_out_fold)
+        for few in batches(len(roots), len(fitted), SAMPLED_ROWS_AT_ONCE):
+            counts = bootstrap_counts(shard.ids[fitted], roots[few])
+            tree, drawn = np.nonzero(counts)
+            rows, counts = fitted[drawn], counts[tree, drawn]
+            places = place_of[self.trees.descend(shard.x, rows, roots[few][tree])]
+            order = np.argsort(places, kind="stable")
+            borders = np.searchsorted(places[order], starts)
+            for bundle in np.flatnonzero(np.diff(borders)).tolist():
+                found = order[borders[bundle] : borders[bundle + 1]]
+                yield _Sampled(bundle, rows[found], places[found] - starts[bundle], counts[found])
+
+    def _grow_bundles(
+        self, pieces: DataFrame, bundles: list[np.ndarray], grow: Callable[[Trees, Iterator[dict]], Trees]
+    ) -> Trees:
+        """Bring each bundle's pieces together, grow its leaves from them, and graft the results onto the trees."""
+
+        def on_bundle(key: tuple[pa.Scalar, ...], arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bundle, rows = key[0].as_py(), (row for batch in arriving for row in batch.to_pylist())
+            grown = grow(self.trees.stubs(bundles[bundle]), rows).to_arrow()
+            yield from grown.append_column("bundle", pa.repeat(bundle, len(grown))).to_batches()
+
+        nodes = (
+            pieces.withColumn("bundle", F.col("bundle").cast("int"))
+            .repartitionById(min(len(bundles), parallelism(pieces.sparkSession)), "bundle")
+            .groupBy("bundle")
+            .applyInArrow(on_bundle, f"{NODE_SCHEMA}, bundle bigint")
+            .toArrow()
+            .sort_by("bundle")
+        )
+        found, starts, sizes = np.unique(to_numpy(nodes["bundle"]), return_index=True, return_counts=True)
+        return self.trees.graft(
+            (bundles[bundle], Trees.from_arrow(nodes.slice(start, size)))
+            for bundle, start, size in zip(found, starts, sizes, strict=True)
+        )
+
+
+def _class_weights(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.eye(len(CLASSES)).take(labels, axis=0) * counts[:, None]
+
+
+def _narrow(whole_numbers: np.ndarray) -> np.ndarray:
+    return whole_numbers.astype(np.min_scalar_type(int(whole_numbers.max())))

@@ -1,0 +1,123 @@
+"""Choosing splits from histograms, for the forest and the boosted trees alike."""
+
+from dataclasses import replace
+from typing import Protocol
+
+import numpy as np
+
+from racketlab.functions.numeric import scrambled
+from racketlab.models.trees import N_BINS, N_STATISTICS, Trees, batches
+
+MIN_GAIN = 1e-9
+ENTRIES_AT_ONCE = 8_192
+THRESHOLDS_AT_ONCE = 16_384
+
+# Multiplying by this sums bins from the left, several times faster than ``cumsum`` does for so few.
+CUMULATE = np.triu(np.ones((N_BINS, N_BINS)))
+
+
+class Criterion(Protocol):
+    """How a learner judges nodes. Totals come with the statistics on their first axis and the nodes on the second."""
+
+    max_depth: float
+
+    def score(self, totals: np.ndarray, tree: np.ndarray) -> np.ndarray:
+        """What a split should raise."""
+
+    def is_large_enough(self, totals: np.ndarray, tree: np.ndarray) -> np.ndarray:
+        """Whether such a node may exist."""
+
+    def need(self, totals: np.ndarray) -> np.ndarray:
+        """How much is left to explain; children divide their parent's budget in this proportion."""
+
+    def candidates(self, leaves: Trees) -> np.ndarray:
+        """The features on which each leaf may be split."""
+
+
+def can_split(trees: Trees, nodes: np.ndarray, criterion: Criterion) -> np.ndarray:
+    totals = trees.totals[nodes].T
+    has_room = (trees.budget[nodes] > 1) & (trees.depth[nodes] < criterion.max_depth)
+    return has_room & (criterion.need(totals) > MIN_GAIN) & criterion.is_large_enough(totals / 2, trees.tree[nodes])
+
+
+def histograms(
+    bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, statistics: np.ndarray, features: np.ndarray
+) -> np.ndarray:
+    """Sum the statistics of ``rows`` by their leaf's slot, that leaf's candidate features, and bin."""
+    n_slots, width = features.shape
+    cells = features.take(slots, axis=0)
+    cells += (rows * bins.shape[1])[:, None]
+    found = bins.ravel().take(cells)
+    np.arange(0, features.size * N_BINS, N_BINS).reshape(n_slots, width).take(slots, axis=0, out=cells, mode="clip")
+    cells += found
+    sums = np.empty((N_STATISTICS, features.size * N_BINS))
+    for total, values in zip(sums, statistics.T, strict=True):
+        used = slice(None) if values.all() else np.flatnonzero(values)
+        total[:] = np.bincount(cells[used].ravel(), np.repeat(values[used], width), len(total))
+    return sums.reshape(N_STATISTICS, n_slots, width, N_BINS)
+
+
+def split(leaves: Trees, features: np.ndarray, sums: np.ndarray, criterion: Criterion) -> Trees:
+    """``leaves`` with the best split that their histograms show, followed by the new children."""
+    below = (sums.reshape(-1, N_BINS) @ CUMULATE).reshape(N_STATISTICS, len(leaves), -1)
+    totals = below[:, :, -1]
+    best = np.concatenate(
+        [
+            _merit(below[:, few], totals[:, few, None], leaves.tree[few, None], criterion).argmax(axis=1)
+            for few in batches(len(leaves), below.shape[2], THRESHOLDS_AT_ONCE)
+        ]
+    )
+    left = below[:, np.arange(len(leaves)), best]
+    unsplit = criterion.score(totals, leaves.tree)
+    parents = np.flatnonzero(_merit(left, totals, leaves.tree, criterion) > unsplit * (1 + MIN_GAIN) + MIN_GAIN)
+
+    best, left, right, budget = best[parents], left[:, parents], (totals - left)[:, parents], leaves.budget[parents]
+    left_need, right_need = criterion.need(left) + MIN_GAIN, criterion.need(right) + MIN_GAIN
+    left_budget = np.clip(np.rint(budget * left_need / (left_need + right_need)), 1, budget - 1)
+    children = Trees.leaves(
+        tree=np.repeat(leaves.tree[parents], 2),
+        depth=np.repeat(leaves.depth[parents] + 1, 2),
+        key=scrambled(leaves.key[parents, None], np.array([-1, -2])).ravel(),
+        budget=np.column_stack([left_budget, budget - left_budget]).ravel(),
+        totals=np.stack([left.T, right.T], axis=1).reshape(-1, N_STATISTICS),
+    )
+    grown = Trees.joined([replace(leaves, totals=totals.T), children])
+    grown.feature[parents], grown.threshold[parents] = features[parents, best // N_BINS], best % N_BINS
+    grown.left[parents] = len(leaves) + 2 * np.arange(len(parents))
+    return grown
+
+
+def grow(
+    stubs: Trees, bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, statistics: np.ndarray, criterion: Criterion
+) -> Trees:
+    """Grow stubs from rows that are at hand, a few stubs at a time so that their histograms stay small."""
+    order, sizes = np.argsort(slots, kind="stable"), np.bincount(slots, minlength=len(stubs))
+    ends = np.cumsum(sizes)
+    parts = []
+    for few in np.split(np.arange(len(stubs)), np.flatnonzero(np.diff(ends // ENTRIES_AT_ONCE)) + 1):
+        own = order[ends[few[0]] - sizes[few[0]] : ends[few[-1]]]
+        parts.append((few, _grow(stubs.stubs(few), bins, rows[own], slots[own] - few[0], statistics[own], criterion)))
+    return stubs.graft(parts)
+
+
+def _merit(left: np.ndarray, totals: np.ndarray, tree: np.ndarray, criterion: Criterion) -> np.ndarray:
+    right = totals - left
+    is_allowed = criterion.is_large_enough(left, tree) & criterion.is_large_enough(right, tree)
+    return (criterion.score(left, tree) + criterion.score(right, tree)) * is_allowed
+
+
+def _grow(
+    trees: Trees, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, statistics: np.ndarray, criterion: Criterion
+) -> Trees:
+    frontier = np.arange(len(trees))
+    while len(frontier := frontier[can_split(trees, frontier, criterion)]):
+        slot_of = np.full(len(trees), -1)
+        slot_of[frontier] = np.arange(len(frontier))
+        live = np.flatnonzero(slot_of[nodes] >= 0)
+        rows, nodes, statistics = rows[live], nodes[live], statistics.take(live, axis=0)
+        leaves = trees.stubs(frontier)
+        features = criterion.candidates(leaves)
+        sums = histograms(bins, rows, slot_of[nodes], statistics, features)
+        trees = trees.graft([(frontier, split(leaves, features, sums, criterion))])
+        nodes, frontier = trees.descend(bins, rows, nodes, levels=1), np.arange(len(slot_of), len(trees))
+    return trees

@@ -35,7 +35,7 @@ def swing_intervals(predictions: DataFrame, keys: Sequence[str] = RUN, n_resampl
         accuracy = matrices.trace(axis1=1, axis2=2) / cells.sum()
         return np.quantile([accuracy, confusion.macro_f1_of(matrices)], INTERVAL, axis=1).T.ravel()
 
-    counts = spread(confusion_counts(predictions, keys), *keys)
+    counts = spread(confusion_counts(predictions, keys), F.xxhash64(*keys))
     bounds = map_vectors(intervals, F.array(*confusion.CELLS.values()), F.array(F.xxhash64(*keys)))
     metrics = [
         F.struct(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from racketlab.operators.cleaning import labelled, present
 from racketlab.operators.joins import lookup
 from racketlab.operators.profiling import feature_values, numeric_features, player_sizes, separability
-from racketlab.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quartiles
+from racketlab.operators.quantiles import QUARTILES, approximate_quantiles, exact_quartiles
 from racketlab.runtime import materialise
 from racketlab.schema import AXES, LABEL
 
@@ -37,7 +37,7 @@ def describe(swings: DataFrame) -> DataFrame:
 
 def describe_approximately(swings: DataFrame) -> DataFrame:
     """Exact counts and extremes with quartiles that are within 0.1% in rank, from a single scan."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY)
+    sketch = approximate_quantiles(list(QUARTILES.values()))
     return (
         feature_values(swings, numeric_features(swings))
         .groupBy("feature")

@@ -7,15 +7,21 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from racketlab.runtime import materialise
+from racketlab.runtime import materialise, parallelism
 
 SLICE = "slice_no"
 
+# A group this small is never worth cutting up, whatever its share of the rows.
+SMALL_GROUP_ROWS = 20_000
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int, name: str
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
 
-    Spark applies the limit before the shuffle as well, so a hot group sends at most ``k`` rows per partition.
+    For ``k`` up to 1,000 Spark applies the limit before the shuffle as well, so a hot group sends at most ``k`` rows
+    per partition.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= k)
@@ -25,26 +31,36 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 class OrderedGroups:
     """Rows in ascending ``order`` within groups, for window calculations that no hot group can stall.
 
-    A plain window sends each group to one task. Here the rows are range-partitioned by group and order, which cuts
-    large groups into consecutive slices. Windows run within slices, and what a slice needs from the other slices of
-    its group is joined on. Only a group that crosses a partition border has several slices, so that side has at
-    most two rows per partition and is safe to broadcast. Keys must not be null.
+    A plain window sends each group to one task, which is fine as long as no group outgrows an average partition.
+    If one does, the rows are range-partitioned by group and order, which cuts it into consecutive slices. Windows
+    then run within slices, and what a slice needs from the other slices of its group is joined on. Only a group that
+    crosses a partition border has several slices, so that side has at most two rows per partition and is safe to
+    broadcast. Keys must not be null.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
-        # Range borders come from a sample; the checkpoint makes every reader see the same slices.
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-        if not keys:
-            sliced, keys = sliced.withColumn("only_group", F.lit(0)), ["only_group"]
-        return cls(materialise(sliced), keys, order)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sized_like: DataFrame | None = None
+    ) -> Self:
+        """``sized_like`` spares computing ``rows`` to measure their groups; its own groups must be no smaller."""
+        if sized_like is None:
+            rows = sized_like = materialise(rows)
+        sizes = sized_like.groupBy(*keys).count()
+        largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+        is_sliced = largest > max(SMALL_GROUP_ROWS, total / parallelism(rows.sparkSession))
+        if is_sliced:
+            # Range borders come from a sample; the checkpoint makes every reader see the same slices.
+            rows = materialise(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        return cls(rows, keys, order, is_sliced)
 
     def where(self, condition: Column) -> Self:
-        return replace(self, rows=self.rows.where(condition))
+        kept = self.rows.where(condition)
+        return replace(self, rows=materialise(kept) if self.is_sliced else kept)  # Slices are read twice.
 
     def numbered(self, name: str) -> Self:
         """Add each row's position from 1 as ``name``, and the size of its group as ``<name>_overall``."""
@@ -57,7 +73,7 @@ class OrderedGroups:
         return self._across_slices(
             [F.count("*").alias(name)],
             {before: F.sum(name).over(earlier_slices)},
-            {name: _plus(F.rank().over(self._rows_of_slice()), F.col(before))},
+            {name: _plus(F.rank().over(self._rows_of_slice()).cast("bigint"), F.col(before))},
         )
 
     def running(self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None) -> Self:
@@ -91,23 +107,29 @@ class OrderedGroups:
             results[f"next_{name}"] = F.coalesce(F.lead(name).over(self._rows_of_slice()), beyond)
         return self._across_slices(summaries, carried, results)
 
+    def _slice_key(self) -> list[str]:
+        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
+
     def _rows_of_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self._slice_key()).orderBy(*self.order)
 
     def _slices_of_group(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
     def _across_slices(self, summaries: list[Column], carried: dict[str, Column], results: dict[str, Column]) -> Self:
-        slice_key = [*self.keys, SLICE]
-        borders = (
-            self.rows.groupBy(*slice_key)
-            .agg(*summaries)
-            .withColumns({**carried, "n_slices": F.count("*").over(Window.partitionBy(*self.keys))})
-            .where("n_slices > 1")
-            .select(*slice_key, *carried)
-        )
-        joined = self.rows.join(F.broadcast(borders), slice_key, "left")
-        return replace(self, rows=joined.withColumns(results).drop(*carried))
+        """Summarise each slice, derive from the summaries what is ``carried`` into it, and add the ``results``."""
+        if self.is_sliced:
+            borders = (
+                self.rows.groupBy(*self._slice_key())
+                .agg(*summaries)
+                .withColumns({**carried, "n_slices": F.count("*").over(Window.partitionBy(*self.keys))})
+                .where("n_slices > 1")
+                .select(*self._slice_key(), *carried)
+            )
+            rows = self.rows.join(F.broadcast(borders), self._slice_key(), "left")
+        else:
+            rows = self.rows.withColumns(dict.fromkeys(carried, F.lit(None)))
+        return replace(self, rows=rows.withColumns(results).drop(*carried))
 
 
 def _plus(value: Column, offset: Column) -> Column:

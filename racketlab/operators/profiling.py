@@ -26,9 +26,8 @@ def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     Aggregating this long form takes one small plan for any number of features, and it collapses to a row per
     feature before the shuffle.
     """
-    cells = ", ".join(f"'{name}', double({name})" for name in features)
-    long = rows.selectExpr(*keep, f"stack({len(features)}, {cells}) AS (feature, value)")
-    return long.withColumn("value", finite("value"))
+    numbers = rows.selectExpr(*keep, *(f"double({name}) AS {name}" for name in features))
+    return numbers.unpivot(list(keep), None, "feature", "value").withColumn("value", finite("value"))
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:

@@ -10,45 +10,54 @@ from racketlab.runtime import materialise
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
-# The sketch misses a rank by at most 1 / SKETCH_ACCURACY of the group. Brackets are three times as wide, which
-# leaves room for the neighbour to interpolate with once a group has MIN_BRACKETED_VALUES values.
-SKETCH_ACCURACY = 2_000
-BRACKET_MARGIN = 3 / SKETCH_ACCURACY
-MIN_BRACKETED_VALUES = 2 * SKETCH_ACCURACY
+# A KLL sketch of this size is exact for smaller groups; beyond, its ranks have a standard error of about 0.015%.
+SKETCH_SIZE = 8_000
+BRACKET_MARGIN = 0.0015
+MIN_BRACKETED_VALUES = 2_000
+
+
+def approximate_quantiles(shares: Sequence[float]) -> Column:
+    """An aggregate: the array of approximate quantiles of ``value``, or null without values."""
+    sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE)
+    return F.when(F.count("value") > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(shares))))
 
 
 def quantiles_of_counts(
     counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], *others: Column
 ) -> DataFrame:
-    """Linearly interpolated quantiles per group from ``(value, n_values)`` rows, beside any other aggregates."""
-    ranked = OrderedGroups.of(counts, keys, ["value"]).running(sums={"reached": F.col("n_values")}).rows
+    """Linearly interpolated quantiles per group from ``(value, n_values)`` rows, beside any other aggregates.
 
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("reached") > position, F.col("value")))
+    The other aggregates may use ``holds_quantile``.
+    """
+    ranked = OrderedGroups.of(counts, keys, ["value"]).running(sums={"reached": F.col("n_values")}).rows
 
     def quantile(share: float) -> Column:
-        position = share * (F.col("reached_overall") - 1)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
+        neighbours, position = F.when(holds_quantile(share), F.col("value")), _position(share)
+        return F.min(neighbours) + (F.max(neighbours) - F.min(neighbours)) * F.max(position - F.floor(position))
 
     return ranked.groupBy(*keys).agg(*(quantile(share).alias(name) for name, share in quantiles.items()), *others)
 
 
+def holds_quantile(share: float, among_last: str = "n_values") -> Column:
+    """Whether a neighbour of the quantile is among the last so many of the values that a row counts."""
+    reached = F.col("reached")
+    return (reached > F.floor(_position(share))) & (reached - F.col(among_last) <= F.ceil(_position(share)))
+
+
 def exact_quartiles(values: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """``n_values``, the quartiles of ``value`` and any other aggregates, per group.
 
     The first scan brackets each quartile with a mergeable sketch. The second moves every value outside the brackets
     down to the nearest bracket's end, which changes no rank inside a bracket but leaves under one percent of the
-    values distinct. Those are counted and ranked exactly.
+    values distinct. Those are counted and ranked exactly. The brackets span ten standard errors each way; should a
+    quartile still fall on a moved value, the query fails instead of returning an estimate.
 
     The brackets are broadcast, so ``keys`` must name groups that the schema bounds, such as features and classes.
     """
     probes = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
     summary = materialise(
         values.groupBy(*keys).agg(
-            F.count("value").alias("n_values"),
-            F.percentile_approx("value", probes, SKETCH_ACCURACY).alias("brackets"),
-            *others,
+            F.count("value").alias("n_values"), approximate_quantiles(probes).alias("brackets"), *others
         )
     )
     value, brackets = F.col("value"), F.col("brackets")
@@ -58,8 +67,15 @@ def exact_quartiles(values: DataFrame, keys: Sequence[str], *others: Column) ->
     counts = (
         values.where(value.isNotNull())
         .join(F.broadcast(summary), list(keys))
-        .groupBy(*keys, coarse.otherwise(float("-inf")).alias("value"))
-        .agg(F.count("*").alias("n_values"))
+        .withColumn("coarse", coarse.otherwise(float("-inf")))
+        .groupBy(*keys, F.col("coarse").alias("value"))
+        .agg(F.count("*").alias("n_values"), F.nullifzero(F.count_if(value > F.col("coarse"))).alias("n_moved"))
     )
-    quartiles = quantiles_of_counts(counts, keys, QUARTILES)
-    return summary.drop("brackets").join(F.broadcast(quartiles), list(keys), "left")
+    misses = sum(F.count_if(holds_quantile(share, "n_moved")) for share in QUARTILES.values())
+    quartiles = quantiles_of_counts(counts, keys, QUARTILES, misses.alias("misses"))
+    checked = quartiles.where(F.assert_true(F.col("misses") == 0, "a quartile lies outside its bracket").isNull())
+    return summary.join(F.broadcast(checked), list(keys), "left").drop("brackets", "misses")
+
+
+def _position(share: float) -> Column:
+    return share * (F.col("reached_overall") - 1)

@@ -43,7 +43,6 @@ FEATURE_SOURCES = {
     "std": "std_value",
     "rms": "rms",
     "max": "max_value",
-    "fft": "mean_magnitude",
     "psdx": "mean_square",  # By Parseval's theorem, the mean of |X|^2 / n is the mean square of the series.
     "kurt": "excess_kurtosis",
     "skewn": "skew",
@@ -89,10 +88,11 @@ def estimate_distinct_counts(samples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recordings:
-    """The distinct sound samples of each recording, gathered in order into segments of bounded size.
+    """The distinct sound samples of each recording, gathered into segments of bounded size.
 
-    One shuffle removes copies and brings each segment together. Statistics are then merged per recording from
-    per-segment partials, so even a sensor that was left running never has to fit into one task.
+    One shuffle removes copies and brings each segment together. Usually every recording is a single segment, and
+    nothing is shuffled again. The figures of ``long_ones`` are merged from per-segment partials, so even a sensor
+    that was left running never has to fit into one task.
 
     A *channel* is one of the six axes, or 'a' or 'g' for the length of that sensor's vector.
     """
@@ -113,101 +113,98 @@ class Recordings:
 
     def statistics(self, channels: Sequence[str]) -> DataFrame:
         """Moments and extremes in SI units, and the entropy of 20 equal-width bins, per recording and channel."""
-        series = self._with_overall(
-            self._series(self.samples, channels),
-            {"low": (F.min, F.array_min("values")), "high": (F.max, F.array_max("values"))},
-        )
+        extremes = {"low": (F.min, F.array_min("values")), "high": (F.max, F.array_max("values"))}
         value, factor = F.col("value"), pick([unit_factor(name) for name in channels], "channel_no")
         place = F.floor(F.try_divide(ENTROPY_BINS * (value - F.col("low")), F.col("high") - F.col("low")))
         varies = F.min(value) < F.max(value)
         bin_sizes = ", ".join(f"count_if(bin_no = {number})" for number in range(ENTROPY_BINS))
         entropy = F.expr("aggregate(bin_sizes, 0D, (total, n) -> total + n / n_samples * ln(n_samples / n))")
         return (
-            series.withColumn("value", F.explode("values"))
+            self._with_overall(self._series(self.samples, channels, in_order=False), extremes)
+            .withColumn("value", F.explode("values"))
             .withColumn("bin_no", F.least(place, F.lit(ENTROPY_BINS - 1)))
             .groupBy(*self.keys, "channel_no")
             .agg(
+                pick(channels, "channel_no").alias("channel"),
                 F.count("*").alias("n_samples"),
                 (F.avg(value) * factor).alias("mean_value"),
                 (F.var_samp(value) * factor * factor).alias("var_value"),
+                (F.sqrt(F.var_samp(value)) * factor).alias("std_value"),
                 (F.avg(value * value) * factor * factor).alias("mean_square"),
+                (F.sqrt(F.avg(value * value)) * factor).alias("rms"),
                 (F.min(value) * factor).alias("min_value"),
                 (F.max(value) * factor).alias("max_value"),
                 F.when(varies, F.skewness(value)).alias("skew"),
                 F.when(varies, F.kurtosis(value)).alias("excess_kurtosis"),
                 F.expr(f"array_remove(array({bin_sizes}), 0)").alias("bin_sizes"),
             )
-            .withColumns(
-                {
-                    "channel": pick(channels, "channel_no"),
-                    "std_value": F.sqrt("var_value"),
-                    "rms": F.sqrt("mean_square"),
-                    "n_bins_used": F.size("bin_sizes"),
-                    "entropy_nats": entropy,
-                }
-            )
-            .drop("channel_no", "bin_sizes")
+            .withColumns({"n_bins_used": F.size("bin_sizes"), "entropy_nats": entropy})
+            .drop("bin_sizes")
+        )
+
+    def summaries(self, names: Sequence[str]) -> DataFrame:
+        """One row per recording with ``n_samples`` and the named time-domain sensor columns, such as ``ax_rms``."""
+        channels, suffixes = zip(*(name.split("_") for name in names), strict=True)
+        sources = [FEATURE_SOURCES[suffix] for suffix in suffixes]
+        by_channel = F.map_from_entries(F.collect_list(F.struct("channel", F.struct(*sorted(set(sources))))))
+        columns = [f"of['{c}'].{source} AS {name}" for c, source, name in zip(channels, sources, names, strict=True)]
+        return (
+            self.statistics(sorted(set(channels)))
+            .groupBy(*self.keys, "n_samples")
+            .agg(by_channel.alias("of"))
+            .selectExpr(*self.keys, "n_samples", *columns)
         )
 
     def spectrum(self) -> DataFrame:
         """Magnitude and power of each sensor's vector length at every frequency up to half the sampling rate."""
-        n = F.col("n_samples")
-        return self._terms(self._spectra()).select(
+        magnitude = F.col("magnitude") * pick([unit_factor(sensor) for sensor in SENSORS], "channel_no")
+        return _terms(self._spectra()).select(
             *self.keys,
-            "sensor",
+            pick(SENSORS, "channel_no").alias("sensor"),
             F.col("frequency_no").cast("int"),
             "frequency_hz",
-            "magnitude",
-            (F.col("magnitude") ** 2 / n).alias("power_value"),
+            magnitude.alias("magnitude"),
+            (magnitude * magnitude / F.col("n_samples")).alias("power_value"),
         )
 
     def dominant_frequencies(self) -> DataFrame:
         """Each spectrum's strongest frequency, its share of the power, and the centroid; the constant term aside."""
-        skip = (F.col("first_no") == 0).cast("int")
-        peak = F.array_max(F.slice("magnitudes", skip + 1, F.size("magnitudes")))
-        terms = self._terms(self._with_overall(self._spectra(), {"peak": (F.max, peak)}))
-        power = F.when((F.col("frequency_no") > 0) & F.col("varies"), F.col("magnitude") ** 2)
-        is_peak = power >= (1 - PEAK_TOLERANCE) * (F.col("peak") * F.col("factor")) ** 2
-        return terms.groupBy(*self.keys, "sensor").agg(
+        peak = F.expr("array_max(slice(magnitudes, IF(first_no = 0, 2, 1), size(magnitudes)))")
+        terms = _terms(self._with_overall(self._spectra(), {"peak": (F.max, peak)}))
+        power = F.expr("IF(frequency_no > 0 AND varies, magnitude * magnitude, NULL)")
+        is_peak = power >= (1 - PEAK_TOLERANCE) * F.col("peak") * F.col("peak")
+        figures = terms.groupBy(*self.keys, "channel_no").agg(
+            pick(SENSORS, "channel_no").alias("sensor"),
             F.max("n_samples").alias("n_samples"),
             F.min(F.when(is_peak, F.col("frequency_hz"))).alias("dominant_hz"),
             F.try_divide(F.max(power), F.sum(power)).alias("dominant_share"),
             F.try_divide(F.sum(power * F.col("frequency_hz")), F.sum(power)).alias("centroid_hz"),
         )
+        return figures.drop("channel_no")
 
     def features(self) -> DataFrame:
         """One row per recording with ``n_samples`` and the 38 sensor columns."""
-        # The upper half of the transform mirrors the lower, except for the constant and the middle term.
-        is_mirrored = (F.col("frequency_no") > 0) & (2 * F.col("frequency_no") < F.col("n_samples"))
-        share = F.when(is_mirrored, 2).otherwise(1) / F.col("n_samples")
-        levels = (
-            self._terms(self._spectra())
-            .groupBy(*self.keys, F.col("sensor").alias("channel"))
-            .agg(F.sum(share * F.col("magnitude")).alias("mean_magnitude"))
-        )
-        statistics = self.statistics(AXES + SENSORS).unionByName(levels, allowMissingColumns=True)
-        return self.as_columns(statistics, SENSOR_COLUMNS)
-
-    def as_columns(self, statistics: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Pivot per-channel statistics into columns named like the sensor columns, such as ``ax_rms``."""
-        columns = []
-        for name in names:
-            channel, suffix = name.split("_")
-            columns.append(F.expr(f"max({FEATURE_SOURCES[suffix]}) FILTER (WHERE channel = '{channel}') AS {name}"))
-        return statistics.groupBy(*self.keys).agg(F.max("n_samples").alias("n_samples"), *columns)
-
-    def _series(self, samples: DataFrame, channels: Sequence[str]) -> DataFrame:
-        """A row per segment and channel with its ``values`` in counts, in sample order."""
-        lengths = [F.sqrt(squared_length(sensor)).alias(sensor) for sensor in SENSORS]
-        readings = [F.col(axis).cast("double").alias(axis) for axis in AXES]
+        # The upper half of a transform mirrors the lower, except for the constant and the middle term.
+        share = F.expr("IF(frequency_no > 0 AND 2L * frequency_no < n_samples, 2, 1) / n_samples")
+        levels = {
+            f"{sensor}_fft": F.sum(F.when(F.col("channel_no") == number, share * F.col("magnitude"))) * unit_factor(sensor)
+            for number, sensor in enumerate(SENSORS)
+        }
+        spectral = _terms(self._spectra()).groupBy(*self.keys).agg(*(level.alias(name) for name, level in levels.items()))
+        others = self.summaries([name for name in SENSOR_COLUMNS if name not in levels])
+        return others.join(spectral, list(self.keys)).select(*self.keys, "n_samples", *SENSOR_COLUMNS)
+
+    def _series(self, samples: DataFrame, channels: Sequence[str], in_order: bool = True) -> DataFrame:
+        """A row per segment and channel with its ``values`` in counts."""
+        segment = [] if self.long_ones is None else [F.expr(f"sample_no DIV {self.segment_samples} AS segment_no")]
+        readings = [F.sqrt(squared_length(name)).alias(name) if name in SENSORS else name for name in channels]
+        gathered = F.collect_set(F.struct("sample_no", *readings))
+        per_channel = F.array(*(F.col(f"samples.{name}").cast("array<double>") for name in channels))
         return (
-            samples.groupBy(*self.keys, F.expr(f"sample_no DIV {self.segment_samples}").alias("segment_no"))
-            .agg(F.sort_array(F.collect_set(F.struct("sample_no", *readings, *lengths))).alias("samples"))
-            .select(
-                *self.keys,
-                "segment_no",
-                F.posexplode(F.array(*(f"samples.{name}" for name in channels))).alias("channel_no", "values"),
-            )
+            samples.groupBy(*self.keys, *segment)
+            .agg((F.sort_array(gathered) if in_order else gathered).alias("samples"))
+            .select("*", F.posexplode(per_channel).alias("channel_no", "values"))
+            .drop("samples")
         )
 
     def _with_overall(self, parts: DataFrame, figures: Mapping[str, tuple[Callable, Column]]) -> DataFrame:
@@ -215,58 +212,56 @@ class Recordings:
         parts = parts.withColumns({name: own for name, (_, own) in figures.items()})
         if self.long_ones is None:
             return parts
-        series = [*self.keys, "channel_no"]
+        series_key = [*self.keys, "channel_no"]
         overall = (
             lookup(parts, self.long_ones, self.keys, "left_semi")
-            .groupBy(*series)
+            .groupBy(*series_key)
             .agg(F.struct(*(aggregate(name).alias(name) for name, (aggregate, _) in figures.items())).alias("overall"))
         )
         merged = {name: F.coalesce(f"overall.{name}", name) for name in figures}
-        return lookup(parts, overall, series, "left").withColumns(merged).drop("overall")
+        return lookup(parts, overall, series_key, "left").withColumns(merged).drop("overall")
 
     def _spectra(self) -> DataFrame:
         """Runs of ``magnitudes`` in counts, starting at the frequency ``first_no``; one run for a short recording."""
-        samples, series = self.samples, [*self.keys, "channel_no"]
-        short = samples if self.long_ones is None else lookup(samples, self.long_ones, self.keys, "left_anti")
-        spectra = self._series(short, SENSORS).select(
-            *series,
+        if self.long_ones is None:
+            return self._short_spectra(self.samples)
+        short = self._short_spectra(lookup(self.samples, self.long_ones, self.keys, "left_anti"))
+        return short.unionByName(materialise(self._long_spectra()))
+
+    def _short_spectra(self, samples: DataFrame) -> DataFrame:
+        return self._series(samples, SENSORS).select(
+            *self.keys,
+            "channel_no",
             F.size("values").cast("bigint").alias("n_samples"),
             (F.array_min("values") < F.array_max("values")).alias("varies"),
             F.lit(0).cast("bigint").alias("first_no"),
             map_vectors(lambda values: np.abs(np.fft.rfft(values)), "values").alias("magnitudes"),
         )
-        if self.long_ones is None:
-            return spectra
 
-        segments = self._series(lookup(samples, self.long_ones, self.keys, "left_semi"), SENSORS)
-        placed = OrderedGroups.of(segments, series, ["segment_no"]).running(
-            sums={"end": F.size("values")}, maxima={"high": F.array_max("values"), "minus_low": -F.array_min("values")}
-        )
-        runs = placed.rows.select(
-            *series,
-            (F.col("high_overall") > -F.col("minus_low_overall")).alias("varies"),
-            F.col("end_overall").alias("n_samples"),
-            (F.col("end") - F.size("values")).alias("first_no"),
-            "values",
+    def _long_spectra(self) -> DataFrame:
+        series_key = [*self.keys, "channel_no"]
+        segments = materialise(self._series(lookup(self.samples, self.long_ones, self.keys, "left_semi"), SENSORS))
+        extents = segments.selectExpr(
+            *series_key, "segment_no", "size(values) AS size", "array_max(values) AS top", "-array_min(values) AS depth"
         )
-        return spectra.unionByName(materialise(long_magnitudes(runs, [*series, "varies"])))
-
-    @staticmethod
-    def _terms(spectra: DataFrame) -> DataFrame:
-        """A row per frequency, with its magnitude in SI units."""
-        return (
-            spectra.select("*", F.posexplode("magnitudes").alias("offset", "counts"))
-            .withColumns(
-                {
-                    "sensor": pick(SENSORS, "channel_no"),
-                    "factor": pick([unit_factor(sensor) for sensor in SENSORS], "channel_no"),
-                    "frequency_no": F.col("first_no") + F.col("offset"),
-                }
-            )
-            .withColumns(
-                {
-                    "frequency_hz": SAMPLES_PER_SECOND * F.col("frequency_no") / F.col("n_samples"),
-                    "magnitude": F.col("counts") * F.col("factor"),
-                }
+        places = (
+            OrderedGroups.of(extents, series_key, ["segment_no"])
+            .running(sums={"reached": F.col("size")}, maxima={"high": F.col("top"), "deep": F.col("depth")})
+            .rows.selectExpr(
+                *series_key,
+                "segment_no",
+                "high_overall > -deep_overall AS varies",
+                "reached_overall AS n_samples",
+                "reached - size AS first_no",
             )
         )
+        return long_magnitudes(segments.join(places, [*series_key, "segment_no"]), [*series_key, "varies"])
+
+
+def _terms(spectra: DataFrame) -> DataFrame:
+    """A row per frequency."""
+    return (
+        spectra.select("*", F.posexplode("magnitudes").alias("offset", "magnitude"))
+        .withColumn("frequency_no", F.col("first_no") + F.col("offset"))
+        .withColumn("frequency_hz", SAMPLES_PER_SECOND * F.col("frequency_no") / F.col("n_samples"))
+    )

@@ -127,10 +127,11 @@ def histories(trials: DataFrame, grid_scores: DataFrame) -> DataFrame:
 
 def learning_rate_traces(trials: DataFrame) -> DataFrame:
     """The boosting trials with their learning rate, the best score so far and a mark on each search's winner."""
-    boosting = scored_trials(trials.where("model = 'boosting'"), setting("learning_rate").alias("learning_rate"))
+    boosting = trials.where("model = 'boosting'")
+    scored = scored_trials(boosting, setting("learning_rate").alias("learning_rate"))
     merit = F.struct("score", (-F.col("trial_no")).alias("earliness"))
     return (
-        OrderedGroups.of(boosting, ["experiment_id"], ["trial_no"])
+        OrderedGroups.of(scored, ["experiment_id"], ["trial_no"], sized_like=boosting)
         .running(maxima={"best": merit})
         .rows.select(
             "experiment_id",

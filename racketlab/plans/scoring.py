@@ -81,7 +81,7 @@ def classify_raw_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     recordings = Recordings.of(read_table(spark, data_dir, "imu_samples"), SWING_KEY)
     names = [f"{axis}_{statistic}" for statistic in AXIS_STATISTICS for axis in AXES]
     labels = labelled(recordings.samples).groupBy(*SWING_KEY).agg(F.min(LABEL).alias(LABEL))
-    summaries = recordings.as_columns(recordings.statistics(AXES), names).join(labels, list(SWING_KEY), "left")
+    summaries = recordings.summaries(names).join(labels, list(SWING_KEY), "left")
     test_players = listed_test_players(read_table(spark, data_dir, "swings"), read_table(spark, data_dir, "split_entries"))
     summaries = materialise(with_side(summaries, test_players))
 

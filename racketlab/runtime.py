@@ -12,7 +12,7 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from racketlab.sources import files
 
@@ -49,11 +49,14 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a shuffle should have: as configured, but enough to occupy every core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash-partition rows that are small but costly to process, which adaptive execution would merge by size."""
-    spark = frame.sparkSession
-    n_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frame.repartition(n_partitions, *keys)
+    return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from racketlab.operators import ordered
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -40,3 +41,9 @@ def awkward_data(spark, tmp_path_factory) -> str:
     data_dir = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(data_dir)
     return str(data_dir)
+
+
+@pytest.fixture
+def eager_slicing(monkeypatch) -> None:
+    """Treat even tiny groups as hot if they hold a large share of the rows."""
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 0)

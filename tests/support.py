@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -62,8 +63,9 @@ def _is_close(a, b, tolerance: float) -> bool:
     return type(a) is type(b) and a == b
 
 
-def read_csv_folder(folder: Path, **options) -> pd.DataFrame:
-    return pd.concat([pd.read_csv(path, **options) for path in sorted(folder.glob("*.csv"))], ignore_index=True)
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    parts = [path.read_text().partition("\n") for path in sorted(folder.glob("*.csv"))]
+    return pd.read_csv(io.StringIO(parts[0][0] + "\n" + "".join(body for _, _, body in parts)))
 
 
 def answered_swings(data_dir: str) -> pd.DataFrame:

@@ -87,7 +87,10 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("report", STATED_IN_SQL, ids=lambda report: report.__name__)
-@pytest.mark.parametrize("tables", ["data", "awkward_data"])
-def test_report_matches_its_sql(spark, request, tables, report):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(report(spark, data_dir), run_sql(STATED_IN_SQL[report], data_dir))
+def test_report_matches_its_sql_on_the_sample_tables(spark, data, report):
+    assert_same_rows(report(spark, data), run_sql(STATED_IN_SQL[report], data))
+
+
+@pytest.mark.parametrize("report", STATED_IN_SQL, ids=lambda report: report.__name__)
+def test_report_matches_its_sql_on_edge_cases_with_hot_groups_cut_up(spark, awkward_data, eager_slicing, report):
+    assert_same_rows(report(spark, awkward_data), run_sql(STATED_IN_SQL[report], awkward_data))

@@ -8,11 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from racketlab.models import boosting, forest, kernel, logistic, newton, shapley, trees
+from racketlab.models import forest, kernel, logistic, newton, shapley, trees
 from racketlab.models import shards as sharding
-from racketlab.models.boosting import BoostingModel, BoostingSettings, Fit
+from racketlab.models.boosting import BoostingModel
+from racketlab.models.boosting_scans import ROUNDS_PER_SCAN, SCANS_PER_CHECKPOINT, BoostingSettings, Fit, boost
 from racketlab.models.features import Feature, feature_array
-from racketlab.models.forest import ForestModel, ForestSettings, Gini
+from racketlab.models.forest import ForestModel
+from racketlab.models.forest_growth import ForestSettings, Gini, bootstrap_counts, grow_forest
 from racketlab.models.kernel import KernelMap, KernelModel
 from racketlab.models.logistic import LogisticModel
 from racketlab.models.search import run_search
@@ -130,9 +132,9 @@ def test_a_fold_s_own_labels_never_change_its_nested_predictions(spark, swings,
 
 
 def test_each_root_takes_the_best_split_of_its_bootstrap_sample(binned, binning, table):
-    grown = forest.grow_forest(binned, Gini(ForestSettings(5, max_depth=1, max_features=1.0), len(NAMES)))
+    grown = grow_forest(binned, Gini(ForestSettings(5, max_depth=1, max_features=1.0), len(NAMES)))
     bins = binning.bins(table[NAMES].to_numpy())
-    for root, counts in enumerate(forest.bootstrap_counts(table.swing_id.to_numpy(), grown.roots)):
+    for root, counts in enumerate(bootstrap_counts(table.swing_id.to_numpy(), grown.roots)):
         impurity = np.zeros((len(NAMES), trees.N_BINS))
         for feature, threshold in np.ndindex(impurity.shape):
             for side in (bins[:, feature] <= threshold, bins[:, feature] > threshold):
@@ -143,7 +145,7 @@ def test_each_root_takes_the_best_split_of_its_bootstrap_sample(binned, binning,
 
 @pytest.mark.parametrize("task_rows", [0, 300])
 def test_a_forest_is_the_same_however_much_is_grown_from_merged_histograms(binned, binning, swings, forest_model, task_rows):
-    grown = forest.grow_forest(binned, Gini(forest_model.settings, len(NAMES)), task_rows=task_rows)
+    grown = grow_forest(binned, Gini(forest_model.settings, len(NAMES)), task_rows=task_rows)
     assert len(grown) == len(forest_model.trees)
     other = ForestModel(binning, forest_model.settings, grown)
     np.testing.assert_allclose(probabilities(other.score(swings)), probabilities(forest_model.score(swings)))
@@ -158,7 +160,7 @@ def test_trials_that_share_trees_score_as_if_grown_alone(binned):
 
 def test_out_of_bag_votes_come_from_the_trees_that_did_not_draw_the_row(swings, table, binning, forest_model):
     grown, scored = forest_model.trees, forest_model.score_out_of_bag(swings).orderBy("swing_id").toPandas()
-    unseen = forest.bootstrap_counts(table.swing_id.to_numpy(), grown.roots) == 0
+    unseen = bootstrap_counts(table.swing_id.to_numpy(), grown.roots) == 0
     assert unseen.mean() == pytest.approx(math.exp(-1), abs=0.01)
     np.testing.assert_array_equal(scored.n_trees, unseen.sum(axis=0))
     for row, bins in enumerate(binning.bins(table[NAMES].to_numpy()[:50])):
@@ -172,7 +174,7 @@ def test_out_of_bag_votes_come_from_the_trees_that_did_not_draw_the_row(swings,
 
 def test_boosting_stops_after_its_patience_and_keeps_its_best_trees(swings, table, boosting_model, boosting_fit):
     best = boosting_fit.best_round
-    assert len(boosting_fit.held_out_losses) == best + boosting_fit.patience > boosting.ROUNDS_PER_CHECKPOINT
+    assert len(boosting_fit.held_out_losses) == best + boosting_fit.patience > ROUNDS_PER_SCAN * SCANS_PER_CHECKPOINT
     assert len(boosting_model.trees.roots) == 3 * best
     losses = -np.log(probabilities(boosting_model.score(swings))[np.arange(len(table)), table.testmode])
     assert losses[table.fold_no == 0].mean() == pytest.approx(min(boosting_fit.held_out_losses), rel=1e-4)
@@ -189,11 +191,11 @@ def test_boosted_leaves_are_set_from_all_fitted_rows_and_respect_their_limits(ta
 
 def test_a_fit_is_the_same_whether_boosted_alone_or_with_others(binned):
     def sampled() -> Fit:
-        return Fit(BoostingSettings(6, 0.2, 0.5, 0.6, 3, 10, 0.5, 2.0), held_out_fold=2, max_rounds=14, seed=5)
+        return Fit(BoostingSettings(6, 0.2, 0.5, 0.6, 3, 10, 0.5, 2.0), held_out_fold=2, max_rounds=24, seed=5)
 
     alone, together = sampled(), sampled()
-    list(boosting.boost(binned, [alone], len(NAMES)))
-    list(boosting.boost(binned, [Fit(BoostingSettings(), held_out_fold=1, max_rounds=3), together], len(NAMES)))
+    list(boost(binned, [alone], len(NAMES)))
+    list(boost(binned, [Fit(BoostingSettings(), held_out_fold=1, max_rounds=3), together], len(NAMES)))
     assert together.held_out_losses == pytest.approx(alone.held_out_losses)
 
 

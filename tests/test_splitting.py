@@ -8,6 +8,8 @@ from racketlab.operators import splitting
 from racketlab.plans import splits
 from tests.support import answered_swings, assert_same_rows, model_swings
 
+pytestmark = pytest.mark.usefixtures("eager_slicing")
+
 
 def folds_one_by_one(sizes: dict[int, int], n_folds: int = 5) -> list[tuple]:
     loads, folds = [0] * n_folds, {}
