@@ -27,6 +27,7 @@ from racketlab.plans import (
     splits,
     training,
 )
+from racketlab.plans.publishing import MODEL_TYPES
 from racketlab.schema import MODELS
 from racketlab.sources.sinks import write_parquet
 from racketlab.sources.tables import read_as
@@ -100,7 +101,7 @@ def build_parser() -> ArgumentParser:
     job("ingest", preparation.ingest_uploads)
     job("extract", recordings.extract_features)
     job("preprocess", preparation.preprocess_swings)
-    job("explore", exploration.explore_swings).add_argument("--no-charts", dest="with_charts", action="store_false")
+    job("explore", exploration.explore_swings).add_argument("--detailed", action="store_true")
     split = job("split", splits.create_split)
     split.add_argument("--test-share", type=float, default=HELD_OUT_SHARE)
     split.add_argument("--seed", type=int, default=SEED)
@@ -115,7 +116,7 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--no-comparison", dest="compare", action="store_false")
 
     job("score", scoring.score_swings)
-    job("compare", comparison.compare_models)
+    job("compare", comparison.compare_models).add_argument("--detailed", action="store_true")
     job("merge-results", result_store.merge_results).add_argument("--batches", dest="n_batches", type=int, default=3)
     for name, function in STREAMS.items():
         job(name, function).add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -168,5 +169,5 @@ def _report(options: Namespace) -> None:
 
 def _list(_: Namespace) -> None:
     """List the models and the reports."""
-    print("Models:", *(f"  {name:30} {kind}" for name, kind in training.MODEL_TYPES.items()), sep="\n")
+    print("Models:", *(f"  {name:30} {kind}" for name, kind in MODEL_TYPES.items()), sep="\n")
     print("Reports:", *(f"  {name:30} {_headline(report)}" for name, report in reports().items()), sep="\n")

@@ -28,10 +28,6 @@ def is_finite(value: str) -> Column:
     return finite(value).isNotNull()
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def pick(values: Sequence, index: Column | str) -> Column:
     """The constant at the zero-based ``index``, or null if there is none."""
     return F.get(F.lit(list(values)), index)

@@ -65,4 +65,4 @@ def with_validation_fold(swings: DataFrame) -> DataFrame:
         swings.select("player_id").distinct(), splitting.HELD_OUT_SHARE, splitting.VALIDATION_SEED
     )
     folds = players.select("player_id", F.when(F.col("is_drawn"), VALIDATION_FOLD).otherwise(0).alias("fold_no"))
-    return materialise(lookup(swings, folds, ["player_id"]))
+    return lookup(swings, folds, ["player_id"])

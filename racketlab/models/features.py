@@ -26,10 +26,14 @@ class Feature:
     mean: float = 0.0
     scale: float = 1.0
 
+    @property
+    def source(self) -> str:
+        """The raw column that the feature is computed from."""
+        return next((bucket for bucket in BUCKET_COLUMNS if self.name.startswith(f"{bucket}_")), self.name)
+
     def column(self, missing: float) -> Column:
-        for bucket in BUCKET_COLUMNS:
-            if self.name.startswith(f"{bucket}_"):
-                return F.col(bucket).eqNullSafe(self.name.removeprefix(f"{bucket}_")).cast("double")
+        if self.source != self.name:
+            return F.col(self.source).eqNullSafe(self.name.removeprefix(f"{self.source}_")).cast("double")
         return F.expr(f"coalesce(({finite_sql(self.name)} - {self.mean!r}D) / {self.scale!r}D, double('{missing}'))")
 
 

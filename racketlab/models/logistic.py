@@ -1,4 +1,8 @@
-"""The class-balanced multinomial logistic regression, its grid search and its nested cross-validation."""
+"""The class-balanced multinomial logistic regression, its grid search and its nested cross-validation.
+
+MLlib fits, stores and applies the models that are kept. The many throwaway fits of a cross-validation go through
+``newton``, which minimises the same objective for all of them in shared scans.
+"""
 
 import time
 from collections.abc import Sequence
@@ -30,7 +34,8 @@ TOLERANCE = 1e-6
 
 def mllib_label() -> Column:
     """The label as MLlib wants it, declaring three classes so that an absent one keeps its probability."""
-    return F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
+    return F.col(LABEL).cast("double").alias("label", metadata=metadata)
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,9 @@ class LogisticModel:
     class_sizes: Sequence[int]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[Feature], c_value: float = 1.0, tolerance: float = TOLERANCE) -> Self:
+    def fit(
+        cls, rows: DataFrame, features: Sequence[Feature], c_value: float = 1.0, tolerance: float = TOLERANCE
+    ) -> Self:
         """Minimise the class-balanced log loss plus the squared coefficients over twice ``c_value``."""
         with cached(rows.select(LABEL, feature_array(features).alias("x"))) as examples:
             sizes = list(examples.agg(*class_counts()).first())
@@ -74,14 +81,13 @@ class LogisticModel:
         scored = self.regression.transform(rows.withColumn("features", array_to_vector(feature_array(self.features))))
         return scored.select(*rows.columns, vector_to_array("probability").alias("proba"))
 
-    def coefficients(self) -> list[tuple[str, str, float, float]]:
-        """``(class name, feature, class weight, coefficient)`` for every class and feature."""
-        matrix = self.regression.coefficientMatrix.toArray().tolist()
-        return [
-            (name, feature.name, weight, coefficient)
-            for name, weight, row in zip(CLASS_NAMES, _class_weights(self.class_sizes), matrix, strict=True)
-            for feature, coefficient in zip(self.features, row, strict=True)
-        ]
+    def class_weights(self) -> dict[str, float]:
+        return dict(zip(CLASS_NAMES, _class_weights(self.class_sizes), strict=True))
+
+    def coefficients(self) -> list[tuple[str, str, float]]:
+        """``(class name, feature, coefficient)`` for every class and feature."""
+        matrix = np.ndenumerate(self.regression.coefficientMatrix.toArray())
+        return [(CLASS_NAMES[label], self.features[place].name, float(value)) for (label, place), value in matrix]
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ few features Newton's method needs about ten scans, and one scan can serve every
 part of all gradients and Hessians, and Spark sums them.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -75,7 +76,7 @@ def solve(shards: Shards, problems: Sequence[Problem]) -> list[Solution]:
         if not steps:
             break
         trials = {number: solutions[number].weights + step for number, step in steps.items()}
-        totals = shards.total(partial(_derivatives, problems, trials))
+        totals = shards.total(partial(_shard_terms, problems, trials))
         for number, weights in trials.items():
             problem, solution = problems[number], solutions[number]
             penalty = np.broadcast_to([1 / problem.c_value] * problem.width + [INTERCEPT_PENALTY], weights.shape)
@@ -108,7 +109,10 @@ def confusions_by_fold(shards: Shards, problems: Sequence[Problem], solutions: S
     return shards.total(measure)["matrices"]
 
 
-def _regressors(shard: Shard, problems: Sequence[Problem], numbers: list[int]) -> Iterator[tuple[int, slice, np.ndarray]]:
+def _regressors(
+    shard: Shard, problems: Sequence[Problem], numbers: list[int]
+) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """Each numbered problem with a run of the shard's rows and their regressors."""
     for start in range(0, len(shard.ids), ROWS_AT_ONCE):
         rows = slice(start, start + ROWS_AT_ONCE)
         for design, sharing in groupby(numbers, lambda number: problems[number].design):
@@ -116,21 +120,28 @@ def _regressors(shard: Shard, problems: Sequence[Problem], numbers: list[int]) -
             yield from ((number, rows, regressors) for number in sharing)
 
 
-def _derivatives(problems: Sequence[Problem], trials: dict[int, np.ndarray], shard: Shard) -> dict[str, np.ndarray]:
-    """Per problem, the shard's loss, gradient and Hessian in one vector."""
-    totals = {}
+def _shard_terms(problems: Sequence[Problem], trials: dict[int, np.ndarray], shard: Shard) -> dict[str, np.ndarray]:
+    totals = defaultdict(float)
     for number, rows, regressors in _regressors(shard, problems, list(trials)):
         labels = shard.labels[rows]
-        weight = problems[number].row_weights[shard.folds[rows], labels]
-        scores = class_scores(regressors, trials[number])
-        proba = softmax(scores)
-        loss = scores.max(axis=1) - np.log(proba.max(axis=1)) - scores[np.arange(len(labels)), labels]
-        expected = proba @ CONTRASTS
-        gradient = ((expected - CONTRASTS[labels]) * weight[:, None]).T @ regressors
-        first, mixed, second = (
-            regressors.T * (weight * (proba @ (CONTRASTS[:, a] * CONTRASTS[:, b]) - expected[:, a] * expected[:, b])) @ regressors
-            for a, b in ((0, 0), (0, 1), (1, 1))
-        )
-        derivatives = np.concatenate([[weight @ loss], gradient.ravel(), np.block([[first, mixed], [mixed, second]]).ravel()])
-        totals[str(number)] = totals.get(str(number), 0) + derivatives
+        row_weight = problems[number].row_weights[shard.folds[rows], labels]
+        used = np.flatnonzero(row_weight)
+        totals[str(number)] += _terms(regressors[used], labels[used], row_weight[used], trials[number])
     return totals
+
+
+def _terms(regressors: np.ndarray, labels: np.ndarray, row_weight: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log loss of some rows, its gradient and its Hessian, in one vector."""
+    scores = CONTRASTS @ (weights @ regressors.T)
+    proba = softmax(scores, axis=0)
+    loss = scores.max(axis=0) - np.log(proba.max(axis=0)) - scores[labels, np.arange(len(labels))]
+    expected = CONTRASTS.T @ proba
+    gradient = (expected - CONTRASTS.T[:, labels]) * row_weight @ regressors
+
+    def block(a: int, b: int) -> np.ndarray:
+        covariance = (CONTRASTS[:, a] * CONTRASTS[:, b]) @ proba - expected[a] * expected[b]
+        return regressors.T * (row_weight * covariance) @ regressors
+
+    mixed = block(0, 1)
+    hessian = np.block([[block(0, 0), mixed], [mixed, block(1, 1)]])
+    return np.concatenate([[row_weight @ loss], gradient.ravel(), hessian.ravel()])

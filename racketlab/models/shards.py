@@ -1,6 +1,7 @@
 """Training rows laid out for learners that scan them many times."""
 
 import io
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -52,9 +53,9 @@ SHARD_SCHEMA = ", ".join(f"{name} binary" for name in Shard._fields)
 class Shards:
     """Labelled swings dealt at random into equal shards of bounded size, each stored as one row of packed arrays.
 
-    Dealing by a hash of ``swing_id`` spreads even the busiest player evenly, and makes the shards, and so the
-    models, independent of the input's partitioning and of the cluster. The shards are checkpointed and cached, and
-    used as a context manager that frees the cache.
+    Dealing by a hash of ``swing_id`` spreads even the busiest player evenly, and makes the shards independent of
+    the input's partitioning and of the cluster. They are checkpointed and cached, and used as a context manager
+    that frees the cache. ``counts`` has the rows per fold and class, and ``fingerprint`` a hash of their content.
     """
 
     frame: DataFrame
@@ -87,7 +88,8 @@ class Shards:
 
         def pack_shard(key: tuple, table: pa.Table) -> pa.Table:
             ids, labels, folds, x = map(to_numpy, table.sort_by("swing_id").columns[:4])
-            shard = Shard(np.array(key[0].as_py()), ids, labels.astype(np.int8), folds.astype(np.int8), encode(x), np.empty(0))
+            number = np.array(key[0].as_py())
+            shard = Shard(number, ids, labels.astype(np.int8), folds.astype(np.int8), encode(x), state=np.empty(0))
             return pa.table(packed_row(**shard._asdict()))
 
         dealt = rows.withColumn("shard_no", F.pmod(F.xxhash64("swing_id"), F.lit(n_shards)).cast("int"))
@@ -142,15 +144,16 @@ class Shards:
             partials = partials.groupBy(F.expr(f"source DIV {FAN_IN}").alias("source"), "name", "shape").agg(summed)
             n_sources = -(-n_sources // FAN_IN)
 
-        totals, table = {}, partials.toArrow()
-        for name, shape, values in zip(table["name"].to_pylist(), table["shape"].to_pylist(), table["values"], strict=True):
-            totals[name] = totals.get(name, 0) + to_numpy(values.values).reshape(shape)
-        return totals
+        totals = defaultdict(float)
+        for _, name, shape, values in zip(*partials.toArrow().columns, strict=True):
+            totals[name.as_py()] += to_numpy(values.values).reshape(shape.as_py())
+        return dict(totals)
 
 
 def packed_row(**fields: np.ndarray | int) -> pa.RecordBatch:
     """One row whose array fields are binary, which Spark moves as a block instead of element by element."""
-    return pa.record_batch({name: [_pack(value) if isinstance(value, np.ndarray) else value] for name, value in fields.items()})
+    arrays = {name: _pack(value) for name, value in fields.items() if isinstance(value, np.ndarray)}
+    return pa.RecordBatch.from_pylist([fields | arrays])
 
 
 def unpack(content: bytes) -> np.ndarray:

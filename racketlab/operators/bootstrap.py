@@ -37,7 +37,8 @@ def swing_intervals(predictions: DataFrame, keys: Sequence[str] = RUN, n_resampl
 
     counts = spread(confusion_counts(predictions, keys), F.xxhash64(*keys))
     bounds = map_vectors(intervals, F.array(*confusion.CELLS.values()), F.array(F.xxhash64(*keys)))
-    metrics = [
+    metrics = {"accuracy": confusion.accuracy(), "f1_macro": confusion.macro("f1")}
+    lines = [
         F.struct(
             F.lit(name).alias("metric"),
             confusion.total().alias("n_rows"),
@@ -45,9 +46,9 @@ def swing_intervals(predictions: DataFrame, keys: Sequence[str] = RUN, n_resampl
             F.col("bounds")[2 * place].alias("ci_low"),
             F.col("bounds")[2 * place + 1].alias("ci_high"),
         )
-        for place, (name, estimate) in enumerate([("accuracy", confusion.accuracy()), ("f1_macro", confusion.macro("f1"))])
+        for place, (name, estimate) in enumerate(metrics.items())
     ]
-    return counts.withColumn("bounds", bounds).select(*keys, F.inline(F.array(*metrics)))
+    return counts.withColumn("bounds", bounds).select(*keys, F.inline(F.array(*lines)))
 
 
 def player_intervals(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from racketlab.operators.cleaning import labelled, present
 from racketlab.operators.joins import lookup
-from racketlab.operators.profiling import feature_values, numeric_features, player_sizes, separability
+from racketlab.operators.profiling import feature_values, numeric_features, player_sizes, separability, with_blank_row
 from racketlab.operators.quantiles import QUARTILES, approximate_quantiles, exact_quartiles
 from racketlab.runtime import materialise
 from racketlab.schema import AXES, LABEL
@@ -26,7 +26,7 @@ KERNEL_REACH = 9
 def describe(swings: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of every numeric feature."""
     return exact_quartiles(
-        feature_values(swings, numeric_features(swings)),
+        feature_values(with_blank_row(swings), numeric_features(swings)),
         ["feature"],
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
@@ -39,7 +39,7 @@ def describe_approximately(swings: DataFrame) -> DataFrame:
     """Exact counts and extremes with quartiles that are within 0.1% in rank, from a single scan."""
     sketch = approximate_quantiles(list(QUARTILES.values()))
     return (
-        feature_values(swings, numeric_features(swings))
+        feature_values(with_blank_row(swings), numeric_features(swings))
         .groupBy("feature")
         .agg(
             F.count("value").alias("n_values"),
@@ -59,7 +59,9 @@ def histograms(
     """
     values = values.where("value IS NOT NULL")
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = values.groupBy(*keys).agg((F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high"))
+    ranges = values.groupBy(*keys).agg(
+        (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
+    )
     low, width, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     place = F.floor(F.try_divide(n_bins * (F.col("value") - low), width) + tolerance)
     return (

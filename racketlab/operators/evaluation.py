@@ -12,11 +12,21 @@ from racketlab.functions import confusion
 from racketlab.functions.numeric import pick
 from racketlab.functions.probabilities import confidence, has_probabilities, is_uncertain, predicted_class, uncertainty
 from racketlab.operators.distributions import histograms
-from racketlab.schema import CLASS_NAMES, CLASS_TITLES, CLASSES, RUN
+from racketlab.schema import CLASS_NAMES, CLASS_TITLES, CLASSES, LABEL, RUN
 
 CALIBRATION_BINS = 10
 
 
+def decided(scored: DataFrame, ids: Sequence[str] = ("swing_id", "player_id"), notes: Sequence[str] = ()) -> DataFrame:
+    """Rows that a model has scored, cut down to their ids, true class, notes, decision and probabilities."""
+    return scored.select(*ids, F.col(LABEL).alias("y_true"), *notes, predicted_class().alias("y_pred"), "proba")
+
+
+def hit_rate(decisions: DataFrame) -> float | None:
+    """The share of right decisions among those that were made."""
+    return decisions.selectExpr("avg(double(y_pred = y_true))").first()[0]
+
+
 def usable(predictions: DataFrame) -> DataFrame:
     """The predictions that can be judged, with their decision as ``y_pred``."""
     judged = predictions.where(F.col("y_true").isin(*CLASSES) & has_probabilities())

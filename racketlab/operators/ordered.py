@@ -35,7 +35,7 @@ class OrderedGroups:
     If one does, the rows are range-partitioned by group and order, which cuts it into consecutive slices. Windows
     then run within slices, and what a slice needs from the other slices of its group is joined on. Only a group that
     crosses a partition border has several slices, so that side has at most two rows per partition and is safe to
-    broadcast. Keys must not be null.
+    broadcast. Keys must not be null; without any, all rows form one group.
     """
 
     rows: DataFrame
@@ -48,11 +48,9 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sized_like: DataFrame | None = None
     ) -> Self:
         """``sized_like`` spares computing ``rows`` to measure their groups; its own groups must be no smaller."""
-        if sized_like is None:
+        if keys and sized_like is None:
             rows = sized_like = materialise(rows)
-        sizes = sized_like.groupBy(*keys).count()
-        largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
-        is_sliced = largest > max(SMALL_GROUP_ROWS, total / parallelism(rows.sparkSession))
+        is_sliced = not keys or _has_hot_group(sized_like, keys)
         if is_sliced:
             # Range borders come from a sample; the checkpoint makes every reader see the same slices.
             rows = materialise(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
@@ -132,5 +130,11 @@ class OrderedGroups:
         return replace(self, rows=rows.withColumns(results).drop(*carried))
 
 
+def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    sizes = rows.groupBy(*keys).count()
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    return largest > max(SMALL_GROUP_ROWS, total / parallelism(rows.sparkSession))
+
+
 def _plus(value: Column, offset: Column) -> Column:
     return value + F.coalesce(offset, F.lit(0))

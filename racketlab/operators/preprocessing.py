@@ -174,9 +174,7 @@ class Preprocessor:
         return processed.select("*", *flags).drop("indicators")
 
 
-def before_and_after(
-    swings: DataFrame, categories: dict[str, list[str]], binary_columns: Sequence[str]
-) -> DataFrame:
+def before_and_after(swings: DataFrame, categories: dict[str, list[str]], binary_columns: Sequence[str]) -> DataFrame:
     """Shape, players, classes and missing cells of the raw and the processed table, from one scan of the raw one."""
     types = dict(swings.dtypes)
     carried = [*ID_COLUMNS, *present(swings, SENSOR_COLUMNS), *binary_columns]

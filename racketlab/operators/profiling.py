@@ -30,6 +30,11 @@ def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     return numbers.unpivot(list(keep), None, "feature", "value").withColumn("value", finite("value"))
 
 
+def with_blank_row(swings: DataFrame) -> DataFrame:
+    """Add a row of nulls, which enters no statistic but gets every feature reported even if the table is empty."""
+    return swings.unionByName(swings.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Per column, the null or non-finite cells and the ones marked as unanswered."""
     columns = []
@@ -96,7 +101,7 @@ def separability(swings: DataFrame, undefined: float | None = 0.0) -> DataFrame:
     """
     means = [f"class_{label}_mean" for label in CLASSES]
     moments = (
-        feature_values(swings, numeric_features(swings), [LABEL])
+        feature_values(with_blank_row(swings), numeric_features(swings), [LABEL])
         .groupBy("feature")
         .agg(
             F.when(F.min("value") < F.max("value"), F.var_samp("value")).alias("variance"),

@@ -187,10 +187,11 @@ class Recordings:
         # The upper half of a transform mirrors the lower, except for the constant and the middle term.
         share = F.expr("IF(frequency_no > 0 AND 2L * frequency_no < n_samples, 2, 1) / n_samples")
         levels = {
-            f"{sensor}_fft": F.sum(F.when(F.col("channel_no") == number, share * F.col("magnitude"))) * unit_factor(sensor)
+            f"{sensor}_fft": F.when(F.col("channel_no") == number, share * F.col("magnitude") * unit_factor(sensor))
             for number, sensor in enumerate(SENSORS)
         }
-        spectral = _terms(self._spectra()).groupBy(*self.keys).agg(*(level.alias(name) for name, level in levels.items()))
+        terms = _terms(self._spectra())
+        spectral = terms.groupBy(*self.keys).agg(*(F.sum(level).alias(name) for name, level in levels.items()))
         others = self.summaries([name for name in SENSOR_COLUMNS if name not in levels])
         return others.join(spectral, list(self.keys)).select(*self.keys, "n_samples", *SENSOR_COLUMNS)
 
@@ -259,9 +260,9 @@ class Recordings:
 
 
 def _terms(spectra: DataFrame) -> DataFrame:
-    """A row per frequency."""
+    """A row per frequency. An inner explode would add a filter on the array, and with it a second transform."""
     return (
-        spectra.select("*", F.posexplode("magnitudes").alias("offset", "magnitude"))
+        spectra.select("*", F.posexplode_outer("magnitudes").alias("offset", "magnitude"))
         .withColumn("frequency_no", F.col("first_no") + F.col("offset"))
         .withColumn("frequency_hz", SAMPLES_PER_SECOND * F.col("frequency_no") / F.col("n_samples"))
     )

@@ -110,7 +110,9 @@ def histories(trials: DataFrame, grid_scores: DataFrame) -> DataFrame:
     The logistic model's trials are its grid settings in ascending order.
     """
     searched = scored_trials(trials.where("model != 'logistic'"))
-    grid = grid_settings(grid_scores).selectExpr("experiment_id", "'logistic' AS model", "c_value", "mean_score AS score")
+    grid = grid_settings(grid_scores).selectExpr(
+        "experiment_id", "'logistic' AS model", "c_value", "mean_score AS score"
+    )
     steps = OrderedGroups.of(searched.unionByName(grid, allowMissingColumns=True), RUN, ["trial_no", "c_value"])
     return (
         steps.running(sums={"step_no": F.lit(1)}, maxima={"best": F.col("score")})

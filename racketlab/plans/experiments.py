@@ -53,12 +53,17 @@ def forest_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_error_plateau(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest size at which each experiment's observed error stops changing."""
-    return forest_size.plateaus(read_table(spark, data_dir, "trials"))
+    return forest_size.plateaus(forest_size.error_points(read_table(spark, data_dir, "trials")))
 
 
 def forest_error_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exponential decay of error over forest size, fitted for each experiment."""
-    return forest_size.decay_fits(read_table(spark, data_dir, "trials"))
+    return forest_size.decay_fits(read_table(spark, data_dir, "trials")).drop("smallest", "largest")
+
+
+def forest_fitted_plateau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest size at which each experiment's fitted decay levels off, which noisy trials cannot hide."""
+    return forest_size.fitted_plateaus(read_table(spark, data_dir, "trials"))
 
 
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,8 @@ BEST_TRIALS = f"""
         QUALIFY row_number() OVER (PARTITION BY {_RUN} ORDER BY score DESC, trial_no) = 1
     )
     FROM (
-        SELECT {_RUN}, count(DISTINCT trial_no) AS n_trials, count(DISTINCT trial_no) FILTER (isfinite(score)) AS n_scored
+        SELECT {_RUN}, count(DISTINCT trial_no) AS n_trials,
+            count(DISTINCT trial_no) FILTER (isfinite(score)) AS n_scored
         FROM trials GROUP BY ALL
     )
     LEFT JOIN best USING ({_RUN})
@@ -138,7 +139,8 @@ BEST_TRIALS = f"""
 
 LEARNING_RATE_TRACES = f"""
     WITH {_SCORED}
-    SELECT experiment_id, trial_no + 1 AS trial_number, score, {json_number("params", "learning_rate")} AS learning_rate,
+    SELECT experiment_id, trial_no + 1 AS trial_number, score,
+        {json_number("params", "learning_rate")} AS learning_rate,
         max(score) OVER (experiment ORDER BY trial_no) AS best_so_far,
         row_number() OVER (experiment ORDER BY score DESC, trial_no) = 1 AS is_best
     FROM scored WHERE model = 'boosting' WINDOW experiment AS (PARTITION BY experiment_id)
@@ -195,7 +197,8 @@ DIVERSE_FEATURES = f"""
         FROM ({COMBINED_IMPORTANCES}) LEFT JOIN feature_groups USING (feature)
     ),
     leaders AS (
-        FROM ordered QUALIFY feature_group IS NULL OR place = min(place) OVER (PARTITION BY experiment_id, feature_group)
+        FROM ordered
+        QUALIFY feature_group IS NULL OR place = min(place) OVER (PARTITION BY experiment_id, feature_group)
     ),
     options AS (
         SELECT experiment_id, row_number() OVER (PARTITION BY experiment_id ORDER BY place) AS pick_no, feature,

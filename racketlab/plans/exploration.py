@@ -26,7 +26,7 @@ def _best_densities(swings: DataFrame) -> DataFrame:
 
 
 def _correlations(swings: DataFrame) -> DataFrame:
-    return correlation.correlations(swings, profiling.numeric_features(swings))
+    return correlation.correlations(profiling.with_blank_row(swings), profiling.numeric_features(swings))
 
 
 REPORT_TABLES: dict[str, Profile] = {
@@ -45,10 +45,10 @@ CHART_TABLES: dict[str, Profile] = {
 }
 
 
-def explore_swings(spark: SparkSession, source: str, output_dir: str, with_charts: bool = False) -> DataFrame:
+def explore_swings(spark: SparkSession, source: str, output_dir: str, detailed: bool = False) -> DataFrame:
     """Write the profile of a raw export as CSV tables and ``summary.md``, and return its headline figures.
 
-    ``with_charts`` adds the tables from which histograms, box plots and violin plots are drawn.
+    ``detailed`` adds the tables from which histograms, box plots and violin plots are drawn.
     """
     swings = read_swings(spark, source)
 
@@ -65,7 +65,7 @@ def explore_swings(spark: SparkSession, source: str, output_dir: str, with_chart
         files.write_text(spark, f"{output_dir}/summary.md", summary_text(figures.first()))
         return figures
 
-    tables = REPORT_TABLES | CHART_TABLES if with_charts else REPORT_TABLES
+    tables = REPORT_TABLES | CHART_TABLES if detailed else REPORT_TABLES
     steps = [write_summary, write_correlations, *(partial(write_table, *table) for table in tables.items())]
     return concurrently(spark, steps)[0]
 

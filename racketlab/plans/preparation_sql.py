@@ -64,7 +64,7 @@ SCALER_PARAMETERS = f"""
     WITH {SENSOR_CELLS}
     SELECT feature, {unit("feature")} AS unit_factor, count(x) AS n_values, avg(x) AS mean_value,
         if(min(x) < max(x), stddev_pop(x), 1) AS scale_value
-    FROM sensor_cells GROUP BY feature
+    FROM (SELECT unnest({list(SENSOR_COLUMNS)}) AS feature) LEFT JOIN sensor_cells USING (feature) GROUP BY feature
 """
 
 _COLUMN_PAIRS = ", ".join(

@@ -29,7 +29,8 @@ _THRESHOLDS = f"""
         FROM scored GROUP BY ALL
     ),
     thresholds AS (
-        SELECT *, sum(pos) OVER down AS tp, sum(neg) OVER down AS fp, sum(pos) OVER curve AS p, sum(neg) OVER curve AS n,
+        SELECT *, sum(pos) OVER down AS tp, sum(neg) OVER down AS fp,
+            sum(pos) OVER curve AS p, sum(neg) OVER curve AS n,
             row_number() OVER down AS step_no, pos = lead(pos) OVER down AND neg = lead(neg) OVER down AS repeats
         FROM steps WINDOW curve AS (PARTITION BY {_RUN}, class_id), down AS (curve ORDER BY threshold DESC)
     )
@@ -70,7 +71,8 @@ EVALUATION_DOCUMENTS = f"""
         list(support ORDER BY class_id) AS support_per_class, list(counts ORDER BY class_id) AS confusion_matrix,
         ['air_swing', 'full_power', 'stable'] AS class_names
     FROM classes JOIN (
-        SELECT {_RUN}, y_true AS class_id, list(n_rows ORDER BY y_pred) AS counts FROM ({CONFUSION_MATRICES}) GROUP BY ALL
+        SELECT {_RUN}, y_true AS class_id, list(n_rows ORDER BY y_pred) AS counts
+        FROM ({CONFUSION_MATRICES}) GROUP BY ALL
     ) USING ({_RUN}, class_id)
     GROUP BY {_RUN}
 """
@@ -104,7 +106,8 @@ AREAS_OF_PAIRS = f"""
     pairs AS (
         SELECT {_RUN}, a.class_id AS class_a, b.class_id AS class_b, a.p AS n_a, b.p AS n_b, a.auc AS auc_a,
             b.auc AS auc_b, (a.auc + b.auc) / 2 AS pair_auc
-        FROM areas a JOIN areas b USING ({_RUN}) WHERE a.rival = b.class_id AND b.rival = a.class_id AND a.rival > b.rival
+        FROM areas a JOIN areas b USING ({_RUN})
+        WHERE a.rival = b.class_id AND b.rival = a.class_id AND a.rival > b.rival
     )
     SELECT *, if(count(pair_auc) OVER run = 3, avg(pair_auc) OVER run, 0) AS macro_auc
     FROM pairs WINDOW run AS (PARTITION BY {_RUN})
@@ -128,8 +131,8 @@ PRECISION_RECALL_CURVES = f"""
 PRECISION_RECALL_AREAS = f"""
     WITH {USABLE},
     strips AS (
-        SELECT *, (recall_score - lag(recall_score) OVER along) * (precision_score + lag(precision_score) OVER along) / 2
-            AS area
+        SELECT *, (recall_score - lag(recall_score) OVER along)
+            * (precision_score + lag(precision_score) OVER along) / 2 AS area
         FROM ({PRECISION_RECALL_CURVES}) WINDOW along AS (PARTITION BY {_RUN}, class_id ORDER BY point_no)
     )
     FROM (
@@ -164,7 +167,8 @@ UNCERTAINTY_SUMMARY = f"""
 UNCERTAINTY_HISTOGRAMS = f"""
     WITH {USABLE},
     quantities AS (
-        SELECT experiment_id, unnest(['uncertainty', 'confidence']) AS quantity, unnest([1 - confidence, confidence]) AS x
+        SELECT experiment_id, unnest(['uncertainty', 'confidence']) AS quantity,
+            unnest([1 - confidence, confidence]) AS x
         FROM usable WHERE model = 'gaussian'
     )
     FROM ({histogram("quantities", "experiment_id, quantity", 30, "n_rows")})

@@ -67,7 +67,9 @@ SPECTRA = f"""
 
 DOMINANT_FREQUENCIES = f"""
     WITH {_CHANNELS},
-    powers AS (SELECT *, 50 * k / n AS hz, if(varies AND k BETWEEN 1 AND n // 2, magnitude ^ 2, NULL) AS p FROM transform)
+    powers AS (
+        SELECT *, 50 * k / n AS hz, if(varies AND k BETWEEN 1 AND n // 2, magnitude ^ 2, NULL) AS p FROM transform
+    )
     SELECT recording_id, channel AS sensor, n AS n_samples, min(hz) FILTER (p >= peak * (1 - 1e-9)) AS dominant_hz,
         max(p) / sum(p) AS dominant_share, sum(p * hz) / sum(p) AS centroid_hz
     FROM (SELECT *, max(p) OVER (PARTITION BY recording_id, channel) AS peak FROM powers)

@@ -15,10 +15,10 @@ from racketlab.models.logistic import LogisticModel
 from racketlab.models.shards import Shards
 from racketlab.models.store import Classifier, load_model, save_model
 from racketlab.operators.cleaning import answered, labelled
+from racketlab.operators.evaluation import decided
 from racketlab.operators.importances import FALLBACK_FEATURES
 from racketlab.operators.signals import SWING_KEY, Recordings
 from racketlab.operators.splitting import listed_test_players, with_side
-from racketlab.plans.training import decided
 from racketlab.runtime import materialise, scratch_dir
 from racketlab.schema import AXES, AXIS_STATISTICS, ID_COLUMNS, LABEL
 from racketlab.sources import files
@@ -72,7 +72,9 @@ def kernel_classifier_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     features = standardised([Feature(name) for name in FALLBACK_FEATURES], cohort.training)
     landmarks = kernel.draw_landmarks(cohort.training, features)
     with Shards.pack(cohort.training, feature_array(features)) as shards:
-        model = KernelModel.fit(shards, features, landmarks, [KERNEL_LENGTH_SCALE], [kernel.START_VARIANCE], balanced=True)
+        model = KernelModel.fit(
+            shards, features, landmarks, [KERNEL_LENGTH_SCALE], [kernel.START_VARIANCE], balanced=True
+        )
     return decided(model.score(cohort.test)).withColumn("uncertainty", uncertainty())
 
 
@@ -82,11 +84,9 @@ def classify_raw_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [f"{axis}_{statistic}" for statistic in AXIS_STATISTICS for axis in AXES]
     labels = labelled(recordings.samples).groupBy(*SWING_KEY).agg(F.min(LABEL).alias(LABEL))
     summaries = recordings.summaries(names).join(labels, list(SWING_KEY), "left")
-    test_players = listed_test_players(read_table(spark, data_dir, "swings"), read_table(spark, data_dir, "split_entries"))
-    summaries = materialise(with_side(summaries, test_players))
+    swings, entries = (read_table(spark, data_dir, table) for table in ("swings", "split_entries"))
+    summaries = materialise(with_side(summaries, listed_test_players(swings, entries)))
 
     training = labelled(summaries).where("side = 'train'")
     model = LogisticModel.fit(training, standardised([Feature(name) for name in names], training))
-    return model.score(summaries.where("side = 'test'")).select(
-        *SWING_KEY, "n_samples", F.col(LABEL).alias("y_true"), predicted_class().alias("y_pred"), "proba"
-    )
+    return decided(model.score(summaries.where("side = 'test'")), ids=[*SWING_KEY, "n_samples"])

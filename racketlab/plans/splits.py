@@ -59,7 +59,8 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's side once a fifth of the training players is set aside for early stopping."""
-    players = materialise(_model_swings(spark, data_dir).groupBy("player_id", "side").agg(F.count("*").alias("n_swings")))
+    swings = _model_swings(spark, data_dir)
+    players = materialise(swings.groupBy("player_id", "side").agg(F.count("*").alias("n_swings")))
     is_test = F.col("side") == "test"
     others = splitting.draw_players(players.where(~is_test), splitting.HELD_OUT_SHARE, splitting.VALIDATION_SEED)
     side = F.when(F.col("is_drawn"), "validation").otherwise(F.col("side"))

@@ -21,7 +21,9 @@ RECORDING_SUMMARIES = f"""
 
 DAILY_METRICS = f"""
     WITH {USABLE},
-    dated AS (SELECT *, make_timestamp(epoch_us(scored_at))::DATE AS scored_date FROM scored WHERE scored_at IS NOT NULL)
+    dated AS (
+        SELECT *, make_timestamp(epoch_us(scored_at))::DATE AS scored_date FROM scored WHERE scored_at IS NOT NULL
+    )
     SELECT experiment_id, model, scored_date, n_rows, sum(hits) / n_rows AS accuracy,
         avg(f1_score) FILTER (occurs) AS f1_macro, n_uncertain
     FROM ({class_scores("experiment_id, model, scored_date", "dated")})

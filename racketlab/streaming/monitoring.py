@@ -4,6 +4,9 @@ Neither stream has a watermark, because samples and predictions come days late a
 therefore only grows, and belongs in RocksDB, which the command line selects.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,8 @@ SECONDS_PER_DAY = 86_400
 
 def summarise_feed(spark: SparkSession, source: str, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep each recording's statistics current as its samples arrive, counting samples that are sent twice once."""
-    samples = sound_samples(stream_as(spark, "imu_samples", source)).dropDuplicates(["recording_id", "sample_no"])
+    arriving = sound_samples(stream_as(spark, "imu_samples", source))
+    samples = _without_nearby_copies(arriving).dropDuplicates(["recording_id", "sample_no"])
     statistics = (
         physical_samples(samples)
         .groupBy(*SWING_KEY)
@@ -43,7 +47,8 @@ def monitor_predictions(spark: SparkSession, source: str, output_dir: str, every
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / SECONDS_PER_DAY).cast("int"))
     dated = stream_as(spark, "predictions", source).where("scored_at IS NOT NULL").withColumn("scored_date", day)
     keys = [*RUN, "scored_date"]
-    metrics = confusion_counts(dated, keys, F.count_if(confidence() < 1 - HIGH_UNCERTAINTY).alias("n_uncertain")).select(
+    n_uncertain = F.count_if(confidence() < 1 - HIGH_UNCERTAINTY).alias("n_uncertain")
+    metrics = confusion_counts(dated, keys, n_uncertain).select(
         *keys,
         confusion.total().alias("n_rows"),
         confusion.accuracy().alias("accuracy"),
@@ -61,3 +66,13 @@ def stream_recording_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics of every model once the stream has caught up."""
     return monitor_predictions(spark, table_path(data_dir, "predictions"), scratch_dir(spark, "stream"))
+
+
+def _without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Streaming deduplication has no step before its shuffle, so a stuck sender would flood a single task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)

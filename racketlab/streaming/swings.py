@@ -49,7 +49,9 @@ def profile_arrivals(spark: SparkSession, source: str, output_dir: str, every: s
     return upsert_into_table(figures, keys, output_dir, every)
 
 
-def score_arrivals(spark: SparkSession, model_dir: str, source: str, output_dir: str, every: str | None = None) -> DataFrame:
+def score_arrivals(
+    spark: SparkSession, model_dir: str, source: str, output_dir: str, every: str | None = None
+) -> DataFrame:
     """Append arriving swings as classified by a saved model.
 
     The first start keeps a copy of the model, so retraining cannot change what a restarted stream predicts.

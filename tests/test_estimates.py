@@ -52,7 +52,9 @@ def test_the_blocks_of_a_resample_draw_exactly_as_many_players_as_there_are():
     np.testing.assert_allclose(draws.mean(axis=1), [10, 10, 10, 10, 7], atol=0.3)
 
 
-@pytest.mark.parametrize(("report", "per_model"), [(quality.bootstrap_intervals, 2), (quality.player_bootstrap_intervals, 1)])
+@pytest.mark.parametrize(
+    ("report", "per_model"), [(quality.bootstrap_intervals, 2), (quality.player_bootstrap_intervals, 1)]
+)
 def test_degenerate_models_get_intervals_too(spark, awkward_data, report, per_model):
     rows = report(spark, awkward_data).collect()
     assert len(rows) == per_model * len(run_sql(quality_sql.UNCERTAINTY_SUMMARY, awkward_data))
@@ -89,7 +91,8 @@ def test_evaluation_documents_lie_in_a_folder_per_model_and_are_replaced(spark,
 def test_plateaus_are_found_across_block_borders(spark, awkward_data, points_per_block):
     expected = run_sql(experiments_sql.FOREST_ERROR_PLATEAUS, awkward_data)
     assert any(expected["plateau_found"].to_pylist())
-    assert_same_rows(forest_size.plateaus(read_table(spark, awkward_data, "trials"), points_per_block), expected)
+    points = forest_size.error_points(read_table(spark, awkward_data, "trials"))
+    assert_same_rows(forest_size.plateaus(points, points_per_block), expected)
 
 
 @pytest.mark.parametrize("tables", ["data", "awkward_data"])
@@ -109,7 +112,7 @@ def test_no_decay_on_a_fine_grid_fits_better(spark, request, tables):
         assert 0 <= fit.amplitude <= 100 and 0 <= fit.decay_rate <= 0.1 and 0 <= fit.floor_error <= 100
 
 
-def test_an_exact_decay_is_recovered(spark):
+def test_an_exact_decay_is_recovered_with_the_plateau_of_its_curve(spark):
     trials = [
         {
             "experiment_id": experiment_id,
@@ -121,6 +124,9 @@ def test_an_exact_decay_is_recovered(spark):
         for experiment_id, sizes in ((1, (100, 170, 400)), (2, (100, 100, 200)))
         for trial_no, size in enumerate(sizes)
     ]
-    (fit,) = forest_size.decay_fits(frame(spark, "trials", trials)).collect()
+    (fit,) = forest_size.fitted_plateaus(frame(spark, "trials", trials)).collect()
     assert (fit.amplitude, fit.decay_rate, fit.floor_error) == pytest.approx((40, 0.013, 3), rel=1e-3)
     assert fit.squared_error < 1e-6
+    sizes = np.linspace(100, 450, 100)
+    is_flat = np.abs(np.diff(40 * np.exp(-0.013 * sizes))) < 0.05
+    assert (fit.plateau_found, fit.plateau_trees) == (True, pytest.approx(sizes[1:][is_flat][0]))

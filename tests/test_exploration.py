@@ -63,11 +63,12 @@ def test_correlations_stay_precise_far_from_zero_and_across_batches(spark):
     table.loc[table.c.isna(), "b"] = 1e12
     table["a"] += 1e6
     matrix = mirrored(correlations(spark.createDataFrame(table).repartition(2), list(table))).toPandas()
-    np.testing.assert_allclose(matrix.pivot(index="feature_1", columns="feature_2").correlation, table.corr(), atol=1e-9)
+    square = matrix.pivot(index="feature_1", columns="feature_2", values="correlation")
+    np.testing.assert_allclose(square, table.corr(), atol=1e-9)
 
 
 def test_the_report_writes_every_table_and_a_summary(spark, small_data, tmp_path):
-    figures = exploration.explore_swings(spark, f"{small_data}/swings.parquet", str(tmp_path), with_charts=True).first()
+    figures = exploration.explore_swings(spark, f"{small_data}/swings.parquet", str(tmp_path), detailed=True).first()
     for name in (*exploration.REPORT_TABLES, *exploration.CHART_TABLES, "correlations/high_correlations"):
         assert len(read_csv_folder(tmp_path / name)) > 0
     assert len(read_csv_folder(tmp_path / "correlations/correlation_matrix")) == 46 * 46

@@ -1,9 +1,7 @@
 import csv
-import re
 from datetime import date
 
 import pandas as pd
-import pytest
 
 from racketlab.operators.uploads import UPLOAD_TYPES, parse_uploads
 from racketlab.plans.preparation import ingest_uploads, swing_csv_ingest
@@ -41,7 +39,8 @@ def parse_in_python(header: str, line: str) -> dict:
     if len(names) != len(fields):
         return {"status": "bad_shape"}
     readers = {"int": int, "bigint": int, "double": float, "date": date.fromisoformat, "string": str}
-    given = {name: field for name, field in zip(names, fields, strict=True) if not re.fullmatch("|NA|N/A|NaN|null", field)}
+    missing = ("", "NA", "N/A", "NaN", "null")
+    given = {name: field for name, field in zip(names, fields, strict=True) if field not in missing}
     try:
         values = {name: readers[kind](given[name]) for name, kind in UPLOAD_TYPES.items() if name in given}
     except ValueError:

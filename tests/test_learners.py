@@ -94,7 +94,7 @@ def probabilities(scored) -> np.ndarray:
 def test_sums_over_many_shards_are_merged_in_steps(swings, table, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_SHARD_ROWS", 50)
     with Shards.pack(swings, feature_array(FEATURES)) as shards:
-        totals = shards.total(lambda shard: {"gram": shard.x.T @ shard.x, f"n_{shard.number}": np.array(len(shard.ids))})
+        totals = shards.total(lambda part: {"gram": part.x.T @ part.x, f"n_{part.number}": np.array(len(part.ids))})
     x = table[NAMES].fillna(0).to_numpy()
     np.testing.assert_allclose(totals.pop("gram"), x.T @ x)
     assert len(totals) == shards.n_shards > sharding.FAN_IN
@@ -125,7 +125,7 @@ def test_grid_scores_are_those_of_separate_fits(swings, table):
     assert grid.fold_scores[1, 3] == pytest.approx(macro_f1(table.testmode[table.fold_no == 3], predicted))
 
 
-def test_a_fold_s_own_labels_never_change_its_nested_predictions(spark, swings, table):
+def test_the_labels_of_a_fold_never_change_its_nested_predictions(spark, swings, table):
     relabelled = spark.createDataFrame(table.assign(testmode=table.testmode.mask(table.fold_no == 2, 0)))
     before, after = (logistic.predict_out_of_fold(rows, FEATURES).where("fold_no = 2") for rows in (swings, relabelled))
     np.testing.assert_allclose(probabilities(before), probabilities(after), atol=1e-9)
@@ -144,7 +144,7 @@ def test_each_root_takes_the_best_split_of_its_bootstrap_sample(binned, binning,
 
 
 @pytest.mark.parametrize("task_rows", [0, 300])
-def test_a_forest_is_the_same_however_much_is_grown_from_merged_histograms(binned, binning, swings, forest_model, task_rows):
+def test_merged_histograms_and_finishing_tasks_grow_the_same_forest(binned, binning, swings, forest_model, task_rows):
     grown = grow_forest(binned, Gini(forest_model.settings, len(NAMES)), task_rows=task_rows)
     assert len(grown) == len(forest_model.trees)
     other = ForestModel(binning, forest_model.settings, grown)
@@ -235,7 +235,7 @@ def test_the_kernel_map_reproduces_the_kernel_at_its_landmarks():
 
 @pytest.mark.parametrize("name", ["forest_model", "boosting_model"])
 def test_importance_goes_to_the_informative_features(request, name):
-    first, second, noise, constant = request.getfixturevalue(name).importances()
+    first, second, noise, constant = map(request.getfixturevalue(name).importances().get, NAMES)
     assert first + second + noise == pytest.approx(1)
     assert min(first, second) > 5 * noise and constant == 0
 

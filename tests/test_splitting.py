@@ -16,7 +16,8 @@ def folds_one_by_one(sizes: dict[int, int], n_folds: int = 5) -> list[tuple]:
     for player in sorted(sizes, key=lambda player: (-sizes[player], player)):
         folds[player] = loads.index(min(loads))
         loads[folds[player]] += sizes[player]
-    return sorted((player, sizes[player], fold, loads[fold], sum(loads) - loads[fold]) for player, fold in folds.items())
+    total = sum(loads)
+    return sorted((player, sizes[player], fold, loads[fold], total - loads[fold]) for player, fold in folds.items())
 
 
 @pytest.mark.parametrize("tables", ["data", "awkward_data"])
@@ -33,7 +34,8 @@ def test_a_fifth_of_the_players_is_held_out_and_saved(spark, request, tables, tm
 
 @pytest.mark.parametrize(("n_players", "share", "n_drawn"), [(1, 0.2, 1), (15, 0.2, 3), (16, 0.2, 4), (100, 0.07, 7)])
 def test_the_share_is_rounded_up_exactly(spark, n_players, share, n_drawn):
-    assert splitting.draw_players(spark.range(n_players).toDF("player_id"), share, 1).where("is_drawn").count() == n_drawn
+    players = spark.range(n_players).toDF("player_id")
+    assert splitting.draw_players(players, share, 1).where("is_drawn").count() == n_drawn
 
 
 def test_the_draw_depends_on_the_seed_but_not_on_partitioning_or_ids(spark):

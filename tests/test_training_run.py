@@ -10,6 +10,7 @@ import pytest
 from racketlab import cli
 from racketlab.models.cohort import Cohort
 from racketlab.operators.importances import default_feature_groups
+from racketlab.plans.comparison import CHART_TABLES, DETAIL_TABLES
 from racketlab.plans.full_run import resolve_models
 from racketlab.plans.training import Training
 from racketlab.schema import MODELS
@@ -27,7 +28,7 @@ def document(path: Path) -> dict:
 
 
 @pytest.fixture(scope="module")
-def trained(awkward_data, tmp_path_factory) -> Path:
+def trained(spark, awkward_data, tmp_path_factory) -> Path:
     output = tmp_path_factory.mktemp("trained")
     assert train(awkward_data, output) == 0
     return output
@@ -47,7 +48,8 @@ def test_each_model_writes_predictions_that_match_its_documents(awkward_data, tr
 @pytest.mark.parametrize("model", MODELS)
 def test_each_saved_model_reproduces_its_test_predictions(awkward_data, trained, tmp_path, model):
     assert cli.main(["score", str(trained / model / "model"), f"{awkward_data}/swings.parquet", str(tmp_path)]) == 0
-    both = pd.read_parquet(trained / model / "predictions.parquet").merge(pd.read_parquet(tmp_path / "scored"), on="swing_id")
+    scored = pd.read_parquet(tmp_path / "scored")
+    both = pd.read_parquet(trained / model / "predictions.parquet").merge(scored, on="swing_id")
     np.testing.assert_allclose(np.stack(both.proba_x), np.stack(both.proba_y))
     assert document(tmp_path / "timing.json")["ms_per_row"] > 0
 
@@ -63,6 +65,15 @@ def test_the_run_is_logged_summarised_and_compared(trained):
     assert pd.read_parquet(trained / "forest/importances.parquet").importance.is_monotonic_decreasing
 
 
+def test_the_detailed_comparison_writes_every_table_and_a_rounded_summary(spark, small_data, tmp_path):
+    assert cli.main(["compare", small_data, str(tmp_path), "--detailed"]) == 0
+    for table in CHART_TABLES | DETAIL_TABLES:
+        assert len(read_csv_folder(tmp_path / table)) > 0
+    summary, display = read_csv_folder(tmp_path / "summary"), read_csv_folder(tmp_path / "summary_display")
+    decimals = dict.fromkeys(summary.columns, 4) | {"training_minutes": 2, "inference_ms": 3}
+    pd.testing.assert_frame_equal(display, summary.round(decimals))
+
+
 def test_a_failing_model_does_not_stop_the_others_or_touch_their_outputs(awkward_data, tmp_path, monkeypatch):
     assert train(awkward_data, tmp_path, "LR", "--no-comparison") == 0
     saved = document(tmp_path / "logistic/result.json")
