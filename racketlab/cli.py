@@ -49,6 +49,8 @@ STREAMS = {
 # Used where neither spark-submit nor the cluster's defaults say otherwise.
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",  # The JVM never compiles longer methods, as wide tables give.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

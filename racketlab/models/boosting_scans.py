@@ -30,6 +30,7 @@ from racketlab.schema import CLASSES
 ROUNDS_PER_SCAN = 5
 N_CLASSES = len(CLASSES)
 N_PROPOSALS = 2
+SHAPES_PER_FIT = ROUNDS_PER_SCAN * N_CLASSES * N_PROPOSALS
 
 MAX_DEPTH = 12
 MIN_CURVATURE = 1e-3
@@ -90,7 +91,7 @@ class Fit:
 
 def fit_of(tree: np.ndarray) -> np.ndarray:
     """The trees of a scan are numbered by fit, then by round within the scan, class and proposal."""
-    return tree // (ROUNDS_PER_SCAN * N_CLASSES * N_PROPOSALS)
+    return tree // SHAPES_PER_FIT
 
 
 def step_of(tree: np.ndarray) -> np.ndarray:
@@ -102,7 +103,7 @@ def class_of(tree: np.ndarray) -> np.ndarray:
 
 
 class Objective:
-    """Judges the nodes of several fits' trees, whose totals are gradient, curvature and number of rows."""
+    """Rates the nodes of several fits' trees, whose totals are gradient, curvature and number of rows."""
 
     max_depth = MAX_DEPTH
 
@@ -225,9 +226,10 @@ class _Scan:
 
     def _propose(self, shard: Shard, scores: np.ndarray) -> dict[str, np.ndarray]:
         """Grow the shapes whose turn it is on this shard, as if its rows stood for all."""
-        objective, per_fit = self.objective, ROUNDS_PER_SCAN * N_CLASSES * N_PROPOSALS
+        objective, shapes = self.objective, np.arange(SHAPES_PER_FIT)
         keys = scrambled(objective.seeds, -1 - self.number)[:, None]
-        own = np.flatnonzero((keys % self.n_shards + np.arange(per_fit)) % self.n_shards == shard.number)
+        # A fit's shapes go to consecutive shards, starting from a random one.
+        own = np.flatnonzero((keys % self.n_shards + shapes) % self.n_shards == shard.number)
         if len(own) == 0:
             return {}
         first_round = self.number * ROUNDS_PER_SCAN
@@ -236,7 +238,7 @@ class _Scan:
         statistics = _row_statistics(scores, shard.labels)[:, fit_of(own)[slots], class_of(own)[slots], rows]
         statistics = statistics.astype(np.float64) * self.n_shards
         sums = np.transpose([np.bincount(slots, values, len(own)) for values in statistics])
-        keys = scrambled(keys, np.arange(per_fit)).ravel()[own]
+        keys = scrambled(keys, shapes).ravel()[own]
         stubs = Trees.leaves(own, depth=0, key=keys, budget=objective.setting("num_leaves", own), totals=sums)
         grown = grow(stubs, shard.x, rows, slots, statistics.T, objective)
         layout = np.stack([grown.tree, grown.depth, grown.feature, grown.threshold, grown.left])
@@ -292,7 +294,7 @@ def _settle(shapes: Trees, objective: Objective) -> Trees:
 def _of_fits(trees: Trees, goes_on: np.ndarray) -> Trees:
     """The trees of the fits that go on, renumbered."""
     kept = trees.pruned(trees.roots[goes_on[fit_of(trees.tree[trees.roots])]], trees.is_split)
-    kept.tree[:] -= np.cumsum(~goes_on)[fit_of(kept.tree)] * (ROUNDS_PER_SCAN * N_CLASSES * N_PROPOSALS)
+    kept.tree[:] -= np.cumsum(~goes_on)[fit_of(kept.tree)] * SHAPES_PER_FIT
     return kept
 
 

@@ -44,7 +44,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Gini:
-    """Judges nodes whose totals are the weights of the three classes."""
+    """Rates nodes whose totals are the weights of the three classes."""
 
     settings: ForestSettings
     n_features: int

@@ -4,7 +4,6 @@ MLlib fits, stores and applies the models that are kept. The many throwaway fits
 ``newton``, which minimises the same objective for all of them in shared scans.
 """
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -92,11 +91,11 @@ class LogisticModel:
 
 @dataclass(frozen=True)
 class GridResult:
-    """Macro-F1 by setting of ``C_GRID`` and fold. The fits run together, so each is charged an equal share of time."""
+    """Macro-F1 and task time of each fit, by setting of ``C_GRID`` and fold."""
 
     fold_scores: np.ndarray
     fold_sizes: list[int]
-    fit_seconds: float
+    fit_seconds: np.ndarray
 
     @property
     def best(self) -> int:
@@ -105,7 +104,7 @@ class GridResult:
     def folds(self) -> list[tuple[float, int, float, float]]:
         """``(inverse penalty, fold, score, seconds)`` for every fit."""
         scores = np.ndenumerate(self.fold_scores)
-        return [(C_GRID[setting], fold, float(score), self.fit_seconds) for (setting, fold), score in scores]
+        return [(C_GRID[setting], fold, score, self.fit_seconds[setting, fold]) for (setting, fold), score in scores]
 
 
 def search_grid(folded: DataFrame, features: Sequence[Feature]) -> GridResult:
@@ -116,11 +115,10 @@ def search_grid(folded: DataFrame, features: Sequence[Feature]) -> GridResult:
             for c_value in C_GRID
             for fold in shards.folds
         ]
-        started = time.perf_counter()
         solutions = newton.solve(shards, problems)
-        seconds = (time.perf_counter() - started) / len(problems)
         scores = macro_f1_of(newton.confusions_by_fold(shards, problems, solutions))
     held_out = scores.reshape(len(C_GRID), N_FOLDS, N_FOLDS).diagonal(axis1=1, axis2=2)
+    seconds = np.reshape([solution.seconds for solution in solutions], held_out.shape)
     return GridResult(held_out, shards.counts.sum(axis=1).tolist(), seconds)
 
 

@@ -5,6 +5,7 @@ few features Newton's method needs about ten scans, and one scan can serve every
 part of all gradients and Hessians, and Spark sums them.
 """
 
+import time
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -44,11 +45,12 @@ class Problem:
 
 @dataclass
 class Solution:
-    """The weights, with the intercepts last, and the objective and its Hessian there."""
+    """The weights, with the intercepts last; the objective and its Hessian there; and the task time it all took."""
 
     weights: np.ndarray
     objective: float = np.inf
     hessian: np.ndarray | None = None
+    seconds: float = 0.0
 
 
 def row_weights(counts: np.ndarray, held_out: Sequence[int] = (), balanced: bool = True) -> np.ndarray:
@@ -69,28 +71,17 @@ def class_scores(regressors: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def solve(shards: Shards, problems: Sequence[Problem]) -> list[Solution]:
-    """Take Newton steps for all problems at once, halving any step that does not lower its objective."""
+    """Take Newton steps for all problems at once, one scan per step, until each has converged."""
     solutions = [Solution(np.zeros((CONTRASTS.shape[1], problem.width + 1))) for problem in problems]
-    steps = {number: np.zeros_like(solution.weights) for number, solution in enumerate(solutions)}
+    trials = {number: solution.weights for number, solution in enumerate(solutions)}
     for _ in range(MAX_ITERATIONS):
-        if not steps:
-            break
-        trials = {number: solutions[number].weights + step for number, step in steps.items()}
         totals = shards.total(partial(_shard_terms, problems, trials))
         for number, weights in trials.items():
-            problem, solution = problems[number], solutions[number]
-            penalty = np.broadcast_to([1 / problem.c_value] * problem.width + [INTERCEPT_PENALTY], weights.shape)
-            loss, gradient, hessian = np.split(totals[str(number)], [1, 1 + weights.size])
-            objective = loss[0] + (penalty * weights**2).sum() / 2
-            if objective > solution.objective * (1 + TOLERANCE):
-                steps[number] /= 2
-                continue
-            gradient = gradient + (penalty * weights).ravel()
-            hessian = hessian.reshape(weights.size, -1) + np.diag(penalty.ravel())
-            step = -np.linalg.solve(hessian, gradient)
-            solutions[number], steps[number] = Solution(weights, objective, hessian), step.reshape(weights.shape)
-            if -gradient @ step <= TOLERANCE * max(objective, 1):
-                solutions[number].weights = weights + steps.pop(number)
+            solutions[number].seconds += totals["seconds"][number]
+            trials[number] = _next_trial(problems[number], solutions[number], weights, totals[str(number)])
+        trials = {number: weights for number, weights in trials.items() if weights is not None}
+        if not trials:
+            break
     return solutions
 
 
@@ -109,6 +100,26 @@ def confusions_by_fold(shards: Shards, problems: Sequence[Problem], solutions: S
     return shards.total(measure)["matrices"]
 
 
+def _next_trial(problem: Problem, solution: Solution, weights: np.ndarray, terms: np.ndarray) -> np.ndarray | None:
+    """Move ``solution`` to ``weights`` and step on, or halve a step that did not help; None once converged."""
+    penalty = np.broadcast_to([1 / problem.c_value] * problem.width + [INTERCEPT_PENALTY], weights.shape)
+    loss, gradient, hessian = np.split(terms, [1, 1 + weights.size])
+    objective = loss[0] + (penalty * weights**2).sum() / 2
+    if not np.isfinite(objective):
+        raise FloatingPointError("the features are too large for a regression")
+    if objective > solution.objective * (1 + TOLERANCE):
+        return (solution.weights + weights) / 2
+
+    solution.weights, solution.objective = weights, objective
+    solution.hessian = hessian.reshape(weights.size, -1) + np.diag(penalty.ravel())
+    gradient = gradient + (penalty * weights).ravel()
+    step = np.linalg.solve(solution.hessian, gradient)
+    if gradient @ step > TOLERANCE * max(objective, 1):
+        return weights - step.reshape(weights.shape)
+    solution.weights = weights - step.reshape(weights.shape)
+    return None
+
+
 def _regressors(
     shard: Shard, problems: Sequence[Problem], numbers: list[int]
 ) -> Iterator[tuple[int, slice, np.ndarray]]:
@@ -121,13 +132,14 @@ def _regressors(
 
 
 def _shard_terms(problems: Sequence[Problem], trials: dict[int, np.ndarray], shard: Shard) -> dict[str, np.ndarray]:
-    totals = defaultdict(float)
+    totals, seconds = defaultdict(float), np.zeros(len(problems))
     for number, rows, regressors in _regressors(shard, problems, list(trials)):
-        labels = shard.labels[rows]
+        started, labels = time.perf_counter(), shard.labels[rows]
         row_weight = problems[number].row_weights[shard.folds[rows], labels]
         used = np.flatnonzero(row_weight)
         totals[str(number)] += _terms(regressors[used], labels[used], row_weight[used], trials[number])
-    return totals
+        seconds[number] += time.perf_counter() - started
+    return totals | {"seconds": seconds}
 
 
 def _terms(regressors: np.ndarray, labels: np.ndarray, row_weight: np.ndarray, weights: np.ndarray) -> np.ndarray:

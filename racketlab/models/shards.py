@@ -1,6 +1,7 @@
 """Training rows laid out for learners that scan them many times."""
 
 import io
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -84,7 +85,7 @@ class Shards:
         n_rows = int(counts.sum())
         if n_rows == 0:
             raise ValueError("there are no labelled swings to train on")
-        n_shards = max(-(-n_rows // MAX_SHARD_ROWS), min(MIN_SHARDS, n_rows // min_rows))
+        n_shards = shard_count(n_rows, min_rows)
 
         def pack_shard(key: tuple, table: pa.Table) -> pa.Table:
             ids, labels, folds, x = map(to_numpy, table.sort_by("swing_id").columns[:4])
@@ -150,6 +151,11 @@ class Shards:
         return dict(totals)
 
 
+def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS) -> int:
+    """Enough shards to bound their size, and several even for few rows unless they would be tiny."""
+    return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(MIN_SHARDS, n_rows // min_rows), 1)
+
+
 def packed_row(**fields: np.ndarray | int) -> pa.RecordBatch:
     """One row whose array fields are binary, which Spark moves as a block instead of element by element."""
     arrays = {name: _pack(value) for name, value in fields.items() if isinstance(value, np.ndarray)}

@@ -17,7 +17,7 @@ CUMULATE = np.triu(np.ones((N_BINS, N_BINS)))
 
 
 class Criterion(Protocol):
-    """How a learner judges nodes. Totals come with the statistics on their first axis and the nodes on the second."""
+    """How a learner rates nodes. Totals come with the statistics on their first axis and the nodes on the second."""
 
     max_depth: float
 

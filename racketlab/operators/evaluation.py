@@ -1,4 +1,4 @@
-"""Judging predicted classes: decisions, confusion matrices, scores, calibration and uncertainty.
+"""Evaluating predicted classes: decisions, confusion matrices, scores, calibration and uncertainty.
 
 The functions take a predictions table with ``y_true`` and ``proba`` and evaluate every model in it at once.
 """
@@ -28,9 +28,9 @@ def hit_rate(decisions: DataFrame) -> float | None:
 
 
 def usable(predictions: DataFrame) -> DataFrame:
-    """The predictions that can be judged, with their decision as ``y_pred``."""
-    judged = predictions.where(F.col("y_true").isin(*CLASSES) & has_probabilities())
-    return judged.withColumn("y_pred", predicted_class())
+    """The predictions that can be evaluated, with their decision as ``y_pred``."""
+    sound = predictions.where(F.col("y_true").isin(*CLASSES) & has_probabilities())
+    return sound.withColumn("y_pred", predicted_class())
 
 
 def class_scores(predictions: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:

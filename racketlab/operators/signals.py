@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
@@ -30,8 +31,8 @@ MAX_ACCELERATION_G = 16
 ENTROPY_BINS = 20
 PEAK_TOLERANCE = 1e-9
 
-# About five minutes of samples. A swing takes a second or two, so nearly every recording is one segment.
-SEGMENT_SAMPLES = 16_384
+# Over a minute of samples. A swing takes a second or two, so nearly every recording is one segment.
+SEGMENT_SAMPLES = 4_096
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -114,14 +115,14 @@ class Recordings:
     def statistics(self, channels: Sequence[str]) -> DataFrame:
         """Moments and extremes in SI units, and the entropy of 20 equal-width bins, per recording and channel."""
         extremes = {"low": (F.min, F.array_min("values")), "high": (F.max, F.array_max("values"))}
+        series = self._with_overall([self._series(part, channels, in_order=False) for part in self._parts], extremes)
         value, factor = F.col("value"), pick([unit_factor(name) for name in channels], "channel_no")
         place = F.floor(F.try_divide(ENTROPY_BINS * (value - F.col("low")), F.col("high") - F.col("low")))
         varies = F.min(value) < F.max(value)
         bin_sizes = ", ".join(f"count_if(bin_no = {number})" for number in range(ENTROPY_BINS))
         entropy = F.expr("aggregate(bin_sizes, 0D, (total, n) -> total + n / n_samples * ln(n_samples / n))")
         return (
-            self._with_overall(self._series(self.samples, channels, in_order=False), extremes)
-            .withColumn("value", F.explode("values"))
+            series.withColumn("value", F.explode("values"))
             .withColumn("bin_no", F.least(place, F.lit(ENTROPY_BINS - 1)))
             .groupBy(*self.keys, "channel_no")
             .agg(
@@ -158,7 +159,7 @@ class Recordings:
     def spectrum(self) -> DataFrame:
         """Magnitude and power of each sensor's vector length at every frequency up to half the sampling rate."""
         magnitude = F.col("magnitude") * pick([unit_factor(sensor) for sensor in SENSORS], "channel_no")
-        return _terms(self._spectra()).select(
+        return _terms(reduce(DataFrame.unionByName, self._spectra())).select(
             *self.keys,
             pick(SENSORS, "channel_no").alias("sensor"),
             F.col("frequency_no").cast("int"),
@@ -190,11 +191,18 @@ class Recordings:
             f"{sensor}_fft": F.when(F.col("channel_no") == number, share * F.col("magnitude") * unit_factor(sensor))
             for number, sensor in enumerate(SENSORS)
         }
-        terms = _terms(self._spectra())
+        terms = _terms(reduce(DataFrame.unionByName, self._spectra()))
         spectral = terms.groupBy(*self.keys).agg(*(F.sum(level).alias(name) for name, level in levels.items()))
         others = self.summaries([name for name in SENSOR_COLUMNS if name not in levels])
         return others.join(spectral, list(self.keys)).select(*self.keys, "n_samples", *SENSOR_COLUMNS)
 
+    @cached_property
+    def _parts(self) -> list[DataFrame]:
+        """The samples of the single-segment recordings and, if there are any, those of the long ones."""
+        if self.long_ones is None:
+            return [self.samples]
+        return [lookup(self.samples, self.long_ones, self.keys, how) for how in ("left_anti", "left_semi")]
+
     def _series(self, samples: DataFrame, channels: Sequence[str], in_order: bool = True) -> DataFrame:
         """A row per segment and channel with its ``values`` in counts."""
         segment = [] if self.long_ones is None else [F.expr(f"sample_no DIV {self.segment_samples} AS segment_no")]
@@ -208,26 +216,19 @@ class Recordings:
             .drop("samples")
         )
 
-    def _with_overall(self, parts: DataFrame, figures: Mapping[str, tuple[Callable, Column]]) -> DataFrame:
-        """Add figures of each part's whole recording and channel, given as ``(aggregate, the part's own figure)``."""
-        parts = parts.withColumns({name: own for name, (_, own) in figures.items()})
-        if self.long_ones is None:
-            return parts
+    def _with_overall(self, parts: list[DataFrame], figures: Mapping[str, tuple[Callable, Column]]) -> DataFrame:
+        """The rows of all parts with figures of their whole series, given as ``(aggregate, the row's own figure)``."""
+        short, *long = (part.withColumns({name: own for name, (_, own) in figures.items()}) for part in parts)
+        if not long:
+            return short
         series_key = [*self.keys, "channel_no"]
-        overall = (
-            lookup(parts, self.long_ones, self.keys, "left_semi")
-            .groupBy(*series_key)
-            .agg(F.struct(*(aggregate(name).alias(name) for name, (aggregate, _) in figures.items())).alias("overall"))
-        )
-        merged = {name: F.coalesce(f"overall.{name}", name) for name in figures}
-        return lookup(parts, overall, series_key, "left").withColumns(merged).drop("overall")
+        overall = long[0].groupBy(*series_key).agg(*(merge(name).alias(name) for name, (merge, _) in figures.items()))
+        return short.unionByName(lookup(long[0].drop(*figures), overall, series_key))
 
-    def _spectra(self) -> DataFrame:
-        """Runs of ``magnitudes`` in counts, starting at the frequency ``first_no``; one run for a short recording."""
-        if self.long_ones is None:
-            return self._short_spectra(self.samples)
-        short = self._short_spectra(lookup(self.samples, self.long_ones, self.keys, "left_anti"))
-        return short.unionByName(materialise(self._long_spectra()))
+    def _spectra(self) -> list[DataFrame]:
+        """Per part, runs of ``magnitudes`` in counts from the frequency ``first_no``; one run for a short series."""
+        short, *long = self._parts
+        return [self._short_spectra(short), *(materialise(self._long_spectra(samples)) for samples in long)]
 
     def _short_spectra(self, samples: DataFrame) -> DataFrame:
         return self._series(samples, SENSORS).select(
@@ -239,9 +240,9 @@ class Recordings:
             map_vectors(lambda values: np.abs(np.fft.rfft(values)), "values").alias("magnitudes"),
         )
 
-    def _long_spectra(self) -> DataFrame:
+    def _long_spectra(self, samples: DataFrame) -> DataFrame:
         series_key = [*self.keys, "channel_no"]
-        segments = materialise(self._series(lookup(self.samples, self.long_ones, self.keys, "left_semi"), SENSORS))
+        segments = materialise(self._series(samples, SENSORS))
         extents = segments.selectExpr(
             *series_key, "segment_no", "size(values) AS size", "array_max(values) AS top", "-array_min(values) AS depth"
         )

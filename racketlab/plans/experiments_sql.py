@@ -155,14 +155,14 @@ FOREST_ERROR_CURVES = f"""
 
 FOREST_ERROR_PLATEAUS = f"""
     WITH {_FOREST_POINTS},
-    judged AS (
+    marked AS (
         SELECT *, point_no - 1 >= 10 AND change < 0.05 AND coalesce(max(change) OVER ahead, 0) <= 0.05 AS is_flat
         FROM points
         WINDOW ahead AS (PARTITION BY experiment_id ORDER BY point_no ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING)
     )
     SELECT experiment_id, count(*) AS n_points, bool_or(is_flat) AS plateau_found,
         coalesce(arg_min(n_estimators, point_no) FILTER (is_flat), 250) AS plateau_trees
-    FROM judged GROUP BY experiment_id
+    FROM marked GROUP BY experiment_id
 """
 
 TOP_IMPORTANCES = f"""

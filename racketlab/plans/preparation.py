@@ -25,9 +25,9 @@ def ingest_uploads(spark: SparkSession, source: str, output_dir: str) -> DataFra
 
     ``source`` is a table of lines or a folder of CSV files.
     """
-    line = ["file_id", "line_no", "status"]
-    with cached(parse_uploads(read_lines(spark, source))) as parsed:
-        is_ok = F.col("status") == "ok"
+    line, is_ok = ["file_id", "line_no", "status"], F.col("status") == "ok"
+    checked = parse_uploads(read_lines(spark, source))
+    with cached(checked.withColumn("line_text", F.when(~is_ok, F.col("line_text")))) as parsed:
         accepted = write_parquet(parsed.where(is_ok).select(*line, *UPLOAD_TYPES), f"{output_dir}/swings")
         rejected = write_parquet(parsed.where(~is_ok).select(*line, "line_text"), f"{output_dir}/quarantine")
     return accepted.unionByName(rejected.select(*line), allowMissingColumns=True)

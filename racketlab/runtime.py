@@ -1,6 +1,5 @@
 """What jobs need from the Spark session: shared scratch space, checkpoints and concurrent actions."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -11,11 +10,9 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from racketlab.sources import files
-
 T = TypeVar("T")
 
 PACKAGE_ARCHIVE = "racketlab.zip"
@@ -83,10 +80,10 @@ def ship_package(spark: SparkSession) -> None:
         package = Path(__file__).parent
         if not package.is_dir():
             return  # Loaded from an archive, which --py-files has already distributed.
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        # Spark serves the archive to each new executor, so it is kept where it lasts as long as the application.
+        staged = Path(SparkFiles.getRootDirectory(), "staged", PACKAGE_ARCHIVE)
+        staged.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(staged, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        path = f"{scratch_dir(spark, 'package')}/{PACKAGE_ARCHIVE}"
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(files.qualified(spark, path))
+        spark.sparkContext.addPyFile(str(staged))

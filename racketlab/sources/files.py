@@ -1,6 +1,7 @@
 """Small single files, such as parameters and summaries, on any file system that Spark can reach."""
 
 import json
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,12 +12,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as a full URI, with the scheme of its file system."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -38,17 +33,10 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    write_bytes(spark, path, text.encode())
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -60,10 +48,9 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
-    stream = system.open(location)
+    with closing(system.open(location)) as stream:
+        content = stream.readAllBytes()
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(content)
     except ValueError:
         return None
-    finally:
-        stream.close()

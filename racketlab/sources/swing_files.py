@@ -21,20 +21,23 @@ FORMER_NAMES = {
 def read_swings(spark: SparkSession, path: str) -> DataFrame:
     """The declared columns that an export holds, with their declared types; absent columns stay absent.
 
-    The export is Parquet, or CSV with a header. A CSV export without ``swing_id`` is numbered in file order.
+    The export is Parquet, or CSV with a header. A CSV export without ``swing_id`` is numbered in file order. A value
+    that does not fit its column fails the job; files that may hold such values belong in ``read_lines``.
     """
     export = _read_csv_export(spark, path) if _holds_csv(spark, path) else spark.read.parquet(path)
-    present = set(export.columns)
+    found = dict(export.dtypes)
     return export.selectExpr(
-        *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in SWING_TYPES.items() if name in present)
+        *(name if found[name] == kind else _cast_sql(name, kind) for name, kind in SWING_TYPES.items() if name in found)
     )
 
 
 def read_full_swings(spark: SparkSession, path: str) -> DataFrame:
     """An export with every declared column; the ones it lacks are null."""
-    if not _holds_csv(spark, path):
-        return read_as(spark, "swings", path)
-    return read_as(spark, "swings").unionByName(read_swings(spark, path), allowMissingColumns=True)
+    swings = read_swings(spark, path)
+    found = set(swings.columns)
+    return swings.selectExpr(
+        *(name if name in found else f"{kind}(NULL) AS {name}" for name, kind in SWING_TYPES.items())
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,6 +56,13 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith(".csv") or (not path.endswith(".parquet") and files.any_match(spark, f"{path}/*.csv"))
 
 
+def _cast_sql(name: str, kind: str) -> str:
+    # Tools without nullable integers write 1 as "1.0".
+    text = f"regexp_replace({name}, '[.]0*$', '')" if kind in ("int", "bigint") else name
+    failure = f"IF({name} IS NULL, NULL, raise_error(concat('{name} is not of type {kind}: ', {name})))"
+    return f"coalesce(try_cast({text} AS {kind}), {failure}) AS {name}"
+
+
 def _with_file_order(rows: DataFrame) -> DataFrame:
     return rows.select(
         "*",

@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -9,14 +10,14 @@ from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # Partitions are not merged, so that even tiny groups are split over tasks. The zone is deliberately not UTC.
+def spark() -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        .config("spark.sql.session.timeZone", "Asia/Kolkata")
+        .config("spark.sql.session.timeZone", "Asia/Kolkata")  # No result may depend on the session's zone.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -44,6 +45,9 @@ def awkward_data(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def eager_slicing(monkeypatch) -> None:
-    """Treat even tiny groups as hot if they hold a large share of the rows."""
+def eager_slicing(spark, monkeypatch) -> Iterator[None]:
+    """Treat even tiny groups as hot if they hold a large share of the rows, and keep their slices apart."""
     monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

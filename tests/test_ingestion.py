@@ -2,6 +2,8 @@ import csv
 from datetime import date
 
 import pandas as pd
+import pytest
+from pyspark.errors import PySparkException
 
 from racketlab.operators.uploads import UPLOAD_TYPES, parse_uploads
 from racketlab.plans.preparation import ingest_uploads, swing_csv_ingest
@@ -87,7 +89,14 @@ def test_a_folder_of_files_is_ingested_and_a_rerun_doubles_nothing(spark, tmp_pa
 
 def test_an_older_csv_export_is_renamed_typed_and_numbered(spark, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_text("id,testmode,playYears,ax_mean,unknown\n5,1,???,1.5,x\n6,NA,2to5,NaN,y\n")
+    export.write_text("id,testmode,playYears,ax_mean,unknown\n5,1.0,???,1.5,x\n6,NA,2to5,NaN,y\n")
     swings = read_swings(spark, str(export))
     assert swings.columns == ["swing_id", "player_id", "testmode", "ax_mean", "play_years"]
     assert sorted(map(tuple, swings.collect())) == [(0, 5, 1, 1.5, "???"), (1, 6, None, None, "2to5")]
+
+
+def test_a_bad_value_in_an_export_fails_instead_of_becoming_null(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text("swing_id,player_id,testmode\n1,5,1.5\n")
+    with pytest.raises(PySparkException, match="testmode is not of type int: 1.5"):
+        read_swings(spark, str(export)).collect()

@@ -18,13 +18,13 @@ from tests.support import assert_same_rows, run_sql
     ],
     ids=["features", "spectrum", "dominant frequencies"],
 )
-def test_cutting_recordings_into_many_segments_changes_nothing(spark, awkward_data, summarise, keys, sql):
+def test_cutting_recordings_into_segments_changes_nothing(spark, awkward_data, eager_slicing, summarise, keys, sql):
     cut = Recordings.of(read_table(spark, awkward_data, "imu_samples"), keys, segment_samples=7)
     assert_same_rows(summarise(cut), run_sql(sql, awkward_data))
 
 
 def test_a_recording_too_long_for_one_task_gets_its_exact_spectrum(spark):
-    n = 2 * SEGMENT_SAMPLES + 3  # A prime, so no shortcut applies.
+    n = 8 * SEGMENT_SAMPLES + 3  # A prime, so no shortcut applies.
     readings = pd.DataFrame(np.random.default_rng(4).integers(-9_000, 9_000, (n, 6), np.int32), columns=AXES)
     samples = spark.createDataFrame(readings.assign(recording_id=1, sample_no=2 * np.arange(n)))
     spectrum = Recordings.of(samples).spectrum().where("sensor = 'g'").toPandas().sort_values("frequency_no")
