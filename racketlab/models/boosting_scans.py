@@ -23,7 +23,7 @@ from racketlab.functions.confusion import matrix_of
 from racketlab.functions.numeric import SEED, scrambled, uniform
 from racketlab.functions.probabilities import softmax
 from racketlab.models.shards import Shard, Shards
-from racketlab.models.splits import MIN_GAIN, grow
+from racketlab.models.tree_splits import MIN_GAIN, grow
 from racketlab.models.trees import Trees
 from racketlab.schema import CLASSES
 

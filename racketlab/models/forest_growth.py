@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from racketlab.functions.arrow import to_numpy
 from racketlab.functions.numeric import SEED, scrambled, uniform
-from racketlab.models import splits
 from racketlab.models.shards import MAX_SHARD_ROWS, Shard, Shards, packed_row, unpack
+from racketlab.models.tree_splits import can_split, grow, histograms, split
 from racketlab.models.trees import NODE_SCHEMA, Trees, batches
 from racketlab.runtime import parallelism
 from racketlab.schema import CLASSES
@@ -82,7 +82,7 @@ def grow_forest(shards: Shards, gini: Gini, held_out_fold: int | None = None, ta
         n_before = len(trees)
         trees = _OpenLeaves(trees, large, gini, held_out_fold).split_from_histograms(shards)
         children = np.arange(n_before, len(trees))
-        children = children[splits.can_split(trees, children, gini)]
+        children = children[can_split(trees, children, gini)]
         is_large = trees.totals[children].sum(axis=1) > task_rows
         large, small = children[is_large], np.append(small, children[~is_large])
     if len(small) == 0:
@@ -115,14 +115,14 @@ class _OpenLeaves:
         def partial_histograms(shard: Shard) -> Iterator[pa.RecordBatch]:
             for bundle, rows, slots, counts in self._sampled(shard, bundles):
                 features = self.gini.candidates(self.trees.stubs(bundles[bundle]))
-                sums = splits.histograms(shard.x, rows, slots, _class_weights(shard.labels[rows], counts), features)
+                sums = histograms(shard.x, rows, slots, _class_weights(shard.labels[rows], counts), features)
                 yield packed_row(bundle=bundle, sums=_narrow(sums))
 
-        def split(stubs: Trees, partials: Iterator[dict]) -> Trees:
+        def split_merged(stubs: Trees, partials: Iterator[dict]) -> Trees:
             sums = sum(unpack(partial["sums"]).astype(np.float64) for partial in partials)
-            return splits.split(stubs, self.gini.candidates(stubs), sums, self.gini)
+            return split(stubs, self.gini.candidates(stubs), sums, self.gini)
 
-        return self._grow_bundles(shards.emit(partial_histograms, "bundle bigint, sums binary"), bundles, split)
+        return self._grow_bundles(shards.emit(partial_histograms, "bundle bigint, sums binary"), bundles, split_merged)
 
     def finish_in_tasks(self, shards: Shards, task_rows: int) -> Trees:
         bundles = self._bundles(shards, self.trees.totals[self.nodes].sum(axis=1), task_rows)
@@ -137,7 +137,7 @@ class _OpenLeaves:
             bins, entries = zip(*((unpack(piece["bins"]), unpack(piece["entries"])) for piece in pieces), strict=True)
             rows, slots, counts, labels = np.concatenate(entries, axis=1, dtype=np.int64)
             rows += np.repeat(np.cumsum([0, *map(len, bins[:-1])]), [piece.shape[1] for piece in entries])
-            return splits.grow(stubs, np.concatenate(bins), rows, slots, _class_weights(labels, counts), self.gini)
+            return grow(stubs, np.concatenate(bins), rows, slots, _class_weights(labels, counts), self.gini)
 
         pieces = shards.emit(rows_of_leaves, "bundle bigint, bins binary, entries binary")
         return self._grow_bundles(pieces, bundles, finish)
@@ -165,13 +165,13 @@ class _OpenLeaves:
                 yield _Sampled(bundle, rows[found], places[found] - starts[bundle], counts[found])
 
     def _grow_bundles(
-        self, pieces: DataFrame, bundles: list[np.ndarray], grow: Callable[[Trees, Iterator[dict]], Trees]
+        self, pieces: DataFrame, bundles: list[np.ndarray], extend: Callable[[Trees, Iterator[dict]], Trees]
     ) -> Trees:
         """Bring each bundle's pieces together, grow its leaves from them, and graft the results onto the trees."""
 
         def on_bundle(key: tuple[pa.Scalar, ...], arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bundle, rows = key[0].as_py(), (row for batch in arriving for row in batch.to_pylist())
-            grown = grow(self.trees.stubs(bundles[bundle]), rows).to_arrow()
+            grown = extend(self.trees.stubs(bundles[bundle]), rows).to_arrow()
             yield from grown.append_column("bundle", pa.repeat(bundle, len(grown))).to_batches()
 
         nodes = (
@@ -179,7 +179,7 @@ class _OpenLeaves:
             .repartitionById(min(len(bundles), parallelism(pieces.sparkSession)), "bundle")
             .groupBy("bundle")
             .applyInArrow(on_bundle, f"{NODE_SCHEMA}, bundle bigint")
-            .toArrow()
+            .toArrow()  # The trees' budgets bound the number of nodes.
             .sort_by("bundle")
         )
         found, starts, sizes = np.unique(to_numpy(nodes["bundle"]), return_index=True, return_counts=True)

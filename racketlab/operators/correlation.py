@@ -80,7 +80,8 @@ def prune_collinear(
     rows: DataFrame, features: Sequence[str], thresholds: Mapping[str, float] = COLLINEARITY_THRESHOLDS
 ) -> DataFrame:
     """Per threshold, which features to drop because an earlier feature that is kept says much the same."""
-    matrix = {(row.feature_1, row.feature_2): row.correlation for row in correlations(rows, features).collect()}
+    pairs = correlations(rows, features).collect()  # A row per pair of features.
+    matrix = {(pair.feature_1, pair.feature_2): pair.correlation for pair in pairs}
     decisions = []
     for family, threshold in thresholds.items():
         kept = []

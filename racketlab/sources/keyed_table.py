@@ -20,7 +20,7 @@ class KeyedTable:
     An upsert writes only its own rows, into a new version folder that counts once Spark has marked it with
     ``_SUCCESS``; a stop halfway therefore leaves the previous table readable. Among the rows of a key the largest
     ``newest_by`` wins, then the latest version, so replaying a batch changes nothing. Every ``compact_every``-th
-    version holds the whole table, and the folders before it are never read again.
+    version holds the whole table and opens a new generation; earlier generations are then never read again.
     """
 
     spark: SparkSession
@@ -45,12 +45,13 @@ class KeyedTable:
         return self._current(self._scan(live)).drop(VERSION)
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:010d}"
+        return f"{self.path}/generation_{version // self.compact_every:08d}/v{version:010d}"
 
     def _live_versions(self) -> list[int]:
-        markers = files.glob(self.spark, f"{self.path}/v*/_SUCCESS")
-        versions = [int(re.search(r"v(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
-        return [version for version in versions if version // self.compact_every == versions[-1] // self.compact_every]
+        for generation in reversed(files.glob(self.spark, f"{self.path}/generation_*")):
+            if markers := files.glob(self.spark, f"{generation}/v*/_SUCCESS"):
+                return [int(re.search(r"v(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
+        return []
 
     def _scan(self, versions: list[int]) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField(VERSION, LongType())])

@@ -25,8 +25,9 @@ def test_upserts_keep_other_keys_across_compactions(spark, tmp_path):
         assert sorted(map(tuple, table.read().collect())) == [(key, min(key, start)) for key in range(start + 3)]
 
 
-def test_a_stop_during_an_upsert_leaves_the_last_table_readable(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), batch(spark, 0).schema, ["id"])
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_a_stop_during_an_upsert_leaves_the_last_table_readable(spark, tmp_path, compact_every):
+    table = KeyedTable(spark, str(tmp_path), batch(spark, 0).schema, ["id"], compact_every=compact_every)
     table.upsert(batch(spark, 0))
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.upsert(batch(spark, 1).withColumn("value", F.expr("IF(id = 3, raise_error('stopped'), value)")))
@@ -49,5 +50,5 @@ def test_a_restart_merges_only_new_saves(spark, awkward_data, tmp_path):
         write_part(source, saves.filter(arrivals))
         merge_results(spark, str(source), str(store))
     current = merge_results(spark, str(source), str(store))
-    assert len(list(store.glob("current/v*"))) == 6
+    assert len(list(store.glob("current/*/v*"))) == 6
     assert_same_rows(current, run_sql(experiments_sql.CURRENT_RESULTS, awkward_data))

@@ -6,12 +6,15 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from racketlab import cli
 from racketlab.models.cohort import Cohort
+from racketlab.models.store import load_model
 from racketlab.operators.importances import default_feature_groups
 from racketlab.plans.comparison import CHART_TABLES, DETAIL_TABLES
-from racketlab.plans.full_run import resolve_models
+from racketlab.plans.full_run import resolve_models, train_models
+from racketlab.plans.scoring import classify
 from racketlab.plans.training import Training
 from racketlab.schema import MODELS
 from racketlab.sources.tables import read_table
@@ -54,6 +57,24 @@ def test_each_saved_model_reproduces_its_test_predictions(awkward_data, trained,
     assert document(tmp_path / "timing.json")["ms_per_row"] > 0
 
 
+@pytest.mark.parametrize("model", ["forest", "boosting", "gaussian"])
+def test_models_that_score_in_python_workers_do_so_on_streams_too(spark, awkward_data, trained, tmp_path, model):
+    model_dir = str(trained / model / "model")
+    assert cli.main(["stream-score", model_dir, f"{awkward_data}/swings.parquet", str(tmp_path)]) == 0
+    in_bulk = classify(load_model(spark, model_dir), read_table(spark, awkward_data, "swings"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")), in_bulk)
+
+
+def test_the_labels_of_test_players_never_influence_a_model(spark, awkward_data, trained, tmp_path):
+    swings = Cohort.in_folder(spark, awkward_data).swings
+    relabelled = Cohort(swings.withColumn("testmode", F.expr("IF(side = 'test', 2 - testmode, testmode)")))
+    training = Training(relabelled, str(tmp_path), dict.fromkeys(MODELS, 2))
+    assert train_models(training, default_feature_groups(spark), compare=False).exit_code == 0
+    for model in MODELS:
+        both = (spark.read.parquet(f"{folder}/{model}/predictions.parquet") for folder in (trained, tmp_path))
+        assert_same_rows(*(predictions.select("swing_id", "proba") for predictions in both), tolerance=1e-6)
+
+
 def test_the_run_is_logged_summarised_and_compared(trained):
     summary = document(trained / "run_summary.json")
     assert [step["status"] for step in (*summary["models"].values(), summary["comparison"])] == ["success"] * 5
