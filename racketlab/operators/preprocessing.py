@@ -1,5 +1,6 @@
 """Learning and applying the one-hot vocabulary and the standardisation of sensor columns."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -52,6 +53,8 @@ def fit_scalings(rows: DataFrame, columns: Sequence[str]) -> list[Scaling]:
     scalings = []
     for name in columns:
         count, mean, deviation, varies = found.get(name, (0, None, None, False))
+        if varies and not 0 < deviation < math.inf:
+            raise ValueError(f"the values of {name} are too extreme to standardise")
         factor = unit_factor(name)
         scale = deviation * factor if varies else 1.0
         scalings.append(Scaling(name, factor, count, mean * factor if count else None, scale, bool(varies)))

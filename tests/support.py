@@ -28,9 +28,11 @@ def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
 
 
 def write_part(folder: Path, rows: pa.Table) -> None:
-    """Add one more Parquet file to a table's folder."""
+    """Add one more Parquet file to a table's folder, in one step so that a running stream never sees half of it."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(rows, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

@@ -68,3 +68,8 @@ def test_a_feature_is_dropped_for_the_first_kept_feature_it_resembles(spark, dat
                 assert pd.isna(decision.dropped_for) and pd.isna(decision.correlation)
             else:
                 assert (decision.dropped_for, decision.correlation) == (rivals.index[0], pytest.approx(rivals.iloc[0]))
+
+
+def test_values_whose_variance_overflows_are_refused(spark):
+    with pytest.raises(ValueError, match="ax_var"):
+        Preprocessor.fit(frame(spark, "swings", [{"ax_var": 1e200}, {"ax_var": -1e200}]))

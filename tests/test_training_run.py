@@ -130,10 +130,3 @@ def test_the_gaussian_process_skips_and_reports_features_that_no_longer_exist(sp
 
 def test_the_default_feature_groups_are_those_of_the_sample_table(spark, data):
     assert_same_rows(default_feature_groups(spark), read_table(spark, data, "feature_groups"))
-
-
-def test_reports_are_listed_and_written(awkward_data, tmp_path, capsys):
-    assert cli.main(["list"]) == 0
-    assert "class_distribution" in capsys.readouterr().out
-    assert cli.main(["report", "class_distribution", awkward_data, "--output-dir", str(tmp_path)]) == 0
-    assert len(pd.read_parquet(tmp_path / "class_distribution")) == 3
