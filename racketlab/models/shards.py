@@ -130,7 +130,8 @@ class Shards:
         """The sum over all shards of each named array. Their sizes must depend on the model, not on the rows."""
 
         def produce(shard: Shard) -> Iterator[pa.RecordBatch]:
-            arrays = measure(shard)
+            if not (arrays := measure(shard)):
+                return
             columns = [
                 [int(shard.number)] * len(arrays),
                 list(arrays),
@@ -143,7 +144,7 @@ class Shards:
         while n_sources > FAN_IN:
             summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values")
             partials = partials.groupBy(F.expr(f"source DIV {FAN_IN}").alias("source"), "name", "shape").agg(summed)
-            n_sources = -(-n_sources // FAN_IN)
+            n_sources = math.ceil(n_sources / FAN_IN)
 
         totals = defaultdict(float)
         for _, name, shape, values in zip(*partials.toArrow().columns, strict=True):

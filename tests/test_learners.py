@@ -101,6 +101,16 @@ def test_sums_over_many_shards_are_merged_in_steps(swings, table, monkeypatch):
     assert sum(totals.values()) == len(table)
 
 
+def test_the_tree_learners_cope_with_many_shards(swings, binning, forest_model, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_SHARD_ROWS", 50)
+    fit = Fit(BoostingSettings(learning_rate=0.3), held_out_fold=0, max_rounds=15)
+    with binning.shards(swings, n_folds=5) as shards:
+        regrown = ForestModel.fit(shards, binning, forest_model.settings)
+        BoostingModel.fit(shards, binning, fit)
+    np.testing.assert_allclose(probabilities(regrown.score(swings)), probabilities(forest_model.score(swings)))
+    assert fit.held_out_losses[-1] < fit.held_out_losses[0] / 2
+
+
 def test_newton_and_mllib_find_the_optimum_of_the_same_objective(dense, table, logistic_model):
     problem = newton.Problem(np.asarray, len(NAMES), 0.5, newton.row_weights(dense.counts))
     (solution,) = newton.solve(dense, [problem])

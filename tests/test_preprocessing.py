@@ -54,9 +54,11 @@ def test_free_text_in_a_bucket_column_is_refused(spark):
         fit_categories(spark.range(MAX_CATEGORIES + 1).selectExpr("string(id) AS age"))
 
 
-def test_a_feature_is_dropped_for_the_first_kept_feature_it_resembles(spark, data):
-    matrix = answered_swings(data)[list(SENSOR_COLUMNS)].corr()
-    result = collinear_feature_pruning(spark, data).toPandas().set_index(["model_family", "feature"])
+@pytest.mark.parametrize("tables", ["data", "awkward_data"])
+def test_a_feature_is_dropped_for_the_first_kept_feature_it_resembles(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    matrix = answered_swings(data_dir)[list(SENSOR_COLUMNS)].corr()
+    result = collinear_feature_pruning(spark, data_dir).toPandas().set_index(["model_family", "feature"])
     for family, threshold in (("linear", 0.8), ("tree", 0.95)):
         decisions = result.loc[family].loc[list(SENSOR_COLUMNS)]
         assert not decisions.is_kept.all()

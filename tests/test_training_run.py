@@ -114,6 +114,12 @@ def test_nothing_is_trained_without_data_or_with_an_unknown_model(awkward_data,
     assert resolve_models(["GP", "forest", "rf"]) == ["forest", "gaussian"]
 
 
+@pytest.mark.parametrize("model", ["logistic", "forest", "boosting"])
+def test_a_trained_model_classifies_unseen_players_well(spark, data, tmp_path, model):
+    predictions = getattr(Training(Cohort.in_folder(spark, data), str(tmp_path), {model: 1}), model)().predictions
+    assert macro_f1(*zip(*predictions.select("y_true", "y_pred").collect(), strict=True)) > 0.8
+
+
 def test_the_gaussian_process_skips_and_reports_features_that_no_longer_exist(spark, data, tmp_path):
     ranking = ["a_jerk", "ax_var", "ax_std", "gy_var", "a_entropy", "ay_mean", "weight_70plus"]
     importances = [
