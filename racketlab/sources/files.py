@@ -1,7 +1,9 @@
 """Small single files, such as parameters and summaries, on any file system that Spark can reach."""
 
 import json
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,6 +24,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` for the duration of the block. Only that new folder is removed."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob pattern."""
     system, location = _locate(spark, pattern)
