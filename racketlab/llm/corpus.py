@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racketlab.llm.staging import corpus_sized
 from racketlab.sources import files
 from racketlab.sources.tables import table_path
 
@@ -53,7 +54,8 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def with_facts(docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Add the fields of ``derive(fact)``, where ``fact`` is the row of ``facts`` with that ``document``, or null."""
     name = private_name()
-    joined = docs.join(facts.select(F.struct("*").alias(name)), document_key() == F.col(name).document, "left")
+    facts = corpus_sized(facts.select(F.struct("*").alias(name)))
+    joined = docs.join(facts, document_key() == F.col(name).document, "left")
     return with_fields(joined, derive(F.col(name))).drop(name)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from racketlab.llm.corpus import document_key, let, with_facts
 from racketlab.llm.edit_distance import banded_edit_distance
-from racketlab.llm.staging import Stage, staged, workspace
+from racketlab.llm.staging import Stage, corpus_sized, staged, workspace
 
 MAX_EDITS = 2
 MIN_CHARS = 20
@@ -73,7 +73,7 @@ def _with_a_shared_segment(lines: DataFrame, stage: Stage, max_edits: int) -> Da
     index = stage(index.agg(F.min("line_id").alias("owner_id"), F.count("*").alias("n_owners")))
     hits = _cut(probing, max_edits, shifted=True).join(index, "bucket").where("n_owners > 1 OR line_id != owner_id")
     involved = stage(hits.select(F.explode(F.array("line_id", "owner_id")).alias("line_id")).distinct())
-    return lines.join(involved, "line_id", "semi")
+    return lines.join(corpus_sized(involved), "line_id", "semi")
 
 
 def _candidates(lines: DataFrame, stage: Stage, max_edits: int, bucket_size: int) -> DataFrame:

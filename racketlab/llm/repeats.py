@@ -26,7 +26,7 @@ from racketlab.llm import anchors
 from racketlab.llm.batches import map_rows, map_small_groups, run_borders
 from racketlab.llm.corpus import document_key, let, with_facts
 from racketlab.llm.edit_distance import common_prefix
-from racketlab.llm.staging import Stage, staged, workspace
+from racketlab.llm.staging import Stage, corpus_sized, staged, workspace
 from racketlab.llm.suffix_intervals import Stretch, repeat_occurrences
 
 MIN_BYTES = 400
@@ -91,7 +91,7 @@ class _Search:
         shared = self.stage(stretches.groupBy("bucket").agg(F.sum("times").alias("n")).where("n > 1").drop("n"))
         wanted = stretches.join(shared, "bucket", "semi").groupBy("document")
         wanted = self.stage(wanted.agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("wanted")))
-        texts = docs.select(document_key(), _bytes().alias("bytes")).join(wanted, "document")
+        texts = docs.select(document_key(), _bytes().alias("bytes")).join(corpus_sized(wanted), "document")
 
         def fetch(text: Column) -> Column:
             return F.transform("wanted", lambda one: one.withField("content", F.substr(text, one.start + 1, one.size)))

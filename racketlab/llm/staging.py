@@ -36,6 +36,11 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Stage]:
         yield lambda frame: _write_and_read(frame, f"{folder}/{next(numbers)}")
 
 
+def corpus_sized(frame: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is never broadcast and has one plan at all sizes."""
+    return frame.hint("merge")
+
+
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     spark = frame.sparkSession
     before = {name: spark.conf.get(name) for name in WHILE_WRITING}
