@@ -120,12 +120,16 @@ def _cut(lines: DataFrame, max_edits: int, shifted: bool) -> DataFrame:
     partner_chars = F.col("n_chars") - F.col("surplus")
     start, stop = ((partner_chars.cast("bigint") * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
     position, width = start + shift + 1, stop - start
+    # Finding a character takes a walk along the line, unless each is one byte. Both ways give the same bytes.
+    is_ascii = F.octet_length("line") == F.col("n_chars")
+    directly = F.substr(F.col("line").cast("binary"), position, width)
+    content = F.when(is_ascii, directly).otherwise(F.substr("line", position, width).cast("binary"))
     return (
         lines.withColumn("choice", F.explode(F.get(F.lit(choices), "surplus")))
         .where((position >= 1) & (stop + shift <= F.col("n_chars")))
         .withColumns(
             {
-                "bucket": F.xxhash64("bucket", partner_chars, segment, F.substr("line", position, width)),
+                "bucket": F.xxhash64("bucket", partner_chars, segment, content),
                 "line": F.overlay("line", F.lit(""), position, width),
                 "n_chars": F.col("n_chars") - width,
             }
