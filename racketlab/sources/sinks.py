@@ -1,10 +1,15 @@
 """Writers for result tables. Each replaces its previous output, so reruns never double rows."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from racketlab.runtime import settings
+
+MICROSECOND_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` and return the stored table, so that later steps do not compute it again."""
@@ -19,22 +24,30 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     )
 
 
+def write_csv_tables(frame: DataFrame, path: str, folder_per: str) -> DataFrame:
+    """Write CSV in a folder per value of a column, and return it as read back, with every text as it was.
+
+    The folder is named by a copy of the column, so each file stays complete on its own. Files keep the order of rows
+    that are sorted by that column first.
+    """
+    folder = f"by_{folder_per}"
+    write_csv(frame.withColumn(folder, frame[folder_per]), path, [folder])
+    # An empty field is null in any case. Naming another token for null keeps the quoted empty text from becoming one.
+    options = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
+    return frame.sparkSession.read.csv(path, frame.schema, recursiveFileLookup=True, **options)
+
+
 def write_json_lines(frame: DataFrame, path: str, folder_per: str) -> DataFrame:
     """Write one JSON document per row, in a folder per value of a column, and return them as read back.
 
     The folder is named by a copy of the column, so each document stays complete on its own.
     """
     folder = f"by_{folder_per}"
-    frame.withColumn(folder, frame[folder_per]).write.mode("overwrite").partitionBy(folder).json(path)
-    return frame.sparkSession.read.schema(frame.schema).option("recursiveFileLookup", True).json(path)
+    writer = frame.withColumn(folder, frame[folder_per]).write.mode("overwrite").partitionBy(folder)
+    writer.json(path, timestampFormat=MICROSECOND_TIMES)
+    return frame.sparkSession.read.json(path, frame.schema, timestampFormat=MICROSECOND_TIMES, recursiveFileLookup=True)
 
 
-@contextmanager
-def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
+def case_sensitive_names(spark: SparkSession) -> AbstractContextManager[None]:
     """Allow columns that differ only in case, such as ``weight_70plus`` and ``weight_70Plus``."""
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", True)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
+    return settings(spark, {"spark.sql.caseSensitive": "true"})

@@ -1,29 +1,40 @@
 """Running a stream into a stored table. A restart with the same output folder loses and doubles nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from racketlab.runtime import settings
 from racketlab.sources.keyed_table import KeyedTable
 
+# State that is never dropped must not live on the heap. These hold where the session has made no choice of its own.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_to_table(stream: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Append the stream to ``<output_dir>/table`` and return that table."""
     path = f"{output_dir}/table"
-    _run(stream.writeStream.format("parquet").option("path", path), output_dir, every)
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), output_dir, every)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
 def upsert_into_table(stream: DataFrame, keys: list[str], output_dir: str, every: str | None = None) -> DataFrame:
     """Keep the latest row per key of an aggregating stream in ``<output_dir>/table`` and return that table."""
     table = KeyedTable(stream.sparkSession, f"{output_dir}/table", stream.schema, keys)
-    _run(stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)), output_dir, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    _run(stream.sparkSession, writer, output_dir, every)
     return table.read()
 
 
-def _run(writer: DataStreamWriter, output_dir: str, every: str | None) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None) -> None:
     """Catch up with the source and stop or, given an interval such as '1 minute', keep going until stopped."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
+    with settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}):
+        query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
