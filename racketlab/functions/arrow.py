@@ -57,3 +57,17 @@ def map_vectors(function: Callable[..., np.ndarray], *columns: Column | str) ->
         return from_vectors([np.empty(0) if skipped else next(results) for skipped in is_null], pa.array(is_null))
 
     return on_batch(*columns)
+
+
+def map_equally_long(function: Callable[[np.ndarray], np.ndarray], column: Column | str) -> Column:
+    """Like ``map_vectors``, but ``function`` is called once per length, with a matrix of all arrays that have it."""
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf("array<double>")
+    def on_batch(batch: pa.Array) -> pa.Array:
+        lengths = batch.value_lengths().fill_null(-1).to_numpy()
+        results = [pa.nulls(batch.null_count, pa.list_(pa.float64()))]
+        results += [from_numpy(function(to_numpy(batch.filter(lengths == n)))) for n in np.unique(lengths[lengths >= 0])]
+        return pa.concat_arrays(results).take(lengths.argsort(kind="stable").argsort())
+
+    return on_batch(column)

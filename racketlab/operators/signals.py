@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racketlab.functions.arrow import map_vectors
+from racketlab.functions.arrow import map_equally_long
 from racketlab.functions.numeric import pick
 from racketlab.operators.fourier import long_magnitudes
 from racketlab.operators.joins import lookup
@@ -44,6 +44,7 @@ FEATURE_SOURCES = {
     "std": "std_value",
     "rms": "rms",
     "max": "max_value",
+    "fft": "series",
     "psdx": "mean_square",  # By Parseval's theorem, the mean of |X|^2 / n is the mean square of the series.
     "kurt": "excess_kurtosis",
     "skewn": "skew",
@@ -112,17 +113,24 @@ class Recordings:
         long_ones = None if beyond.isEmpty() else materialise(beyond.select(*keys).distinct())
         return cls(sound_samples(samples), keys, segment_samples, long_ones)
 
-    def statistics(self, channels: Sequence[str]) -> DataFrame:
-        """Moments and extremes in SI units, and the entropy of 20 equal-width bins, per recording and channel."""
+    def statistics(self, channels: Sequence[str], with_series: Sequence[str] = ()) -> DataFrame:
+        """Moments and extremes in SI units, and the entropy of 20 equal-width bins, per recording and channel.
+
+        The channels named in ``with_series`` also keep their ``series`` in counts, unless the recording is long.
+        """
         extremes = {"low": (F.min, F.array_min("values")), "high": (F.max, F.array_max("values"))}
-        series = self._with_overall([self._series(part, channels, in_order=False) for part in self._parts], extremes)
+        parts = [self._series(part, channels, in_order=bool(with_series)) for part in self._parts]
+        is_kept = F.col("channel_no").isin([channels.index(name) for name in with_series])
+        parts = [part.withColumn("is_kept", is_kept & F.lit(part is parts[0])) for part in parts]
+        series = self._with_overall(parts, extremes)
         value, factor = F.col("value"), pick([unit_factor(name) for name in channels], "channel_no")
         place = F.floor(F.try_divide(ENTROPY_BINS * (value - F.col("low")), F.col("high") - F.col("low")))
         varies = F.min(value) < F.max(value)
         bin_sizes = ", ".join(f"count_if(bin_no = {number})" for number in range(ENTROPY_BINS))
         entropy = F.expr("aggregate(bin_sizes, 0D, (total, n) -> total + n / n_samples * ln(n_samples / n))")
         return (
-            series.withColumn("value", F.explode("values"))
+            series.select("*", F.posexplode("values").alias("position", "value"))
+            .withColumn("series", F.expr("IF(is_kept AND position = 0, values, NULL)"))
             .withColumn("bin_no", F.least(place, F.lit(ENTROPY_BINS - 1)))
             .groupBy(*self.keys, "channel_no")
             .agg(
@@ -138,23 +146,26 @@ class Recordings:
                 F.when(varies, F.skewness(value)).alias("skew"),
                 F.when(varies, F.kurtosis(value)).alias("excess_kurtosis"),
                 F.expr(f"array_remove(array({bin_sizes}), 0)").alias("bin_sizes"),
+                *([F.get(F.collect_list("series"), 0).alias("series")] if with_series else []),
             )
             .withColumns({"n_bins_used": F.size("bin_sizes"), "entropy_nats": entropy})
             .drop("bin_sizes")
         )
 
     def summaries(self, names: Sequence[str]) -> DataFrame:
-        """One row per recording with ``n_samples`` and the named time-domain sensor columns, such as ``ax_rms``."""
+        """One row per recording with ``n_samples`` and the named sensor columns, such as ``ax_rms``."""
         channels, suffixes = zip(*(name.split("_") for name in names), strict=True)
         sources = [FEATURE_SOURCES[suffix] for suffix in suffixes]
         by_channel = F.map_from_entries(F.collect_list(F.struct("channel", F.struct(*sorted(set(sources))))))
         columns = [f"of['{c}'].{source} AS {name}" for c, source, name in zip(channels, sources, names, strict=True)]
-        return (
-            self.statistics(sorted(set(channels)))
+        spectral = [channel for channel, source in zip(channels, sources, strict=True) if source == "series"]
+        summaries = (
+            self.statistics(sorted(set(channels)), spectral)
             .groupBy(*self.keys, "n_samples")
             .agg(by_channel.alias("of"))
             .selectExpr(*self.keys, "n_samples", *columns)
         )
+        return self._with_spectral_levels(summaries, spectral) if spectral else summaries
 
     def spectrum(self) -> DataFrame:
         """Magnitude and power of each sensor's vector length at every frequency up to half the sampling rate."""
@@ -185,16 +196,7 @@ class Recordings:
 
     def features(self) -> DataFrame:
         """One row per recording with ``n_samples`` and the 38 sensor columns."""
-        # The upper half of a transform mirrors the lower, except for the constant and the middle term.
-        share = F.expr("IF(frequency_no > 0 AND 2L * frequency_no < n_samples, 2, 1) / n_samples")
-        levels = {
-            f"{sensor}_fft": F.when(F.col("channel_no") == number, share * F.col("magnitude") * unit_factor(sensor))
-            for number, sensor in enumerate(SENSORS)
-        }
-        terms = _terms(reduce(DataFrame.unionByName, self._spectra()))
-        spectral = terms.groupBy(*self.keys).agg(*(F.sum(level).alias(name) for name, level in levels.items()))
-        others = self.summaries([name for name in SENSOR_COLUMNS if name not in levels])
-        return others.join(spectral, list(self.keys)).select(*self.keys, "n_samples", *SENSOR_COLUMNS)
+        return self.summaries(SENSOR_COLUMNS)
 
     @cached_property
     def _parts(self) -> list[DataFrame]:
@@ -225,6 +227,22 @@ class Recordings:
         overall = long[0].groupBy(*series_key).agg(*(merge(name).alias(name) for name, (merge, _) in figures.items()))
         return short.unionByName(lookup(long[0].drop(*figures), overall, series_key))
 
+    def _with_spectral_levels(self, summaries: DataFrame, sensors: Sequence[str]) -> DataFrame:
+        """Replace the series in each ``<sensor>_fft`` by the mean magnitude of its transform, in SI units.
+
+        This comes last because Spark forgets how rows are partitioned once they have passed through Python.
+        """
+        levels = {sensor: map_equally_long(_mean_magnitudes, f"{sensor}_fft")[0] for sensor in sensors}
+        if self.long_ones is not None:
+            # The upper half of a transform mirrors the lower, except for the constant and the middle term.
+            term = F.expr("IF(frequency_no > 0 AND 2L * frequency_no < n_samples, 2, 1) / n_samples * magnitude")
+            sums = (F.sum(F.when(F.col("channel_no") == SENSORS.index(name), term)).alias(name) for name in sensors)
+            long = _terms(self._long_spectra(self._parts[1])).groupBy(*self.keys).agg(*sums)
+            summaries = lookup(summaries, long, self.keys, "left")
+            levels = {sensor: F.coalesce(level, sensor) for sensor, level in levels.items()}
+        in_units = {f"{sensor}_fft": level * unit_factor(sensor) for sensor, level in levels.items()}
+        return summaries.withColumns(in_units).drop(*sensors)
+
     def _spectra(self) -> list[DataFrame]:
         """Per part, runs of ``magnitudes`` in counts from the frequency ``first_no``; one run for a short series."""
         short, *long = self._parts
@@ -237,7 +255,7 @@ class Recordings:
             F.size("values").cast("bigint").alias("n_samples"),
             (F.array_min("values") < F.array_max("values")).alias("varies"),
             F.lit(0).cast("bigint").alias("first_no"),
-            map_vectors(lambda values: np.abs(np.fft.rfft(values)), "values").alias("magnitudes"),
+            map_equally_long(lambda series: np.abs(np.fft.rfft(series)), "values").alias("magnitudes"),
         )
 
     def _long_spectra(self, samples: DataFrame) -> DataFrame:
@@ -260,6 +278,10 @@ class Recordings:
         return long_magnitudes(segments.join(places, [*series_key, "segment_no"]), [*series_key, "varies"])
 
 
+def _mean_magnitudes(series: np.ndarray) -> np.ndarray:
+    return np.abs(np.fft.fft(series)).mean(axis=1, keepdims=True)
+
+
 def _terms(spectra: DataFrame) -> DataFrame:
     """A row per frequency. An inner explode would add a filter on the array, and with it a second transform."""
     return (

@@ -23,6 +23,12 @@ def test_cutting_recordings_into_segments_changes_nothing(spark, awkward_data, e
     assert_same_rows(summarise(cut), run_sql(sql, awkward_data))
 
 
+def test_features_take_one_scan_and_one_shuffle(spark, small_data, capsys):
+    Recordings.of(read_table(spark, small_data, "imu_samples"), SWING_KEY).features().explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_a_recording_too_long_for_one_task_gets_its_exact_spectrum(spark):
     n = 8 * SEGMENT_SAMPLES + 3  # A prime, so no shortcut applies.
     readings = pd.DataFrame(np.random.default_rng(4).integers(-9_000, 9_000, (n, 6), np.int32), columns=AXES)
