@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racketlab.operators import results
-from racketlab.runtime import concurrently, scratch_dir
+from racketlab.runtime import concurrently, materialise, scratch_dir
 from racketlab.schema import RUN
-from racketlab.sources import files
 from racketlab.sources.keyed_table import KeyedTable
 from racketlab.sources.tables import read_as, table_path
 
@@ -45,19 +44,20 @@ class ResultStore:
 def merge_results(spark: SparkSession, source: str, store_dir: str, n_batches: int = 3) -> DataFrame:
     """Merge the saves that the store has not seen, in batches by order of arrival, and return the current table.
 
-    A marker names the last ``result_id`` of each finished batch, so a restart goes on after it.
+    The ids of each finished batch are recorded. A restart skips exactly those, so a save that is delivered after one
+    with a higher id is still merged.
     """
     store, saves = ResultStore.at(spark, store_dir), read_as(spark, "run_results", source)
-    markers = files.glob(spark, f"{store_dir}/progress/through_*")
-    if markers:
-        saves = saves.where(F.col("result_id") > max(int(marker.rpartition("_")[2]) for marker in markers))
+    merged = KeyedTable(spark, f"{store_dir}/merged_ids", saves.select("result_id").schema, ["result_id"])
+    saves = materialise(saves.join(merged.read(), "result_id", "left_anti"))
 
     shares = [batch / n_batches for batch in range(1, n_batches + 1)]
     borders = saves.select(F.percentile_approx("result_id", shares), F.max("result_id")).first()
     if borders[1] is not None:
         for last_id in sorted({*borders[0][:-1], borders[1]}):
-            store.merge(saves.where(F.col("result_id") <= last_id))
-            files.write_text(spark, f"{store_dir}/progress/through_{last_id}", "")
+            batch = saves.where(F.col("result_id") <= last_id)
+            store.merge(batch)
+            merged.upsert(batch)
             saves = saves.where(F.col("result_id") > last_id)
     return store.current.read()
 

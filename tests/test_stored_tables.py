@@ -44,9 +44,10 @@ def test_results_may_be_merged_in_any_order_and_twice(spark, awkward_data, tmp_p
     assert_same_rows(store.quarantine.read(), saves.where(F.isnull("doc") | F.col("doc").isin(*NO_OBJECTS)).distinct())
 
 
-def test_a_restart_merges_only_new_saves(spark, awkward_data, tmp_path):
+@pytest.mark.parametrize("direction", [1, -1], ids=["rising ids", "lower ids delivered late"])
+def test_a_restart_merges_only_new_saves(spark, awkward_data, tmp_path, direction):
     saves, source, store = pq.read_table(f"{awkward_data}/run_results.parquet"), tmp_path / "saves", tmp_path / "store"
-    for arrivals in (pc.field("result_id") < 40, pc.field("result_id") >= 40):
+    for arrivals in (pc.field("result_id") < 40, pc.field("result_id") >= 40)[::direction]:
         write_part(source, saves.filter(arrivals))
         merge_results(spark, str(source), str(store))
     current = merge_results(spark, str(source), str(store))
