@@ -38,19 +38,20 @@ def scored_trials(trials: DataFrame, *columns: Column | str) -> DataFrame:
 
 def typed_trials(trials: DataFrame) -> DataFrame:
     """The scored trials with their duration and a typed column per setting."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**SETTING_TYPES, "length_scale_bounds": "string"}.items())
-    duration = (F.unix_micros("completed_at") - F.unix_micros("started_at")) / 1e6
+    types = {**SETTING_TYPES, "length_scale_bounds": "array<double>"}
     settings = {name: F.col(f"settings.{name}") for name in SETTING_TYPES}
-    # The parser would render a number in its own way, and any nested value as text.
-    literal = F.regexp_extract("params", r'"max_features"\s*:\s*("|-?[0-9][0-9.eE+-]*)', 1)
-    settings["max_features"] = F.when(literal == '"', settings["max_features"]).when(
-        (literal != "") & settings["max_features"].isNotNull(), literal
-    )
+    # The parser would render a number in its own way, and any nested value as text. So texts and numbers are first
+    # rewritten as texts with a leading "=", and the parser is left to find the one at the top level.
+    marked = F.regexp_replace("params", r'("max_features"\s*:\s*)"', '$1"=')
+    marked = F.regexp_replace(marked, r'("max_features"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"=$2"')
+    written = F.from_json(marked, "max_features string", STRICT_JSON).max_features
+    is_plain = F.col("settings").isNotNull() & written.startswith("=")
+    settings["max_features"] = F.when(is_plain, F.substr(written, F.lit(2)))
     is_pair = F.expr("size(bounds) = 2 AND size(array_compact(bounds)) = 2")
     return (
-        scored_trials(trials, "trial_state", duration.alias("duration_seconds"), "params")
-        .withColumn("settings", json_fields("params", schema))
-        .withColumn("bounds", F.from_json("settings.length_scale_bounds", "array<double>", STRICT_JSON))
+        scored_trials(trials, "trial_state", _duration(), "params")
+        .withColumn("settings", json_fields("params", ", ".join(f"{name} {kind}" for name, kind in types.items())))
+        .withColumn("bounds", F.col("settings.length_scale_bounds"))
         .select(
             *RUN,
             "trial_no",
@@ -76,6 +77,20 @@ def winners(trials: DataFrame) -> DataFrame:
     )
 
 
+def trial_documents(trials: DataFrame) -> DataFrame:
+    """One nested row per search: its distinct ``trials`` in order, failed and unfinished ones too, and the best."""
+    entry = F.struct(
+        "trial_no", "trial_state", finite("score").alias("score"), "params", "started_at", "completed_at", _duration()
+    )
+    best = F.min_by(entry, F.when(is_finite("score"), F.struct(-F.col("score"), "trial_no")))
+    searches = trials.distinct().groupBy(*RUN)
+    return searches.agg(
+        F.count("*").alias("n_trials"),
+        *(best[name].alias(f"best_{name}") for name in ("trial_no", "score", "params")),
+        F.sort_array(F.collect_list(entry)).alias("trials"),
+    )
+
+
 def grid_settings(grid_scores: DataFrame) -> DataFrame:
     """Mean and spread of the fold scores and fit times of each setting. One failed fold voids a setting's score."""
     score, seconds = finite("score"), finite("fit_seconds")
@@ -144,3 +159,7 @@ def learning_rate_traces(trials: DataFrame) -> DataFrame:
             (merit == F.col("best_overall")).alias("is_best"),
         )
     )
+
+
+def _duration() -> Column:
+    return ((F.unix_micros("completed_at") - F.unix_micros("started_at")) / 1e6).alias("duration_seconds")
