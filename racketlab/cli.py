@@ -17,6 +17,7 @@ from racketlab.plans import (
     diagnostics,
     experiments,
     exploration,
+    exports,
     full_run,
     preparation,
     quality,
@@ -36,7 +37,11 @@ from racketlab.streaming import monitoring, swings
 log = logging.getLogger(__name__)
 
 Report = Callable[[SparkSession, str], DataFrame]
-REPORT_MODULES = (preparation, exploration, splits, recordings, searches, diagnostics, scoring, quality, experiments)
+REPORT_MODULES = (
+    *(preparation, exploration, splits, recordings),
+    *(searches, training, diagnostics, scoring),
+    *(quality, experiments, exports),
+)
 
 STREAMS = {
     "stream-preprocess": swings.preprocess_arrivals,
@@ -52,10 +57,6 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",  # The JVM never compiles longer methods, as wide tables give.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -113,11 +114,12 @@ def build_parser() -> ArgumentParser:
         train.add_argument(location)
     train.add_argument("models", nargs="*", help=f"any of {', '.join(MODELS)}; all by default")
     train.add_argument("--trials", type=int, help=f"trials per search, instead of {training.FULL_TRIALS}")
+    train.add_argument("--processed", action="store_true", help="the swings are the table that preprocess wrote")
     train.add_argument("--experiment-id", type=int, default=1)
     train.add_argument("--feature-groups", help="a table of features that measure the same thing")
     train.add_argument("--no-comparison", dest="compare", action="store_false")
 
-    job("score", scoring.score_swings)
+    job("score", scoring.score_swings).add_argument("--processed", action="store_true")
     job("compare", comparison.compare_models).add_argument("--detailed", action="store_true")
     job("merge-results", result_store.merge_results).add_argument("--batches", dest="n_batches", type=int, default=3)
     for name, function in STREAMS.items():
@@ -126,7 +128,9 @@ def build_parser() -> ArgumentParser:
     report = command("report", _report, _report)
     report.add_argument("name", choices=reports(), metavar="name")
     report.add_argument("data_dir")
-    report.add_argument("--output-dir", help="write the whole result as Parquet under this folder")
+    report.add_argument("--output-dir", help="write the whole result as Parquet, and the report's files, here")
+    report.add_argument("--trials", dest="n_trials", type=int, help="for searches, instead of the full number")
+    report.add_argument("--model-dir", help="for boosting_attributions, the saved model to explain")
     command("list", _list, _list)
     return parser
 
@@ -149,7 +153,7 @@ def _train(options: Namespace) -> int:
     try:
         models = full_run.resolve_models(options.models)
         spark = _session()
-        cohort = Cohort.load(spark, options.swings, options.split)
+        cohort = (Cohort.load_processed if options.processed else Cohort.load)(spark, options.swings, options.split)
     except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return full_run.NONE_SUCCEEDED
@@ -162,7 +166,9 @@ def _train(options: Namespace) -> int:
 
 def _report(options: Namespace) -> None:
     """Run one report over a folder of tables, and show its first rows or write it."""
-    result = reports()[options.name](_session(), options.data_dir)
+    report = reports()[options.name]
+    given = {name: getattr(options, name, None) for name in inspect.signature(report).parameters}
+    result = report(_session(), **{name: value for name, value in given.items() if value is not None})
     if options.output_dir:
         write_parquet(result, f"{options.output_dir}/{options.name}")
     else:

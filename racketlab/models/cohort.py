@@ -1,5 +1,6 @@
 """The swings that models learn from and are tested on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -14,7 +15,7 @@ from racketlab.operators.profiling import player_sizes
 from racketlab.runtime import materialise
 from racketlab.schema import IRRELEVANT_COLUMNS
 from racketlab.sources import files
-from racketlab.sources.swing_files import read_full_swings
+from racketlab.sources.swing_files import read_full_swings, read_processed
 from racketlab.sources.tables import read_as, table_path
 
 VALIDATION_FOLD = 1
@@ -22,19 +23,30 @@ VALIDATION_FOLD = 1
 
 @dataclass(frozen=True)
 class Cohort:
-    """The answered swings with their ``side``. A player with any swing listed as 'test' is a test player."""
+    """The answered swings with their ``side``. A player with any swing listed as 'test' is a test player.
+
+    If they come from a processed table, ``processed_features`` names its features, which are standardised already.
+    """
 
     swings: DataFrame
+    processed_features: Sequence[str] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, swings_path: str, split_path: str) -> Self:
-        missing = [path for path in (swings_path, split_path) if not files.exists(spark, path)]
-        if missing:
-            raise FileNotFoundError(f"cannot train without {' and '.join(missing)}")
+        _require(spark, swings_path, split_path)
         swings = read_full_swings(spark, swings_path)
         test_players = splitting.listed_test_players(swings, read_as(spark, "split_entries", split_path))
         return cls(splitting.with_side(answered(swings).drop(*IRRELEVANT_COLUMNS), test_players))
 
+    @classmethod
+    def load_processed(cls, spark: SparkSession, processed_path: str, split_path: str) -> Self:
+        """The table that the preparation job wrote. A split with a player on both sides is refused."""
+        _require(spark, processed_path, split_path)
+        swings, features = read_processed(spark, processed_path)
+        swings, entries = materialise(swings), read_as(spark, "split_entries", split_path)
+        splitting.require_disjoint(swings.join(entries.where(F.col("side").isin(*splitting.SIDES)), "swing_id"))
+        return cls(splitting.with_side(swings, splitting.listed_test_players(swings, entries)), features)
+
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Self:
         return cls.load(spark, table_path(data_dir, "swings"), table_path(data_dir, "split_entries"))
@@ -66,3 +78,8 @@ def with_validation_fold(swings: DataFrame) -> DataFrame:
     )
     folds = players.select("player_id", F.when(F.col("is_drawn"), VALIDATION_FOLD).otherwise(0).alias("fold_no"))
     return lookup(swings, folds, ["player_id"])
+
+
+def _require(spark: SparkSession, *paths: str) -> None:
+    if missing := [path for path in paths if not files.exists(spark, path)]:
+        raise FileNotFoundError(f"cannot train without {' and '.join(missing)}")

@@ -37,8 +37,12 @@ class Feature:
         return F.expr(f"coalesce(({finite_sql(self.name)} - {self.mean!r}D) / {self.scale!r}D, double('{missing}'))")
 
 
-LINEAR_FEATURES = tuple(Feature(name) for name in SENSOR_COLUMNS + BINARY_COLUMNS if name not in COLLINEAR_FOR_LINEAR)
-TREE_FEATURES = tuple(Feature(name) for name in SENSOR_COLUMNS + BINARY_COLUMNS if name not in COLLINEAR_FOR_TREES)
+def features_without(left_out: Sequence[str], names: Sequence[str] = SENSOR_COLUMNS + BINARY_COLUMNS) -> list[Feature]:
+    return [Feature(name) for name in names if name not in left_out]
+
+
+LINEAR_FEATURES = tuple(features_without(COLLINEAR_FOR_LINEAR))
+TREE_FEATURES = tuple(features_without(COLLINEAR_FOR_TREES))
 
 
 def standardised(features: Sequence[Feature], rows: DataFrame) -> list[Feature]:

@@ -80,6 +80,10 @@ class LogisticModel:
         scored = self.regression.transform(rows.withColumn("features", array_to_vector(feature_array(self.features))))
         return scored.select(*rows.columns, vector_to_array("probability").alias("proba"))
 
+    def require_all_classes(self) -> None:
+        if absent := [name for name, size in zip(CLASS_NAMES, self.class_sizes, strict=True) if size == 0]:
+            raise ValueError(f"the training swings lack the classes {absent}")
+
     def class_weights(self) -> dict[str, float]:
         return dict(zip(CLASS_NAMES, _class_weights(self.class_sizes), strict=True))
 
@@ -122,6 +126,21 @@ def search_grid(folded: DataFrame, features: Sequence[Feature]) -> GridResult:
     return GridResult(held_out, shards.counts.sum(axis=1).tolist(), seconds)
 
 
+def confusions_of_subsets(
+    swings: DataFrame, features: Sequence[Feature], subsets: Sequence[Sequence[int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of both sides, and a test confusion matrix for the untuned model on each subset of the features.
+
+    All subsets are fitted in the same scans.
+    """
+    sided = swings.withColumn("fold_no", (F.col("side") == "test").cast("int"))
+    with Shards.pack(sided, feature_array(features), n_folds=2) as shards:
+        weights = newton.row_weights(shards.counts, held_out=[1])
+        problems = [newton.Problem(partial(np.take, indices=kept, axis=1), len(kept), 1.0, weights) for kept in subsets]
+        matrices = newton.confusions_by_fold(shards, problems, newton.solve(shards, problems))
+    return shards.counts.sum(axis=1), matrices[:, 1].astype(np.int64)
+
+
 def predict_out_of_fold(folded: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Add each swing's ``proba`` and ``c_value`` from a model scaled, tuned and fitted on the other folds alone.
 

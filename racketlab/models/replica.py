@@ -1,0 +1,79 @@
+"""A task's own copy of a small training table. It answers what ``TrainingTable`` answers, without Spark jobs."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+
+from racketlab.models.growth import Block, Criterion, Splits, Splitter, split_gain
+from racketlab.models.trees import Trees, batches
+
+
+@dataclass(frozen=True)
+class Replica:
+    block: Block
+
+    def tree_batches(self, n_trees: int) -> list[slice]:
+        return batches(n_trees, len(self.block.label))
+
+    def splitter(self, criterion: Criterion) -> Splitter:
+        return _Levels(self.block, criterion).best_splits
+
+    def rescored(self, update: Callable[[Block], np.ndarray]) -> Self:
+        return Replica(self.block._replace(scores=update(self.block)))
+
+    def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
+        return measure(self.block)
+
+
+class _Levels:
+    """Follows the rows down the trees from one level to the next, and remembers the last level's histograms."""
+
+    def __init__(self, block: Block, criterion: Criterion) -> None:
+        self.block, self.criterion, self.n_bins = block, criterion, int(block.bins.max()) + 1
+        self.parents = None
+
+    def best_splits(self, trees: Trees, nodes: np.ndarray, features: np.ndarray) -> Splits:
+        if self.parents is None:
+            self.at, self.rows, self.statistics = self.criterion.sample(self.block, trees.tree)
+        else:
+            moving = np.flatnonzero(trees.gain[self.at])
+            self.rows, self.statistics = self.rows[moving], self.statistics.take(moving, axis=1)
+            self.at = trees.children(self.block.bins, self.rows, self.at[moving])
+        if self.parents is None or self.criterion.draws_features_per_node:
+            self.running = self._running_sums(trees, nodes, features)
+        else:
+            self.running = self._by_subtraction(trees, nodes, features)
+        self.parents = nodes
+
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gains, is_allowed = split_gain(self.criterion, self.running, self.running[:, :, :1, -1:], np)
+        gains, slots = np.where(is_allowed, gains, 0).reshape(len(nodes), -1), np.arange(len(nodes))
+        best = gains.argmax(axis=1)
+        place, threshold = np.divmod(best, self.n_bins)
+        left, totals = self.running[:, slots, place, threshold], self.running[:, :, 0, -1]
+        return Splits(gains[slots, best], place, threshold, left.T, totals.T)
+
+    def _running_sums(self, trees: Trees, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The histograms of the nodes summed along their bins, by statistic, node, feature and bin."""
+        slots = np.full(len(trees), -1)
+        slots[nodes] = np.arange(len(nodes))
+        used = np.flatnonzero(slots[self.at] >= 0)
+        slots, width = slots[self.at[used]], features.shape[1]
+        bins = self.block.bins.take(features.take(slots, axis=0) + self.rows[used, None] * self.block.bins.shape[1])
+        cells = (np.arange(features.size).reshape(-1, width) * self.n_bins).take(slots, axis=0) + bins
+        sums = [np.bincount(cells.ravel(), np.repeat(row[used], width), features.size * self.n_bins) for row in self.statistics]
+        return np.reshape(sums, (-1, *features.shape, self.n_bins)).cumsum(axis=-1, dtype=float)
+
+    def _by_subtraction(self, trees: Trees, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Only the smaller child of each parent is summed. The other one is the rest of the parent."""
+        split = np.flatnonzero(trees.gain[self.parents])
+        lefts = trees.left[self.parents[split]]
+        families, first, family_of = np.unique(np.searchsorted(lefts, nodes, "right") - 1, True, True)
+        lefts, sizes = lefts[families], self.criterion.size(trees.totals.T)
+        smaller = lefts + (sizes[lefts + 1] < sizes[lefts])
+        sums = self._running_sums(trees, smaller, features[first]).take(family_of, axis=1)
+        larger = np.flatnonzero(nodes != smaller[family_of])
+        sums[:, larger] = self.running[:, split[families[family_of[larger]]]] - sums[:, larger]
+        return sums

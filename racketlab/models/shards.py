@@ -1,10 +1,10 @@
-"""Training rows laid out for learners that scan them many times."""
+"""Training rows laid out for the regressions, whose Newton steps scan them many times."""
 
 import io
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -37,14 +37,13 @@ PARTIAL_SCHEMA = StructType(
 
 
 class Shard(NamedTuple):
-    """One partition's rows, ordered by id. ``state`` is whatever a learner keeps per row between scans."""
+    """One partition's rows, ordered by id."""
 
     number: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
     x: np.ndarray
-    state: np.ndarray
 
 
 SHARD_SCHEMA = ", ".join(f"{name} binary" for name in Shard._fields)
@@ -65,15 +64,8 @@ class Shards:
     fingerprint: str
 
     @classmethod
-    def pack(
-        cls,
-        swings: DataFrame,
-        features: Column,
-        n_folds: int = 1,
-        encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
-        min_rows: int = MIN_SHARD_ROWS,
-    ) -> Self:
-        """Pack ``encode`` of the ``features`` arrays. With several folds, the swings need a ``fold_no``."""
+    def pack(cls, swings: DataFrame, features: Column, n_folds: int = 1, min_rows: int = MIN_SHARD_ROWS) -> Self:
+        """Pack the ``features`` arrays. With several folds, the swings need a ``fold_no``."""
         ship_package(swings.sparkSession)
         fold_no = F.col("fold_no") if n_folds > 1 else F.lit(0)
         rows = swings.select("swing_id", LABEL, fold_no.alias("fold_no"), features.alias("x"))
@@ -90,8 +82,8 @@ class Shards:
         def pack_shard(key: tuple, table: pa.Table) -> pa.Table:
             ids, labels, folds, x = map(to_numpy, table.sort_by("swing_id").columns[:4])
             number = np.array(key[0].as_py())
-            shard = Shard(number, ids, labels.astype(np.int8), folds.astype(np.int8), encode(x), state=np.empty(0))
-            return pa.table(packed_row(**shard._asdict()))
+            shard = Shard(number, ids, labels.astype(np.int8), folds.astype(np.int8), x)
+            return pa.table({name: [_pack(array)] for name, array in shard._asdict().items()})
 
         dealt = rows.withColumn("shard_no", F.pmod(F.xxhash64("swing_id"), F.lit(n_shards)).cast("int"))
         packed = dealt.repartitionById(n_shards, "shard_no").groupBy("shard_no").applyInArrow(pack_shard, SHARD_SCHEMA)
@@ -117,15 +109,10 @@ class Shards:
         def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
-                    yield from produce(Shard(*map(unpack, row.values())))
+                    yield from produce(Shard(*map(_unpack, row.values())))
 
         return self.frame.mapInArrow(on_partition, schema)
 
-    def with_state(self, state: Callable[[Shard], np.ndarray]) -> Self:
-        """New shards with another ``state``, checkpointed so that a lost executor never replays earlier steps."""
-        updated = self.emit(lambda shard: [packed_row(**shard._asdict() | {"state": state(shard)})], SHARD_SCHEMA)
-        return replace(self, frame=materialise(updated).persist())
-
     def total(self, measure: Callable[[Shard], Mapping[str, np.ndarray]]) -> dict[str, np.ndarray]:
         """The sum over all shards of each named array. Their sizes must depend on the model, not on the rows."""
 
@@ -157,13 +144,7 @@ def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS) -> int:
     return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(MIN_SHARDS, n_rows // min_rows), 1)
 
 
-def packed_row(**fields: np.ndarray | int) -> pa.RecordBatch:
-    """One row whose array fields are binary, which Spark moves as a block instead of element by element."""
-    arrays = {name: _pack(value) for name, value in fields.items() if isinstance(value, np.ndarray)}
-    return pa.RecordBatch.from_pylist([fields | arrays])
-
-
-def unpack(content: bytes) -> np.ndarray:
+def _unpack(content: bytes) -> np.ndarray:
     return np.load(io.BytesIO(content))
 
 

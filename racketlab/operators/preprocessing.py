@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 
 from racketlab.functions.numeric import finite_sql, is_missing_sql
 from racketlab.operators.cleaning import is_answered, present
+from racketlab.operators.joins import MAX_BROADCAST_ROWS
 from racketlab.operators.ordered import OrderedGroups
 from racketlab.operators.profiling import feature_values
-from racketlab.runtime import concurrently
+from racketlab.runtime import concurrently, materialise
 from racketlab.schema import BINARY_COLUMNS, BUCKET_COLUMNS, CLASSES, ID_COLUMNS, LABEL, SENSOR_COLUMNS, unit_factor
 from racketlab.sources import files
+from racketlab.sources.sinks import write_parquet
+from racketlab.sources.tables import small_table
 
-# Every category becomes a column, so a vocabulary beyond this size cannot be one-hot encoded.
-MAX_CATEGORIES = 10_000
+ENCODED_SCHEMA = "column_name string, category string"
 GRIP = "hold_racket_handed"
 
 
@@ -90,15 +93,14 @@ def vocabulary(swings: DataFrame) -> DataFrame:
     )
 
 
-def fit_categories(swings: DataFrame) -> dict[str, list[str]]:
-    """Each bucket column's distinct values in code point order."""
+def fit_categories(swings: DataFrame) -> DataFrame:
+    """The values of the bucket columns that get an indicator: all but each column's first in code point order."""
     columns = present(swings, BUCKET_COLUMNS)
     if not columns:
-        return {}
-    found = category_counts(swings, columns).orderBy("category").take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{columns} hold more than {MAX_CATEGORIES} distinct values, too many to one-hot encode")
-    return {name: [row.category for row in found if row.column_name == name] for name in columns}
+        return small_table(swings.sparkSession, [], ENCODED_SCHEMA)
+    values = category_counts(swings, columns).drop("n_swings")
+    baselines = values.groupBy("column_name").agg(F.min("category").alias("category"))
+    return materialise(values.join(F.broadcast(baselines), values.columns, "left_anti"))
 
 
 def fit_binary_columns(swings: DataFrame) -> list[str]:
@@ -109,22 +111,22 @@ def fit_binary_columns(swings: DataFrame) -> list[str]:
     return columns
 
 
-def indicator_names(categories: dict[str, list[str]]) -> dict[str, tuple[str, str]]:
-    """The column and category behind each indicator. A column's first category is the baseline and gets none."""
-    return {f"{column}_{value}": (column, value) for column, values in categories.items() for value in values[1:]}
-
-
-def processed_features(swings: DataFrame) -> list[str]:
-    """The names of the features that preprocessing these answered swings gives."""
-    return [*present(swings, SENSOR_COLUMNS), *fit_binary_columns(swings), *indicator_names(fit_categories(swings))]
+def processed_features(swings: DataFrame) -> DataFrame:
+    """One row per ``feature`` that preprocessing these answered swings gives."""
+    kept = zip([*present(swings, SENSOR_COLUMNS), *fit_binary_columns(swings)])
+    indicators = fit_categories(swings).select(F.concat_ws("_", "column_name", "category"))
+    return small_table(swings.sparkSession, kept, "feature string").union(indicators)
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Everything learned from answered swings. Applying it is a projection, so it works on streams as well."""
+    """Everything learned from answered swings. It can be applied to streams as well.
+
+    The ``categories`` stay a table, however many there are. Only ``features`` and ``one_hot`` list their names.
+    """
 
     scalings: list[Scaling]
-    categories: dict[str, list[str]]
+    categories: DataFrame
     binary_columns: list[str]
 
     @classmethod
@@ -143,25 +145,28 @@ class Preprocessor:
         saved = files.read_json(spark, path)
         if saved is None:
             return None
-        return cls([Scaling(**scaling) for scaling in saved["scalings"]], saved["categories"], saved["binary_columns"])
+        categories = spark.read.schema(ENCODED_SCHEMA).parquet(_categories_path(path))
+        return cls([Scaling(**scaling) for scaling in saved["scalings"]], categories, saved["binary_columns"])
 
     def save(self, spark: SparkSession, path: str, **notes) -> None:
-        files.write_json(spark, path, {**notes, "features": self.features, **asdict(self)})
-
-    @property
-    def sensor_columns(self) -> list[str]:
-        return [scaling.feature for scaling in self.scalings]
+        """Write the categories as a table beside ``path``, and then the rest as the JSON document ``path``."""
+        write_parquet(self.categories, _categories_path(path))
+        scalings = [asdict(scaling) for scaling in self.scalings]
+        files.write_json(spark, path, {**notes, "scalings": scalings, "binary_columns": self.binary_columns})
 
     @property
     def features(self) -> list[str]:
-        return [*self.sensor_columns, *self.binary_columns, *indicator_names(self.categories)]
+        return [*(scaling.feature for scaling in self.scalings), *self.binary_columns, *self._indicator_names]
 
     def transform(self, swings: DataFrame, keep: Sequence[str] = ID_COLUMNS) -> DataFrame:
         """``keep``, the standardised sensor columns, the binary columns and the names of the indicators set."""
-        names = [
-            F.when(F.col(column).isin(values[1:]), F.concat(F.lit(f"{column}_"), column))
-            for column, values in self.categories.items()
-        ]
+        sizes, names = dict(self.categories.groupBy("column_name").count().collect()), []
+        for column in filter(sizes.get, BUCKET_COLUMNS):
+            names.append(f"{column}_indicator")
+            own = self.categories.where(F.col("column_name") == column).select(
+                F.col("category").alias(column), F.concat_ws("_", "column_name", "category").alias(names[-1])
+            )
+            swings = swings.join(F.broadcast(own) if sizes[column] <= MAX_BROADCAST_ROWS else own, column, "left")
         return swings.select(
             *keep,
             *(F.expr(f"{scaling.sql()} AS {scaling.feature}") for scaling in self.scalings),
@@ -171,17 +176,20 @@ class Preprocessor:
 
     def one_hot(self, processed: DataFrame) -> DataFrame:
         """Replace the ``indicators`` of transformed swings by one 0/1 column each."""
-        flags = [
-            F.array_contains("indicators", name).cast("int").alias(name) for name in indicator_names(self.categories)
-        ]
+        flags = [F.array_contains("indicators", name).cast("int").alias(name) for name in self._indicator_names]
         return processed.select("*", *flags).drop("indicators")
 
+    @cached_property
+    def _indicator_names(self) -> list[str]:
+        ordered = sorted(self.categories.collect(), key=lambda row: (BUCKET_COLUMNS.index(row.column_name), row.category))
+        return [f"{column}_{category}" for column, category in ordered]
+
 
-def before_and_after(swings: DataFrame, categories: dict[str, list[str]], binary_columns: Sequence[str]) -> DataFrame:
+def before_and_after(swings: DataFrame, categories: DataFrame, binary_columns: Sequence[str]) -> DataFrame:
     """Shape, players, classes and missing cells of the raw and the processed table, from one scan of the raw one."""
     types = dict(swings.dtypes)
     carried = [*ID_COLUMNS, *present(swings, SENSOR_COLUMNS), *binary_columns]
-    n_columns = len(carried) + len(indicator_names(categories))
+    n_columns = len(carried) + categories.count()
 
     def missing_cells(columns: Sequence[str]) -> Column:
         flags = ", ".join(is_missing_sql(name, types[name]) for name in columns)
@@ -212,3 +220,7 @@ def before_and_after(swings: DataFrame, categories: dict[str, list[str]], binary
         for metric, (raw, processed) in metrics.items()
     ]
     return players.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+def _categories_path(document_path: str) -> str:
+    return f"{document_path.removesuffix('.json')}_categories"

@@ -1,6 +1,7 @@
 """Getting swings ready for modelling: ingestion, cleaning, encoding and standardisation."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from racketlab.operators import cleaning, preprocessing
 from racketlab.operators.correlation import prune_collinear
 from racketlab.operators.importances import availability
-from racketlab.operators.preprocessing import Preprocessor
+from racketlab.operators.preprocessing import Preprocessor, Scaling
 from racketlab.operators.splitting import listed_test_players, with_side
 from racketlab.operators.uploads import UPLOAD_TYPES, parse_uploads
 from racketlab.runtime import cached, concurrently, scratch_dir
 from racketlab.schema import BINARY_COLUMNS, IRRELEVANT_COLUMNS, LABEL, SENSOR_COLUMNS, unit_factor
+from racketlab.sources import files
 from racketlab.sources.sinks import case_sensitive_names, write_csv, write_parquet
 from racketlab.sources.swing_files import read_lines, read_swings
 from racketlab.sources.tables import read_table, small_table, table_path
@@ -53,6 +55,7 @@ def preprocess_swings(spark: SparkSession, source: str, output_dir: str) -> Data
     preprocessor.save(
         spark,
         f"{output_dir}/preprocessing.json",
+        features=preprocessor.features,
         raw_shape=[before["rows"], before["columns"]],
         processed_shape=[after["rows"], after["columns"]],
         conversion_factors={"accelerometer": unit_factor("a"), "gyroscope": unit_factor("g")},
@@ -94,8 +97,8 @@ def scaler_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit factor, mean and scale of each sensor column, saved as JSON and loaded again."""
     path = f"{scratch_dir(spark, 'scaler')}/scaler.json"
     scalings = preprocessing.fit_scalings(_answered_swings(spark, data_dir), SENSOR_COLUMNS)
-    Preprocessor(scalings, categories={}, binary_columns=[]).save(spark, path)
-    loaded = Preprocessor.load(spark, path).scalings
+    files.write_json(spark, path, [asdict(scaling) for scaling in scalings])
+    loaded = [Scaling(**saved) for saved in files.read_json(spark, path)]
     return small_table(
         spark,
         [(each.feature, each.unit_factor, each.n_values, each.mean_value, each.scale_value) for each in loaded],

@@ -23,7 +23,7 @@ from racketlab.runtime import materialise, scratch_dir
 from racketlab.schema import AXES, AXIS_STATISTICS, ID_COLUMNS, LABEL
 from racketlab.sources import files
 from racketlab.sources.sinks import write_parquet
-from racketlab.sources.swing_files import read_full_swings
+from racketlab.sources.swing_files import read_full_swings, read_processed
 from racketlab.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -47,11 +47,15 @@ def classify(model: Classifier, swings: DataFrame) -> DataFrame:
     )
 
 
-def score_swings(spark: SparkSession, model_dir: str, source: str, output_dir: str) -> DataFrame:
-    """Classify an export with a saved model into the table ``scored``, and note the time in ``timing.json``."""
+def score_swings(spark: SparkSession, model_dir: str, source: str, output_dir: str, processed: bool = False) -> DataFrame:
+    """Classify an export with a saved model into the table ``scored``, and note the time in ``timing.json``.
+
+    A model that was trained on a ``processed`` table must be given such a table.
+    """
+    swings = read_processed(spark, source)[0] if processed else read_full_swings(spark, source)
     model = load_model(spark, model_dir)
     started = time.perf_counter()
-    scored = write_parquet(classify(model, read_full_swings(spark, source)), f"{output_dir}/scored")
+    scored = write_parquet(classify(model, swings), f"{output_dir}/scored")
     seconds, n_scored = time.perf_counter() - started, scored.count()
     timing = {"n_scored": n_scored, "seconds": seconds, "ms_per_row": 1000 * seconds / n_scored if n_scored else None}
     files.write_json(spark, f"{output_dir}/timing.json", timing)

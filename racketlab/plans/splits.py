@@ -26,8 +26,14 @@ def create_split(
 
     Nothing is saved if a player ends up on both sides. ``split_report.json`` gives the size of each side.
     """
-    swings = answered(read_swings(spark, source)).select(*ID_COLUMNS)
-    split = splitting.hold_out_players(swings, test_share, seed)
+    return split_swings(answered(read_swings(spark, source)), output_dir, test_share, seed)
+
+
+def split_swings(
+    swings: DataFrame, output_dir: str, test_share: float = splitting.HELD_OUT_SHARE, seed: int = SEED
+) -> DataFrame:
+    """``create_split`` for swings that are read already, such as the processed table."""
+    spark, split = swings.sparkSession, splitting.hold_out_players(swings.select(*ID_COLUMNS), test_share, seed)
     balance, _ = concurrently(spark, [splitting.side_balance(split).collect, lambda: splitting.require_disjoint(split)])
     write_parquet(split, table_path(output_dir, "split_entries"))
     files.write_json(spark, f"{output_dir}/split_report.json", [side.asDict() for side in balance])

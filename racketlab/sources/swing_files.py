@@ -1,11 +1,13 @@
 """Swings that come as files: whole exports, and uploads that have to be checked line by line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racketlab.operators.ordered import OrderedGroups
 from racketlab.operators.uploads import MISSING_TOKENS
+from racketlab.schema import BUCKET_COLUMNS, ID_COLUMNS
 from racketlab.sources import files
+from racketlab.sources.sinks import case_sensitive_names
 from racketlab.sources.tables import SWING_TYPES, read_as
 
 # Column names used by older exports, and what they are called now.
@@ -40,6 +42,29 @@ def read_full_swings(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_processed(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The CSV table that the preparation job wrote, and the names of its features.
+
+    Indicators can differ only in case, which Spark's column names do not. So each bucket's indicators are folded back
+    into one column holding the category that is set, from which models derive them again.
+    """
+    with case_sensitive_names(spark):
+        names = spark.read.csv(path, header=True, escape='"', multiLine=True).columns
+    types = [SWING_TYPES.get(name, "int") for name in names]
+    schema = ", ".join(f"field_{number} {kind}" for number, kind in enumerate(types))
+    spans_lines = any(mark in name for name in names for mark in "\r\n")
+    table = spark.read.csv(path, schema, header=True, escape='"', mode="FAILFAST", multiLine=spans_lines)
+    fields = dict(zip(names, table.columns, strict=True))
+
+    def category(bucket: str) -> Column:
+        own = {name.removeprefix(f"{bucket}_"): field for name, field in fields.items() if name.startswith(f"{bucket}_")}
+        chosen = (F.when(F.col(field) == 1, value) for value, field in own.items())
+        return F.coalesce(*chosen, F.lit(None).cast("string")).alias(bucket)
+
+    declared = (F.col(field).alias(name) for name, field in fields.items() if name in SWING_TYPES)
+    return table.select(*declared, *map(category, BUCKET_COLUMNS)), [name for name in names if name not in ID_COLUMNS]
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded lines as ``(file_id, line_no, line_text)``, from a table of lines or from the CSV files themselves.
 

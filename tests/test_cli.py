@@ -35,6 +35,16 @@ def test_reports_are_listed_and_written(awkward_data, tmp_path, capsys):
     assert len(pd.read_parquet(tmp_path / "class_distribution")) == 3
 
 
+def test_a_second_search_into_the_same_folder_repeats_no_trial(spark, awkward_data, tmp_path):
+    def search(n_trials: int) -> list[str]:
+        options = ["--output-dir", str(tmp_path), "--trials", str(n_trials)]
+        assert cli.main(["report", "forest_search", awkward_data, *options]) == 0
+        return [path.read_text() for path in sorted(tmp_path.glob("trial_log/trial_*.json"))]
+
+    first, second = search(2), search(3)
+    assert second[:2] == first and len(second) == 3
+
+
 def test_a_stream_with_an_interval_takes_in_new_files_until_it_is_stopped(spark, awkward_data, tmp_path):
     predictions = pq.read_table(f"{awkward_data}/predictions.parquet")
     source, output = tmp_path / "source", str(tmp_path / "output")
@@ -52,5 +62,6 @@ def test_a_stream_with_an_interval_takes_in_new_files_until_it_is_stopped(spark,
             query.stop()
         assert running.result() == 0
     assert len(list(tmp_path.glob("output/table/*/v*"))) == 2
+    assert list(tmp_path.glob("output/checkpoint/state/*/*/*.changelog")), "the state is not kept by RocksDB"
     expected = run_sql(figures_sql.DAILY_METRICS, awkward_data)
     assert_same_rows(monitor_predictions(spark, str(source), output), expected)

@@ -1,6 +1,8 @@
 """The distributed learners against brute force and against MLlib, on a small generated problem."""
 
+import json
 import math
+import time
 from dataclasses import asdict
 from itertools import combinations
 
@@ -8,19 +10,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from racketlab.models import forest, kernel, logistic, newton, shapley, trees
+from racketlab.models import forest, kernel, logistic, newton, shapley, training_table, trees
 from racketlab.models import shards as sharding
-from racketlab.models.boosting import BoostingModel
-from racketlab.models.boosting_scans import ROUNDS_PER_SCAN, SCANS_PER_CHECKPOINT, BoostingSettings, Fit, boost
+from racketlab.models.boosting import BoostingModel, BoostingSettings, Fit
 from racketlab.models.features import Feature, feature_array
-from racketlab.models.forest import ForestModel
-from racketlab.models.forest_growth import ForestSettings, Gini, bootstrap_counts, grow_forest
+from racketlab.models.forest import ForestModel, ForestSettings, Gini, bootstrap_counts
+from racketlab.models.growth import grow
 from racketlab.models.kernel import KernelMap, KernelModel
 from racketlab.models.logistic import LogisticModel
-from racketlab.models.search import run_search
+from racketlab.models.search import best_trial, run_search
 from racketlab.models.shards import Shards
 from racketlab.models.store import load_model, save_model
-from racketlab.models.trees import Binning
+from racketlab.models.training_table import TrainingTable
+from racketlab.models.trees import Binning, Trees
 from racketlab.runtime import materialise
 from tests.support import assert_same_rows, macro_f1
 
@@ -52,8 +54,15 @@ def binning(swings):
 
 @pytest.fixture(scope="module")
 def binned(swings, binning):
-    with binning.shards(swings, n_folds=5) as shards:
-        yield shards
+    return TrainingTable.of(swings, binning)
+
+
+@pytest.fixture
+def scattered(swings, binning, monkeypatch):
+    """The same rows in another order and in more partitions, and never copied into a task."""
+    monkeypatch.setattr(training_table, "MIN_TASK_ROWS", 400)
+    monkeypatch.setattr(training_table, "UPDATES_PER_CHECKPOINT", 2)
+    return TrainingTable.of(swings.orderBy("ax_mean"), binning, max_replica_rows=0)
 
 
 @pytest.fixture(scope="module")
@@ -73,10 +82,15 @@ def boosting_fit():
 
 
 @pytest.fixture(scope="module")
-def boosting_model(binned, binning, boosting_fit):
+def boosted(binned, binning, boosting_fit):
     return BoostingModel.fit(binned, binning, boosting_fit)
 
 
+@pytest.fixture(scope="module")
+def boosting_model(boosted):
+    return boosted[0]
+
+
 @pytest.fixture(scope="module")
 def logistic_model(swings):
     return LogisticModel.fit(swings, FEATURES, c_value=0.5, tolerance=1e-12)
@@ -91,6 +105,11 @@ def probabilities(scored) -> np.ndarray:
     return np.stack(scored.orderBy("swing_id").toPandas().proba)
 
 
+def assert_same_trees(one: Trees, other: Trees) -> None:
+    for name, values in vars(one).items():
+        np.testing.assert_array_equal(values, getattr(other, name), name)
+
+
 def test_sums_over_many_shards_are_merged_in_steps(swings, table, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_SHARD_ROWS", 50)
     with Shards.pack(swings, feature_array(FEATURES)) as shards:
@@ -101,14 +120,12 @@ def test_sums_over_many_shards_are_merged_in_steps(swings, table, monkeypatch):
     assert sum(totals.values()) == len(table)
 
 
-def test_the_tree_learners_cope_with_many_shards(swings, binning, forest_model, monkeypatch):
-    monkeypatch.setattr(sharding, "MAX_SHARD_ROWS", 50)
-    fit = Fit(BoostingSettings(learning_rate=0.3), held_out_fold=0, max_rounds=15)
-    with binning.shards(swings, n_folds=5) as shards:
-        regrown = ForestModel.fit(shards, binning, forest_model.settings)
-        BoostingModel.fit(shards, binning, fit)
-    np.testing.assert_allclose(probabilities(regrown.score(swings)), probabilities(forest_model.score(swings)))
-    assert fit.held_out_losses[-1] < fit.held_out_losses[0] / 2
+def test_spark_and_a_replica_boost_the_same_trees(binned, scattered, binning):
+    fit = Fit(BoostingSettings(5, 0.2, 0.75, 0.6, 2, 10, 0.5, 2.0), held_out_fold=2, max_rounds=3)
+    (model, history), (other, its_history) = (BoostingModel.fit(rows, binning, fit) for rows in (binned, scattered))
+    assert_same_trees(model.trees, other.trees)
+    np.testing.assert_allclose(history, its_history)
+    assert len(model.trees) > 9 * 5
 
 
 def test_newton_and_mllib_find_the_optimum_of_the_same_objective(dense, table, logistic_model):
@@ -142,7 +159,7 @@ def test_the_labels_of_a_fold_never_change_its_nested_predictions(spark, swings,
 
 
 def test_each_root_takes_the_best_split_of_its_bootstrap_sample(binned, binning, table):
-    grown = grow_forest(binned, Gini(ForestSettings(5, max_depth=1, max_features=1.0), len(NAMES)))
+    grown = ForestModel.fit(binned, binning, ForestSettings(5, max_depth=1, max_features=1.0)).trees
     bins = binning.bins(table[NAMES].to_numpy())
     for root, counts in enumerate(bootstrap_counts(table.swing_id.to_numpy(), grown.roots)):
         impurity = np.zeros((len(NAMES), trees.N_BINS))
@@ -153,19 +170,33 @@ def test_each_root_takes_the_best_split_of_its_bootstrap_sample(binned, binning,
         assert impurity[grown.feature[root], grown.threshold[root]] == pytest.approx(impurity.min())
 
 
-@pytest.mark.parametrize("task_rows", [0, 300])
-def test_merged_histograms_and_finishing_tasks_grow_the_same_forest(binned, binning, swings, forest_model, task_rows):
-    grown = grow_forest(binned, Gini(forest_model.settings, len(NAMES)), task_rows=task_rows)
-    assert len(grown) == len(forest_model.trees)
-    other = ForestModel(binning, forest_model.settings, grown)
-    np.testing.assert_allclose(probabilities(other.score(swings)), probabilities(forest_model.score(swings)))
+def test_spark_and_a_replica_grow_the_same_forest(binned, forest_model):
+    criterion = Gini(forest_model.settings, len(NAMES))
+    [grown] = binned.run([lambda replica: grow(replica.splitter(criterion), criterion, np.arange(20), seed=123)])
+    assert_same_trees(grown, forest_model.trees)
 
 
-def test_trials_that_share_trees_score_as_if_grown_alone(binned):
-    family = {0: asdict(ForestSettings(12, 2)), 1: asdict(ForestSettings(3, None)), 2: asdict(ForestSettings(6, 4))}
-    together = dict(forest.cross_validate(binned, len(NAMES), family))
-    assert together[2] == dict(forest.cross_validate(binned, len(NAMES), {2: family[2]}))[2]
-    assert together[0] != together[1] != together[2]
+def test_fold_scores_do_not_depend_on_the_plan_or_the_partitioning(binned, scattered):
+    settings = asdict(ForestSettings(n_estimators=40, max_depth=2))
+    assert forest.cross_validate(binned, len(NAMES), settings) == forest.cross_validate(scattered, len(NAMES), settings)
+
+
+def test_trees_of_unlimited_depth_grow_until_no_split_helps(spark):
+    draw = np.random.default_rng(12)
+    noise = pd.DataFrame(draw.normal(size=(60_000, 4)), columns=NAMES)
+    swings = spark.createDataFrame(noise.assign(swing_id=noise.index, testmode=draw.integers(3, size=len(noise))))
+    table, criterion = TrainingTable.of(swings, Binning.fit(swings, FEATURES)), Gini(ForestSettings(max_features=1.0), 4)
+    [grown] = table.run([lambda replica: grow(replica.splitter(criterion), criterion, np.arange(1), seed=1)])
+    leaves = grown.totals[grown.threshold == trees.NO_SPLIT]
+    assert len(leaves) > 15_000 and (np.count_nonzero(leaves, axis=1) == 1).mean() > 0.95
+
+
+def test_the_forest_search_tries_the_whole_range_of_every_setting():
+    tried = pd.DataFrame([forest.trial_settings(trial_no) for trial_no in range(30)])
+    assert set(tried.max_features) == {"sqrt", 0.5, 0.7}
+    assert tried.max_depth.isna().any() and set(tried.max_depth.dropna()) <= set(range(5, 13))
+    assert tried.n_estimators.between(100, 400).all() and tried.min_samples_leaf.between(1, 8).all()
+    assert len(set(zip(tried.max_features, tried.min_samples_leaf))) >= 15
 
 
 def test_out_of_bag_votes_come_from_the_trees_that_did_not_draw_the_row(swings, table, binning, forest_model):
@@ -182,13 +213,14 @@ def test_out_of_bag_votes_come_from_the_trees_that_did_not_draw_the_row(swings,
         np.testing.assert_allclose(scored.proba[row], np.mean(votes, axis=0), atol=1e-12)
 
 
-def test_boosting_stops_after_its_patience_and_keeps_its_best_trees(swings, table, boosting_model, boosting_fit):
-    best = boosting_fit.best_round
-    assert len(boosting_fit.held_out_losses) == best + boosting_fit.patience > ROUNDS_PER_SCAN * SCANS_PER_CHECKPOINT
-    assert len(boosting_model.trees.roots) == 3 * best
-    losses = -np.log(probabilities(boosting_model.score(swings))[np.arange(len(table)), table.testmode])
-    assert losses[table.fold_no == 0].mean() == pytest.approx(min(boosting_fit.held_out_losses), rel=1e-4)
-    assert losses[table.fold_no != 0].mean() == pytest.approx(boosting_fit.fit_losses[best - 1], rel=1e-4)
+def test_boosting_stops_after_its_patience_and_keeps_its_best_trees(swings, table, boosted, boosting_fit):
+    model, history = boosted
+    best = history.best_round
+    assert len(history.held_out_losses) == best + boosting_fit.patience
+    assert len(model.trees.roots) == 3 * best
+    losses = -np.log(probabilities(model.score(swings))[np.arange(len(table)), table.testmode])
+    assert losses[table.fold_no == 0].mean() == pytest.approx(min(history.held_out_losses))
+    assert losses[table.fold_no != 0].mean() == pytest.approx(history.fit_losses[best - 1])
 
 
 def test_boosted_leaves_are_set_from_all_fitted_rows_and_respect_their_limits(table, binning, boosting_model):
@@ -199,14 +231,32 @@ def test_boosted_leaves_are_set_from_all_fitted_rows_and_respect_their_limits(ta
         assert len(reached) <= settings.num_leaves and sizes.min() >= settings.min_child_samples
 
 
-def test_a_fit_is_the_same_whether_boosted_alone_or_with_others(binned):
-    def sampled() -> Fit:
-        return Fit(BoostingSettings(6, 0.2, 0.5, 0.6, 3, 10, 0.5, 2.0), held_out_fold=2, max_rounds=24, seed=5)
+def test_each_boosted_tree_splits_its_best_leaf_on_the_true_residuals_of_all_rows(table, binning, boosting_model):
+    fitted, grown, settings = table[table.fold_no != 0], boosting_model.trees, boosting_model.settings
+    bins, scores = binning.bins(fitted[NAMES].to_numpy()), np.tile(boosting_model.prior, (len(fitted), 1))
+    goes_left = (bins[:, :, None] <= np.arange(trees.N_BINS)).reshape(len(bins), -1).T
 
-    alone, together = sampled(), sampled()
-    list(boost(binned, [alone], len(NAMES)))
-    list(boost(binned, [Fit(BoostingSettings(), held_out_fold=1, max_rounds=3), together], len(NAMES)))
-    assert together.held_out_losses == pytest.approx(alone.held_out_losses)
+    def gains_by_brute_force(gradient: np.ndarray, hessian: np.ndarray) -> list[float]:
+        def score(rows: np.ndarray) -> np.ndarray:
+            value = (rows @ gradient) ** 2 / (rows @ hessian + 1e-3)
+            return np.where(rows.sum(axis=-1) >= settings.min_child_samples, value, -np.inf)
+
+        leaves, taken = [np.ones(len(bins), bool)], []
+        while len(leaves) < settings.num_leaves:
+            gains = np.array([score(leaf & goes_left) + score(leaf & ~goes_left) - score(leaf) for leaf in leaves])
+            number, split = np.unravel_index(gains.argmax(), gains.shape)
+            leaf = leaves.pop(number)
+            leaves += [leaf & goes_left[split], leaf & ~goes_left[split]]
+            taken.append(gains.max())
+        return [gain for gain in taken if gain > 1e-9]
+
+    for roots in grown.roots.reshape(-1, 3)[:3]:
+        proba = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+        for label, p in enumerate(proba.T):
+            gains = grown.gain[(grown.tree == grown.tree[roots[label]]) & (grown.gain > 0)]
+            expected = gains_by_brute_force(p - (fitted.testmode == label).to_numpy(), 1.5 * p * (1 - p))
+            np.testing.assert_allclose(np.sort(gains), np.sort(expected), rtol=1e-4, atol=1e-5)
+        scores = scores + boosting_model.node_values[grown.leaves_of(bins, roots)].T
 
 
 def test_attributions_are_the_shapley_values_over_all_feature_subsets(swings, table, binning, boosting_model):
@@ -262,18 +312,33 @@ def test_a_loaded_model_scores_like_the_one_that_was_saved(spark, swings, table,
 def test_a_stopped_search_goes_on_unless_the_data_has_changed(binned, swings, binning, tmp_path):
     plan, evaluated = [{"size": size} for size in range(5)], []
 
-    def cross_validate(trials):
-        for trial_no in trials:
-            evaluated.append(trial_no)
-            if len(evaluated) == 4:
-                raise InterruptedError
-            yield trial_no, [trial_no / 10, 0.5]
-
-    with pytest.raises(InterruptedError):
-        run_search(binned, plan, cross_validate, str(tmp_path), trials_at_once=2)
-    trials = run_search(binned, plan, cross_validate, str(tmp_path), trials_at_once=2)
-    assert evaluated == [0, 1, 2, 3, 3, 4]
+    def cross_validate(settings: dict) -> list[float]:
+        evaluated.append(settings["size"])
+        return [settings["size"] / 10, 0.5]
+
+    def stopping(settings: dict) -> list[float]:
+        if settings["size"] >= 3:
+            raise SystemExit
+        return cross_validate(settings)
+
+    with pytest.raises(SystemExit):
+        run_search(binned, plan, stopping, str(tmp_path), at_once=1)
+    trials = run_search(binned, plan, cross_validate, str(tmp_path), at_once=1)
+    assert evaluated == [0, 1, 2, 3, 4]
     assert [trial.score for trial in trials] == pytest.approx([0.25, 0.3, 0.35, 0.4, 0.45])
-    with binning.shards(swings.where("swing_id != 0"), n_folds=5) as changed:
-        run_search(changed, plan, cross_validate, str(tmp_path), trials_at_once=2)
-    assert evaluated[6:] == [0, 1, 2, 3, 4]
+    run_search(TrainingTable.of(swings.where("swing_id != 0"), binning), plan, cross_validate, str(tmp_path), at_once=1)
+    assert evaluated[5:] == [0, 1, 2, 3, 4]
+
+
+def test_each_trial_has_its_own_times_and_a_failure_is_logged(binned, tmp_path):
+    def cross_validate(settings: dict) -> list[float]:
+        time.sleep(0.3)
+        return [1 / settings["size"]]
+
+    trials = run_search(binned, [{"size": size} for size in range(5)], cross_validate, str(tmp_path), at_once=1)
+    assert [trial.state for trial in trials] == ["FAIL"] + ["COMPLETE"] * 4
+    assert all(0.3 <= trial.duration_seconds < 0.6 for trial in trials)
+    assert all(one.completed_at <= other.started_at for one, other in zip(trials, trials[1:]))
+    assert best_trial(trials).settings == {"size": 1}
+    failed = json.loads((tmp_path / "trial_0000.json").read_text())
+    assert (failed["state"], failed["settings"], failed["score"]) == ("FAIL", {"size": 0}, None)

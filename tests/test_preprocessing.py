@@ -5,11 +5,12 @@ import pandas as pd
 import pytest
 
 from racketlab.operators.cleaning import answered
-from racketlab.operators.preprocessing import MAX_CATEGORIES, Preprocessor, fit_categories
+from racketlab.operators.preprocessing import Preprocessor
+from racketlab.plans import preparation
 from racketlab.plans.preparation import collinear_feature_pruning, preprocess_swings
 from racketlab.schema import SENSOR_COLUMNS
 from racketlab.sources.tables import read_table
-from tests.support import answered_swings, frame, read_csv_folder
+from tests.support import answered_swings, arrow_table, assert_same_rows, frame, read_csv_folder, write_part
 
 
 def test_the_job_writes_a_column_per_indicator_and_its_parameters(spark, awkward_data, tmp_path):
@@ -39,7 +40,9 @@ def test_optional_columns_may_be_absent(spark, tmp_path):
 def test_parameters_survive_a_round_trip(spark, awkward_data, tmp_path):
     fitted = Preprocessor.fit(answered(read_table(spark, awkward_data, "swings")))
     fitted.save(spark, str(tmp_path / "saved.json"))
-    assert Preprocessor.load(spark, str(tmp_path / "saved.json")) == fitted
+    loaded = Preprocessor.load(spark, str(tmp_path / "saved.json"))
+    assert (loaded.scalings, loaded.features) == (fitted.scalings, fitted.features)
+    assert_same_rows(loaded.categories, fitted.categories)
 
 
 def test_unseen_categories_set_nothing_and_constant_columns_give_zero(spark):
@@ -49,9 +52,19 @@ def test_unseen_categories_set_nothing_and_constant_columns_give_zero(spark):
     assert list(map(tuple, rows)) == [(0, ["age_b"]), (None, [])]
 
 
-def test_free_text_in_a_bucket_column_is_refused(spark):
-    with pytest.raises(ValueError, match="too many"):
-        fit_categories(spark.range(MAX_CATEGORIES + 1).selectExpr("string(id) AS age"))
+def test_a_vocabulary_may_be_as_large_as_free_text_makes_it(spark, tmp_path):
+    tables = {
+        "swings": [{"swing_id": n, "player_id": n % 7, "age": f"{n:05d}"} for n in range(12_001)],
+        "split_entries": [],
+        "importances": [{"experiment_id": 1, "feature": name} for name in ("age_00000", "age_12000", "ax_var")],
+    }
+    for name, rows in tables.items():
+        write_part(tmp_path / f"{name}.parquet", arrow_table(name, rows))
+    shape = preparation.preprocess_validation(spark, str(tmp_path)).where("metric = 'features'").first()
+    assert shape.processed_value == 38 + 2 + 12_000
+    assert tuple(preparation.feature_availability(spark, str(tmp_path)).first()) == (1, 3, 2, ["age_00000"])
+    processed = preparation.preprocess_train_fitted(spark, str(tmp_path)).select("swing_id", "indicators")
+    assert dict(processed.collect()) == {n: [f"age_{n:05d}"] if n else [] for n in range(12_001)}
 
 
 @pytest.mark.parametrize("tables", ["data", "awkward_data"])

@@ -1,5 +1,6 @@
 """The whole workflow through the command line, on the tables full of edge cases."""
 
+import inspect
 import json
 from pathlib import Path
 
@@ -12,8 +13,10 @@ from racketlab import cli
 from racketlab.models.cohort import Cohort
 from racketlab.models.store import load_model
 from racketlab.operators.importances import default_feature_groups
+from racketlab.plans import training as jobs
 from racketlab.plans.comparison import CHART_TABLES, DETAIL_TABLES
-from racketlab.plans.full_run import resolve_models, train_models
+from racketlab.plans.diagnostics import boosting_attributions
+from racketlab.plans.full_run import resolve_models, train_all_models
 from racketlab.plans.scoring import classify
 from racketlab.plans.training import Training
 from racketlab.schema import MODELS
@@ -67,9 +70,11 @@ def test_models_that_score_in_python_workers_do_so_on_streams_too(spark, awkward
 
 def test_the_labels_of_test_players_never_influence_a_model(spark, awkward_data, trained, tmp_path):
     swings = Cohort.in_folder(spark, awkward_data).swings
-    relabelled = Cohort(swings.withColumn("testmode", F.expr("IF(side = 'test', 2 - testmode, testmode)")))
-    training = Training(relabelled, str(tmp_path), dict.fromkeys(MODELS, 2))
-    assert train_models(training, default_feature_groups(spark), compare=False).exit_code == 0
+    relabelled = swings.withColumn("testmode", F.expr("IF(side = 'test', 2 - testmode, testmode)"))
+    relabelled.write.parquet(str(tmp_path / "swings.parquet"))
+    swings.select("swing_id", "side").write.parquet(str(tmp_path / "split_entries.parquet"))
+    outcomes = train_all_models(spark, str(tmp_path), str(tmp_path), dict.fromkeys(MODELS, 2)).collect()
+    assert [(row.model, row.status) for row in outcomes] == [(model, "success") for model in MODELS]
     for model in MODELS:
         both = (spark.read.parquet(f"{folder}/{model}/predictions.parquet") for folder in (trained, tmp_path))
         assert_same_rows(*(predictions.select("swing_id", "proba") for predictions in both), tolerance=1e-6)
@@ -114,10 +119,65 @@ def test_nothing_is_trained_without_data_or_with_an_unknown_model(awkward_data,
     assert resolve_models(["GP", "forest", "rf"]) == ["forest", "gaussian"]
 
 
-@pytest.mark.parametrize("model", ["logistic", "forest", "boosting"])
-def test_a_trained_model_classifies_unseen_players_well(spark, data, tmp_path, model):
-    predictions = getattr(Training(Cohort.in_folder(spark, data), str(tmp_path), {model: 1}), model)().predictions
-    assert macro_f1(*zip(*predictions.select("y_true", "y_pred").collect(), strict=True)) > 0.8
+@pytest.mark.parametrize(
+    ("job", "options", "least_f1"),
+    [
+        (jobs.train_logistic, {}, 0.8),
+        (jobs.train_forest, {"n_trials": 1}, 0.8),
+        (jobs.train_boosting, {"n_trials": 1}, 0.8),
+        (jobs.train_gaussian_process, {"n_trials": 3}, 0.55),
+    ],
+    ids=MODELS,
+)
+def test_a_trained_model_classifies_unseen_players_well(spark, data, job, options, least_f1):
+    predictions = job(spark, data, **options).toPandas()
+    assert_sound_predictions(predictions)
+    assert macro_f1(predictions.y_true, predictions.y_pred) > least_f1
+
+
+def test_the_searches_are_full_unless_the_caller_shortens_them():
+    searching = (jobs.train_forest, jobs.train_boosting, jobs.train_gaussian_process, train_all_models)
+    defaults = [inspect.signature(job).parameters["n_trials"].default for job in searching]
+    assert defaults == [30, 50, 15, {"forest": 30, "boosting": 50, "gaussian": 15}]
+
+
+def test_each_model_writes_readable_tables(trained):
+    written = {model: sorted(folder.name for folder in (trained / model / "tables").iterdir()) for model in MODELS}
+    assert written == {
+        "logistic": ["class_report", "coefficients", "grid_results"],
+        "forest": ["class_report", "importances", "trials"],
+        "boosting": ["class_report", "importances", "trials"],
+        "gaussian": ["class_report", "trials"],
+    }
+    assert read_csv_folder(trained / "forest/tables/importances").importance.is_monotonic_decreasing
+    report = read_csv_folder(trained / "forest/tables/class_report").set_index("class_name")
+    assert list(report.index[-3:]) == ["accuracy", "macro avg", "weighted avg"]
+    assert report.f1_score["macro avg"] == pytest.approx(document(trained / "forest/result.json")["test_f1_macro"])
+
+
+def test_a_saved_boosting_model_can_be_explained(spark, awkward_data, trained):
+    parts = boosting_attributions(spark, awkward_data, str(trained / "boosting/model")).toPandas()
+    odds = np.exp(parts.groupby(["swing_id", "class_id"]).agg({"base_score": "first", "contribution": "sum"}).sum(axis=1))
+    saved = pd.read_parquet(trained / "boosting/predictions.parquet").sort_values("swing_id")
+    np.testing.assert_allclose((odds / odds.groupby("swing_id").sum()).unstack(), np.stack(saved.proba))
+
+
+def test_models_learn_from_the_processed_table_with_its_indicators(spark, awkward_data, tmp_path):
+    scored = jobs.train_from_processed(spark, awkward_data, str(tmp_path)).toPandas().sort_values("swing_id")
+    table = read_csv_folder(tmp_path / "prepared/processed").sort_values("swing_id")
+    model = load_model(spark, str(tmp_path / "models/logistic/model"))
+    names = [feature.name for feature in model.features]
+    assert {"weight_70plus", "weight_70Plus", "age_??? "} < set(names)
+    assert set(scored.n_features) == {len(names)} == {len(table.columns) - 3 - 13}
+    weights, intercepts = model.regression.coefficientMatrix.toArray(), model.regression.interceptVector.toArray()
+    odds = np.exp(table[names].fillna(0).to_numpy() @ weights.T + intercepts)
+    np.testing.assert_allclose(np.stack(scored.proba), odds / odds.sum(axis=1, keepdims=True), atol=1e-9)
+
+    processed, split = str(tmp_path / "prepared/processed"), str(tmp_path / "split/split_entries.parquet")
+    options = [str(tmp_path / "models"), "boosting", "gaussian", "--processed", "--trials", "1", "--no-comparison"]
+    assert cli.main(["train", processed, f"{awkward_data}/split_entries.parquet", *options]) == 1  # That split leaks.
+    assert not (tmp_path / "models/boosting").exists()
+    assert cli.main(["train", processed, split, *options]) == 0
 
 
 def test_the_gaussian_process_skips_and_reports_features_that_no_longer_exist(spark, data, tmp_path):
