@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racketlab.runtime import scratch_dir, shared_root
+from racketlab.runtime import scratch_dir, settings, shared_root
 from racketlab.sources import files
 
 type Stage = Callable[[DataFrame], DataFrame]
@@ -43,12 +43,6 @@ def corpus_sized(frame: DataFrame) -> DataFrame:
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     spark = frame.sparkSession
-    before = {name: spark.conf.get(name) for name in WHILE_WRITING}
-    try:
-        for name in before:
-            spark.conf.set(name, True)
+    with settings(spark, dict.fromkeys(WHILE_WRITING, "true")):
         frame.write.parquet(path)
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
     return spark.read.schema(frame.schema).parquet(path)
