@@ -14,15 +14,24 @@ from pyspark.sql.types import DataType, StructType
 from racketlab.runtime import ship_package
 
 ROWS_AS_OBJECTS = 256
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send them the package, and keep batches of long texts small unless the session has chosen their size."""
+    ship_package(spark)
+    spark.conf.set(BATCH_BYTES[0], spark.conf.get(*BATCH_BYTES))
 
 
 def map_batches(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """A column holding ``function`` of the columns' Arrow arrays."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def on_batch(*batch: pa.Array) -> pa.Array:
-        return function(*batch)
+        result = function(*batch)
+        pa.default_memory_pool().release_unused()  # Workers are reused, and would hold their peak for ever.
+        return result
 
     # The function is deterministic. The flag keeps Spark from running it again for each filter on its result.
     return on_batch.asNondeterministic()(*columns)
@@ -66,7 +75,7 @@ def map_small_groups(
 
     ``applyInArrow`` makes one call per group, which is slow for millions of tiny ones. The caller bounds group sizes.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

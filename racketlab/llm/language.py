@@ -18,10 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racketlab.llm.batches import map_rows, parts
+from racketlab.llm.batches import map_rows, parts, prepare_workers
 from racketlab.llm.corpus import private_name, text_or_empty, with_fields
 from racketlab.llm.staging import workspace
-from racketlab.runtime import ship_package
 
 UNDETERMINED = "und"
 MIN_SHARE = 1e-5
@@ -52,7 +51,7 @@ class LanguageFilters:
         A filter takes the n-grams that make up at least ``min_share`` of its language, so at most ``1 / min_share``.
         That keeps out stray foreign passages, which in a large corpus would put every n-gram into every filter.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         labelled = docs.where("lang IS NOT NULL").select("lang", text_or_empty().alias("text"))
         with workspace(docs.sparkSession, "language") as stage:
             counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram bigint, n bigint")
