@@ -180,4 +180,5 @@ def _letters_too_new() -> regex.Pattern:
         return regex.compile("(?!)")
     runs = pairwise(run_borders(codes - np.arange(len(codes))))
     ranges = "".join(f"{chr(codes[first])}-{chr(codes[end - 1])}" for first, end in runs)
-    return regex.compile(f"[{chr(codes[0])}-{chr(codes[-1])}](?<=[{ranges}])")  # One range is far quicker to search for.
+    # Searching for one range and then looking closer is far quicker than searching for all of them.
+    return regex.compile(f"[{chr(codes[0])}-{chr(codes[-1])}](?<=[{ranges}])")

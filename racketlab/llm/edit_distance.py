@@ -38,7 +38,7 @@ def common_prefix(left: Column, right: Column) -> Column:
 
 
 def _sweep_band(pattern: Column, text: Column, max_edits: int) -> Column:
-    """Bit ``max_edits + d`` of a vector stands for the cell that has read ``d`` more of the pattern than of the text."""
+    """Bit ``max_edits + d`` of a vector is the cell that has read ``d`` more of the pattern than of the text."""
 
     def matches(position: Column) -> Column:
         diagonals = range(-max_edits, max_edits + 1)
@@ -50,7 +50,8 @@ def _sweep_band(pattern: Column, text: Column, max_edits: int) -> Column:
         for edits in range(1, max_edits + 1):
             replaced = within[edits - 1]
             inserted, deleted = F.shiftright(replaced, 1), F.shiftleft(advanced[-1], 1)
-            advanced.append(within[edits].bitwiseAND(matched).bitwiseOR(replaced).bitwiseOR(inserted).bitwiseOR(deleted))
+            by_an_edit = replaced.bitwiseOR(inserted).bitwiseOR(deleted)
+            advanced.append(within[edits].bitwiseAND(matched).bitwiseOR(by_an_edit))
         return F.array(*advanced)
 
     def read(within: Column, position: Column) -> Column:

@@ -109,7 +109,7 @@ class LanguageFilters:
 
 
 def ngram_hashes(text: str) -> Iterator[np.ndarray]:
-    """The hashes of all n-grams, a block at a time. Letters are lower-cased, and each run of anything else is one gap."""
+    """The hashes of all n-grams, in blocks. Letters are lower-cased, and each run of anything else is one gap."""
     context = max(ORDERS) - 1
     codes = np.zeros(context, np.uint64)
     for start in range(0, len(text) + 1, BLOCK_CHARS):

@@ -88,7 +88,7 @@ def _candidates(lines: DataFrame, stage: Stage, max_edits: int, bucket_size: int
         indexed, probing = _cut(indexed, max_edits, shifted=False), _cut(probing, max_edits, shifted=True)
         sizes = indexed.where(F.col("n_chars") > max_edits).groupBy("bucket").count()
         crowded = stage(sizes.where(F.col("count") > bucket_size).select("bucket"))
-        found.append(_pairs(indexed.join(crowded, "bucket", "anti"), probing.join(crowded, "bucket", "anti"), max_edits))
+        found.append(_pairs(*(side.join(crowded, "bucket", "anti") for side in (indexed, probing)), max_edits))
         if crowded.isEmpty():
             return stage(reduce(DataFrame.union, found).distinct())
         indexed, probing = (stage(side.join(crowded, "bucket", "semi").distinct()) for side in (indexed, probing))

@@ -5,6 +5,7 @@ from how the rules agree, without labels (Dawid and Skene, 1979; Ratner et al.,
 posterior probability that it is good, so one failed rule does not condemn it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -98,7 +99,7 @@ def judge_quality(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
 
 
 def measure(text: Column) -> Column:
-    """A struct of the counts that the rules look at. Words end at ASCII white space, and lines without one are skipped."""
+    """The counts that the rules look at. Words end at ASCII white space, and only lines with a word count."""
 
     def counts(parts: Column) -> Column:
         measures = {
@@ -142,13 +143,11 @@ def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
     return F.when(F.size(words) > width, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def _sharing_a_key(items: Column, key) -> Column:
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose ``key``, which must lead their sort order, is also that of another item."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
     return let(F.sort_array(items), beside_an_equal)
 

@@ -45,7 +45,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_size: int
     with workspace(docs.sparkSession, "repeats") as stage:
         search = _Search(stage, min_bytes, bucket_size, nested=False)
         places = search.shared_stretches(docs)
-        covers = stage(_merged(search.repeats(places), "stretch_id", F.col("offset"), F.col("offset") + F.col("length")))
+        offset = F.col("offset")
+        covers = stage(_merged(search.repeats(places), "stretch_id", offset, offset + F.col("length")))
         spans = places.join(covers, "stretch_id").withColumn("span", F.explode("spans"))
         last_start = F.col("start") + (F.col("copies") - 1) * F.col("period")
         start, stop = F.col("start") + F.col("span.start"), last_start + F.col("span.stop")
@@ -97,7 +98,8 @@ class _Search:
             return F.transform("wanted", lambda one: one.withField("content", F.substr(text, one.start + 1, one.size)))
 
         fetched = texts.select("document", F.inline(let(F.col("bytes"), fetch))).withColumnRenamed("times", "copies")
-        return self.stage(fetched.withColumns({"stretch_id": _stretch_id(), "period": F.col("size") - self.min_bytes + 1}))
+        n_windows = F.col("size") - self.min_bytes + 1
+        return self.stage(fetched.withColumns({"stretch_id": _stretch_id(), "period": n_windows}))
 
     def repeats(self, stretches: DataFrame, max_windows: int | None = None) -> DataFrame:
         """``stretch_id``, ``offset``, ``length`` and ``repeat_id`` of the repeats inside the given stretches."""
@@ -125,7 +127,7 @@ class _Search:
         anchor, last_window = F.col("anchor"), F.length("content") - self.min_bytes
         top = anchor - F.col("part") * max_windows
         first, last = F.greatest(top - max_windows + 1, F.lit(0)), F.least(top, last_window)
-        part_numbers = F.sequence(((anchor - last_window) / max_windows).cast("int"), (anchor / max_windows).cast("int"))
+        part_numbers = F.sequence(*((back / max_windows).cast("int") for back in (anchor - last_window, anchor)))
         core = F.substr("content", top + 1, F.lit(self.min_bytes - max_windows + 1))
         divided = stretches.withColumn("part", F.explode(part_numbers)).select(
             F.col("stretch_id").alias("whole_id"),
@@ -173,13 +175,15 @@ def _joined_up(sections: DataFrame, stage: Stage) -> DataFrame:
 
 
 def _extended(groups: DataFrame, docs: DataFrame, stage: Stage, reach: int = 1024) -> DataFrame:
-    """Grow each group both ways while all its occurrences agree; they do as far as their least and greatest contexts."""
+    """Grow each group both ways. All its occurrences agree as far as their least and greatest contexts do."""
     start = F.col("start")
+    behind = F.least(start, F.lit(reach))
     contexts = {
-        "left": F.reverse(F.hex(F.substr("bytes", F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach))))),
+        "left": F.reverse(F.hex(F.substr("bytes", start - behind + 1, behind))),
         "right": F.hex(F.substr("bytes", start + F.col("length") + 1, F.lit(reach))),
     }
-    agreed = ((common_prefix(F.min(digits), F.max(digits)) / 2).cast("int").alias(side) for side, digits in contexts.items())
+    digits = {side: common_prefix(F.min(context), F.max(context)) for side, context in contexts.items()}
+    agreed = ((n_digits / 2).cast("int").alias(side) for side, n_digits in digits.items())
     texts = docs.select(document_key(), _bytes().alias("bytes"))
     growth = stage(groups.join(texts, "document").groupBy("repeat_id").agg(*agreed))
     left, right = F.col("left"), F.col("right")

@@ -58,7 +58,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, the votes of the quality rules, and whether it is good enough to keep."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(read_corpus(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "p_good", "votes")
+    judged = judge_quality(read_corpus(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "p_good", "votes")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def near_duplicate_groups(
         nulls_last = F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")
         distinct = stage(prints.groupBy("fingerprint").agg(F.min(nulls_last).alias("first")))
         roots = fingerprint_components(distinct.select("fingerprint"), stage, max_distance)
-        linked = stage(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+        linked = distinct.join(roots, "fingerprint", "left")
+        linked = stage(linked.withColumn("root", F.coalesce("root", "fingerprint")))
         leaders = stage(linked.groupBy("root").agg(F.min("first").document.alias("leader")))
         led = stage(linked.join(leaders, "root").select("fingerprint", "leader"))
         groups = prints.join(led, "fingerprint").select(

@@ -38,7 +38,7 @@ def length_histogram(docs: DataFrame, n_tokens: Column) -> DataFrame:
 
 
 def percentiles(histogram: DataFrame, percents: Sequence[int] = (50, 90, 99, 100)) -> DataFrame:
-    """For each ``percent`` from 1 to 100, the smallest ``n_tokens`` that this share of the documents does not exceed."""
+    """For each ``percent`` from 1 to 100, the smallest ``n_tokens`` that this share of documents stays within."""
     return histogram.select(F.explode(_percents_ending_here(percents)).alias("percent"), "n_tokens")
 
 

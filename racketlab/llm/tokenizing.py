@@ -45,7 +45,7 @@ class TextEncoder:
 
 
 class WordEncoder:
-    """For tokenizers that drop white space and mark word ends: a text's ids are those of its words, mostly known ones."""
+    """For tokenizers that drop white space and mark word ends: a text's ids are then those of its words."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
@@ -104,7 +104,8 @@ def _punctuation_set_off(texts: pa.StringArray) -> pa.StringArray:
     marks = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1
     marks = marks[(content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))]
     moved = offsets - offsets[0] + np.searchsorted(marks, offsets - offsets[0]).astype(np.int32)
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(np.insert(content, marks, ord(" "))))
+    spaced = np.insert(content, marks, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))
 
 
 def _as_binary(ids: pa.ListArray) -> pa.Array:

@@ -64,7 +64,7 @@ def test_a_vocabulary_in_any_order_is_applied_as_tiktoken_applies_it():
 
 
 def test_what_is_not_a_list_of_ids_decodes_to_null(spark, bpe):
-    table = documents(spark, [([64, 65],), (None,), ([],), ([64, None],), ([-1],), ([99_999],), (None,)], "ids array<int>")
+    table = documents(spark, zip([[64, 65], None, [], [64, None], [-1], [99_999], None]), "ids array<int>")
     assert [value for (value,) in table.select(bpe.decode(F.col("ids"))).collect()] == [b"ab", None, b""] + [None] * 4
 
 

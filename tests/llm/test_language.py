@@ -15,7 +15,8 @@ LABELLED = "doc_id bigint, text string, lang string"
 @pytest.fixture(scope="module")
 def filters(spark) -> LanguageFilters:
     rows = [(1, prose(1, 5000, ENGLISH_LIKE), "en"), *[(None, prose(2, 5000, GERMAN_LIKE), "de")] * 2]
-    return LanguageFilters.fit(documents(spark, [*rows, (3, None, "xx"), (4, "123", "yy"), (5, "слово", None)], LABELLED))
+    rows += [(3, None, "xx"), (4, "123", "yy"), (5, "слово", None)]
+    return LanguageFilters.fit(documents(spark, rows, LABELLED))
 
 
 def test_held_out_documents_are_recognised(spark, data):
