@@ -67,7 +67,8 @@ def map_equally_long(function: Callable[[np.ndarray], np.ndarray], column: Colum
     def on_batch(batch: pa.Array) -> pa.Array:
         lengths = batch.value_lengths().fill_null(-1).to_numpy()
         results = [pa.nulls(batch.null_count, pa.list_(pa.float64()))]
-        results += [from_numpy(function(to_numpy(batch.filter(lengths == n)))) for n in np.unique(lengths[lengths >= 0])]
+        for length in np.unique(lengths[lengths >= 0]):
+            results.append(from_numpy(function(to_numpy(batch.filter(lengths == length)))))
         return pa.concat_arrays(results).take(lengths.argsort(kind="stable").argsort())
 
     return on_batch(column)

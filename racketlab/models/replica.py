@@ -63,7 +63,8 @@ class _Levels:
         slots, width = slots[self.at[used]], features.shape[1]
         bins = self.block.bins.take(features.take(slots, axis=0) + self.rows[used, None] * self.block.bins.shape[1])
         cells = (np.arange(features.size).reshape(-1, width) * self.n_bins).take(slots, axis=0) + bins
-        sums = [np.bincount(cells.ravel(), np.repeat(row[used], width), features.size * self.n_bins) for row in self.statistics]
+        n_cells = features.size * self.n_bins
+        sums = [np.bincount(cells.ravel(), np.repeat(values[used], width), n_cells) for values in self.statistics]
         return np.reshape(sums, (-1, *features.shape, self.n_bins)).cumsum(axis=-1, dtype=float)
 
     def _by_subtraction(self, trees: Trees, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:

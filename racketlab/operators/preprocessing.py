@@ -181,8 +181,8 @@ class Preprocessor:
 
     @cached_property
     def _indicator_names(self) -> list[str]:
-        ordered = sorted(self.categories.collect(), key=lambda row: (BUCKET_COLUMNS.index(row.column_name), row.category))
-        return [f"{column}_{category}" for column, category in ordered]
+        ordered = sorted(self.categories.collect())
+        return [f"{column}_{category}" for bucket in BUCKET_COLUMNS for column, category in ordered if column == bucket]
 
 
 def before_and_after(swings: DataFrame, categories: DataFrame, binary_columns: Sequence[str]) -> DataFrame:

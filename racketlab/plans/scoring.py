@@ -47,7 +47,9 @@ def classify(model: Classifier, swings: DataFrame) -> DataFrame:
     )
 
 
-def score_swings(spark: SparkSession, model_dir: str, source: str, output_dir: str, processed: bool = False) -> DataFrame:
+def score_swings(
+    spark: SparkSession, model_dir: str, source: str, output_dir: str, processed: bool = False
+) -> DataFrame:
     """Classify an export with a saved model into the table ``scored``, and note the time in ``timing.json``.
 
     A model that was trained on a ``processed`` table must be given such a table.

@@ -57,8 +57,8 @@ def read_processed(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]
     fields = dict(zip(names, table.columns, strict=True))
 
     def category(bucket: str) -> Column:
-        own = {name.removeprefix(f"{bucket}_"): field for name, field in fields.items() if name.startswith(f"{bucket}_")}
-        chosen = (F.when(F.col(field) == 1, value) for value, field in own.items())
+        own = [name for name in names if name.startswith(f"{bucket}_")]
+        chosen = (F.when(F.col(fields[name]) == 1, name.removeprefix(f"{bucket}_")) for name in own)
         return F.coalesce(*chosen, F.lit(None).cast("string")).alias(bucket)
 
     declared = (F.col(field).alias(name) for name, field in fields.items() if name in SWING_TYPES)

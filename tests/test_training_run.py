@@ -157,7 +157,8 @@ def test_each_model_writes_readable_tables(trained):
 
 def test_a_saved_boosting_model_can_be_explained(spark, awkward_data, trained):
     parts = boosting_attributions(spark, awkward_data, str(trained / "boosting/model")).toPandas()
-    odds = np.exp(parts.groupby(["swing_id", "class_id"]).agg({"base_score": "first", "contribution": "sum"}).sum(axis=1))
+    by_class = parts.groupby(["swing_id", "class_id"])
+    odds = np.exp(by_class.base_score.first() + by_class.contribution.sum())
     saved = pd.read_parquet(trained / "boosting/predictions.parquet").sort_values("swing_id")
     np.testing.assert_allclose((odds / odds.groupby("swing_id").sum()).unstack(), np.stack(saved.proba))
 
