@@ -1,21 +1,22 @@
 """Lempel-Ziv phrase fingerprints, whose likeness says how well one text would compress with another's dictionary.
 
-A text is parsed as LZ78 does: each phrase is the shortest continuation that is not yet in the dictionary. The smallest
-hashes of that phrase set are its signature (Raff and Nicholas, 2017). No tokenizer or language is assumed.
+A text's bytes are parsed as LZ78 does: each phrase is the shortest continuation that is not yet in the dictionary. The
+smallest hashes of that set are its signature (Raff and Nicholas, 2017). No tokenizer or language is assumed.
 """
 
 from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racketlab.llm.batches import map_rows
-from racketlab.llm.corpus import let, text_or_empty
+from racketlab.functions.numeric import scrambled
+from racketlab.llm.batches import map_rows, run_borders
+from racketlab.llm.corpus import let
 
 SIGNATURE_SIZE = 128
+PHRASES_AT_ONCE = 1 << 16
 
 
 def with_signatures(rows: DataFrame, columns: Mapping[str, str], size: int = SIGNATURE_SIZE) -> DataFrame:
@@ -25,7 +26,8 @@ def with_signatures(rows: DataFrame, columns: Mapping[str, str], size: int = SIG
     all if there are fewer. Equal texts get equal signatures. Null counts as empty, whose signature is empty.
     """
     sign = partial(_signature, size=size)
-    return rows.withColumns({name: map_rows(sign, "array<int>", text_or_empty(text)) for name, text in columns.items()})
+    texts = {name: F.col(text).cast("binary") for name, text in columns.items()}
+    return rows.withColumns({name: map_rows(sign, "array<int>", text) for name, text in texts.items()})
 
 
 def likeness(one: Column, other: Column, size: int = SIGNATURE_SIZE) -> Column:
@@ -41,17 +43,30 @@ def likeness(one: Column, other: Column, size: int = SIGNATURE_SIZE) -> Column:
     return let(F.slice(F.sort_array(F.array_union(one, other)), 1, size), shared_part)
 
 
-def phrases(text: str) -> set[str]:
-    dictionary, phrase = set(), ""
-    for character in text:
-        phrase += character
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
-    return dictionary
-
-
-def _signature(text: str, size: int) -> np.ndarray:
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, phrases(text))), np.uint32).view(np.int32)
-    hashes.sort()
-    return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))[:size].copy()
+def phrase_lengths(text: bytes) -> list[int]:
+    """The length of each phrase in turn. The dictionary is a trie, and a rest that it already holds is no phrase."""
+    node = dictionary = {}
+    lengths, length = [], 1
+    for byte in text:
+        if byte in node:
+            node = node[byte]
+            length += 1
+        else:
+            node[byte] = {}
+            lengths.append(length)
+            node, length = dictionary, 1
+    return lengths
+
+
+def _signature(text: bytes | None, size: int) -> np.ndarray:
+    """A phrase's hash is the sum of a pseudo-random number for each of its bytes at its place."""
+    rest, lengths = np.frombuffer(text or b"", np.uint8), np.array(phrase_lengths(text or b""))
+    smallest = np.empty(0, np.int32)
+    for first in range(0, len(lengths), PHRASES_AT_ONCE):
+        some = lengths[first : first + PHRASES_AT_ONCE]
+        ends = some.cumsum()
+        places = np.arange(ends[-1]) - np.repeat(ends - some, some)
+        hashes = np.add.reduceat(scrambled(rest[: ends[-1]], places), ends - some).astype(np.int32)
+        hashes = np.sort(np.concatenate([smallest, hashes]))
+        smallest, rest = hashes[run_borders(hashes)[:-1][:size]], rest[ends[-1] :]
+    return smallest

@@ -1,7 +1,9 @@
+from itertools import accumulate, pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
-from racketlab.llm.fingerprints import likeness, phrases, with_signatures
+from racketlab.llm.fingerprints import likeness, phrase_lengths, with_signatures
 from tests.llm.support import GERMAN_LIKE, ODD_ROWS, documents, prose, with_clashing_columns
 
 
@@ -11,13 +13,18 @@ def compare(spark, pairs: list[tuple], size: int) -> list[float]:
     return [value for (value,) in signed.select(likeness(F.col("fingerprint"), F.col("other"), size)).collect()]
 
 
+def phrases(text: str) -> set[bytes]:
+    content = text.encode()
+    return {content[start:stop] for start, stop in pairwise(accumulate(phrase_lengths(content), initial=0))}
+
+
 def jaccard(one: str, other: str) -> float:
     return len(phrases(one) & phrases(other)) / len(phrases(one) | phrases(other))
 
 
 def test_each_phrase_is_the_shortest_new_continuation():
-    assert phrases("aababcabcdab") == {"a", "ab", "abc", "abcd"}
-    assert phrases("😀😀é😀") == {"😀", "😀é"}
+    assert phrases("aababcabcdab") == {b"a", b"ab", b"abc", b"abcd"}
+    assert phrases("ééé") == {b"\xc3", b"\xa9", "é".encode()}
 
 
 @pytest.mark.parametrize(("size", "tolerance"), [(100_000, 1e-12), (128, 0.13)])
