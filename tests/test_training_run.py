@@ -73,6 +73,7 @@ def test_the_labels_of_test_players_never_influence_a_model(spark, awkward_data,
     relabelled = swings.withColumn("testmode", F.expr("IF(side = 'test', 2 - testmode, testmode)"))
     relabelled.write.parquet(str(tmp_path / "swings.parquet"))
     swings.select("swing_id", "side").write.parquet(str(tmp_path / "split_entries.parquet"))
+    default_feature_groups(spark).write.parquet(str(tmp_path / "feature_groups.parquet"))
     outcomes = train_all_models(spark, str(tmp_path), str(tmp_path), dict.fromkeys(MODELS, 2)).collect()
     assert [(row.model, row.status) for row in outcomes] == [(model, "success") for model in MODELS]
     for model in MODELS:
