@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from racketlab.llm.batches import map_rows, map_small_groups, run_borders
 from racketlab.llm.components import EDGES, connected_components, stars
 from racketlab.llm.corpus import document_key, private_name
-from racketlab.llm.staging import Stage, staged, workspace
+from racketlab.llm.staging import Stage, corpus_sized, staged, workspace
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -76,8 +76,9 @@ def drop_near_duplicates(
     """Exactly one row of each group, the one with the smallest id, with all of its columns."""
     key = private_name()
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
-    once = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return once.join(firsts.select(F.col("document").alias(key)), key, "semi").drop(key)
+    # With keys of exactly the same type, the join reuses the shuffle that folds repeated rows.
+    once = docs.withColumn(key, document_key().cast(firsts.schema["document"].dataType)).dropDuplicates([key])
+    return once.join(corpus_sized(firsts.select(F.col("document").alias(key))), key, "semi").drop(key)
 
 
 def fingerprint_components(

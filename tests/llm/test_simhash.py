@@ -79,9 +79,11 @@ def test_components_span_tasks_and_batches(spark, eager_slicing):
     assert roots == {node: min(chain) for chain in chains for node in chain if node != min(chain)}
 
 
-def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
+def test_exactly_one_row_of_each_group_stays_with_its_columns(spark, capsys):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(docs)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2  # One for the documents, and one for the keys that stay.
     assert kept.columns == docs.columns
     assert Counter((row.doc_id, row.component_id) for row in kept.collect()) == Counter(
         (doc_id, "mine") for doc_id in (9001, 9004, 9005, 9006, 9007, 9008, 9008, None, -5)
