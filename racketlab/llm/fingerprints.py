@@ -4,7 +4,9 @@ A text's bytes are parsed as LZ78 does: each phrase is the shortest continuation
 smallest hashes of that set are its signature (Raff and Nicholas, 2017). No tokenizer or language is assumed.
 """
 
-from collections.abc import Mapping
+import gc
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -58,6 +60,17 @@ def phrase_lengths(text: bytes) -> list[int]:
     return lengths
 
 
+@contextmanager
+def _collector_paused() -> Iterator[None]:
+    """A trie is thousands of dictionaries without a cycle. Searching them for cycles would double the parsing time."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
+@_collector_paused()
 def _signature(text: bytes | None, size: int) -> np.ndarray:
     """A phrase's hash is the sum of a pseudo-random number for each of its bytes at its place."""
     rest, lengths = np.frombuffer(text or b"", np.uint8), np.array(phrase_lengths(text or b""))
