@@ -93,7 +93,7 @@ def build_parser() -> ArgumentParser:
         _, *parameters = inspect.signature(function).parameters.values()
 
         def run(options: Namespace) -> None:
-            function(_session(), **{parameter.name: getattr(options, parameter.name) for parameter in parameters})
+            function(session(), **{parameter.name: getattr(options, parameter.name) for parameter in parameters})
 
         subparser = command(name, run, function)
         for parameter in parameters:
@@ -135,7 +135,8 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
+def session() -> SparkSession:
+    """The active session, or a new one with ``SESSION_DEFAULTS``."""
     if active := SparkSession.getActiveSession():
         return active
     SparkContext._ensure_initialized()  # Without a JVM, SparkConf does not see the submitted settings.
@@ -152,7 +153,7 @@ def _headline(function: Callable) -> str:
 def _train(options: Namespace) -> int:
     try:
         models = full_run.resolve_models(options.models)
-        spark = _session()
+        spark = session()
         cohort = (Cohort.load_processed if options.processed else Cohort.load)(spark, options.swings, options.split)
     except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
@@ -168,7 +169,7 @@ def _report(options: Namespace) -> None:
     """Run one report over a folder of tables, and show its first rows or write it."""
     report = reports()[options.name]
     given = {name: getattr(options, name, None) for name in inspect.signature(report).parameters}
-    result = report(_session(), **{name: value for name, value in given.items() if value is not None})
+    result = report(session(), **{name: value for name, value in given.items() if value is not None})
     if options.output_dir:
         write_parquet(result, f"{options.output_dir}/{options.name}")
     else:
