@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racketlab.cli import session
 from racketlab.llm import packing
 from racketlab.llm.corpus import read_corpus, rewrite_texts, tokenizer_file
 from racketlab.llm.language import LanguageFilters
@@ -76,4 +77,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="where each stage writes its table")
     arguments = parser.parse_args()
-    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), arguments.data_dir, arguments.output_dir)
+    run(session(), arguments.data_dir, arguments.output_dir)
