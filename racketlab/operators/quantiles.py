@@ -13,6 +13,7 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # A KLL sketch of this size is exact for smaller groups; beyond, its ranks have a standard error of about 0.015%.
 SKETCH_SIZE = 8_000
 BRACKET_MARGIN = 0.0015
+MAX_MARGIN = 0.1  # Wider brackets save little, so beyond this all values are ranked and nothing can be missed.
 MIN_BRACKETED_VALUES = 2_000
 
 
@@ -44,24 +45,26 @@ def holds_quantile(share: float, among_last: str = "n_values") -> Column:
     return (reached > F.floor(_position(share))) & (reached - F.col(among_last) <= F.ceil(_position(share)))
 
 
-def exact_quartiles(values: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+def exact_quartiles(
+    values: DataFrame, keys: Sequence[str], *others: Column, margin: float = BRACKET_MARGIN
+) -> DataFrame:
     """``n_values``, the quartiles of ``value`` and any other aggregates, per group.
 
     The first scan brackets each quartile with a mergeable sketch. The second moves every value outside the brackets
     down to the nearest bracket's end, which changes no rank inside a bracket but leaves under one percent of the
     values distinct. Those are counted and ranked exactly. The brackets span ten standard errors each way; should a
-    quartile still fall on a moved value, the query fails instead of returning an estimate.
+    quartile still fall on a moved value, both scans are repeated with a wider ``margin``.
 
     The brackets are broadcast, so ``keys`` must name groups that the schema bounds, such as features and classes.
     """
-    probes = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
+    probes = [min(max(share + side * margin, 0.0), 1.0) for share in QUARTILES.values() for side in (-1, 1)]
     summary = materialise(
         values.groupBy(*keys).agg(
             F.count("value").alias("n_values"), approximate_quantiles(probes).alias("brackets"), *others
         )
     )
     value, brackets = F.col("value"), F.col("brackets")
-    coarse = F.when(F.col("n_values") < MIN_BRACKETED_VALUES, value)
+    coarse = F.when((F.col("n_values") < MIN_BRACKETED_VALUES) | F.lit(margin > MAX_MARGIN), value)
     for start in reversed(range(0, len(probes), 2)):
         coarse = coarse.when(value >= brackets[start], F.least(value, brackets[start + 1]))
     counts = (
@@ -72,9 +75,10 @@ def exact_quartiles(values: DataFrame, keys: Sequence[str], *others: Column) ->
         .agg(F.count("*").alias("n_values"), F.nullifzero(F.count_if(value > F.col("coarse"))).alias("n_moved"))
     )
     misses = sum(F.count_if(holds_quantile(share, "n_moved")) for share in QUARTILES.values())
-    quartiles = quantiles_of_counts(counts, keys, QUARTILES, misses.alias("misses"))
-    checked = quartiles.where(F.assert_true(F.col("misses") == 0, "a quartile lies outside its bracket").isNull())
-    return summary.join(F.broadcast(checked), list(keys), "left").drop("brackets", "misses")
+    quartiles = materialise(quantiles_of_counts(counts, keys, QUARTILES, misses.alias("misses")))
+    if not quartiles.where("misses > 0").isEmpty():
+        return exact_quartiles(values, keys, *others, margin=10 * margin)
+    return summary.join(F.broadcast(quartiles), list(keys), "left").drop("brackets", "misses")
 
 
 def _position(share: float) -> Column:

@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -80,11 +79,10 @@ def test_quartiles_are_exact_when_the_sketch_narrows_the_search(spark):
         assert [row.q1, row.q2, row.q3] == pytest.approx(np.quantile(samples[row.name], [0.25, 0.5, 0.75]), rel=1e-12)
 
 
-def test_a_quartile_that_misses_its_bracket_is_an_error_and_not_an_estimate(spark, monkeypatch):
+def test_a_quartile_that_misses_its_bracket_is_still_exact_and_not_an_estimate(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "approximate_quantiles", lambda shares: F.lit([1.0, 2.0, 3.0, 4.0, 5.0, 6.0]))
     values = spark.range(5_000).selectExpr("string(id < 0) AS name", "double(id) AS value")
-    with pytest.raises(PySparkException, match="outside its bracket"):
-        exact_quartiles(values, ["name"]).collect()
+    assert tuple(exact_quartiles(values, ["name"]).first()) == ("false", 5_000, 1249.75, 2499.5, 3749.25)
 
 
 @pytest.mark.parametrize("other", [[1.0, 2.000001], [1.0, None], [1.0], [1, 2]])
