@@ -33,7 +33,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     page = DensityTree(parse(html))
-    return " ".join("".join(piece for root in page.content() for piece in page.text_of(root)).split())
+    return " ".join("".join(piece for run in page.content() for piece in page.text_of(run)).split())
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
@@ -60,6 +60,8 @@ class DensityTree:
         measures = zip(self.chars, tags, self.link_chars, self.link_tags, strict=True)
         self.density = [composite_density(*measure, link_share) for measure in measures]
         self.is_dropped = self._boilerplate()
+        blocks = (number for number, node in enumerate(nodes) if node.tag not in INLINE and not node.is_unseen)
+        self.block_borders = {border for number in blocks for border in (number, nodes[number].end)}
 
         self.density_sum = [0.0] * len(nodes)
         for number in range(1, len(nodes)):
@@ -67,44 +69,45 @@ class DensityTree:
                 self.density_sum[nodes[number].parent] += self.density[number]
         self.best = self._largest_sums()
 
-    def content(self) -> Iterator[int]:
-        """The roots of the subtrees that make up the article, in page order."""
+    def content(self) -> Iterator[range]:
+        """The runs of nodes that make up the article, in page order."""
         path = [self.best[0]]
         while path[-1]:
             path.append(self.nodes[path[-1]].parent)
         threshold = min(self.density[number] for number in path)
         scope = next((number for number in path if self.nodes[number].tag in ARTICLE_TAGS), 0)
-        if self.nodes[scope].tag == "article":
-            yield scope  # The page itself says how far the article around its densest part reaches.
+        # Within a declared article light parts count too, and so do the short lines between two parts.
+        is_declared = self.nodes[scope].tag == "article"
+        min_sum = 0 if is_declared else MIN_SHARE_OF_BEST_SUM * self.density_sum[path[0]]
+        roots = sorted({self._headline(scope, path[0]), *self._dense_parts(scope, threshold, min_sum)} - {None})
+        if is_declared:
+            yield range(roots[0], max(self.nodes[root].end for root in roots))
             return
+        covered = 0
+        for root in roots:
+            if root >= covered:
+                covered = self.nodes[root].end
+                yield range(root, covered)
+
+    def text_of(self, run: range) -> Iterator[str]:
+        """The text in a run of nodes that is no boilerplate, with a space wherever a block starts or ends."""
+        for number in run:
+            if number == run.start or number in self.block_borders:
+                yield " "
+            if not self.is_dropped[number]:
+                yield self.nodes[number].text
 
-        chosen, number = {self._headline(scope, path[0])}, scope
+    def _dense_parts(self, scope: int, threshold: float, min_sum: float) -> Iterator[int]:
+        """The maximum-sum subtree of each node that is reached from ``scope`` without falling below the threshold."""
+        number = scope
         while number < self.nodes[scope].end:
             if self.density[number] < threshold or self.is_dropped[number]:
                 number = self.nodes[number].end
                 continue
             part = number if self.best[number] is None else self.best[number]
-            if self.density_sum[part] >= MIN_SHARE_OF_BEST_SUM * self.density_sum[path[0]]:
-                chosen.add(part)
+            if self.density_sum[part] >= min_sum:
+                yield part
             number += 1
-        covered = 0
-        for root in sorted(chosen - {None}):
-            if root >= covered:
-                covered = self.nodes[root].end
-                yield root
-
-    def text_of(self, root: int) -> Iterator[str]:
-        """The runs of text under ``root`` that are no boilerplate, with a space wherever a block starts or ends."""
-        block_ends = {root}
-        for number in range(root, self.nodes[root].end):
-            node = self.nodes[number]
-            is_block = node.tag not in INLINE and not node.is_unseen
-            if is_block or number in block_ends:
-                yield " "
-            if is_block:
-                block_ends.add(node.end)
-            elif not self.is_dropped[number]:
-                yield node.text
 
     def _subtree_sums(self, values: list[int]) -> list[int]:
         sums = list(values)

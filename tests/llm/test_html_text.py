@@ -35,6 +35,18 @@ def test_the_threshold_admits_a_second_part_of_the_article():
     assert main_text(page) == " ".join([ARTICLE, *PARAGRAPHS])
 
 
+def test_the_threshold_also_holds_inside_a_declared_article():
+    labels = '<div><a href="/">Home</a> /</div>', '<div><a href="#top">Top</a> ^</div>'
+    parts = f"<h1>The title</h1><div>{BODY}</div><p>No.</p><div>{BODY}</div>"
+    assert main_text(f"<article>{parts.join(labels)}</article>") == " ".join([ARTICLE, "No.", *PARAGRAPHS])
+
+
+def test_sample_articles_are_found_without_any_hint_from_tags_or_classes(data):
+    for page in pd.read_parquet(f"{data}/pages.parquet").html:
+        nameless = re.sub(r' class="[^"]*"', "", re.sub("<(/?)(article|nav|footer)>", r"<\1div>", page))
+        assert main_text(page) in main_text(nameless)
+
+
 def test_declared_boilerplate_goes_however_dense_it_is():
     noise = f"<p>{prose(9, 400)}</p>"
     page = f"""<title>Site</title><style>p {{}}</style><script>var end = "</p>";</script>
