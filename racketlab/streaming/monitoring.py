@@ -1,12 +1,9 @@
 """Live figures from the sensor feed and from arriving predictions.
 
 Neither stream has a watermark, because samples and predictions come days late and must still count. Their state
-therefore only grows, and belongs in RocksDB, which the command line selects.
+therefore only grows, and is kept in RocksDB.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +14,7 @@ from racketlab.operators.signals import SWING_KEY, physical_samples, sound_sampl
 from racketlab.runtime import scratch_dir
 from racketlab.schema import AXES, RUN, SENSORS
 from racketlab.sources.tables import stream_as, table_path
+from racketlab.streaming.first_arrivals import first_arrivals
 from racketlab.streaming.sinks import upsert_into_table
 
 SECONDS_PER_DAY = 86_400
@@ -24,8 +22,7 @@ SECONDS_PER_DAY = 86_400
 
 def summarise_feed(spark: SparkSession, source: str, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep each recording's statistics current as its samples arrive, counting samples that are sent twice once."""
-    arriving = sound_samples(stream_as(spark, "imu_samples", source))
-    samples = _without_nearby_copies(arriving).dropDuplicates(["recording_id", "sample_no"])
+    samples = first_arrivals(sound_samples(stream_as(spark, "imu_samples", source)))
     statistics = (
         physical_samples(samples)
         .groupBy(*SWING_KEY)
@@ -66,13 +63,3 @@ def stream_recording_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics of every model once the stream has caught up."""
     return monitor_predictions(spark, table_path(data_dir, "predictions"), scratch_dir(spark, "stream"))
-
-
-def _without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Streaming deduplication has no step before its shuffle, so a stuck sender would flood a single task."""
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema)

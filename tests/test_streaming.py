@@ -1,6 +1,7 @@
 """Streams that are stopped between batches, and in the middle of one, end up with the same table."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,9 +16,10 @@ from racketlab.operators.cleaning import answered
 from racketlab.operators.preprocessing import Preprocessor
 from racketlab.plans import preparation_sql
 from racketlab.plans.scoring import classify, fit_baseline
+from racketlab.schema import AXES
 from racketlab.sources.tables import read_table
 from racketlab.streaming import figures_sql, monitoring, swings
-from tests.support import answered_swings, assert_same_rows, assert_sound_predictions, run_sql, write_part
+from tests.support import answered_swings, arrow_table, assert_same_rows, assert_sound_predictions, run_sql, write_part
 
 
 def run_with_restarts(stream: Callable[[str, str], DataFrame], table: Path, folder: Path) -> DataFrame:
@@ -45,6 +47,20 @@ def test_late_and_repeated_rows_correct_the_stored_figures(spark, awkward_data,
     assert_same_rows(result, run_sql(sql, awkward_data))
 
 
+def test_seen_samples_take_one_bitmap_per_segment(spark, tmp_path):
+    moment = datetime(2024, 3, 1, 12, 0, 0, 123457, UTC)
+    sample = {"player_id": 2**62 + 1, "recording_id": 7, **dict.fromkeys(AXES, 1)}
+    for numbers, sampled_at in (([*range(60), 5, 2**40], None), ([*range(60, 64), -1], moment), ([0, 2**40], None)):
+        rows = [sample | {"sample_no": number, "sampled_at": sampled_at} for number in numbers]
+        write_part(tmp_path / "source", arrow_table("imu_samples", rows))
+        result = monitoring.summarise_feed(spark, f"{tmp_path}/source", f"{tmp_path}/output")
+    [row] = result.toArrow().to_pylist()
+    assert (row["player_id"], row["n_samples"], row["first_at"], row["last_at"]) == (2**62 + 1, 66, moment, moment)
+    state = spark.read.format("statestore").option("operatorId", 1).load(f"{tmp_path}/output/checkpoint")
+    sizes = state.selectExpr("key.segment_start", "length(value.groupState.bitmap)")
+    assert dict(sizes.collect()) == {-4096: 512, 0: 8, 2**40: 1}
+
+
 def test_arrivals_are_preprocessed_with_the_saved_parameters(spark, awkward_data, tmp_path):
     fitted = Preprocessor.fit(answered(read_table(spark, awkward_data, "swings")))
     fitted.save(spark, f"{tmp_path}/output/preprocessing.json")
