@@ -7,27 +7,31 @@ posterior probability that it is good, so one failed rule does not condemn it.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racketlab.llm.corpus import let, text_or_empty, with_fields
+from racketlab.llm.corpus import let, text_or_empty
 from racketlab.llm.staging import staged
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+WINDOW_WORDS = 3
 
-# What is counted in each text, beside its words and lines. In Java, \s is exactly the ASCII white space.
+# What is counted in each text, once its words stand between single spaces. No pattern matches within a run of
+# lower-case words, so each such run is first shortened to one letter, which spares most of the scanning.
+LOWER_CASE_RUN = r" \p{Ll}++(?= )(?: \p{Ll}++(?= ))*+"
 PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
-    "n_other_chars": r"[^\p{L}\p{M}\s]",
+    "n_other_chars": r"[^\p{L}\p{M} ]",
     "n_capitals": r"\p{Lu}",
-    "n_letterless_words": r"(?<!\S)[^\p{L}\s]++(?!\S)",
-    "n_odd_words": r"(?<!\S)(?!\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[\"”)]?[.,;:!?]?[\"”)]?(?!\S))\S",
+    "n_letterless_words": r" [^\p{L} ]++(?= )",
+    "n_odd_words": r" (?!\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[\"”)]?[.,;:!?]?[\"”)]? )[^ ]",
     "n_stacked_marks": r"(\p{Punct})\1++",
-    "n_sentences": r"[.!?](?<=[\p{Ll}\p{Lo}].)(?=\s++[\p{Lu}\p{Lo}]|\s*+\z)",
+    "n_sentences": r"[.!?](?<=[\p{Ll}\p{Lo}].)(?= [\p{Lu}\p{Lo}]| \z)",
 }
 
 # For each rule, when it votes for a document and when against it. Otherwise it abstains.
@@ -88,7 +92,7 @@ def judge_quality(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
     their words in repeated phrases, which are never kept. The others are kept if ``p_good`` reaches
     ``min_probability``. A null text has no words. Repeated rows each count in the fit and get equal results.
     """
-    measures = staged(with_fields(docs.select("doc_id", "text"), measure(text_or_empty())).drop("text"), "measures")
+    measures = staged(measure(docs), "measures")
     votes = (F.when(F.expr(against), -1).when(F.expr(favour), 1).otherwise(0) for favour, against in RULES.values())
     ballots = measures.withColumn("votes", F.array(*votes))
     model = LabelModel.fit(ballots, len(RULES))
@@ -98,58 +102,64 @@ def judge_quality(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= min_probability))
 
 
-def measure(text: Column) -> Column:
-    """The counts that the rules look at. Words end at ASCII white space, and only lines with a word count."""
+def measure(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the counts that the rules look at. Words end at ASCII white space; only lines with a word count.
 
-    def counts(parts: Column) -> Column:
-        measures = {
-            "n_words": F.size(parts.words),
-            "word_chars": F.length(F.array_join(parts.words, "")),
-            "n_distinct_words": F.size(F.array_distinct(parts.words)),
-            "n_repeat_words": _words_in_repeated_windows(parts.words),
-            "n_lines": F.size(parts.lines),
-            "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
-            **{name: F.regexp_count(parts.text, F.lit(pattern)) for name, pattern in PATTERNS.items()},
-        }
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in measures.items()))
-
-    def split(whole: Column) -> Column:
-        words = F.regexp_extract_all(whole, F.lit(r"\S+"), 0)
-        lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"\S"))
-        return F.struct(whole.alias("text"), words.alias("words"), lines.alias("lines"))
-
-    return let(let(text, split), counts)
-
-
-def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
-    """How many words lie in a window of ``width`` words that occurs twice or more.
-
-    Sorting longs is far cheaper than sorting strings, so windows are first sorted as a hash with the position below
-    it. Only those that share their hash are then compared by their words.
+    Shared values are columns of their own steps, so that Spark compiles the sorts, sets and patterns over them. Inside
+    an array function it would interpret them. ``n_distinct_words`` tells words apart by a 64-bit hash.
     """
-
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + offset) for offset in range(width)]
+    words, lines = F.col("words"), F.col("lines")
+    steps = [
+        {"text": text_or_empty()},
+        {
+            "words": F.regexp_extract_all("text", F.lit(r"\S+"), 0),  # In Java, \s is exactly the ASCII white space.
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
+        },
+        {"hashes": F.transform(words, lambda word: F.xxhash64(word))},
+        {"spaced": F.concat_ws(" ", F.lit(""), words, F.lit("")), "windows": _sorted_windows(F.col("hashes"))},
+        {"outline": F.regexp_replace("spaced", LOWER_CASE_RUN, " a")},
+    ]
+    measures = {
+        "n_words": F.size(words),
+        "word_chars": F.length("spaced") - F.size(words) - 1,
+        "n_distinct_words": F.size(F.array_distinct("hashes")),
+        "n_repeat_words": _words_in_repeated_windows(words, F.col("windows")),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        **{name: F.regexp_count("outline", F.lit(pattern)) for name, pattern in PATTERNS.items()},
+    }
+    parts = reduce(DataFrame.withColumns, steps, docs.select("doc_id", "text"))
+    return parts.select("doc_id", *(value.cast("bigint").alias(name) for name, value in measures.items()))
+
+
+def _sorted_windows(hashes: Column) -> Column:
+    """Each window of words as one long, a hash above its position. Longs sort far more cheaply than strings."""
+
+    def code(first: Column, start: Column) -> Column:
+        following = (F.get(hashes, start + offset) for offset in range(1, WINDOW_WORDS))
+        return F.shiftleft(F.xxhash64(first, *following), 32) + start
+
+    n_windows = F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0))
+    return F.sort_array(F.transform(F.slice(hashes, 1, n_windows), code))
+
+
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """How many words lie in a window that occurs twice or more. Windows that share a hash are compared by words."""
 
     def spelled(code: Column) -> Column:
         start = code.bitwiseAND(2**32 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
-
-    starts = F.sequence(F.lit(0), F.size(words) - width)
-    codes = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
-    suspects = F.transform(_sharing_a_key(codes, lambda code: F.shiftright(code, 32)), spelled)
-    repeated = _sharing_a_key(suspects, lambda suspect: suspect.phrase)
-    covered = F.flatten(F.transform(repeated, lambda found: F.sequence(found.start, found.start + (width - 1))))
-    return F.when(F.size(words) > width, F.size(F.array_distinct(covered))).otherwise(0)
-
+        phrase = F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " ")
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose ``key``, which must lead their sort order, is also that of another item."""
+    suspects = F.transform(_sharing_a_key(windows, lambda code: F.shiftright(code, 32)), spelled)
+    repeated = let(F.sort_array(suspects), lambda ordered: _sharing_a_key(ordered, lambda suspect: suspect.phrase))
+    covered = F.transform(repeated, lambda found: F.sequence(found.start, found.start + (WINDOW_WORDS - 1)))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
-    def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
-    return let(F.sort_array(items), beside_an_equal)
+def _sharing_a_key(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they are ordered, is also that of a neighbour."""
+    return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
 
 def _log_odds(probability: float | np.ndarray) -> float | np.ndarray:

@@ -1,9 +1,12 @@
+import random
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+import regex
 
-from racketlab.llm.quality import RULES, LabelModel, judge_quality
+from racketlab.llm.quality import RULES, LabelModel, judge_quality, measure
 from racketlab.llm.reports import BASE_QUALITY_MEASURES_SQL, document_quality
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -39,6 +42,23 @@ def test_the_base_measures_match_their_sql(spark, tmp_path):
     assert not any(row.kept for row in rows.values() if row.base_failed)
 
 
+def test_the_other_measures_match_brute_force_on_the_whole_text(spark):
+    rng, pieces = random.Random(0), ["ab", "é", "Cd", "Ü", "中", "7", ".", "!", ",", "'", "##", " ", " ", " ", "\n", "\t"]
+    texts = ["".join(rng.choices(pieces, k=n)) for n in range(300)] + ["low " * 100_000 + "end. Next"]
+    patterns = {
+        "n_other_chars": r"[^\p{L}\s]",
+        "n_capitals": r"\p{Lu}",
+        "n_letterless_words": r"(?<!\S)[^\p{L}\s]+(?!\S)",
+        "n_odd_words": r"(?<!\S)(?!\p{P}?\p{L}[\p{Ll}\p{Lo}']*[.,!]?(?!\S))\S",
+        "n_stacked_marks": r"(\p{P})\1+",
+        "n_sentences": r"(?<=[\p{Ll}\p{Lo}])[.!](?=\s+[\p{Lu}\p{Lo}]|\s*\Z)",
+    }
+    for row in measure(documents(spark, enumerate(texts))).collect():
+        expected = {name: len(regex.findall(pattern, texts[row.doc_id])) for name, pattern in patterns.items()}
+        assert {name: row[name] for name in patterns} == expected
+        assert row.n_distinct_words == len(set(texts[row.doc_id].split()))
+
+
 def test_accuracies_are_recovered_without_labels(spark):
     rng = np.random.default_rng(0)
     accuracies = np.array([0.95, 0.85, 0.75, 0.6, 0.9])
