@@ -8,12 +8,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racketlab.models.features import Feature
 from racketlab.operators import splitting
 from racketlab.operators.cleaning import answered, labelled
 from racketlab.operators.joins import lookup
 from racketlab.operators.profiling import player_sizes
 from racketlab.runtime import materialise
-from racketlab.schema import IRRELEVANT_COLUMNS
+from racketlab.schema import BINARY_COLUMNS, ID_COLUMNS, IRRELEVANT_COLUMNS, SENSOR_COLUMNS
 from racketlab.sources import files
 from racketlab.sources.swing_files import read_full_swings, read_processed
 from racketlab.sources.tables import read_as, table_path
@@ -61,8 +62,10 @@ class Cohort:
 
     @cached_property
     def folded(self) -> DataFrame:
-        """The training swings in five folds, computed once for all models and trials."""
-        return with_folds(self.training)
+        """The ids, labels and features of the training swings in five folds, stored once for all models and trials."""
+        names = SENSOR_COLUMNS + BINARY_COLUMNS if self.processed_features is None else self.processed_features
+        needed = {*ID_COLUMNS, *(Feature(name).source for name in names)}
+        return with_folds(self.training.drop(*(name for name in self.swings.columns if name not in needed)))
 
 
 def with_folds(swings: DataFrame, n_folds: int = splitting.N_FOLDS) -> DataFrame:
