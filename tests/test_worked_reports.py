@@ -6,7 +6,7 @@ from math import inf, log, nan, pi, sqrt
 
 import pytest
 
-from racketlab.plans import experiments, exploration, preparation, quality, recordings, splits
+from racketlab.plans import comparison, experiments, exploration, preparation, quality, recordings, splits
 from tests.support import arrow_table, read_csv_folder, write_part
 
 # One count of the accelerometer and of the gyroscope in SI units.
@@ -208,6 +208,49 @@ def test_a_report_gives_the_rows_worked_out_by_hand(spark, tables, report):
     assert [tuple(row) for row in rows.orderBy(*rows.columns).collect()] == [pytest.approx(row) for row in expected]
 
 
+def test_processed_swings_are_scaled_over_the_answered_rows_and_lack_the_first_category(spark, tables):
+    rows = preparation.swing_preprocess(spark, tables).orderBy("swing_id").toArrow().to_pydict()
+    assert rows["swing_id"] == [0, 1, 2, 3, 5]
+    assert rows["ax_mean"] == pytest.approx([-3 / sqrt(5), -1 / sqrt(5), 1 / sqrt(5), 3 / sqrt(5), None])
+    assert rows["ay_mean"] == pytest.approx([9 / sqrt(35), 1 / sqrt(35), -7 / sqrt(35), None, -3 / sqrt(35)])
+    assert rows["az_mean"] == [None] * 5
+    assert rows["gender"] == [0, 0, 1, 1, None]
+    assert rows["indicators"] == [["age_20to29"], ["age_20to29"], ["age_30to39"], [], []]
+
+
+def test_swing_features_of_an_alternating_and_of_a_single_reading(spark, tables):
+    # The sound samples of the first recording have ax = 0, 4, 0, 4 and a constant rotation of length 5.
+    peak = 16 * 9.81
+    expected = {
+        "n_samples": [4, 1],
+        "ax_mean": [2 * A, peak],
+        "ax_var": [16 / 3 * A**2, None],
+        "ax_std": [4 / sqrt(3) * A, None],
+        "ax_rms": [sqrt(8) * A, peak],
+        "gy_mean": [4 * G, 0],
+        "gy_var": [0, None],
+        "a_max": [4 * A, peak],
+        "a_mean": [2 * A, peak],
+        "a_fft": [4 * A, peak],
+        "a_psdx": [8 * A**2, peak**2],
+        "a_kurt": [-2, None],
+        "a_skewn": [0, None],
+        "a_entropy": [log(2), 0],
+        "g_max": [5 * G, 0],
+        "g_fft": [5 * G, 0],
+        "g_psdx": [25 * G**2, 0],
+        "g_kurt": [None, None],
+        "g_entropy": [0, 0],
+    }
+    rows = recordings.swing_feature_extraction(spark, tables).orderBy("recording_id").select(*expected)
+    assert rows.toArrow().to_pydict() == {name: pytest.approx(values) for name, values in expected.items()}
+
+
+def test_only_models_with_predictions_and_a_readable_result_are_compared(spark, tables):
+    [row] = comparison.model_comparison(spark, tables).collect()
+    assert tuple(row) == pytest.approx((1, "forest", 0.9, 1, 1, 1, 1, 1, 0, 0, 2, 4, 0))
+
+
 def test_class_statistics_are_written_with_four_decimals(spark, tables, tmp_path):
     exploration.class_feature_stats(spark, tables, str(tmp_path))
     written = read_csv_folder(tmp_path / "class_statistics").query("feature == 'ax_mean'").sort_values("testmode")
