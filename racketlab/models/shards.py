@@ -1,9 +1,8 @@
 """Training rows laid out for the regressions, whose Newton steps scan them many times."""
 
-import io
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from racketlab.functions.arrow import from_vectors, to_numpy
-from racketlab.runtime import materialise, ship_package
+from racketlab.runtime import ship_package
 from racketlab.schema import CLASSES, LABEL
 
 MAX_SHARD_ROWS = 262_144
@@ -39,23 +38,21 @@ PARTIAL_SCHEMA = StructType(
 class Shard(NamedTuple):
     """One partition's rows, ordered by id."""
 
-    number: np.ndarray
+    number: int
     ids: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
     x: np.ndarray
 
 
-SHARD_SCHEMA = ", ".join(f"{name} binary" for name in Shard._fields)
-
-
 @dataclass(frozen=True)
 class Shards:
-    """Labelled swings dealt at random into equal shards of bounded size, each stored as one row of packed arrays.
+    """Labelled swings dealt at random into equal shards of bounded size, one per partition.
 
     Dealing by a hash of ``swing_id`` spreads even the busiest player evenly, and makes the shards independent of
-    the input's partitioning and of the cluster. They are checkpointed and cached, and used as a context manager
-    that frees the cache. ``counts`` has the rows per fold and class, and ``fingerprint`` a hash of their content.
+    the input's partitioning and of the cluster. One that is lost with its executor is therefore rebuilt as it was.
+    They are cached, and used as a context manager that frees the cache. ``counts`` has the rows per fold and class,
+    and ``fingerprint`` a hash of their content.
     """
 
     frame: DataFrame
@@ -65,7 +62,7 @@ class Shards:
 
     @classmethod
     def pack(cls, swings: DataFrame, features: Column, n_folds: int = 1, min_rows: int = MIN_SHARD_ROWS) -> Self:
-        """Pack the ``features`` arrays. With several folds, the swings need a ``fold_no``."""
+        """Deal out the ``features`` arrays. With several folds, the swings need a ``fold_no``."""
         ship_package(swings.sparkSession)
         fold_no = F.col("fold_no") if n_folds > 1 else F.lit(0)
         rows = swings.select("swing_id", LABEL, fold_no.alias("fold_no"), features.alias("x"))
@@ -78,16 +75,9 @@ class Shards:
         if n_rows == 0:
             raise ValueError("there are no labelled swings to train on")
         n_shards = shard_count(n_rows, min_rows)
-
-        def pack_shard(key: tuple, table: pa.Table) -> pa.Table:
-            ids, labels, folds, x = map(to_numpy, table.sort_by("swing_id").columns[:4])
-            number = np.array(key[0].as_py())
-            shard = Shard(number, ids, labels.astype(np.int8), folds.astype(np.int8), x)
-            return pa.table({name: [_pack(array)] for name, array in shard._asdict().items()})
-
         dealt = rows.withColumn("shard_no", F.pmod(F.xxhash64("swing_id"), F.lit(n_shards)).cast("int"))
-        packed = dealt.repartitionById(n_shards, "shard_no").groupBy("shard_no").applyInArrow(pack_shard, SHARD_SCHEMA)
-        return cls(materialise(packed).persist(), n_shards, counts, f"{fingerprint % 2**64:016x}")
+        dealt = dealt.repartitionById(n_shards, "shard_no").sortWithinPartitions("swing_id")
+        return cls(dealt.persist(), n_shards, counts, f"{fingerprint % 2**64:016x}")
 
     def __enter__(self) -> Self:
         return self
@@ -103,31 +93,25 @@ class Shards:
     def folds(self) -> range:
         return range(len(self.counts))
 
-    def emit(self, produce: Callable[[Shard], Iterable[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
-        """The rows that ``produce`` makes of each shard."""
-
-        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    yield from produce(Shard(*map(_unpack, row.values())))
-
-        return self.frame.mapInArrow(on_partition, schema)
-
     def total(self, measure: Callable[[Shard], Mapping[str, np.ndarray]]) -> dict[str, np.ndarray]:
         """The sum over all shards of each named array. Their sizes must depend on the model, not on the rows."""
 
-        def produce(shard: Shard) -> Iterator[pa.RecordBatch]:
+        def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := list(batches)):
+                return
+            *fields, shard_no = pa.Table.from_batches(batches).columns
+            shard = Shard(shard_no[0].as_py(), *map(to_numpy, fields))
             if not (arrays := measure(shard)):
                 return
             columns = [
-                [int(shard.number)] * len(arrays),
+                [shard.number] * len(arrays),
                 list(arrays),
                 pa.array([array.shape for array in arrays.values()], pa.list_(pa.int64())),
                 from_vectors([np.ravel(array).astype(np.float64) for array in arrays.values()]),
             ]
             yield pa.record_batch(columns, names=PARTIAL_SCHEMA.names)
 
-        partials, n_sources = self.emit(produce, PARTIAL_SCHEMA), self.n_shards
+        partials, n_sources = self.frame.mapInArrow(on_shard, PARTIAL_SCHEMA), self.n_shards
         while n_sources > FAN_IN:
             summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values")
             partials = partials.groupBy(F.expr(f"source DIV {FAN_IN}").alias("source"), "name", "shape").agg(summed)
@@ -142,13 +126,3 @@ class Shards:
 def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS) -> int:
     """Enough shards to bound their size, and several even for few rows unless they would be tiny."""
     return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(MIN_SHARDS, n_rows // min_rows), 1)
-
-
-def _unpack(content: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(content))
-
-
-def _pack(array: np.ndarray) -> bytes:
-    content = io.BytesIO()
-    np.save(content, array)
-    return content.getvalue()

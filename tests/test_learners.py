@@ -120,6 +120,19 @@ def test_sums_over_many_shards_are_merged_in_steps(swings, table, monkeypatch):
     assert sum(totals.values()) == len(table)
 
 
+def test_shards_that_lose_their_cache_are_rebuilt_as_they_were(swings, table):
+    def contents(shard: sharding.Shard) -> dict[str, np.ndarray]:
+        return {str(shard.ids[0]): shard.ids}
+
+    with Shards.pack(swings, feature_array(FEATURES)) as shards:
+        cached = shards.total(contents)
+        shards.frame.unpersist(blocking=True)
+        np.testing.assert_equal(shards.total(contents), cached)
+    with Shards.pack(swings.repartition(13), feature_array(FEATURES)) as shards:
+        np.testing.assert_equal(shards.total(contents), cached)
+    assert sorted(np.concatenate(list(cached.values()))) == sorted(table.swing_id)
+
+
 def test_spark_and_a_replica_boost_the_same_trees(binned, scattered, binning):
     fit = Fit(BoostingSettings(5, 0.2, 0.75, 0.6, 2, 10, 0.5, 2.0), held_out_fold=2, max_rounds=3)
     (model, history), (other, its_history) = (BoostingModel.fit(rows, binning, fit) for rows in (binned, scattered))
