@@ -65,11 +65,16 @@ def rewrite_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], r
     The other columns travel in a struct, so none of them is replaced by a result that happens to have its name.
     """
     fresh = {"doc_id": F.col("doc_id"), "text": F.col(result), "n_chars": F.length(result).cast("bigint")}
-    others = [docs[number] for number, name in enumerate(docs.columns) if name not in fresh]
+    others = [column_named(name) for name in docs.columns if name not in fresh]
     rewritten = operator(docs.select("doc_id", "text", F.struct(*others).alias("others")))
     return rewritten.select(*(fresh.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside an array function it would be computed per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -26,6 +26,7 @@ def with_signatures(rows: DataFrame, columns: Mapping[str, str], size: int = SIG
 
     A signature lists the ``size`` smallest distinct 32-bit hashes of the whole text's phrases in ascending order, or
     all if there are fewer. Equal texts get equal signatures. Null counts as empty, whose signature is empty.
+    A column named like a key is replaced, and no rows give no rows.
     """
     sign = partial(_signature, size=size)
     texts = {name: F.col(text).cast("binary") for name, text in columns.items()}

@@ -64,7 +64,7 @@ def pack(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``max_length``. Equally long ones are ranked by id and
     start, so a rerun packs alike; only pieces that tie in all three may swap places. Other columns are carried along,
-    and are shuffled once at most.
+    and are shuffled once at most; columns named like the two results are replaced. No pieces give no rows.
     """
     spark, row, place = pieces.sparkSession, private_name(), private_name()
     stored = staged(pieces, "pieces")

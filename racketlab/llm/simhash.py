@@ -49,7 +49,7 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, so all texts without words
     form one group. ``component_id`` is the smallest id that links lead to, and null only if all of them are null.
-    ``is_first`` marks that document; repeated rows get equal results.
+    ``is_first`` marks that document; repeated rows get equal results. Other columns are ignored, and no rows give none.
     """
     with workspace(docs.sparkSession, "simhash") as stage:
         prints = stage(docs.select(document_key(), simhash(F.col("text"), shingle_words).alias("fingerprint")))

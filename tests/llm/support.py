@@ -14,7 +14,8 @@ GERMAN_LIKE = "sch ein ung ber keit ge ü ä ß zu ach pf lich".split()
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "document text_hash fingerprint component_id root node line line_no place kept bucket spans start others "
-    "score lang_pred ids length offset rank block n n_tokens n_words votes count kept_text n_lines"
+    "score lang_pred ids length offset rank block n n_tokens n_words votes count kept_text n_lines "
+    "passages point copies content clique n_links whitened deviation family path depth a.b back`tick"
 ).split()
 
 ODD_ROWS = [
