@@ -14,8 +14,14 @@ def compare(spark, pairs: list[tuple], size: int) -> list[float]:
 
 
 def phrases(text: str) -> set[bytes]:
-    content = text.encode()
-    return {content[start:stop] for start, stop in pairwise(accumulate(phrase_lengths(content), initial=0))}
+    """The dictionary, built with a plain set."""
+    found, phrase = set(), b""
+    for byte in text.encode():
+        phrase += bytes([byte])
+        if phrase not in found:
+            found.add(phrase)
+            phrase = b""
+    return found
 
 
 def jaccard(one: str, other: str) -> float:
@@ -25,6 +31,9 @@ def jaccard(one: str, other: str) -> float:
 def test_each_phrase_is_the_shortest_new_continuation():
     assert phrases("aababcabcdab") == {b"a", b"ab", b"abc", b"abcd"}
     assert phrases("ééé") == {b"\xc3", b"\xa9", "é".encode()}
+    for text in ("aababcabcdab", "ééé", prose(1, 500), ""):
+        borders = accumulate(phrase_lengths(text.encode()), initial=0)
+        assert {text.encode()[start:stop] for start, stop in pairwise(borders)} == phrases(text)
 
 
 @pytest.mark.parametrize(("size", "tolerance"), [(100_000, 1e-12), (128, 0.13)])

@@ -48,5 +48,11 @@ def test_a_small_corpus_by_hand(spark, tmp_path):
     ]
 
 
+def test_a_very_long_text_is_counted_whole(spark, tmp_path):
+    documents(spark, [(1, " word" * 150_000), (2, "word")]).write.parquet(str(tmp_path / "documents.parquet"))
+    limits = tokens_by_context_limit(spark, str(tmp_path))
+    assert tuple(limits.orderBy(F.desc(limits.columns[0])).first()[:5]) == (150_000, 1, 0, 150_001, 0)
+
+
 def test_no_documents_give_no_rows(spark):
     assert at_every_limit(length_histogram(documents(spark, []), F.length("text"))).collect() == []
