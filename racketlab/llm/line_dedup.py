@@ -3,6 +3,9 @@
 Near repeats are found by a segment-partition join (Pass-Join; Li, Deng, Wang and Feng, 2011). Each line is cut into
 ``max_edits + 1`` segments, one of which survives the edits. Segments are indexed by content, number and line length.
 A line probes that index with the few substrings that could be a segment of a line as long as itself or shorter.
+
+One earlier partner condemns a line, so pairs are never listed. Each line has its likeliest candidate verified, and only
+a line that is still without a partner tries more of them, in the end all. Every line stays in the index throughout.
 """
 
 from functools import reduce
@@ -13,10 +16,12 @@ from pyspark.sql import functions as F
 from racketlab.llm.corpus import document_key, let, with_facts
 from racketlab.llm.edit_distance import banded_edit_distance
 from racketlab.llm.staging import Stage, corpus_sized, staged, workspace
+from racketlab.operators.ordered import top_per_group
 
 MAX_EDITS = 2
 MIN_CHARS = 20
 BUCKET_SIZE = 256
+SECOND_TRIES = 16
 
 
 def remove_repeated_lines(
@@ -27,12 +32,13 @@ def remove_repeated_lines(
     Lines end at ``\\n`` and are ordered by ``doc_id`` (nulls first, ties by a hash of the text) and position. A line
     goes if any earlier line is equal to it or, where both have ``min_chars`` code points, within ``max_edits`` edits.
     Blank lines stay. A null text stays null and has no lines; a text that loses all lines becomes empty. Rows with
-    the same id and text are one document and get the same result. ``bucket_size`` affects only the plan.
+    the same id and text are one document and get the same result. Texts and lines may have any length, no rows give
+    no rows, and the two counts replace any columns of their names. ``bucket_size`` affects only the plan.
     """
     with workspace(docs.sparkSession, "line-dedup") as stage:
         lines = stage(_distinct_lines(docs))
-        pairs = similar_lines(lines.where(F.col("n_chars") >= min_chars), stage, max_edits, bucket_size)
-        echoes = pairs.select(F.greatest("shorter.place", "longer.place").alias("place")).distinct()
+        verified = verified_pairs(lines.where(F.col("n_chars") >= min_chars), stage, max_edits, bucket_size)
+        echoes = verified.where("is_close").select("place").distinct()
         firsts = lines.select("place.*").unionByName(
             echoes.select("place.document", F.col("place.line_no").alias("echo_no")), allowMissingColumns=True
         )
@@ -41,18 +47,30 @@ def remove_repeated_lines(
     return with_facts(docs, decisions, lambda decision: _rebuild(decision.kept))
 
 
-def similar_lines(lines: DataFrame, stage: Stage, max_edits: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """Each pair of distinct lines within ``max_edits``, once, as structs ``shorter`` and ``longer`` of their rows.
+def verified_pairs(lines: DataFrame, stage: Stage, max_edits: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """One row per distance that was computed: the later line's ``line_id`` and ``place``, and whether it ``is_close``.
 
-    ``lines`` has a unique ``line_id``, the ``line`` and its ``n_chars``.
+    Every line within ``max_edits`` of an earlier one has a close row. ``lines`` are distinct, and have a unique
+    ``line_id``, the ``line``, its ``n_chars`` and a ``place`` that orders them.
     """
     matched = stage(_with_a_shared_segment(lines, stage, max_edits).withColumn("parity", _bigram_parity("line")))
-    candidates = _candidates(matched, stage, max_edits, bucket_size)
-    for side in ("shorter", "longer"):
-        rows = matched.select(F.col("line_id").alias(f"{side}_id"), F.struct(*lines.columns).alias(side))
-        candidates = candidates.join(rows, f"{side}_id")
-    distance = banded_edit_distance(F.col("shorter.line"), F.col("longer.line"), max_edits)
-    return candidates.where(distance <= max_edits).select("shorter", "longer")
+    entries = _entries(matched, stage, max_edits, bucket_size)
+
+    def verify(candidates: DataFrame) -> DataFrame:
+        partners = matched.select(F.col("line_id").alias("partner_id"), F.col("line").alias("partner"))
+        pairs = candidates.join(matched, "line_id").join(partners, "partner_id")
+        is_close = banded_edit_distance(F.col("line"), F.col("partner"), max_edits) <= max_edits
+        return stage(pairs.select("line_id", "place", "has_more", is_close.alias("is_close")))
+
+    seekers, verified = entries, []
+    for choose in (_likeliest, _likely, _all):
+        verified.append(verify(choose(_earlier_candidates(seekers, entries, max_edits))))
+        is_open = (F.bool_or("has_more") & ~F.bool_or("is_close")).alias("is_open")
+        undecided = stage(verified[-1].groupBy("line_id").agg(is_open).where("is_open"))
+        if undecided.isEmpty():
+            break
+        seekers = entries.join(undecided, "line_id", "semi")
+    return reduce(DataFrame.union, verified).drop("has_more")
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -76,21 +94,23 @@ def _with_a_shared_segment(lines: DataFrame, stage: Stage, max_edits: int) -> Da
     return lines.join(corpus_sized(involved), "line_id", "semi")
 
 
-def _candidates(lines: DataFrame, stage: Stage, max_edits: int, bucket_size: int) -> DataFrame:
-    """``shorter_id`` and ``longer_id`` of the pairs to verify.
+def _entries(lines: DataFrame, stage: Stage, max_edits: int, bucket_size: int) -> DataFrame:
+    """Each line in each ``bucket`` that it is indexed in or probes; the probes have a ``surplus``.
 
-    The lines of a crowded bucket, such as the variants of one template, are not paired. Their shared segment is taken
-    out and what remains is partitioned again, until buckets are small or fewer characters than segments remain.
+    A crowded bucket, such as the variants of one template, is not kept. The shared segment is taken out of its lines
+    and what remains is partitioned again, until buckets are small or fewer characters than segments remain.
     """
-    indexed, probing = _roles(lines.select("line_id", "line", "n_chars", "parity"), max_edits)
+    indexed, probing = _roles(lines.select("line_id", "line", "n_chars", "parity", "place"), max_edits)
     found = []
     while True:
         indexed, probing = _cut(indexed, max_edits, shifted=False), _cut(probing, max_edits, shifted=True)
-        sizes = indexed.where(F.col("n_chars") > max_edits).groupBy("bucket").count()
-        crowded = stage(sizes.where(F.col("count") > bucket_size).select("bucket"))
-        found.append(_pairs(*(side.join(crowded, "bucket", "anti") for side in (indexed, probing)), max_edits))
-        if crowded.isEmpty():
-            return stage(reduce(DataFrame.union, found).distinct())
+        is_crowded = F.count_if(F.col("n_chars") > max_edits) > bucket_size
+        buckets = stage(indexed.groupBy("bucket").agg(is_crowded.alias("is_crowded")))
+        both = indexed.drop("surplus").unionByName(probing, allowMissingColumns=True)
+        found.append(both.drop("line", "n_chars").join(corpus_sized(buckets.where("NOT is_crowded")), "bucket", "semi"))
+        if (crowded := buckets.where("is_crowded")).isEmpty():
+            return stage(reduce(DataFrame.union, found))
+        crowded = stage(crowded)
         indexed, probing = (stage(side.join(crowded, "bucket", "semi").distinct()) for side in (indexed, probing))
 
 
@@ -138,12 +158,33 @@ def _cut(lines: DataFrame, max_edits: int, shifted: bool) -> DataFrame:
     )
 
 
-def _pairs(indexed: DataFrame, probing: DataFrame, max_edits: int) -> DataFrame:
-    shorter = indexed.select("bucket", F.col("line_id").alias("shorter_id"), F.col("parity").alias("shorter_parity"))
-    longer = probing.select("bucket", F.col("line_id").alias("longer_id"), "parity", "surplus")
-    is_plausible = F.bit_count(F.col("parity").bitwiseXOR(F.col("shorter_parity"))) <= 4 * max_edits
-    is_new = (F.col("surplus") > 0) | (F.col("shorter_id") < F.col("longer_id"))
-    return longer.join(shorter, "bucket").where(is_plausible & is_new).select("shorter_id", "longer_id")
+def _earlier_candidates(seekers: DataFrame, entries: DataFrame, max_edits: int) -> DataFrame:
+    """``line_id``, ``partner_id`` and the ``gap`` between their parities, for pairs that an index hit makes plausible.
+
+    Two equally long lines probe each other, so only the later one's probes count.
+    """
+    partners = entries.where("surplus IS DISTINCT FROM 0").select(F.struct("*").alias("partner"))
+    partner = F.col("partner")
+    is_hit = (F.col("bucket") == partner.bucket) & (F.isnull("surplus") != F.isnull(partner.surplus))
+    gap = F.bit_count(F.col("parity").bitwiseXOR(partner.parity))
+    hits = seekers.join(corpus_sized(partners), is_hit & (gap <= 4 * max_edits) & (partner.place < F.col("place")))
+    return hits.select("line_id", partner.line_id.alias("partner_id"), gap.alias("gap"))
+
+
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    has_more = F.min("partner_id") != F.max("partner_id")
+    return candidates.groupBy("line_id").agg(
+        F.min_by("partner_id", "gap").alias("partner_id"), has_more.alias("has_more")
+    )
+
+
+def _likely(candidates: DataFrame) -> DataFrame:
+    ranked = top_per_group(candidates, ["line_id"], ["gap", "partner_id"], SECOND_TRIES, "rank")
+    return ranked.groupBy("line_id", "partner_id").agg((F.max("rank") == SECOND_TRIES).alias("has_more"))
+
+
+def _all(candidates: DataFrame) -> DataFrame:
+    return candidates.select("line_id", "partner_id", F.lit(False).alias("has_more")).distinct()
 
 
 def _bigram_parity(line: str) -> Column:

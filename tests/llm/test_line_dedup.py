@@ -4,8 +4,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from racketlab.llm import line_dedup
 from racketlab.llm.edit_distance import banded_edit_distance
-from racketlab.llm.line_dedup import remove_repeated_lines
+from racketlab.llm.line_dedup import remove_repeated_lines, verified_pairs
+from racketlab.llm.staging import workspace
 from tests.llm.support import ODD_ROWS, documents, edited, prose, with_clashing_columns
 
 
@@ -57,6 +59,23 @@ def test_the_join_finds_what_comparing_all_pairs_finds(spark, max_edits, min_cha
     assert dict(result.select("doc_id", "text").collect()) == by_all_pairs(spark, texts, max_edits, min_chars)
 
 
+def test_a_line_whose_likely_candidates_fail_tries_all_others(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SECOND_TRIES", 2)
+    rng = random.Random(5)
+    texts = [f"The secret word is {''.join(rng.choices('ab', k=rng.randint(13, 15)))}" for _ in range(200)]
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert dict(result.select("doc_id", "text").collect()) == by_all_pairs(spark, texts, 2, 20)
+
+
+def test_the_variants_of_a_template_take_a_few_distances_each(spark):
+    line = F.format_string("Your order number %06d has been sent.", "id")
+    lines = spark.range(2000).select(F.col("id").alias("line_id"), F.col("id").alias("place"), line.alias("line"))
+    with workspace(spark, "test") as stage:
+        verified = verified_pairs(lines.withColumn("n_chars", F.length("line")), stage, max_edits=2).toPandas()
+    assert set(verified.line_id[verified.is_close]) == set(range(1, 2000))
+    assert len(verified) < 2 * 2000
+
+
 def test_odd_rows_and_very_long_texts(spark):
     long_line, many_lines = prose(1, 20_000), "\n".join(map(str, range(30_000)))
     rows = [*ODD_ROWS, (1, long_line), (3, many_lines)]
