@@ -8,7 +8,7 @@ text goes to the language whose bit is set most often, once the hits that its fi
 import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import Self
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from racketlab.llm.batches import map_rows, parts, prepare_workers
 from racketlab.llm.corpus import private_name, text_or_empty, with_fields
-from racketlab.llm.staging import workspace
+from racketlab.llm.staging import staged, workspace
 
 UNDETERMINED = "und"
 MIN_SHARE = 1e-5
@@ -29,7 +29,7 @@ MIN_SCORE = 0.25
 ORDERS = (3, 5)
 BLOCK_CHARS = 1 << 20
 SLOT_BITS = 20
-MAX_LANGUAGES = 1024  # A filter takes 128 KB, so this bounds the broadcast model at 128 MB.
+LANGUAGES_AT_ONCE = 1024  # A filter takes 128 KB, so this bounds a broadcast at 128 MB.
 # Odd 64-bit multipliers: one rolls characters into an n-gram's hash, the others turn that into its slots.
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 SLOT_MULTIPLIERS = np.array([[0xBF58476D1CE4E5B9], [0x94D049BB133111EB]], np.uint64)
@@ -38,11 +38,16 @@ BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).as
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slices`` has one row of slots per eight ``languages``; ``false_positive_rates`` one value per language."""
+    """``slices`` has one row of slots per eight ``languages``; ``false_positive_rates`` one value per language.
+
+    At most ``LANGUAGES_AT_ONCE`` are held. The filters of any others wait in the table ``later``, and texts are scored
+    against one such group after another.
+    """
 
     languages: tuple[str, ...]
     slices: np.ndarray
     false_positive_rates: np.ndarray
+    later: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, min_share: float = MIN_SHARE) -> Self:
@@ -57,11 +62,18 @@ class LanguageFilters:
             counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram bigint, n bigint")
             counts = stage(counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
             totals = stage(counts.groupBy("lang").agg(F.sum("n").alias("total")))
-            if totals.count() > MAX_LANGUAGES:
-                raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it can hardly name languages")
-            common = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= min_share * F.col("total"))
+            common = counts.join(totals, "lang").where(F.col("n") >= min_share * F.col("total"))
             profiles = common.groupBy("lang").agg(F.collect_list("ngram").alias("ngrams"))
-            return cls.of(profiles.select("lang", map_rows(bloom_filter, "binary", F.col("ngrams"))).collect())
+            filters = profiles.select("lang", map_rows(bloom_filter, "binary", F.col("ngrams")).alias("bits"))
+            return cls._first_of(staged(filters, "language-filters"))
+
+    @classmethod
+    def _first_of(cls, filters: DataFrame) -> Self:
+        names = filters.select("lang").orderBy("lang").head(LANGUAGES_AT_ONCE + 1)
+        if len(names) <= LANGUAGES_AT_ONCE:
+            return cls.of(filters.collect())
+        is_later = F.col("lang") >= names[-1].lang
+        return replace(cls.of(filters.where(~is_later).collect()), later=filters.where(is_later))
 
     @classmethod
     def of(cls, filters: Iterable[tuple[str, bytes]]) -> Self:
@@ -78,8 +90,10 @@ class LanguageFilters:
 
         ``score`` is the share of the text's n-grams that the language has. Ties go to the language that sorts first.
         The result is ``und`` with score 0 if the text is null or has no letter, or if no language was learned.
+        Repeated rows get equal results, no rows give no rows, and columns of those two names are replaced.
         """
-        return with_fields(docs, self._verdict(docs))
+        name = private_name()
+        return with_fields(self._with_verdict(docs, name), F.col(name)).drop(name)
 
     def keep_recognised(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows, unchanged, that score at least ``min_score``. With no language learned, all that have a letter."""
@@ -87,7 +101,7 @@ class LanguageFilters:
             return docs.where(F.col("text").rlike(r"\p{L}"))
         name = private_name()
         is_recognised = (F.col(name).lang_pred != UNDETERMINED) & (F.col(name).score >= min_score)
-        return docs.withColumn(name, self._verdict(docs)).where(is_recognised).drop(name)
+        return self._with_verdict(docs, name).where(is_recognised).drop(name)
 
     def predict(self, text: str) -> tuple[str, float]:
         if not self.languages or not any(map(str.isalpha, text)):
@@ -103,8 +117,18 @@ class LanguageFilters:
         corrected = (shares - self.false_positive_rates) / np.maximum(1 - self.false_positive_rates, 1e-9)
         return self.languages[corrected.argmax()], max(0.0, float(corrected.max()))
 
+    def _with_verdict(self, docs: DataFrame, name: str) -> DataFrame:
+        group, rival = self, private_name()
+        scored = docs.withColumn(name, self._verdict(docs))
+        while group.later is not None:
+            group = self._first_of(group.later)
+            better = F.when(F.col(rival).score > F.col(name).score, F.col(rival)).otherwise(F.col(name))
+            scored = scored.withColumn(rival, group._verdict(docs)).withColumn(name, better).drop(rival)
+            scored = staged(scored, "language-scores")
+        return scored
+
     def _verdict(self, docs: DataFrame) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = docs.sparkSession.sparkContext.broadcast(replace(self, later=None))
         return map_rows(lambda text: shared.value.predict(text), "lang_pred string, score double", text_or_empty())
 
 

@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -50,6 +52,30 @@ def test_unknown_scripts_are_rejected_and_kept_rows_are_untouched(spark, filters
     assert filters.keep_recognised(docs).collect() == docs.take(1)
 
 
+def test_the_filters_score_like_exact_sets_of_ngrams(spark, filters):
+    def ngrams(text: str) -> list[str]:
+        folded = "    " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+        return [folded[stop - order : stop] for order in (3, 5) for stop in range(5, len(folded) + 1)]
+
+    known = {"en": set(ngrams(prose(1, 5000, ENGLISH_LIKE))), "de": set(ngrams(prose(2, 5000, GERMAN_LIKE)))}
+    texts = [prose(seed, 80, ENGLISH_LIKE[: seed + 1] + GERMAN_LIKE[seed:] + ["xo"]) for seed in range(13)]
+    for row in filters.identify(documents(spark, enumerate(texts))).collect():
+        shares = {lang: np.mean([ngram in own for ngram in ngrams(row.text)]) for lang, own in known.items()}
+        assert (row.lang_pred, row.score) == pytest.approx(Counter(shares).most_common(1)[0], abs=0.005)
+
+
+def test_any_number_of_languages_is_scored_group_by_group(spark, monkeypatch):
+    texts = {letter: prose(1, 300, [letter + vowel for vowel in "aeiou"]) for letter in "bcdfg"}
+    texts["same as b"] = texts["b"]
+    docs = documents(spark, [(1, text, lang) for lang, text in texts.items()] + [(2, None, None)], LABELLED)
+    at_once = LanguageFilters.fit(docs).identify(docs).collect()
+    monkeypatch.setattr(language, "LANGUAGES_AT_ONCE", 2)
+    in_groups = LanguageFilters.fit(docs)
+    assert in_groups.languages == ("b", "c")
+    assert Counter(in_groups.identify(docs).collect()) == Counter(at_once)
+    assert [row.lang_pred for row in at_once] == [*"bcdfgb", "und"]
+
+
 def test_a_full_filter_gains_nothing_from_its_false_positives():
     rng = np.random.default_rng(0)
     text = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
