@@ -3,10 +3,13 @@
 An article has many characters per tag and few links. Every node gets such a density, and the element whose children's
 densities have the largest sum holds the heart of the article. The lowest density on the path from there up to the body
 is the threshold that other parts of the page must reach to be content as well.
+
+A class name such as "sidebar" only lowers the densities beneath it. If the heart lies there all the same, the name
+described the page's layout; all other suspect parts go.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Container, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,12 +17,15 @@ from racketlab.llm.batches import map_rows
 from racketlab.llm.corpus import text_or_empty
 from racketlab.llm.html_tree import HEADINGS, INLINE, TEXT, Node, parse
 
-PARAGRAPH_PARTS = INLINE | HEADINGS | {"p", "pre"}
+PARAGRAPHS = HEADINGS | {"p", "pre"}
+PARAGRAPH_PARTS = INLINE | PARAGRAPHS
+PROSE_BLOCKS = PARAGRAPHS | {"blockquote", "ul", "ol", "dl", "table"}
 ARTICLE_TAGS = ("article", "main")
 MENU_TAGS = ("ul", "ol", "div", "section", "table")
 MAX_LINK_SHARE = 0.7
-# On a page full of menus the threshold is so low that any label passes it. A part must also have some weight.
-MIN_SHARE_OF_BEST_SUM = 0.2
+SUSPECT_WEIGHT = 0.1
+# A suspect part with less text is a notice or a label, even on a page that has nothing else.
+MIN_SUSPECT_ARTICLE_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -27,6 +33,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
     Character references are decoded, and white space within and between blocks becomes one space. Null, or a page
     without content, gives the empty text. Ties go to the earlier and outer element; repeated rows get equal results.
+    A column named ``text`` is replaced, and no rows give no rows.
     """
     return pages.withColumn("text", map_rows(main_text, "string", text_or_empty(html_column)))
 
@@ -55,31 +62,35 @@ class DensityTree:
         self.chars = self._subtree_sums(own_chars)
         self.link_chars = self._subtree_sums([n * node.in_link for n, node in zip(own_chars, nodes, strict=True)])
         self.link_tags = self._subtree_sums([node.tag == "a" for node in nodes])
+        self.landmarks = self._subtree_sums([node.tag in ("h1", "main") for node in nodes])
         tags = self._subtree_sums([node.tag != TEXT and not node.is_unseen for node in nodes])
         link_share = self.link_chars[0] / max(self.chars[0], 1)
         measures = zip(self.chars, tags, self.link_chars, self.link_tags, strict=True)
         self.density = [composite_density(*measure, link_share) for measure in measures]
-        self.is_dropped = self._boilerplate()
         blocks = (number for number, node in enumerate(nodes) if node.tag not in INLINE and not node.is_unseen)
         self.block_borders = {border for number in blocks for border in (number, nodes[number].end)}
 
-        self.density_sum = [0.0] * len(nodes)
-        for number in range(1, len(nodes)):
-            if not self.is_dropped[number]:
-                self.density_sum[nodes[number].parent] += self.density[number]
-        self.best = self._largest_sums()
+        self.is_dropped = self._boilerplate()
+        if any(node.is_suspect for node in nodes):
+            self._drop_suspects()
+        self.density_sum = self._density_sums([not is_dropped for is_dropped in self.is_dropped])
+        self.best = self._largest_sums(self.density_sum)
 
     def content(self) -> Iterator[range]:
         """The runs of nodes that make up the article, in page order."""
-        path = [self.best[0]]
-        while path[-1]:
-            path.append(self.nodes[path[-1]].parent)
+        path = self._path_up(self.best[0])
         threshold = min(self.density[number] for number in path)
         scope = next((number for number in path if self.nodes[number].tag in ARTICLE_TAGS), 0)
-        # Within a declared article light parts count too, and so do the short lines between two parts.
+        # A declared article keeps its own plain blocks however light they are, and the short lines between its parts.
         is_declared = self.nodes[scope].tag == "article"
-        min_sum = 0 if is_declared else MIN_SHARE_OF_BEST_SUM * self.density_sum[path[0]]
-        roots = sorted({self._headline(scope, path[0]), *self._dense_parts(scope, threshold, min_sum)} - {None})
+        parts = set(self._dense_parts(scope, threshold))
+        if is_declared:
+            parts.update(n for n in range(scope, self.nodes[scope].end) if self._is_prose(n, PROSE_BLOCKS))
+        else:
+            parts = self._without_labels(parts, path[0])
+        if scope:
+            parts.update(n for n in range(scope, self.nodes[scope].end) if self._is_prose(n, PARAGRAPHS))
+        roots = sorted({self._headline(scope, path[0]), *parts} - {None})
         if is_declared:
             yield range(roots[0], max(self.nodes[root].end for root in roots))
             return
@@ -97,18 +108,61 @@ class DensityTree:
             if not self.is_dropped[number]:
                 yield self.nodes[number].text
 
-    def _dense_parts(self, scope: int, threshold: float, min_sum: float) -> Iterator[int]:
+    def _dense_parts(self, scope: int, threshold: float) -> Iterator[int]:
         """The maximum-sum subtree of each node that is reached from ``scope`` without falling below the threshold."""
         number = scope
         while number < self.nodes[scope].end:
             if self.density[number] < threshold or self.is_dropped[number]:
                 number = self.nodes[number].end
                 continue
-            part = number if self.best[number] is None else self.best[number]
-            if self.density_sum[part] >= min_sum:
-                yield part
+            yield number if self.best[number] is None else self.best[number]
             number += 1
 
+    def _without_labels(self, parts: set[int], heart: int) -> set[int]:
+        """On a page full of menus any label passes the threshold. A part needs a paragraph, or the weight of one."""
+        paragraphs = self._subtree_sums([self._is_prose(number, ("p", "pre")) for number in range(len(self.nodes))])
+        inside = range(heart + 1, self.nodes[heart].end)
+        n_children = sum(self.nodes[n].parent == heart and self.chars[n] > 0 and not self.is_dropped[n] for n in inside)
+        usual = self.density_sum[heart] / max(n_children, 1)
+        return {part for part in parts if paragraphs[part] or self.density_sum[part] >= usual}
+
+    def _drop_suspects(self) -> None:
+        """Find the heart with the suspect parts weighed down, and drop those of them that do not hold it."""
+        weights, suspected_chars = [1.0] * len(self.nodes), [math.inf] * len(self.nodes)
+        in_article = [False] * len(self.nodes)
+        for number, node in enumerate(self.nodes[1:], 1):
+            weights[number], suspected_chars[number] = weights[node.parent], suspected_chars[node.parent]
+            if self.is_dropped[number] or (node.is_suspect and not self._could_be_article(number)):
+                weights[number] = 0.0
+            elif node.is_suspect and self.chars[number] < suspected_chars[number]:  # Bare wrappers count as one.
+                weights[number], suspected_chars[number] = weights[number] * SUSPECT_WEIGHT, self.chars[number]
+            is_trusted_article = node.tag == "article" and weights[number] == 1 and self._is_plain_text(number)
+            in_article[number] = in_article[node.parent] or is_trusted_article
+        is_eligible = in_article if any(in_article) else [True] * len(self.nodes)
+        weights = [weights[n] * (is_eligible[n] and not node.is_suspect) for n, node in enumerate(self.nodes)]
+        spared = set(self._path_up(self._largest_sums(self._density_sums(weights))[0]))
+        for number, node in enumerate(self.nodes[1:], 1):
+            self.is_dropped[number] |= self.is_dropped[node.parent] or (node.is_suspect and number not in spared)
+
+    def _could_be_article(self, number: int) -> bool:
+        return self.chars[number] - self.link_chars[number] >= MIN_SUSPECT_ARTICLE_CHARS or self._wraps_page(number)
+
+    def _wraps_page(self, number: int) -> bool:
+        holds_most = 2 * self.chars[number] > self.chars[0]
+        return self.nodes[number].tag != "header" and self.landmarks[number] > 0 and holds_most
+
+    def _density_sums(self, weights: Sequence[float]) -> list[float]:
+        sums = [0.0] * len(self.nodes)
+        for number in range(1, len(sums)):
+            sums[self.nodes[number].parent] += weights[number] * self.density[number]
+        return sums
+
+    def _path_up(self, number: int) -> list[int]:
+        path = [number]
+        while path[-1]:
+            path.append(self.nodes[path[-1]].parent)
+        return path
+
     def _subtree_sums(self, values: list[int]) -> list[int]:
         sums = list(values)
         for number in range(len(sums) - 1, 0, -1):
@@ -117,33 +171,31 @@ class DensityTree:
 
     def _boilerplate(self) -> list[bool]:
         """Declared boilerplate, lists of links, and headers other than the headline of an article."""
-        landmarks = self._subtree_sums([node.tag in ("h1", "main") for node in self.nodes])
         headings = self._subtree_sums([node.tag in HEADINGS for node in self.nodes])
         paragraphs = self._subtree_sums([node.tag == "p" and not node.in_link for node in self.nodes])
         dropped, in_article, in_header = ([False] * len(self.nodes) for _ in range(3))
         for number, node in enumerate(self.nodes[1:], 1):
-            # A form around the whole page, or a wrapper named "with-sidebar", is not what its name suggests.
-            wraps_page = node.tag != "header" and landmarks[number] and 2 * self.chars[number] > self.chars[0]
+            wraps_page = self._wraps_page(number)
             is_links = self.link_chars[number] > MAX_LINK_SHARE * self.chars[number]
             is_menu = node.tag in MENU_TAGS and is_links and self.link_tags[number] > 1 and not paragraphs[number]
             in_article[number] = in_article[node.parent] or node.tag in ARTICLE_TAGS
             starts_header = node.is_header and not wraps_page
             in_header[number] = (in_header[node.parent] or starts_header) and node.tag not in HEADINGS
-            dropped[number] = (
+            dropped[number] = bool(
                 dropped[node.parent]
                 or ((node.is_boilerplate or is_menu) and not wraps_page)
                 or (in_header[number] and not (in_article[number] and headings[number]))
             )
         return dropped
 
-    def _largest_sums(self) -> list[int | None]:
+    def _largest_sums(self, density_sums: list[float]) -> list[int | None]:
         """For each node, the element under it with the largest density sum. Paragraphs are never taken apart."""
         best = [None if node.tag in PARAGRAPH_PARTS else number for number, node in enumerate(self.nodes)]
         for number in range(len(best) - 1, 0, -1):
             parent = self.nodes[number].parent
             if best[number] is not None:
                 rivals = sorted({best[number], best[parent]} - {None})
-                best[parent] = max(rivals, key=self.density_sum.__getitem__)
+                best[parent] = max(rivals, key=density_sums.__getitem__)
         return best
 
     def _headline(self, scope: int, heart: int) -> int | None:
@@ -151,5 +203,9 @@ class DensityTree:
         numbers = reversed(range(scope, self.nodes[heart].end))
         return next((n for n in numbers if self.nodes[n].tag == "h1" and self._is_plain_text(n)), None)
 
+    def _is_prose(self, number: int, tags: Container[str]) -> bool:
+        is_kept = self.nodes[number].tag in tags and not self.is_dropped[number]
+        return is_kept and 2 * self.link_chars[number] < self.chars[number]
+
     def _is_plain_text(self, number: int) -> bool:
         return not self.is_dropped[number] and self.link_chars[number] < self.chars[number]

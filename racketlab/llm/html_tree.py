@@ -25,18 +25,20 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, ARIA roles, and words in class names and ids, that mark something other than the article.
-BOILERPLATE_TAGS = frozenset("nav menu aside footer form button dialog".split())
+# Tags and ARIA roles that declare something other than the article.
+BOILERPLATE_TAGS = frozenset("nav menu aside footer button dialog".split())
 BOILERPLATE_ROLES = frozenset(
     "navigation menu menubar banner contentinfo complementary search form dialog alert alertdialog".split()
 )
-BOILERPLATE_WORDS = frozenset(
+# Words in class names and ids that merely suggest it, those that name reader comments, and whole names of articles.
+SUSPECT_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer copyright "
     "sidebar aside widget related recommended share sharing social "
     "notice cookie cookies consent gdpr newsletter subscribe signup popup modal "
-    "ad ads advert adverts advertisement advertising banner promo sponsor sponsored "
-    "comment comments reply replies disqus".split()
+    "ad ads advert adverts advertisement advertising banner promo sponsor sponsored".split()
 )
+COMMENT_WORDS = frozenset("comment comments reply replies disqus".split())
+ARTICLE_NAMES = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 TAG_START = re.compile(r"<[a-zA-Z/!?]")
@@ -52,8 +54,10 @@ class Node:
     end: int
     text: str = ""
     in_link: bool = False
+    in_code: bool = False
     is_unseen: bool = False
     is_boilerplate: bool = False
+    is_suspect: bool = False
     is_header: bool = False
 
 
@@ -88,7 +92,8 @@ class _TreeBuilder(HTMLParser):
                 self.handle_endtag(self.open_blocks[-1])
         node = self._append(tag)
         node.is_unseen |= tag in UNSEEN
-        node.is_boilerplate, node.is_header = tag in BOILERPLATE_TAGS, tag == "header"
+        node.in_code |= tag in ("pre", "code")
+        node.is_boilerplate, node.is_suspect, node.is_header = tag in BOILERPLATE_TAGS, tag == "form", tag == "header"
         if attrs:
             _read_attributes(node, {name: value or "" for name, value in attrs})
         if tag not in VOID:
@@ -114,15 +119,21 @@ class _TreeBuilder(HTMLParser):
 
     def _append(self, tag: str) -> Node:
         parent = self.nodes[self.open[-1]]
-        node = Node(tag, self.open[-1], len(self.nodes) + 1, in_link=parent.in_link, is_unseen=parent.is_unseen)
+        node = Node(tag, self.open[-1], len(self.nodes) + 1, "", parent.in_link, parent.in_code, parent.is_unseen)
         self.nodes.append(node)
         return node
 
 
 def _read_attributes(node: Node, attributes: dict[str, str]) -> None:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '') if node.tag not in HEADINGS else ''}"
-    words = {word.lower() for word in NAME_WORD.findall(names)}
     node.in_link |= node.tag == "a" and "href" in attributes
     node.is_unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
-    node.is_boilerplate |= attributes.get("role") in BOILERPLATE_ROLES or not words.isdisjoint(BOILERPLATE_WORDS)
-    node.is_header |= "header" in words
+    node.is_boilerplate |= attributes.get("role") in BOILERPLATE_ROLES
+    if node.in_code:
+        return  # There a class names a kind of token.
+    names = f"{attributes.get('class', '')} {attributes.get('id', '') if node.tag not in HEADINGS else ''}"
+    words, whole_names = {word.lower() for word in NAME_WORD.findall(names)}, set(names.lower().split())
+    # Comments are as dense as articles, so only their name tells them apart. But "post comments-open" is a post.
+    describes_article = bool(whole_names & ARTICLE_NAMES or words & {"has", "with", "no"})
+    node.is_boilerplate |= bool(COMMENT_WORDS & (whole_names if describes_article else words))
+    node.is_suspect |= bool(words & SUSPECT_WORDS)
+    node.is_header |= "header" in words and not (describes_article and "header" not in whole_names)

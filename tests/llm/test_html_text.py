@@ -63,6 +63,45 @@ def test_a_form_or_layout_class_around_the_whole_page_is_no_boilerplate():
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="post tag-social">{}</div>',
+        '<article class="post tag-social">{}</article>',
+        '<div class="has-sidebar"><div>{}</div><div class="sidebar">NOISE</div></div>',
+        '<form><div>{}</div><div class="promo">NOISE</div></form>',
+        '<form><div class="sidebar-left"><article>{}</article></div></form><div>A slogan of a few words</div>',
+        '<div class="post comments-open">{}</div><div id="comments">NOISE NOISE NOISE</div>',
+        '<article class="post comments-open">{}<ol class="comment-list"><li>NOISE NOISE NOISE</ol></article>',
+        '<div class="has-header">{}</div>',
+    ],
+)
+def test_no_name_removes_the_article_or_what_holds_it(layout):
+    page = layout.replace("NOISE", f"<p>{prose(9, 300)}</p>").format(f"<h2>The title</h2>{BODY}")
+    assert main_text(f"<nav>{LINKS}</nav>{page}<footer>Imprint</footer>") == ARTICLE
+
+
+def test_a_short_declared_article_wins_over_a_long_suspect_part():
+    assert main_text(f'<article><p>Closed today.</p></article><div class="related">{BODY * 9}</div>') == "Closed today."
+
+
+def test_a_declared_article_keeps_its_own_light_blocks():
+    page = f"<article><h2>The title</h2><p>A lead.</p><div>{BODY}</div><p>The end.</p></article>"
+    assert main_text(page) == " ".join(["The title", "A lead.", *PARAGRAPHS, "The end."])
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_a_short_closing_section_is_kept(tag):
+    closing = prose(8, 30)
+    page = f"<ul>{LINKS * 4}</ul><{tag}><section>{BODY * 3}</section><section><p>{closing}</p></section></{tag}>"
+    assert main_text(page) == " ".join([*PARAGRAPHS * 3, closing])
+
+
+def test_a_comment_in_a_code_block_is_no_reader_comment():
+    code = '<pre><code>x = 1 <span class="comment"># one</span></code></pre>'
+    assert main_text(f"<article><h1>The title</h1>{BODY}{code}</article>") == f"{ARTICLE} x = 1 # one"
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
@@ -74,8 +113,9 @@ def test_a_form_or_layout_class_around_the_whole_page_is_no_boilerplate():
         ("<p>x<![bogus[ y ]]>&#" + "9" * 5000 + ";", "x�"),
         ("<script>never closed", ""),
         ("<nav>only a menu</nav>", ""),
+        ('<div class="cookie-notice">We use cookies.</div>', ""),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_references_white_space_and_broken_markup(page, expected):
     assert main_text(page) == expected
