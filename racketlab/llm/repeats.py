@@ -8,8 +8,10 @@ One suffix array over a whole corpus fits no machine, so it is built in buckets:
    by cutting its stretches shorter, down to single windows if need be.
 4. What was found is joined back to every place where the stretch occurs.
 
-Texts are UTF-8 bytes, null is empty, and no match crosses from one document into the next. Each row counts as a
-document, so a row that is repeated is a repeat.
+A passage can also be measured in words. The same search then runs on the texts spelled with one code per word.
+
+Texts are UTF-8 bytes of any length, null is empty, and no match crosses from one document into the next. Each row
+counts as a document, so a row that is repeated is a repeat. No rows give no rows.
 """
 
 from collections.abc import Iterator
@@ -22,36 +24,71 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from racketlab.llm import anchors
+from racketlab.llm import anchors, word_codes
 from racketlab.llm.batches import map_rows, map_small_groups, run_borders
-from racketlab.llm.corpus import document_key, let, with_facts
+from racketlab.llm.corpus import document_key, let, with_facts, with_fields
 from racketlab.llm.edit_distance import common_prefix
 from racketlab.llm.staging import Stage, corpus_sized, staged, workspace
 from racketlab.llm.suffix_intervals import Stretch, repeat_occurrences
 
 MIN_BYTES = 400
+MIN_WORDS = 51
+MAX_LOST_SHARE = 0.5
 BUCKET_SIZE = 512
 DIVISION = 8
 ROWS_PER_BATCH = 10_000
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """Every row of ``docs`` with ``spans``, ``kept_bytes`` and ``kept_text``.
+def find_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_size: int = BUCKET_SIZE, min_words: int | None = None
+) -> DataFrame:
+    """Every row of ``docs`` with ``spans`` and ``passages``, in place of any columns of those names.
 
     ``spans`` lists, as ``start`` and ``stop``, the maximal runs of bytes covered by a string of ``min_bytes`` that
-    also starts anywhere else, the same document included. ``kept_bytes`` is the rest. ``kept_text`` also lacks any
-    character of which a span took a part, and is null for a null text. ``bucket_size`` affects only the plan.
+    also starts anywhere else, the same document included. ``passages`` lists those covered by ``min_words`` words that
+    do so, whatever the white space between them, each with its ``n_words``; it is empty without ``min_words``.
+    ``bucket_size`` affects only the plan.
     """
     with workspace(docs.sparkSession, "repeats") as stage:
-        search = _Search(stage, min_bytes, bucket_size, nested=False)
-        places = search.shared_stretches(docs)
-        offset = F.col("offset")
-        covers = stage(_merged(search.repeats(places), "stretch_id", offset, offset + F.col("length")))
-        spans = places.join(covers, "stretch_id").withColumn("span", F.explode("spans"))
-        last_start = F.col("start") + (F.col("copies") - 1) * F.col("period")
-        start, stop = F.col("start") + F.col("span.start"), last_start + F.col("span.stop")
-        removed = staged(_merged(spans, "document", start, stop), "repeated-spans")
-    return with_facts(docs, removed, lambda found: let(_bytes(), partial(_without, found.spans)))
+        spans = _Search(stage, min_bytes, bucket_size, nested=False).covered(_contents(docs, _bytes()), unit=1)
+    if min_words is None:
+        none = F.array().cast(word_codes.PASSAGES).alias("passages")
+        return with_facts(docs, spans, lambda found: F.struct(F.coalesce(found.spans, F.array()).alias("spans"), none))
+
+    with workspace(docs.sparkSession, "repeats") as stage:
+        coded = stage(_contents(docs, map_rows(word_codes.encode, "binary", _bytes())))
+        search = _Search(stage, min_words * word_codes.WIDTH, bucket_size, nested=False)
+        runs = search.covered(coded, unit=word_codes.WIDTH).withColumnRenamed("spans", "runs")
+
+    def located(found: Column) -> Column:
+        asked = F.when(found.runs.isNotNull(), F.struct(_bytes().alias("text"), found.runs.alias("runs")))
+        passages = map_rows(lambda one: word_codes.locate(**one) if one else [], word_codes.PASSAGES, asked)
+        return F.struct(F.coalesce(found.spans, F.array()).alias("spans"), passages.alias("passages"))
+
+    return with_facts(docs, spans.join(runs, "document", "full"), located)
+
+
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_size: int = BUCKET_SIZE, min_words: int | None = None
+) -> DataFrame:
+    """Every row of ``docs`` after ``find_repeats``, with both its spans and its passages ``cut_out``."""
+    passages = F.transform("passages", lambda passage: passage.dropFields("n_words"))
+    return cut_out(find_repeats(docs, min_bytes, bucket_size, min_words), _united(F.concat("spans", passages)))
+
+
+def cut_out(docs: DataFrame, spans: Column) -> DataFrame:
+    """Add the ordered, disjoint ``spans``, ``kept_bytes`` and ``kept_text``, in place of any columns of those names.
+
+    ``kept_bytes`` is the text outside the spans. ``kept_text`` also lacks any character of which a span took a part,
+    and is null for a null text.
+    """
+    return with_fields(docs, let(spans, lambda cuts: let(_bytes(), partial(_without, cuts))))
+
+
+def drop_remnants(cut: DataFrame, max_lost_share: float = MAX_LOST_SHARE) -> DataFrame:
+    """The rows from ``cut_out`` that still have a word, and lost no more than ``max_lost_share`` of their bytes."""
+    n_bytes = F.octet_length("text")
+    return cut.where(F.col("kept_text").rlike(r"\S") & (n_bytes - F.length("kept_bytes") <= max_lost_share * n_bytes))
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -63,7 +100,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_size: int
     """
     with workspace(docs.sparkSession, "repeats") as stage:
         search = _Search(stage, min_bytes, bucket_size, nested=True)
-        places = search.shared_stretches(docs)
+        places = search.shared_stretches(_contents(docs, _bytes()))
         first = F.col("start") + F.col("offset")
         starts = F.explode(F.sequence(first, first + (F.col("copies") - 1) * F.col("period"), "period")).alias("start")
         sections = places.join(search.repeats(places), "stretch_id").select("repeat_id", "length", "document", starts)
@@ -83,16 +120,25 @@ class _Search:
     bucket_size: int
     nested: bool
 
-    def shared_stretches(self, docs: DataFrame) -> DataFrame:
+    def covered(self, contents: DataFrame, unit: int) -> DataFrame:
+        """The merged ``spans`` of each ``document`` that has a repeat, counted in whole units of so many bytes."""
+        places, offset = self.shared_stretches(contents), F.col("offset")
+        covers = self.stage(_merged(self.repeats(places), "stretch_id", offset, offset + F.col("length")))
+        spans = places.join(covers, "stretch_id").withColumn("span", F.explode("spans"))
+        start = F.expr(f"(start + span.start + {unit - 1}) DIV {unit}")
+        stop = F.expr(f"(start + (copies - 1) * period + span.stop) DIV {unit}")
+        return staged(_merged(spans, "document", start.cast("int"), stop.cast("int")), "repeated-spans")
+
+    def shared_stretches(self, contents: DataFrame) -> DataFrame:
         """Every stretch that is not alone in its bucket, with its bytes. It lies ``copies`` times, ``period`` apart."""
-        cut = map_rows(partial(anchors.stretches, window=self.min_bytes), anchors.STRETCHES, _bytes())
-        listed = docs.select(document_key(), cut.alias("cut")).select("document", "cut.*")
+        cut = map_rows(partial(anchors.stretches, window=self.min_bytes), anchors.STRETCHES, F.col("bytes"))
+        listed = contents.select("document", cut.alias("cut")).select("document", "cut.*")
         fields = listed.columns[1:]
         stretches = self.stage(listed.select("document", F.inline(F.arrays_zip(*fields))))
         shared = self.stage(stretches.groupBy("bucket").agg(F.sum("times").alias("n")).where("n > 1").drop("n"))
         wanted = stretches.join(shared, "bucket", "semi").groupBy("document")
         wanted = self.stage(wanted.agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("wanted")))
-        texts = docs.select(document_key(), _bytes().alias("bytes")).join(corpus_sized(wanted), "document")
+        texts = contents.join(corpus_sized(wanted), "document")
 
         def fetch(text: Column) -> Column:
             return F.transform("wanted", lambda one: one.withField("content", F.substr(text, one.start + 1, one.size)))
@@ -184,8 +230,7 @@ def _extended(groups: DataFrame, docs: DataFrame, stage: Stage, reach: int = 102
     }
     digits = {side: common_prefix(F.min(context), F.max(context)) for side, context in contexts.items()}
     agreed = ((n_digits / 2).cast("int").alias(side) for side, n_digits in digits.items())
-    texts = docs.select(document_key(), _bytes().alias("bytes"))
-    growth = stage(groups.join(texts, "document").groupBy("repeat_id").agg(*agreed))
+    growth = stage(groups.join(_contents(docs, _bytes()), "document").groupBy("repeat_id").agg(*agreed))
     left, right = F.col("left"), F.col("right")
     grown = groups.join(growth, "repeat_id").withColumns(
         {"start": start - left, "origin": F.col("origin") - left, "length": F.col("length") + left + right}
@@ -198,19 +243,22 @@ def _extended(groups: DataFrame, docs: DataFrame, stage: Stage, reach: int = 102
 
 
 def _merged(rows: DataFrame, key: str, start: Column, stop: Column) -> DataFrame:
-    """Per key, the ``spans`` that remain when those that overlap or touch are merged."""
+    gathered = rows.groupBy(key).agg(F.collect_set(F.struct(start.alias("start"), stop.alias("stop"))).alias("spans"))
+    return gathered.withColumn("spans", _united(F.col("spans")))
+
+
+def _united(spans: Column) -> Column:
+    """The spans that remain, in order, when those that overlap or touch are merged."""
 
     def merge(edges: Column) -> Column:
         starts = F.filter(edges[0], lambda edge, i: F.coalesce(edge > F.get(edges[1], i - 1), F.lit(True)))
         stops = F.filter(edges[1], lambda edge, i: F.coalesce(edge < F.get(edges[0], i + 1), F.lit(True)))
         return F.zip_with(starts, stops, lambda first, end: F.struct(first.alias("start"), end.alias("stop")))
 
-    gathered = rows.groupBy(key).agg(F.collect_set(F.struct(start.alias("start"), stop.alias("stop"))).alias("spans"))
-    return gathered.withColumn("spans", let(F.array(F.sort_array("spans.start"), F.sort_array("spans.stop")), merge))
+    return let(F.array(F.sort_array(spans.start), F.sort_array(spans.stop)), merge)
 
 
 def _without(spans: Column, text: Column) -> Column:
-    spans = F.coalesce(spans, F.array())
     starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.length(text))
 
     def between(start: Column, stop: Column) -> Column:
@@ -229,6 +277,10 @@ def _without(spans: Column, text: Column) -> Column:
     )
 
 
+def _contents(docs: DataFrame, content: Column) -> DataFrame:
+    return docs.select(document_key(), content.alias("bytes"))
+
+
 def _bytes() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).cast("binary")
 
