@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from racketlab.llm import packing, token_counts
 from racketlab.llm.byte_bpe import ByteBpe
 from racketlab.llm.corpus import read_corpus, tokenizer_file
+from racketlab.llm.embedding_dedup import near_duplicate_vectors
 from racketlab.llm.html_text import extract_main_text
 from racketlab.llm.language import LanguageFilters
 from racketlab.llm.line_dedup import remove_repeated_lines
 from racketlab.llm.quality import judge_quality
-from racketlab.llm.repeats import remove_repeats
+from racketlab.llm.repeats import MIN_WORDS, cut_out, find_repeats, repeat_groups
 from racketlab.llm.simhash import near_duplicate_groups
+from racketlab.llm.staging import workspace
+from racketlab.llm.vectors import is_finite_vector
+from racketlab.llm.whitening import Moments, Whitening
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+GRID_STEPS = 256
+LEADING_COMPONENTS = 4
 
 # The measures of document_quality that do not depend on a fitted model, for DuckDB.
 BASE_QUALITY_MEASURES_SQL = r"""
@@ -75,17 +81,31 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, with a digest of what is left."""
+    """How much of each document lies in strings of 400 bytes that occur twice, and what is left without them.
+
+    Fifty words are only about 300 bytes, so the passages of more words than that which occur twice are counted as well.
+    """
+    found = find_repeats(read_corpus(spark, data_dir).select("doc_id", "text"), min_words=MIN_WORDS)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+    n_words = F.aggregate("passages.n_words", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return cut_out(found, F.col("spans")).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
+        F.size("passages").cast("bigint").alias("n_repeated_passages"),
+        n_words.alias("n_repeated_words"),
+        "kept_text",
     )
 
 
+def maximal_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of the maximal repeats of 400 bytes or more, with the repeat's id, length and frequency."""
+    return repeat_groups(read_corpus(spark, data_dir).select("doc_id", "text"))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language as learned from three quarters of the corpus; ``held_out`` marks the other quarter."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text", "lang", _is_held_out().alias("held_out"))
@@ -112,6 +132,46 @@ def tokens_by_context_limit(spark: SparkSession, data_dir: str, tokenizer_dir: s
     return token_counts.at_every_limit(histogram)
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to others of its label at a cosine of 0.98 or more, its group, and whether it is kept."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = LEADING_COMPONENTS) -> DataFrame:
+    """One row per usable embedding and leading component, with its whitened value and how well the whitening fits.
+
+    Entries are first rounded down to a grid of 256 steps per unit, and each of the ``n`` distinct grid points counts
+    once in the fit, so a crowd of copies cannot pull the components towards itself. ``deviation`` is the squared
+    distance from the mean times ``n`` squared, exactly; it is null where that exceeds 64 bits.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * GRID_STEPS)).alias("embedding")
+    rows = read_corpus(spark, data_dir, "embeddings").where(is_finite_vector("embedding")).select("vec_id", on_grid)
+    with workspace(spark, "whitening") as stage:
+        distinct = stage(rows.select("embedding").distinct())
+        whitening = Whitening.fit(distinct, n_components)
+        identity_error = whitening.identity_error(distinct)
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return (
+        whitening.transform(rows.withColumn("deviation", _deviation(whitening.moments)))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(whitening.moments.n).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(identity_error).alias("identity_error"),
+        )
+    )
+
+
+def _deviation(moments: Moments) -> Column:
+    sums = F.lit(moments.sums.tolist()).try_cast("array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(moments.n)), total))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _is_held_out() -> Column:
     """A quarter of the ids, by checksum. A null id has no remainder and is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
