@@ -4,6 +4,9 @@
 
 Each stage takes all rows that the one before kept. All but the last return the columns they were given. Each result is
 written as Parquet and read again, so no lost executor undoes an earlier stage.
+
+Every stage reads whole texts of any length, takes nulls in any column, and turns an empty table into an empty one.
+Further columns pass through the first four unchanged, whatever their names; the last ignores them.
 """
 
 import argparse
@@ -16,34 +19,53 @@ from racketlab.llm import packing
 from racketlab.llm.corpus import read_corpus, rewrite_texts, tokenizer_file
 from racketlab.llm.language import LanguageFilters
 from racketlab.llm.line_dedup import remove_repeated_lines
-from racketlab.llm.repeats import remove_repeats
+from racketlab.llm.repeats import MIN_WORDS, drop_remnants, remove_repeats
 from racketlab.llm.reports import WORD_TOKENIZER
 from racketlab.llm.simhash import drop_near_duplicates
 from racketlab.runtime import scratch_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that resemble none of them."""
+    """Learn the languages from the labelled documents, and drop the texts that resemble none of them.
+
+    Null texts and texts without a letter go. A text that ties between languages stays, and so do repeated rows.
+    """
     return LanguageFilters.fit(docs).keep_recognised(docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line, and its near copies, only where it first occurs. A document may be left empty."""
+    """Keep each line, and its near copies, only where it first occurs. A document may be left empty.
+
+    Null and empty texts stay as they are. Null ids come first, equal ids are ordered by a hash of the text, and
+    repeated rows are one document, so each of them gets the same text.
+    """
     return rewrite_texts(docs, remove_repeated_lines, "text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. The empty ones are one such group."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and blank texts are one such group. Null ids come last, equal ids are ordered by a hash of the text, and of
+    repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of each passage of 400 bytes or more that still occurs twice."""
-    return rewrite_texts(docs, remove_repeats, "kept_text")
+    """Cut out every occurrence of each passage of 400 bytes, or of over 50 words, that still occurs twice.
+
+    A document goes if that takes more than half of its bytes, or if it has no word, as null and empty texts do. No
+    occurrence is preferred, so there are no ties, and repeated rows of that length take each other out.
+    """
+    return rewrite_texts(docs, lambda rows: drop_remnants(remove_repeats(rows, min_words=MIN_WORDS)), "kept_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and its place in a sequence."""
+    """One row per piece of a document, with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece holding the end token. Repeated rows are each packed, and equally long pieces are
+    placed in order of id.
+    """
     pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER))
     return packing.pack(pieces).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
