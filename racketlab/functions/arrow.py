@@ -1,6 +1,6 @@
 """Conversions between Arrow list columns and numpy, for the steps that Spark's functions cannot express."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from racketlab.runtime import ship_package
 
+NUMPY_TYPES = {"double": np.float64, "bigint": np.int64, "int": np.int32}
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A plain column as a vector, or a column of equally long lists as a matrix."""
@@ -35,13 +37,25 @@ def from_vectors(vectors: Sequence[np.ndarray], is_null: pa.Array | None = None)
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, vectors)]), np.concatenate(vectors), mask=is_null)
 
 
-def map_matrix(function: Callable[..., np.ndarray], *columns: Column | str) -> Column:
-    """An ``array<double>`` column holding the rows of ``function(*columns)``, evaluated a batch at a time."""
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each of which is complete once it holds ``n_bytes``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= n_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def map_matrix(function: Callable[..., np.ndarray], *columns: Column | str, kind: str = "double") -> Column:
+    """A column of arrays of ``kind``, holding the rows of ``function(*columns)``, evaluated a batch at a time."""
     ship_package(SparkSession.active())
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(f"array<{kind}>")
     def on_batch(*batch: pa.Array) -> pa.Array:
-        return from_numpy(function(*map(to_numpy, batch)).astype(np.float64))
+        return from_numpy(function(*map(to_numpy, batch)).astype(NUMPY_TYPES[kind]))
 
     return on_batch(*columns)
 

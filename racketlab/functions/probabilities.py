@@ -36,3 +36,9 @@ def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
     """The probabilities that an array of class scores stands for."""
     weights = np.exp(scores - scores.max(axis=axis, keepdims=True))
     return weights / weights.sum(axis=axis, keepdims=True)
+
+
+def log_softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
+    """The logarithm of ``softmax``, which stays finite where a probability would round to 0."""
+    shifted = scores - scores.max(axis=axis, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=axis, keepdims=True))

@@ -20,7 +20,7 @@ def lookup(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join ``facts``, narrow rows with one row per key, onto ``rows`` (inner, left, semi or anti).
+    """Join ``facts``, narrow rows of which each key has few, onto ``rows`` (inner, left, semi or anti).
 
     The facts are counted and broadcast if they are few. Otherwise the largest keys of ``rows`` are salted, each in
     proportion to its size, and only their facts are replicated. Adaptive execution cannot do this for us: it leaves
@@ -30,11 +30,18 @@ def lookup(
     facts = materialise(facts)
     if facts.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(facts), keys, how)
+    rows, facts = salted(rows, facts, keys, rows_per_salt)
+    return rows.join(facts, [*keys, "salt"], how).drop("salt")
 
+
+def salted(
+    rows: DataFrame, facts: DataFrame, keys: list[str], rows_per_salt: int = ROWS_PER_SALT
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt`` that divides the largest keys of ``rows``, whose facts are repeated for each value."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("n_salts"))
     hot = F.broadcast(materialise(sizes.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_SALTED_KEYS)))
     n_salts = F.coalesce("n_salts", F.lit(1))
     # Salting by input partition also spreads rows that are exact copies of each other.
-    salted = rows.join(hot, keys, "left").withColumn("salt", F.spark_partition_id() % n_salts)
+    divided = rows.join(hot, keys, "left").withColumn("salt", F.spark_partition_id() % n_salts)
     replicated = facts.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("n_salts").join(replicated.drop("n_salts"), [*keys, "salt"], how).drop("salt")
+    return divided.drop("n_salts"), replicated.drop("n_salts")

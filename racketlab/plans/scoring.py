@@ -29,6 +29,10 @@ from racketlab.sources.tables import read_table, table_path
 log = logging.getLogger(__name__)
 
 KERNEL_LENGTH_SCALE = 3.0
+CLASSIFIED_SCHEMA = (
+    f"swing_id bigint, player_id bigint, {LABEL} int, y_pred int, proba array<double>, uncertainty double, "
+    "is_uncertain boolean"
+)
 
 
 def fit_baseline(cohort: Cohort, tolerance: float = logistic.TOLERANCE) -> LogisticModel:
@@ -37,7 +41,7 @@ def fit_baseline(cohort: Cohort, tolerance: float = logistic.TOLERANCE) -> Logis
 
 
 def classify(model: Classifier, swings: DataFrame) -> DataFrame:
-    """The decision, probabilities and uncertainty for each answered swing, labelled or not. Works on streams."""
+    """The decision, probabilities and uncertainty for each answered swing, labelled or not."""
     return model.score(answered(swings)).select(
         *ID_COLUMNS,
         predicted_class().alias("y_pred"),

@@ -1,10 +1,14 @@
 """Running a stream into a stored table. A restart with the same output folder loses and doubles nothing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from racketlab.runtime import settings
+from racketlab.sources import files
 from racketlab.sources.keyed_table import KeyedTable
+from racketlab.sources.tables import small_table
 
 # State that is never dropped must not live on the heap. These hold where the session has made no choice of its own.
 STATE_ON_DISK = {
@@ -22,6 +26,25 @@ def append_to_table(stream: DataFrame, output_dir: str, every: str | None = None
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
+def append_by_batch(
+    stream: DataFrame, job: Callable[[DataFrame], DataFrame], schema: str, output_dir: str, every: str | None = None
+) -> DataFrame:
+    """``append_to_table`` for a ``job`` that runs only on batches, and whose result has the columns ``schema``.
+
+    Each micro-batch becomes the partition ``batch_no`` of the table, which it replaces if it has to be repeated.
+    """
+    path = f"{output_dir}/table"
+
+    def write(rows: DataFrame, batch_no: int) -> None:
+        job(rows).write.mode("overwrite").parquet(f"{path}/batch_no={batch_no}")
+
+    spark = stream.sparkSession
+    _run(spark, stream.writeStream.foreachBatch(write), output_dir, every)
+    if not files.exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch_no")
+
+
 def upsert_into_table(stream: DataFrame, keys: list[str], output_dir: str, every: str | None = None) -> DataFrame:
     """Keep the latest row per key of an aggregating stream in ``<output_dir>/table`` and return that table."""
     table = KeyedTable(stream.sparkSession, f"{output_dir}/table", stream.schema, keys)

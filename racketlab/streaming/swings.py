@@ -1,18 +1,21 @@
 """Preprocessing, profiling and classifying swings as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racketlab.models.cohort import Cohort
+from racketlab.models.forest import ForestModel
 from racketlab.models.store import is_saved, load_model, save_model
 from racketlab.operators.cleaning import answered, in_physical_units
 from racketlab.operators.preprocessing import GRIP, Preprocessor
 from racketlab.operators.profiling import feature_values
-from racketlab.plans.scoring import classify, fit_baseline
+from racketlab.plans.scoring import CLASSIFIED_SCHEMA, classify, fit_baseline
 from racketlab.runtime import scratch_dir
 from racketlab.schema import SENSOR_COLUMNS
 from racketlab.sources.tables import read_as, stream_as, table_path
-from racketlab.streaming.sinks import append_to_table, upsert_into_table
+from racketlab.streaming.sinks import append_by_batch, append_to_table, upsert_into_table
 
 
 def preprocess_arrivals(spark: SparkSession, source: str, output_dir: str, every: str | None = None) -> DataFrame:
@@ -59,7 +62,10 @@ def score_arrivals(
     own_copy = f"{output_dir}/model"
     if not is_saved(spark, own_copy):
         save_model(spark, load_model(spark, model_dir), own_copy)
-    return append_to_table(classify(load_model(spark, own_copy), stream_as(spark, "swings", source)), output_dir, every)
+    model, arrivals = load_model(spark, own_copy), stream_as(spark, "swings", source)
+    if isinstance(model, ForestModel):
+        return append_by_batch(arrivals, partial(classify, model), CLASSIFIED_SCHEMA, output_dir, every)
+    return append_to_table(classify(model, arrivals), output_dir, every)
 
 
 def stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:

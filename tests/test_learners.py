@@ -5,20 +5,32 @@ import math
 import time
 from dataclasses import asdict
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from racketlab.models import forest, kernel, logistic, newton, shapley, training_table, trees
+from racketlab.models import (
+    boosting,
+    boosting_scans,
+    forest,
+    kernel,
+    logistic,
+    newton,
+    node_table,
+    shapley,
+    training_table,
+    trees,
+)
 from racketlab.models import shards as sharding
-from racketlab.models.boosting import BoostingModel, BoostingSettings, Fit
+from racketlab.models.boosting import BoostingModel, Fit
 from racketlab.models.features import Feature, feature_array
-from racketlab.models.forest import ForestModel, ForestSettings, Gini, bootstrap_counts
-from racketlab.models.growth import grow
+from racketlab.models.forest import ForestModel, ForestSettings, bootstrap_counts
 from racketlab.models.kernel import KernelMap, KernelModel
 from racketlab.models.logistic import LogisticModel
-from racketlab.models.search import best_trial, run_search
+from racketlab.models.residuals import BoostingSettings
+from racketlab.models.search import best_trial, run_search, run_shared_search
 from racketlab.models.shards import Shards
 from racketlab.models.store import load_model, save_model
 from racketlab.models.training_table import TrainingTable
@@ -59,10 +71,13 @@ def binned(swings, binning):
 
 @pytest.fixture
 def scattered(swings, binning, monkeypatch):
-    """The same rows in another order and in more partitions, and never copied into a task."""
-    monkeypatch.setattr(training_table, "MIN_TASK_ROWS", 400)
-    monkeypatch.setattr(training_table, "UPDATES_PER_CHECKPOINT", 2)
-    return TrainingTable.of(swings.orderBy("ax_mean"), binning, max_replica_rows=0)
+    """The same rows in another order and in more partitions, with bounds so low that they count as a large table."""
+    monkeypatch.setattr(training_table, "MIN_PARTITION_ROWS", 400)
+    monkeypatch.setattr(boosting_scans, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting_scans, "FAN_IN", 3)
+    monkeypatch.setattr(node_table, "LEVELS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(node_table, "VOTERS_PER_TASK", 200)
+    return TrainingTable.of(swings.orderBy("ax_mean"), binning, max_task_rows=300)
 
 
 @pytest.fixture(scope="module")
@@ -72,8 +87,8 @@ def dense(swings):
 
 
 @pytest.fixture(scope="module")
-def forest_model(binned, binning):
-    return ForestModel.fit(binned, binning, ForestSettings(n_estimators=20, max_features=0.7, min_samples_leaf=2))
+def forest_model(binned):
+    return ForestModel.fit(binned, ForestSettings(n_estimators=20, max_features=0.7, min_samples_leaf=2))
 
 
 @pytest.fixture(scope="module")
@@ -82,8 +97,8 @@ def boosting_fit():
 
 
 @pytest.fixture(scope="module")
-def boosted(binned, binning, boosting_fit):
-    return BoostingModel.fit(binned, binning, boosting_fit)
+def boosted(binned, boosting_fit):
+    return BoostingModel.fit(binned, boosting_fit)
 
 
 @pytest.fixture(scope="module")
@@ -105,9 +120,28 @@ def probabilities(scored) -> np.ndarray:
     return np.stack(scored.orderBy("swing_id").toPandas().proba)
 
 
-def assert_same_trees(one: Trees, other: Trees) -> None:
-    for name, values in vars(one).items():
-        np.testing.assert_array_equal(values, getattr(other, name), name)
+class Node(NamedTuple):
+    totals: list[float]
+    gain: float
+    feature: int | None
+    threshold: int
+    children: list[int]
+
+
+def nodes_of(grown: Trees, tree_numbers: np.ndarray) -> dict[tuple[int, int], Node]:
+    """Every node by tree and key. Of two entries for one node the later one counts."""
+    nodes = {}
+    for place, left in enumerate(grown.left):
+        feature, children = (None, []) if left == place else (grown.feature[place], list(grown.key[left : left + 2]))
+        node = Node(list(grown.totals[place]), grown.gain[place], feature, grown.threshold[place], children)
+        nodes[tree_numbers[place], grown.key[place]] = node
+    return nodes
+
+
+def forest_nodes(model: ForestModel) -> dict[tuple[int, int], Node]:
+    branches = model.nodes.frame.toArrow().sort_by("depth")
+    grown = Trees.of_branches(branches)
+    return nodes_of(grown, branches["tree"].to_numpy()[grown.tree])
 
 
 def test_sums_over_many_shards_are_merged_in_steps(swings, table, monkeypatch):
@@ -133,14 +167,23 @@ def test_shards_that_lose_their_cache_are_rebuilt_as_they_were(swings, table):
     assert sorted(np.concatenate(list(cached.values()))) == sorted(table.swing_id)
 
 
-def test_spark_and_a_replica_boost_the_same_trees(binned, scattered, binning):
+def test_boosted_trees_do_not_depend_on_the_task_bound_or_the_partitioning(binned, scattered):
     fit = Fit(BoostingSettings(5, 0.2, 0.75, 0.6, 2, 10, 0.5, 2.0), held_out_fold=2, max_rounds=3)
-    (model, history), (other, its_history) = (BoostingModel.fit(rows, binning, fit) for rows in (binned, scattered))
-    assert_same_trees(model.trees, other.trees)
-    np.testing.assert_allclose(history, its_history)
+    (model, history), (other, its_history) = (BoostingModel.fit(rows, fit) for rows in (binned, scattered))
+    assert nodes_of(model.trees, model.trees.tree) == nodes_of(other.trees, other.trees.tree)
+    for figure in ("fit_losses", "held_out_losses", "held_out_scores"):
+        np.testing.assert_allclose(getattr(history, figure), getattr(its_history, figure))
     assert len(model.trees) > 9 * 5
 
 
+def test_fits_that_share_their_scans_end_as_they_do_alone(binned, boosted, boosting_fit, monkeypatch):
+    monkeypatch.setattr(boosting_scans, "ROUNDS_PER_CHECKPOINT", 4)
+    short = Fit(BoostingSettings(bagging_fraction=0.5, feature_fraction=0.5), held_out_fold=3, max_rounds=3)
+    ended = list(boosting.boost(binned, [short, Fit(boosting_fit.settings, 0, max_rounds=7)]))
+    assert [(place, len(history.fit_losses)) for place, history in ended] == [(0, 3), (1, 7)]
+    np.testing.assert_allclose(ended[1][1].held_out_losses, boosted[1].held_out_losses[:7])
+
+
 def test_newton_and_mllib_find_the_optimum_of_the_same_objective(dense, table, logistic_model):
     problem = newton.Problem(np.asarray, len(NAMES), 0.5, newton.row_weights(dense.counts))
     (solution,) = newton.solve(dense, [problem])
@@ -171,27 +214,45 @@ def test_the_labels_of_a_fold_never_change_its_nested_predictions(spark, swings,
     np.testing.assert_allclose(probabilities(before), probabilities(after), atol=1e-9)
 
 
-def test_each_root_takes_the_best_split_of_its_bootstrap_sample(binned, binning, table):
-    grown = ForestModel.fit(binned, binning, ForestSettings(5, max_depth=1, max_features=1.0)).trees
-    bins = binning.bins(table[NAMES].to_numpy())
-    for root, counts in enumerate(bootstrap_counts(table.swing_id.to_numpy(), grown.roots)):
-        impurity = np.zeros((len(NAMES), trees.N_BINS))
+def test_each_node_takes_the_best_split_of_its_bootstrap_sample(binned, binning, table):
+    nodes = forest_nodes(ForestModel.fit(binned, ForestSettings(5, max_depth=4, max_features=1.0)))
+    bins, numbers = binning.bins(table[NAMES].to_numpy()), np.arange(5)
+
+    def check(tree: int, key: int, counts: np.ndarray, depth: int) -> None:
+        node, impurity = nodes[tree, key], np.zeros((len(NAMES), trees.N_BINS))
+        assert node.totals == list(np.bincount(table.testmode, counts, 3))
+        if not node.children:
+            assert depth == 4 or np.count_nonzero(node.totals) == 1
+            return
         for feature, threshold in np.ndindex(impurity.shape):
             for side in (bins[:, feature] <= threshold, bins[:, feature] > threshold):
                 sizes = np.bincount(table.testmode, counts * side, 3)
                 impurity[feature, threshold] += sizes.sum() - (sizes**2).sum() / max(sizes.sum(), 1)
-        assert impurity[grown.feature[root], grown.threshold[root]] == pytest.approx(impurity.min())
+        assert depth < 4 and impurity[node.feature, node.threshold] == pytest.approx(impurity.min())
+        for goes_right, child in enumerate(node.children):
+            check(tree, child, counts * ((bins[:, node.feature] > node.threshold) == goes_right), depth + 1)
 
+    for root in zip(numbers, node_table.root_keys(numbers), bootstrap_counts(table.swing_id.to_numpy(), numbers)):
+        check(*root, depth=0)
 
-def test_spark_and_a_replica_grow_the_same_forest(binned, forest_model):
-    criterion = Gini(forest_model.settings, len(NAMES))
-    [grown] = binned.run([lambda replica: grow(replica.splitter(criterion), criterion, np.arange(20), seed=123)])
-    assert_same_trees(grown, forest_model.trees)
 
+def test_a_forest_does_not_depend_on_the_task_bound_or_the_partitioning(swings, binned, scattered):
+    settings = ForestSettings(n_estimators=20, max_depth=4, max_features=0.7, min_samples_leaf=2)
+    model, other = (ForestModel.fit(rows, settings) for rows in (binned, scattered))
+    assert model.nodes.n_fork_levels == 1 < other.nodes.n_fork_levels
+    assert forest_nodes(model) == forest_nodes(other)
+    np.testing.assert_array_equal(probabilities(model.score(swings)), probabilities(other.score(swings)))
 
-def test_fold_scores_do_not_depend_on_the_plan_or_the_partitioning(binned, scattered):
-    settings = asdict(ForestSettings(n_estimators=40, max_depth=2))
-    assert forest.cross_validate(binned, len(NAMES), settings) == forest.cross_validate(scattered, len(NAMES), settings)
+
+def test_forests_that_share_their_nodes_score_like_separate_fits(swings, table, binning, binned, scattered):
+    forests = [ForestSettings(40, max_depth=2), ForestSettings(9, 1, 0.75), ForestSettings(15, 2, 0.75, 200)]
+    plan = [asdict(settings) for settings in forests]
+    scores = dict(forest.cross_validate(binned, plan))
+    assert scores == dict(forest.cross_validate(scattered, plan))
+    others = TrainingTable.of(swings.where("fold_no != 3"), binning)
+    for place in (1, 2):
+        predicted = probabilities(ForestModel.fit(others, forests[place]).score(swings.where("fold_no = 3")))
+        assert scores[place][3] == pytest.approx(macro_f1(table.testmode[table.fold_no == 3], predicted.argmax(axis=1)))
 
 
 def test_trees_of_unlimited_depth_grow_until_no_split_helps(spark):
@@ -199,12 +260,18 @@ def test_trees_of_unlimited_depth_grow_until_no_split_helps(spark):
     noise = pd.DataFrame(draw.normal(size=(60_000, 4)), columns=NAMES)
     swings = spark.createDataFrame(noise.assign(swing_id=noise.index, testmode=draw.integers(3, size=len(noise))))
     table = TrainingTable.of(swings, Binning.fit(swings, FEATURES))
-    criterion = Gini(ForestSettings(max_features=1.0), len(NAMES))
-    [grown] = table.run([lambda replica: grow(replica.splitter(criterion), criterion, np.arange(1), seed=1)])
-    leaves = grown.totals[grown.threshold == trees.NO_SPLIT]
+    nodes = forest_nodes(ForestModel.fit(table, ForestSettings(n_estimators=1, max_features=1.0)))
+    leaves = np.array([node.totals for node in nodes.values() if not node.children])
     assert len(leaves) > 15_000 and (np.count_nonzero(leaves, axis=1) == 1).mean() > 0.95
 
 
+def test_a_tree_that_drew_no_row_votes_for_all_classes_alike(swings, binning):
+    lone = swings.where("swing_id = 0")
+    [row] = ForestModel.fit(TrainingTable.of(lone, binning), ForestSettings(20)).score_out_of_bag(lone).collect()
+    assert row.n_trees == (bootstrap_counts(np.array([0]), np.arange(20)) == 0).sum() > 0
+    assert row.proba == pytest.approx([1 / 3] * 3)
+
+
 def test_the_forest_search_tries_the_whole_range_of_every_setting():
     tried = pd.DataFrame([forest.trial_settings(trial_no) for trial_no in range(30)])
     assert set(tried.max_features) == {"sqrt", 0.5, 0.7}
@@ -214,16 +281,17 @@ def test_the_forest_search_tries_the_whole_range_of_every_setting():
 
 
 def test_out_of_bag_votes_come_from_the_trees_that_did_not_draw_the_row(swings, table, binning, forest_model):
-    grown, scored = forest_model.trees, forest_model.score_out_of_bag(swings).orderBy("swing_id").toPandas()
-    unseen = bootstrap_counts(table.swing_id.to_numpy(), grown.roots) == 0
+    nodes, scored = forest_nodes(forest_model), forest_model.score_out_of_bag(swings).orderBy("swing_id").toPandas()
+    unseen, roots = bootstrap_counts(table.swing_id.to_numpy(), np.arange(20)) == 0, node_table.root_keys(np.arange(20))
     assert unseen.mean() == pytest.approx(math.exp(-1), abs=0.01)
     np.testing.assert_array_equal(scored.n_trees, unseen.sum(axis=0))
     for row, bins in enumerate(binning.bins(table[NAMES].to_numpy()[:50])):
         votes = []
-        for node in np.flatnonzero(unseen[:, row]):
-            while grown.left[node] != node:
-                node = grown.left[node] + (bins[grown.feature[node]] > grown.threshold[node])
-            votes.append(grown.totals[node] / grown.totals[node].sum())
+        for tree in np.flatnonzero(unseen[:, row]):
+            node = nodes[tree, roots[tree]]
+            while node.children:
+                node = nodes[tree, node.children[int(bins[node.feature] > node.threshold)]]
+            votes.append(np.divide(node.totals, sum(node.totals)))
         np.testing.assert_allclose(scored.proba[row], np.mean(votes, axis=0), atol=1e-12)
 
 
@@ -356,3 +424,18 @@ def test_each_trial_has_its_own_times_and_a_failure_is_logged(binned, tmp_path):
     assert best_trial(trials).settings == {"size": 1}
     failed = json.loads((tmp_path / "trial_0000.json").read_text())
     assert (failed["state"], failed["settings"], failed["score"]) == ("FAIL", {"size": 0}, None)
+
+
+def test_trials_that_share_scans_are_logged_as_they_end_and_fail_one_by_one(binned, tmp_path):
+    plan, calls = [{"size": size} for size in (4, 2, 0, 5, 8)], []
+
+    def cross_validate(settings: list[dict]):
+        calls.append([each["size"] for each in settings])
+        for place, each in enumerate(settings):
+            yield place, [1 / each["size"]]
+
+    trials = run_shared_search(binned, plan, cross_validate, str(tmp_path), at_once=4)
+    assert calls == [[4, 2, 0, 5], [0], [5], [8]]
+    assert [trial.score for trial in trials] == [0.25, 0.5, None, 0.2, 0.125]
+    assert run_shared_search(binned, plan, cross_validate, str(tmp_path))[:2] == trials[:2]
+    assert calls[4:] == [[0]]

@@ -65,7 +65,7 @@ def test_models_that_score_in_python_workers_do_so_on_streams_too(spark, awkward
     model_dir = str(trained / model / "model")
     assert cli.main(["stream-score", model_dir, f"{awkward_data}/swings.parquet", str(tmp_path)]) == 0
     in_bulk = classify(load_model(spark, model_dir), read_table(spark, awkward_data, "swings"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "table")), in_bulk)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")).drop("batch_no"), in_bulk)
 
 
 def test_the_labels_of_test_players_never_influence_a_model(spark, awkward_data, trained, tmp_path):
