@@ -13,12 +13,14 @@ from racketlab.models.cohort import Cohort
 from racketlab.operators.importances import default_feature_groups
 from racketlab.operators.splitting import HELD_OUT_SHARE
 from racketlab.plans import (
+    classifier_tuning,
     comparison,
     diagnostics,
     experiments,
     exploration,
     exports,
     full_run,
+    kernel_maps,
     preparation,
     quality,
     recordings,
@@ -27,6 +29,7 @@ from racketlab.plans import (
     searches,
     splits,
     training,
+    undeclared,
 )
 from racketlab.plans.publishing import MODEL_TYPES
 from racketlab.schema import MODELS
@@ -38,9 +41,9 @@ log = logging.getLogger(__name__)
 
 Report = Callable[[SparkSession, str], DataFrame]
 REPORT_MODULES = (
-    *(preparation, exploration, splits, recordings),
-    *(searches, training, diagnostics, scoring),
-    *(quality, experiments, exports),
+    *(preparation, undeclared, exploration, splits, recordings),
+    *(searches, classifier_tuning, training, diagnostics, scoring, kernel_maps),
+    *(quality, experiments, result_store, exports),
 )
 
 STREAMS = {
@@ -93,7 +96,8 @@ def build_parser() -> ArgumentParser:
         _, *parameters = inspect.signature(function).parameters.values()
 
         def run(options: Namespace) -> None:
-            function(session(), **{parameter.name: getattr(options, parameter.name) for parameter in parameters})
+            given = {parameter.name: getattr(options, parameter.name, None) for parameter in parameters}
+            function(session(), **{name: value for name, value in given.items() if value is not None})
 
         subparser = command(name, run, function)
         for parameter in parameters:
@@ -102,6 +106,7 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     job("ingest", preparation.ingest_uploads)
+    job("load-uploads", undeclared.load_uploads)
     job("extract", recordings.extract_features)
     job("preprocess", preparation.preprocess_swings)
     job("explore", exploration.explore_swings).add_argument("--detailed", action="store_true")
@@ -119,8 +124,17 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--feature-groups", help="a table of features that measure the same thing")
     train.add_argument("--no-comparison", dest="compare", action="store_false")
 
+    job("tune", classifier_tuning.tune_stock_classifiers).add_argument("--only", choices=["logistic", "tree"])
+    on_uploads = job("train-uploads", undeclared.train_on_uploads)
+    on_uploads.add_argument("--models", nargs="+", choices=undeclared.UPLOAD_MODELS, help="logistic by default")
+    on_uploads.add_argument("--trials", dest="n_trials", type=_trials_per_model, help="trials per search")
+    job("score-uploads", undeclared.score_uploads)
+
     job("score", scoring.score_swings).add_argument("--processed", action="store_true")
-    job("compare", comparison.compare_models).add_argument("--detailed", action="store_true")
+    compare = job("compare", comparison.compare_models)
+    compare.add_argument("--detailed", action="store_true")
+    compare.add_argument("--models", nargs="+", choices=MODELS, help="all by default")
+    job("refresh-results", result_store.refresh_results).add_argument("--models", nargs="+", choices=MODELS)
     job("merge-results", result_store.merge_results).add_argument("--batches", dest="n_batches", type=int, default=3)
     for name, function in STREAMS.items():
         job(name, function).add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -150,6 +164,10 @@ def _headline(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("``", "")
 
 
+def _trials_per_model(text: str) -> dict[str, int]:
+    return dict.fromkeys(training.FULL_TRIALS, int(text))
+
+
 def _train(options: Namespace) -> int:
     try:
         models = full_run.resolve_models(options.models)

@@ -35,6 +35,7 @@ PART_SCHEMA = pa.schema(
     dict.fromkeys(["fit", "node", "key"], pa.int64())
     | dict.fromkeys(["histogram", "figures", "bins", "statistics"], pa.binary())
 )
+GROWN_SCHEMA = f"fit bigint, node bigint, figures array<double>, {BRANCH_SCHEMA}"
 
 
 class Step(NamedTuple):
@@ -144,7 +145,7 @@ class ScoredTable:
             _merged_in_steps(parts, self.table.n_partitions)
             .repartition(min(n_nodes, parallelism(parts.sparkSession)), "fit", "node")
             .groupBy("fit", "node")
-            .applyInArrow(lambda own: _branch(criteria, own), f"fit long, node long, figures array<double>, {BRANCH_SCHEMA}")
+            .applyInArrow(lambda own: _branch(criteria, own), GROWN_SCHEMA)
             .toArrow()
             .sort_by([("fit", "ascending"), ("node", "ascending")])
         )
@@ -200,8 +201,8 @@ def _branch(criteria: Mapping[int, Residuals], parts: pa.Table) -> pa.Table:
         statistics = np.frombuffer(node["statistics"], np.int32).reshape(-1, 2)
         rows = Rows(np.frombuffer(node["bins"], np.uint8).reshape(len(statistics), -1), statistics)
         branch = grow_branch(criterion, rows, histogram_of(criterion, rows), node["key"])
-    figures = from_vectors([np.frombuffer(node["figures"])])
-    return pa.table({"fit": parts["fit"][:1], "node": parts["node"][:1], "figures": figures} | Trees.as_branches([branch]))
+    columns = {name: parts[name][:1] for name in ("fit", "node")} | Trees.as_branches([branch])
+    return pa.table(columns | {"figures": from_vectors([np.frombuffer(node["figures"])])})
 
 
 def _concatenated(column: pa.ChunkedArray) -> bytes:

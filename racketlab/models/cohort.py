@@ -8,13 +8,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racketlab.models.features import Feature
+from racketlab.models.features import Feature, features_without
 from racketlab.operators import splitting
 from racketlab.operators.cleaning import answered, labelled
 from racketlab.operators.joins import lookup
 from racketlab.operators.profiling import player_sizes
 from racketlab.runtime import materialise
-from racketlab.schema import BINARY_COLUMNS, ID_COLUMNS, IRRELEVANT_COLUMNS, SENSOR_COLUMNS
+from racketlab.schema import ID_COLUMNS, IRRELEVANT_COLUMNS
 from racketlab.sources import files
 from racketlab.sources.swing_files import read_full_swings, read_processed
 from racketlab.sources.tables import read_as, table_path
@@ -26,11 +26,11 @@ VALIDATION_FOLD = 1
 class Cohort:
     """The answered swings with their ``side``. A player with any swing listed as 'test' is a test player.
 
-    If they come from a processed table, ``processed_features`` names its features, which are standardised already.
+    Unless they are a raw export, ``prepared_features`` lists their features, which need no further standardising.
     """
 
     swings: DataFrame
-    processed_features: Sequence[str] | None = None
+    prepared_features: Sequence[Feature] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, swings_path: str, split_path: str) -> Self:
@@ -43,15 +43,20 @@ class Cohort:
     def load_processed(cls, spark: SparkSession, processed_path: str, split_path: str) -> Self:
         """The table that the preparation job wrote. A split with a player on both sides is refused."""
         _require(spark, processed_path, split_path)
-        swings, features = read_processed(spark, processed_path)
+        swings, names = read_processed(spark, processed_path)
         swings, entries = materialise(swings), read_as(spark, "split_entries", split_path)
         splitting.require_disjoint(swings.join(entries.where(F.col("side").isin(*splitting.SIDES)), "swing_id"))
-        return cls(splitting.with_side(swings, splitting.listed_test_players(swings, entries)), features)
+        test_players = splitting.listed_test_players(swings, entries)
+        return cls(splitting.with_side(swings, test_players), [Feature(name) for name in names])
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Self:
         return cls.load(spark, table_path(data_dir, "swings"), table_path(data_dir, "split_entries"))
 
+    @property
+    def features(self) -> Sequence[Feature]:
+        return features_without(()) if self.prepared_features is None else self.prepared_features
+
     @property
     def training(self) -> DataFrame:
         return labelled(self.swings).where("side = 'train'")
@@ -63,8 +68,7 @@ class Cohort:
     @cached_property
     def folded(self) -> DataFrame:
         """The ids, labels and features of the training swings in five folds, stored once for all models and trials."""
-        names = SENSOR_COLUMNS + BINARY_COLUMNS if self.processed_features is None else self.processed_features
-        needed = {*ID_COLUMNS, *(Feature(name).source for name in names)}
+        needed = {*ID_COLUMNS, *(feature.source for feature in self.features)}
         return with_folds(self.training.drop(*(name for name in self.swings.columns if name not in needed)))
 
 

@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racketlab.functions.numeric import finite_sql
+from racketlab.functions.vectors import sized_vector
+from racketlab.ml.indicators import INDEX_SCHEMA, with_indicators
 from racketlab.operators.preprocessing import fit_scalings
 from racketlab.schema import AXES, BINARY_COLUMNS, BUCKET_COLUMNS, SENSOR_COLUMNS
+from racketlab.sources.tables import small_table
 
 # Sensor columns that are left out for being collinear with others. Trees only mind near-exact copies.
 COLLINEAR_FOR_TREES = ("g_entropy",)
@@ -20,21 +24,32 @@ COLLINEAR_FOR_LINEAR = (
 
 @dataclass(frozen=True)
 class Feature:
-    """A numeric column, or a one-hot indicator such as ``weight_70plus``, with its standardisation in raw units."""
+    """A numeric column, or a one-hot indicator such as ``weight_70plus``, with its standardisation in raw units.
+
+    A feature with a ``field`` is numeric whatever its name, and is read from that column.
+    """
 
     name: str
     mean: float = 0.0
     scale: float = 1.0
+    field: str | None = None
 
     @property
     def source(self) -> str:
         """The raw column that the feature is computed from."""
-        return next((bucket for bucket in BUCKET_COLUMNS if self.name.startswith(f"{bucket}_")), self.name)
+        buckets = (bucket for bucket in BUCKET_COLUMNS if self.name.startswith(f"{bucket}_"))
+        return self.field or next(buckets, self.name)
+
+    @property
+    def category(self) -> str | None:
+        """The value of ``source`` that an indicator stands for; None for a numeric feature."""
+        return None if self.field or self.source == self.name else self.name.removeprefix(f"{self.source}_")
 
-    def column(self, missing: float) -> Column:
-        if self.source != self.name:
-            return F.col(self.source).eqNullSafe(self.name.removeprefix(f"{self.source}_")).cast("double")
-        return F.expr(f"coalesce(({finite_sql(self.name)} - {self.mean!r}D) / {self.scale!r}D, double('{missing}'))")
+    def column(self, missing: float | None) -> Column:
+        if self.category is not None:
+            return F.col(self.source).eqNullSafe(self.category).cast("double")
+        value = f"({finite_sql(self.source)} - {self.mean!r}D) / {self.scale!r}D"
+        return F.expr(value if missing is None else f"coalesce({value}, double('{missing}'))")
 
 
 def features_without(left_out: Sequence[str], names: Sequence[str] = SENSOR_COLUMNS + BINARY_COLUMNS) -> list[Feature]:
@@ -45,18 +60,37 @@ LINEAR_FEATURES = tuple(features_without(COLLINEAR_FOR_LINEAR))
 TREE_FEATURES = tuple(features_without(COLLINEAR_FOR_TREES))
 
 
-def standardised(features: Sequence[Feature], rows: DataFrame) -> list[Feature]:
-    """The features with the sensor columns among them centred and scaled on ``rows``."""
+def standardised(features: Sequence[Feature], rows: DataFrame, names: Sequence[str] = SENSOR_COLUMNS) -> list[Feature]:
+    """The features with the named ones, by default the sensor columns, centred and scaled on ``rows``."""
     fitted = {
         scaling.feature: {
             "mean": (scaling.mean_value or 0.0) / scaling.unit_factor,
             "scale": scaling.scale_value / scaling.unit_factor,
         }
-        for scaling in fit_scalings(rows, [feature.name for feature in features if feature.name in SENSOR_COLUMNS])
+        for scaling in fit_scalings(rows, [feature.source for feature in features if feature.name in names])
     }
-    return [replace(feature, **fitted.get(feature.name, {})) for feature in features]
+    return [replace(feature, **fitted.get(feature.source, {})) for feature in features]
 
 
 def feature_array(features: Sequence[Feature], missing: float = 0.0) -> Column:
     """A row's features as ``array<double>``, with ``missing`` in place of null and non-finite values."""
     return F.array(*(feature.column(missing) for feature in features))
+
+
+def in_vector_order(features: Sequence[Feature]) -> list[Feature]:
+    """The numeric features, and then the indicators of each bucket column in turn."""
+    return sorted(features, key=lambda each: -1 if each.category is None else BUCKET_COLUMNS.index(each.source))
+
+
+def with_feature_vector(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Add MLlib's vector ``features``, laid out ``in_vector_order``. Only indicators that are set take any room."""
+    numeric = [feature for feature in features if feature.category is None]
+    if len(numeric) == len(features):
+        return rows.select("*", sized_vector(feature_array(numeric), len(numeric), "features"))
+    categories = {name: [each.category for each in features if each.source == name] for name in BUCKET_COLUMNS}
+    index = [(name, category, place) for name, own in categories.items() for place, category in enumerate(own)]
+    sizes = {name: len(own) for name, own in categories.items()}
+    rows = with_indicators(rows, small_table(rows.sparkSession, index, INDEX_SCHEMA), sizes, "indicators")
+    rows = rows.select("*", sized_vector(feature_array(numeric), len(numeric), "numbers"))
+    parts = ["numbers", "indicators"]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop(*parts)

@@ -1,17 +1,19 @@
 """The class-balanced multinomial logistic regression, its grid search and its nested cross-validation.
 
-MLlib fits, stores and applies the models that are kept. The many throwaway fits of a cross-validation go through
-``newton``, which minimises the same objective for all of them in shared scans.
+MLlib fits, stores and applies the models that are kept. On the sensor columns, the many throwaway fits of a
+cross-validation go through ``newton``, which minimises the same objective for all of them in shared scans. Indicators
+can be any number, so a model that has them is always fitted by MLlib, on sparse vectors and without a Hessian.
 """
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,11 @@ from racketlab.functions.arrow import map_matrix
 from racketlab.functions.confusion import macro_f1_of
 from racketlab.functions.numeric import pick
 from racketlab.functions.probabilities import softmax
+from racketlab.functions.vectors import nominal
+from racketlab.ml.balanced_logistic import TOLERANCE, BalancedLogisticRegression, class_weights
+from racketlab.ml.evaluator import MacroF1Evaluator
 from racketlab.models import newton
-from racketlab.models.features import Feature, feature_array, standardised
+from racketlab.models.features import Feature, feature_array, in_vector_order, standardised, with_feature_vector
 from racketlab.models.shards import Shards
 from racketlab.operators.profiling import class_counts
 from racketlab.operators.splitting import N_FOLDS
@@ -28,13 +33,14 @@ from racketlab.runtime import cached, concurrently
 from racketlab.schema import CLASS_NAMES, CLASSES, LABEL
 
 C_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
-TOLERANCE = 1e-6
+
+# Rare categories and outliers hardly move the objective, so their probabilities settle only at this tolerance.
+FINE_TOLERANCE = 1e-10
 
 
 def mllib_label() -> Column:
     """The label as MLlib wants it, declaring three classes so that an absent one keeps its probability."""
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
-    return F.col(LABEL).cast("double").alias("label", metadata=metadata)
+    return nominal(F.col(LABEL), len(CLASSES), "label")
 
 
 @dataclass(frozen=True)
@@ -50,23 +56,10 @@ class LogisticModel:
         cls, rows: DataFrame, features: Sequence[Feature], c_value: float = 1.0, tolerance: float = TOLERANCE
     ) -> Self:
         """Minimise the class-balanced log loss plus the squared coefficients over twice ``c_value``."""
-        with cached(rows.select(LABEL, feature_array(features).alias("x"))) as examples:
+        estimator = BalancedLogisticRegression(labelCol=LABEL, inversePenalty=c_value, tol=tolerance)
+        with cached(with_feature_vector(rows, features).select(LABEL, "features")) as examples:
             sizes = list(examples.agg(*class_counts()).first())
-            if not any(sizes):
-                raise ValueError("there are no labelled rows to train on")
-            weights = _class_weights(sizes)
-            estimator = LogisticRegression(
-                family="multinomial",
-                weightCol="weight",
-                regParam=1 / (c_value * np.dot(weights, sizes)),  # MLlib penalises the mean loss, not the sum.
-                standardization=False,
-                maxIter=newton.MAX_ITERATIONS,
-                tol=tolerance,
-            )
-            weighted = examples.select(
-                mllib_label(), array_to_vector("x").alias("features"), pick(weights, LABEL).alias("weight")
-            )
-            return cls(features, estimator.fit(weighted), sizes)
+            return cls(in_vector_order(features), estimator.fit_counted(examples, sizes), sizes)
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, features: Sequence[Feature], class_sizes: list[int]) -> Self:
@@ -77,15 +70,20 @@ class LogisticModel:
         return {"class_sizes": list(self.class_sizes)}
 
     def score(self, rows: DataFrame) -> DataFrame:
-        scored = self.regression.transform(rows.withColumn("features", array_to_vector(feature_array(self.features))))
-        return scored.select(*rows.columns, vector_to_array("probability").alias("proba"))
+        """Add ``proba``. A class that no training row had gets probability 0."""
+        scored = self.regression.transform(with_feature_vector(rows, self.features))
+        scored = scored.select(*rows.columns, vector_to_array("probability").alias("proba"))
+        if all(self.class_sizes):
+            return scored
+        kept = [F.get("proba", label) * int(self.class_sizes[label] > 0) for label in CLASSES]
+        return scored.withColumn("proba", F.array(*(share / sum(kept) for share in kept)))
 
     def require_all_classes(self) -> None:
         if absent := [name for name, size in zip(CLASS_NAMES, self.class_sizes, strict=True) if size == 0]:
             raise ValueError(f"the training swings lack the classes {absent}")
 
     def class_weights(self) -> dict[str, float]:
-        return dict(zip(CLASS_NAMES, _class_weights(self.class_sizes), strict=True))
+        return dict(zip(CLASS_NAMES, class_weights(self.class_sizes), strict=True))
 
     def coefficients(self) -> list[tuple[str, str, float]]:
         """``(class name, feature, coefficient)`` for every class and feature."""
@@ -113,6 +111,8 @@ class GridResult:
 
 def search_grid(folded: DataFrame, features: Sequence[Feature]) -> GridResult:
     """Score every inverse penalty on every fold of the swings, after fitting it on the other folds."""
+    if any(feature.category is not None for feature in features):
+        return _search_sparse_grid(folded, features)
     with Shards.pack(folded, feature_array(features), N_FOLDS) as shards:
         problems = [
             newton.Problem(np.asarray, len(features), c_value, newton.row_weights(shards.counts, [fold]))
@@ -174,8 +174,24 @@ def predict_out_of_fold(folded: DataFrame, features: Sequence[Feature]) -> DataF
     return folded.withColumns({"c_value": pick(chosen, "fold_no"), "proba": map_matrix(predict, raw, "fold_no")})
 
 
-def _class_weights(sizes: Sequence[int]) -> list[float]:
-    return newton.row_weights(np.array([sizes]))[0].tolist()
+def _search_sparse_grid(folded: DataFrame, features: Sequence[Feature]) -> GridResult:
+    counts, evaluator = np.zeros((N_FOLDS, len(CLASSES)), np.int64), MacroF1Evaluator(labelCol=LABEL)
+
+    def validate(examples: DataFrame, c_value: float, fold: int) -> tuple[float, float]:
+        sizes, is_held_out = (counts.sum(axis=0) - counts[fold]).tolist(), F.col("fold_no") == fold
+        if not (any(sizes) and counts[fold].any()):
+            return 0.0, 0.0
+        estimator, started = BalancedLogisticRegression(labelCol=LABEL, inversePenalty=c_value), time.perf_counter()
+        model = estimator.fit_counted(examples.where(~is_held_out), sizes)
+        seconds = time.perf_counter() - started
+        return evaluator.evaluate(model.transform(examples.where(is_held_out))), seconds
+
+    with cached(with_feature_vector(folded, features).select(LABEL, "fold_no", "features")) as vectors:
+        for fold_no, label, count in vectors.groupBy("fold_no", LABEL).count().collect():
+            counts[fold_no, label] = count
+        fits = [partial(validate, vectors, c_value, fold) for c_value in C_GRID for fold in range(N_FOLDS)]
+        outcomes = np.reshape(concurrently(folded.sparkSession, fits), (len(C_GRID), N_FOLDS, 2))
+    return GridResult(outcomes[..., 0], counts.sum(axis=1).tolist(), outcomes[..., 1])
 
 
 def _standardise(features: Sequence[Feature], x: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from racketlab.functions.numeric import finite_sql, is_missing_sql
 from racketlab.operators.cleaning import is_answered, present
@@ -176,8 +177,13 @@ class Preprocessor:
 
     def one_hot(self, processed: DataFrame) -> DataFrame:
         """Replace the ``indicators`` of transformed swings by one 0/1 column each."""
-        flags = [F.array_contains("indicators", name).cast("int").alias(name) for name in self._indicator_names]
-        return processed.select("*", *flags).drop("indicators")
+        if not self._indicator_names:
+            return processed.drop("indicators")
+        # Parsing the flags as one record keeps the plan small; an expression per indicator would not.
+        schema = StructType([StructField(name, IntegerType()) for name in self._indicator_names])
+        flags = F.transform(F.lit(self._indicator_names), lambda name: F.array_contains("indicators", name).cast("int"))
+        record = F.from_csv(F.array_join(flags, ","), schema.toDDL(), {"maxColumns": str(len(schema) + 1)})
+        return processed.select("*", F.inline(F.array(record))).drop("indicators")
 
     @cached_property
     def _indicator_names(self) -> list[str]:

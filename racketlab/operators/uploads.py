@@ -1,5 +1,7 @@
 """Checking uploaded CSV lines against their own file's header and the declared swing schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from racketlab.sources.tables import SWING_TYPES
 UPLOAD_TYPES = {name: kind for name, kind in SWING_TYPES.items() if name != "swing_id"}
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
-# A header's layout takes about 300 bytes, however long its text is.
-MAX_BROADCAST_HEADERS = 200_000
+# A header's layout takes about this much and four bytes per column asked for, however long its text is.
+LAYOUT_BYTES = 100
+MAX_BROADCAST_BYTES = 64 << 20
 
 # Casts alone are too lenient: they trim spaces and accept "1d", "Infinity" or "2024-3".
 INTEGER = "[+-]?[0-9]++"
@@ -30,21 +33,16 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     The status is the first that applies of 'bad_shape' (no header, or another number of fields), 'bad_value',
     'no_player' and 'ok'. Empty lines and repeats of the header are not data.
     """
-    body = lookup(
-        lines.where("line_no != 1 AND line_text != ''"), _layouts(lines), ["file_id"], "left", MAX_BROADCAST_HEADERS
-    )
-    repeats_header = (F.octet_length("line_text") == F.col("header_bytes")) & (_digest() == F.col("header_digest"))
-    split = body.where(~repeats_header.eqNullSafe(True)).withColumn("fields", _fields("line_text"))
-
     line = ["file_id", "line_no", "line_text"]
-    texts = split.selectExpr(
+    texts = data_lines(lines, list(UPLOAD_TYPES)).selectExpr(
         *line,
-        "size(fields) <=> n_fields AS has_shape",
+        "has_shape",
         *(f"get(fields, positions[{place}]) AS {name}_text" for place, name in enumerate(UPLOAD_TYPES)),
     )
-    typed = texts.selectExpr("*", *(f"{_value_sql(name, kind)} AS {name}" for name, kind in UPLOAD_TYPES.items()))
+    values = (f"{parsed_sql(f'{name}_text', kind)} AS {name}" for name, kind in UPLOAD_TYPES.items())
+    typed = texts.selectExpr("*", *values)
     unreadable = ", ".join(
-        f"{is_missing_sql(name, kind)} AND {_is_given_sql(name)}" for name, kind in UPLOAD_TYPES.items()
+        f"{is_missing_sql(name, kind)} AND {_is_given_sql(f'{name}_text')}" for name, kind in UPLOAD_TYPES.items()
     )
     status = (
         F.when(~F.col("has_shape"), "bad_shape")
@@ -55,19 +53,40 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     return typed.select(*line, status.alias("status"), *UPLOAD_TYPES)
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file, where each declared column stands in the header; -1 if it is absent."""
-    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in UPLOAD_TYPES)
-    return (
-        lines.where("line_no = 1")
-        .withColumn("names", _fields("line_text"))
-        .select(
-            "file_id",
-            F.size("names").alias("n_fields"),
-            F.expr(f"array({positions})").alias("positions"),
-            F.octet_length("line_text").alias("header_bytes"),
-            _digest().alias("header_digest"),
-        )
+def headers(lines: DataFrame) -> DataFrame:
+    """The first line of each file, with its fields as ``names``."""
+    return lines.where("line_no = 1").withColumn("names", _fields("line_text"))
+
+
+def data_lines(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+    """The lines that are neither empty nor their file's header, split into ``fields``.
+
+    ``has_shape`` says whether those are as many as the header's ``n_fields``, which is null without a header.
+    ``positions`` says where each of ``names`` stands among them; -1 if it is absent.
+    """
+    max_layouts = MAX_BROADCAST_BYTES // (LAYOUT_BYTES + 4 * len(names))
+    body = lines.where("line_no != 1 AND line_text != ''")
+    body = lookup(body, _layouts(lines, names), ["file_id"], "left", max_layouts)
+    repeats_header = (F.octet_length("line_text") == F.col("header_bytes")) & (_digest() == F.col("header_digest"))
+    split = body.where(~repeats_header.eqNullSafe(True)).withColumn("fields", _fields("line_text"))
+    return split.withColumn("has_shape", F.expr("size(fields) <=> n_fields"))
+
+
+def parsed_sql(text: str, kind: str) -> str:
+    """SQL for the field ``text`` as a value of the type ``kind``; null if it is missing or written otherwise."""
+    if kind == "string":
+        return f"CASE WHEN {_is_given_sql(text)} THEN {text} END"
+    return rf"CASE WHEN {text} RLIKE r'^{FORMATS[kind]}\z' THEN try_cast({text} AS {kind}) END"
+
+
+def _layouts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    wanted = F.lit(list(names)).cast("array<string>")
+    return headers(lines).select(
+        "file_id",
+        F.size("names").alias("n_fields"),
+        F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("positions"),
+        F.octet_length("line_text").alias("header_bytes"),
+        _digest().alias("header_digest"),
     )
 
 
@@ -86,11 +105,5 @@ def _fields(line: str) -> Column:
     return F.when(F.col(line).contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _is_given_sql(name: str) -> str:
-    return f"{name}_text NOT IN {MISSING_TOKENS}"
-
-
-def _value_sql(name: str, kind: str) -> str:
-    if kind == "string":
-        return f"CASE WHEN {_is_given_sql(name)} THEN {name}_text END"
-    return rf"CASE WHEN {name}_text RLIKE r'^{FORMATS[kind]}\z' THEN try_cast({name}_text AS {kind}) END"
+def _is_given_sql(text: str) -> str:
+    return f"{text} NOT IN {MISSING_TOKENS}"

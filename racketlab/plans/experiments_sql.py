@@ -35,6 +35,16 @@ CURRENT_RESULTS = f"""
     FROM results
 """
 
+TRACK_RECORDS = f"""
+    WITH {LATEST}
+    SELECT model, count(*) AS n_experiments, avg(cv_score) AS mean_cv_score, stddev_pop(cv_score) AS std_cv_score,
+        max(cv_score) AS best_cv_score,
+        first(experiment_id ORDER BY cv_score DESC, experiment_id) FILTER (cv_score IS NOT NULL) AS best_experiment_id,
+        avg(training_seconds / 60) AS mean_training_minutes,
+        avg(1000 * inference_seconds / nullif(n_scored, 0)) AS mean_inference_ms
+    FROM results WHERE model IN ('logistic', 'forest', 'boosting', 'gaussian') GROUP BY model
+"""
+
 RESULT_INVENTORY = f"""
     WITH {LATEST},
     experiments AS (

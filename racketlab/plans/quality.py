@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from racketlab.operators import bootstrap, curves, evaluation
 from racketlab.operators.curves import Thresholds
+from racketlab.operators.head_to_head import head_to_head
 from racketlab.runtime import scratch_dir
 from racketlab.sources.sinks import write_json_lines
 from racketlab.sources.tables import read_table
@@ -85,6 +86,11 @@ def player_error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_per_player(_predictions(spark, data_dir), read_table(spark, data_dir, "swings"))
 
 
+def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two models of an experiment on the swings that both scored, to see whether a lead holds across players."""
+    return head_to_head(_predictions(spark, data_dir), read_table(spark, data_dir, "swings"))
+
+
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% confidence intervals for each model's accuracy and macro-F1, resampling swings."""
     return bootstrap.swing_intervals(_predictions(spark, data_dir))

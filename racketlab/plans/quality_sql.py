@@ -3,6 +3,8 @@
 from racketlab.plans.common_sql import USABLE, each, histogram
 
 _RUN = "experiment_id, model"
+_PAIR = "experiment_id, model_a, model_b"
+_CLASS_F1 = "2 * count_if(by_@ = k AND y_true = k) / nullif(count_if(by_@ = k) + count_if(y_true = k), 0) AS f1_@"
 
 
 def class_scores(keys: str, rows: str = "scored") -> str:
@@ -180,3 +182,31 @@ PLAYER_ERRORS = f"""
         avg(f1_score) FILTER (occurs) AS f1_macro, avg(mean_uncertainty) AS mean_uncertainty
     FROM classes GROUP BY {_RUN}, player_id, n_rows
 """
+
+HEAD_TO_HEAD = f"""
+    WITH {USABLE},
+    votes AS (SELECT DISTINCT {_RUN}, swing_id, player_id, y_true, y_pred FROM usable JOIN swings USING (swing_id)),
+    shared AS (
+        SELECT experiment_id, a.model AS model_a, b.model AS model_b, player_id, y_true, a.y_pred AS by_a,
+            b.y_pred AS by_b
+        FROM votes a JOIN votes b USING (experiment_id, swing_id, player_id, y_true) WHERE a.model < b.model
+    ),
+    counts AS (
+        SELECT {_PAIR}, count(*) AS n_swings, count(DISTINCT player_id) AS n_players,
+            count(*) FILTER (by_a != by_b) AS n_disagree,
+            count(*) FILTER (by_a = y_true AND by_b != y_true) AS only_a_right,
+            count(*) FILTER (by_a != y_true AND by_b = y_true) AS only_b_right,
+            count(*) FILTER (by_a != y_true AND by_b != y_true) AS both_wrong
+        FROM shared GROUP BY ALL
+    ),
+    classes AS (
+        SELECT {_PAIR}, {each(_CLASS_F1, "ab")} FROM shared, unnest([0, 1, 2]) AS labels(k) GROUP BY {_PAIR}, k
+    ),
+    leads AS (
+        SELECT {_PAIR}, sum((by_a = y_true)::INT - (by_b = y_true)::INT) AS lead FROM shared GROUP BY {_PAIR}, player_id
+    )
+    FROM counts
+    JOIN (SELECT {_PAIR}, avg(f1_a) - avg(f1_b) AS f1_gap FROM classes GROUP BY ALL) USING ({_PAIR})
+    JOIN (SELECT {_PAIR}, sum(lead) / nullif(sqrt(sum(lead * lead)), 0) AS z_score FROM leads GROUP BY ALL)
+        USING ({_PAIR})
+"""

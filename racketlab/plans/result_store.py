@@ -1,5 +1,6 @@
-"""A stored table of each model's current result, kept up to date from batches of saves."""
+"""Stored tables of each model's current result: merged from batches of saves, or refreshed a model at a time."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from racketlab.operators import results
 from racketlab.runtime import concurrently, materialise, scratch_dir
-from racketlab.schema import RUN
+from racketlab.schema import MODELS, RUN
 from racketlab.sources.keyed_table import KeyedTable
+from racketlab.sources.partitioned_table import PartitionedTable
 from racketlab.sources.tables import read_as, table_path
 
 
@@ -65,3 +67,28 @@ def merge_results(spark: SparkSession, source: str, store_dir: str, n_batches: i
 def model_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's current result, after merging all saves into a new store in three batches."""
     return merge_results(spark, table_path(data_dir, "run_results"), scratch_dir(spark, "results"))
+
+
+def refresh_results(
+    spark: SparkSession, source: str, table_dir: str, models: Sequence[str] = MODELS
+) -> PartitionedTable:
+    """Keep every experiment's current results in one table with a partition per model, and renew those of ``models``.
+
+    The partitions of other models stay as they are. That of a named model without a readable save is emptied.
+    """
+    saves = read_as(spark, "run_results", source).where(F.col("model").isin(*models))
+    current = materialise(results.current_results(saves))
+    table = PartitionedTable(spark, table_dir, current.schema.toNullable().toDDL(), "model")
+    table.replace(current)
+    for model in set(models) - {row.model for row in current.select("model").distinct().collect()}:
+        table.withdraw(model)
+    return table
+
+
+def model_track_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Sequence[str] = MODELS
+) -> DataFrame:
+    """How well and how fast each model has done over all experiments, from its partition of the stored results."""
+    table_dir = f"{output_dir or scratch_dir(spark, 'results')}/model_results"
+    table = refresh_results(spark, table_path(data_dir, "run_results"), table_dir, models)
+    return results.track_records(table.read(*models))

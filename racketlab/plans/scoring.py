@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racketlab.functions.probabilities import is_uncertain, predicted_class, uncertainty
-from racketlab.models import kernel, logistic
+from racketlab.ml.balanced_logistic import TOLERANCE
+from racketlab.models import kernel
 from racketlab.models.cohort import Cohort
 from racketlab.models.features import LINEAR_FEATURES, Feature, feature_array, standardised
 from racketlab.models.kernel import KernelModel
@@ -35,7 +36,7 @@ CLASSIFIED_SCHEMA = (
 )
 
 
-def fit_baseline(cohort: Cohort, tolerance: float = logistic.TOLERANCE) -> LogisticModel:
+def fit_baseline(cohort: Cohort, tolerance: float = TOLERANCE) -> LogisticModel:
     """The untuned logistic regression on the training swings, standardised like the processed table."""
     return LogisticModel.fit(cohort.training, standardised(LINEAR_FEATURES, cohort.swings), tolerance=tolerance)
 

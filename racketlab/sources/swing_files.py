@@ -1,14 +1,18 @@
 """Swings that come as files: whole exports, and uploads that have to be checked line by line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+import re
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racketlab.operators.joins import MAX_BROADCAST_ROWS
 from racketlab.operators.ordered import OrderedGroups
 from racketlab.operators.uploads import MISSING_TOKENS
 from racketlab.schema import BUCKET_COLUMNS, ID_COLUMNS
 from racketlab.sources import files
-from racketlab.sources.sinks import case_sensitive_names
-from racketlab.sources.tables import SWING_TYPES, read_as
+from racketlab.sources.tables import SWING_TYPES, read_as, small_table
 
 # Column names used by older exports, and what they are called now.
 FORMER_NAMES = {
@@ -45,24 +49,25 @@ def read_full_swings(spark: SparkSession, path: str) -> DataFrame:
 def read_processed(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """The CSV table that the preparation job wrote, and the names of its features.
 
-    Indicators can differ only in case, which Spark's column names do not. So each bucket's indicators are folded back
-    into one column holding the category that is set, from which models derive them again.
+    Each bucket's indicators are folded back into one column that holds the category which is set, by joining its place
+    among them to an index. The table then stays narrow however many categories there are, and those that differ only
+    in case, which Spark's column names do not, stay apart.
     """
-    with case_sensitive_names(spark):
-        names = spark.read.csv(path, header=True, escape='"', multiLine=True).columns
-    types = [SWING_TYPES.get(name, "int") for name in names]
-    schema = ", ".join(f"field_{number} {kind}" for number, kind in enumerate(types))
-    spans_lines = any(mark in name for name in names for mark in "\r\n")
-    table = spark.read.csv(path, schema, header=True, escape='"', mode="FAILFAST", multiLine=spans_lines)
-    fields = dict(zip(names, table.columns, strict=True))
-
-    def category(bucket: str) -> Column:
+    names, header_lines = _header(spark, path)
+    places = {name: place for place, name in enumerate(names)}
+    rows = spark.read.text(path).where(~F.col("value").isin(header_lines))
+    table = rows.select(F.split("value", ",").alias("fields"))  # Below the header there are only numbers.
+    for bucket in BUCKET_COLUMNS:
         own = [name for name in names if name.startswith(f"{bucket}_")]
-        chosen = (F.when(F.col(fields[name]) == 1, name.removeprefix(f"{bucket}_")) for name in own)
-        return F.coalesce(*chosen, F.lit(None).cast("string")).alias(bucket)
-
-    declared = (F.col(field).alias(name) for name, field in fields.items() if name in SWING_TYPES)
-    return table.select(*declared, *map(category, BUCKET_COLUMNS)), [name for name in names if name not in ID_COLUMNS]
+        categories = enumerate((name.removeprefix(f"{bucket}_") for name in own), start=1)
+        index = small_table(spark, categories, f"position bigint, {bucket} string")
+        flags = F.slice("fields", places[own[0]] + 1 if own else 1, len(own))
+        table = table.withColumn("position", F.array_position(flags, "1"))
+        table = table.join(F.broadcast(index) if len(own) <= MAX_BROADCAST_ROWS else index, "position", "left")
+    declared = [name for name in names if name in SWING_TYPES]
+    texts = table.selectExpr(*(f"nullif(fields[{places[name]}], '') AS {name}" for name in declared), *BUCKET_COLUMNS)
+    typed = texts.selectExpr(*(_cast_sql(name, SWING_TYPES[name]) for name in declared), *BUCKET_COLUMNS)
+    return typed, [name for name in names if name not in ID_COLUMNS]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,6 +82,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.rows.select(F.xxhash64("file_name").alias("file_id"), "line_no", F.col("value").alias("line_text"))
 
 
+def _header(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The column names of a CSV table, and the lines of text that they take up."""
+    first_file = path if files.is_file(spark, path) else files.glob(spark, f"{path}/*.csv")[0]
+    text, lines = "", spark.read.text(first_file, lineSep="\n")
+    for n_lines in count(1):
+        *_, line = found = lines.head(n_lines)
+        text += f"{line.value}\n"
+        if text.count('"') % 2 == 0 or len(found) < n_lines:  # Otherwise a quoted name goes on in the next line.
+            return next(csv.reader([text])), re.split("\r\n|\r|\n", text)
+
+
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith(".csv") or (not path.endswith(".parquet") and files.any_match(spark, f"{path}/*.csv"))
 

@@ -184,11 +184,30 @@ def feature_groups(_: random.Random) -> Iterator[dict]:
     return ({"feature": name, "feature_group": name.split("_")[0]} for name in SENSOR_COLUMNS)
 
 
+def swing_lines(draw: random.Random) -> Iterator[dict]:
+    integers = ("7", "+7", "-0", '"12"', "007", str(2**63 - 1), "NA", "")
+    fields = {
+        "player_id": integers,
+        "Player_ID": (*integers, str(2**63)),
+        "ax_mean": ("1.5", ".5", "5.", "-1E3", "1e-999", "NaN", '""', "3"),
+        '"a, ""b"".c"': ("1", "2", "1e999", " 1", "1d", "Infinity", "٣", '"1,5"', "0x1F", "1_000"),
+        " unused": ("null", "N/A"),
+        "file_id": ("2024-03-01", "4", "4", "4"),
+    }
+    for file_id in range(9):
+        names = draw.sample(list(fields), draw.randint(1, len(fields)))
+        header = ",".join(names)
+        body = [",".join(draw.choice(fields[name]) for name in names) for _ in range(file_id % 5)]
+        for line_no, text in enumerate([header, *body, "", header, *body[:1], f"{header},1"], start=1):
+            if (file_id, line_no) != (8, 1):
+                yield {"file_id": file_id, "line_no": line_no, "line_text": text}
+
+
 def write_awkward_tables(data_dir: Path) -> None:
     """Write every table in three files, with repeated rows wherever a table may have them."""
     draw = random.Random(5)
     repeating = (imu_samples, split_entries, predictions, run_results, trials, grid_scores, importances, coefficients)
-    for make in (swings, feature_groups, *repeating):
+    for make in (swings, feature_groups, *repeating, swing_lines):
         rows = list(make(draw))
         if make in repeating:
             rows += draw.choices(rows, k=len(rows) // 5)

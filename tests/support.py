@@ -3,6 +3,7 @@
 import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -99,3 +100,27 @@ def assert_sound_predictions(rows: pd.DataFrame) -> None:
     assert proba.min() >= 0
     np.testing.assert_allclose(proba.sum(axis=1), 1)
     np.testing.assert_array_equal(proba.argmax(axis=1), rows.y_pred)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def optimal_probabilities(x: np.ndarray, labels: np.ndarray, scored: np.ndarray, c_value: float = 1.0) -> np.ndarray:
+    """What the exact class-balanced regression of ``labels`` on ``x`` says of the rows ``scored``, by Newton steps."""
+    x, scored = (np.column_stack([rows, np.ones(len(rows))]) for rows in (x, scored))
+    weight = (len(x) / (3 * np.bincount(labels)))[labels]
+    penalty, parameters = np.tile([*np.full(x.shape[1] - 1, 1 / c_value), 1e-9], 3), np.zeros(3 * x.shape[1])
+
+    def probabilities(rows: np.ndarray) -> np.ndarray:
+        scores = rows @ parameters.reshape(3, -1).T
+        return np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
+
+    for _ in range(60):
+        p = probabilities(x)
+        gradient = (((p - np.eye(3)[labels]) * weight[:, None]).T @ x).ravel() + penalty * parameters
+        blocks = [[x.T * (weight * p[:, a] * ((a == b) - p[:, b])) @ x for b in range(3)] for a in range(3)]
+        parameters -= np.linalg.solve(np.block(blocks) + np.diag(penalty), gradient) / 2
+    return probabilities(scored)

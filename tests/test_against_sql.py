@@ -17,11 +17,14 @@ from racketlab.plans import (
     result_store,
     splits,
     splits_sql,
+    undeclared,
+    undeclared_sql,
 )
 from racketlab.streaming import figures_sql, monitoring, swings
 from tests.support import assert_same_rows, run_sql
 
 STATED_IN_SQL = {
+    undeclared.csv_schema_inference: undeclared_sql.FILE_COLUMN_TYPES,
     preparation.swing_preprocess: preparation_sql.PROCESSED_SWINGS,
     preparation.clean_physical_swings: preparation_sql.CLEAN_PHYSICAL_SWINGS,
     preparation.duplicate_columns: preparation_sql.DUPLICATE_COLUMNS,
@@ -64,6 +67,7 @@ STATED_IN_SQL = {
     quality.uncertainty_summary: quality_sql.UNCERTAINTY_SUMMARY,
     quality.uncertainty_histograms: quality_sql.UNCERTAINTY_HISTOGRAMS,
     quality.player_error_analysis: quality_sql.PLAYER_ERRORS,
+    quality.model_head_to_head: quality_sql.HEAD_TO_HEAD,
     experiments.model_results_load: experiments_sql.RESULT_INVENTORY,
     experiments.timing_comparison: experiments_sql.TIMING_RANKS,
     experiments.trial_table_export: experiments_sql.TYPED_TRIALS,
@@ -78,6 +82,7 @@ STATED_IN_SQL = {
     experiments.combined_importance: experiments_sql.COMBINED_IMPORTANCES,
     experiments.diverse_feature_selection: experiments_sql.DIVERSE_FEATURES,
     result_store.model_results_upsert: experiments_sql.CURRENT_RESULTS,
+    result_store.model_track_records: experiments_sql.TRACK_RECORDS,
     comparison.model_comparison: experiments_sql.MODEL_SUMMARY,
     swings.stream_preprocess: preparation_sql.PROCESSED_SWINGS,
     swings.stream_feature_profile: figures_sql.DAILY_FEATURE_PROFILE,

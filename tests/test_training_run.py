@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import re
 from pathlib import Path
 
 import numpy as np
@@ -14,14 +15,22 @@ from racketlab.models.cohort import Cohort
 from racketlab.models.store import load_model
 from racketlab.operators.importances import default_feature_groups
 from racketlab.plans import training as jobs
-from racketlab.plans.comparison import CHART_TABLES, DETAIL_TABLES
+from racketlab.plans.comparison import CHART_TABLES, DETAIL_TABLES, read_log
 from racketlab.plans.diagnostics import boosting_attributions
 from racketlab.plans.full_run import resolve_models, train_all_models
 from racketlab.plans.scoring import classify
 from racketlab.plans.training import Training
 from racketlab.schema import MODELS
 from racketlab.sources.tables import read_table
-from tests.support import assert_same_rows, assert_sound_predictions, frame, macro_f1, model_swings, read_csv_folder
+from tests.support import (
+    assert_same_rows,
+    assert_sound_predictions,
+    frame,
+    macro_f1,
+    model_swings,
+    physical_plan,
+    read_csv_folder,
+)
 
 
 def train(data_dir: str, output: Path, *arguments: str) -> int:
@@ -198,3 +207,13 @@ def test_the_gaussian_process_skips_and_reports_features_that_no_longer_exist(sp
 
 def test_the_default_feature_groups_are_those_of_the_sample_table(spark, data):
     assert_same_rows(default_feature_groups(spark), read_table(spark, data, "feature_groups"))
+
+
+def test_all_results_lie_in_one_table_in_which_a_reader_opens_only_its_models(spark, trained):
+    assert {folder.name for folder in trained.glob("run_results.parquet/model=*")} == {f"model={m}" for m in MODELS}
+    saves = read_log(spark, str(trained), "run_results", ["forest"])
+    assert re.search(r"PartitionFilters: \[[^\]]*model#\d+ = forest", physical_plan(saves))
+    [save] = saves.collect()
+    assert json.loads(save.doc) == document(trained / "forest/result.json")
+    assert json.loads(save.doc)["n_failed_trials"] == 0
+    assert read_log(spark, str(trained), "grid_scores", ["forest"]).isEmpty()
