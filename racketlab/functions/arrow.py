@@ -1,6 +1,7 @@
 """Conversions between Arrow list columns and numpy, for the steps that Spark's functions cannot express."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ def from_numpy(values: np.ndarray) -> pa.Array:
 
 
 def from_vectors(vectors: Sequence[np.ndarray], is_null: pa.Array | None = None) -> pa.Array:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, vectors)]), np.concatenate(vectors), mask=is_null)
+    offsets = pa.array(accumulate(map(len, vectors), initial=0), pa.int32())
+    return pa.ListArray.from_arrays(offsets, np.concatenate(vectors), mask=is_null)
 
 
 def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
