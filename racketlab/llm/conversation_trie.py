@@ -1,84 +1,77 @@
 """The trie of conversation prefixes: which conversations start alike, and how many words sharing those starts saves.
 
-1. Each conversation becomes a path of one 128-bit digest per turn. Texts go no further.
-2. Paths are sorted across the cluster, with the id as a second key so that any number of copies spreads over tasks.
+1. Conversations become bounded segments, whose paths hold one 128-bit digest per turn (``trie_segments``).
+2. Paths are sorted across the cluster, with the id as a last key so that any number of copies spreads over tasks.
 3. Each bounded run of neighbours builds its own forest by union-find (``trie_runs``). A subtree that lies within one
    run is finished there, and contracted into the counts of its ancestors.
-4. Only the nodes that reach across a border, one chain per border, are merged by an aggregation.
+4. Only the nodes that reach across a border, or at which two segments meet, are merged by an aggregation.
+
+The later segments of long conversations go through steps 2 and 3 once beforehand. Their forests are contracted into
+two sums each, which one member then carries up to the segments before.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from racketlab.llm.batches import prepare_workers
 from racketlab.llm.edit_distance import common_prefix
-from racketlab.llm.staging import corpus_sized, staged, workspace
-from racketlab.llm.trie_runs import NO_NEIGHBOUR, NODE_SHARES, TURN_BYTES, Run, shared_turns
+from racketlab.llm.staging import Stage, corpus_sized, staged, workspace
+from racketlab.llm.trie_runs import NO_NEIGHBOUR, NODE_SHARES, TURN_BYTES, Run, Segment, shared_steps
+from racketlab.llm.trie_segments import SEGMENT_TURNS, segments
+from racketlab.operators.ordered import OrderedGroups
 from racketlab.runtime import materialise
 
-COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+SUBTREE_SUMS = ("n_leaves", "saved_tokens")
+COUNTS = ("n_convs", "n_children", *SUBTREE_SUMS)
 ROWS_PER_BATCH = 10_000
 
 
-def gather_turns(turns: DataFrame, keys: Sequence[str] = ("conv_id",)) -> DataFrame:
-    """One row per conversation, with its rows' ``turn``, ``role`` and ``text`` in order as ``turns``.
-
-    A null turn number comes first, and a null role or text is empty. Rows with the same number are ordered by role and
-    text, and each repeated row is a turn. All rows without an id are one conversation. Other columns are ignored.
-    """
-    turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    return turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-
 @dataclass(frozen=True)
 class PrefixTrie:
     """Every distinct start of a conversation, down from the root of depth 0 that all of them share.
 
-    ``nodes`` has ``node_id``, ``parent_id`` and ``depth``; the smallest member ``conv_id``, in which the node's turn can
-    be looked up, and ``parent_conv_id``; the members ``n_convs``; ``n_children``; and two sums over the subtree: its
-    childless ``n_leaves``, and the ``saved_tokens`` if each node's words are processed once for all its members.
+    ``nodes`` has ``node_id``, ``parent_id`` and ``depth``; the smallest member ``conv_id``, in which the node's turn
+    can be looked up, and ``parent_conv_id``; the members ``n_convs``; ``n_children``; and two sums over the subtree:
+    its childless ``n_leaves``, and the ``saved_tokens`` if each node's words are processed once for all its members.
     ``endings`` has the ``conv_ids`` that end at a ``node_id``, ascending and in as many bounded rows as it takes.
+
+    Texts and conversations may have any length, and a null role or text is empty. A null id counts as a member but is
+    never listed. Other columns are ignored, and no rows give no nodes, not even a root. ``segment_turns`` bounds the
+    turns that one row holds, and changes no count.
     """
 
     nodes: DataFrame
     endings: DataFrame
 
     @classmethod
-    def of(cls, conversations: DataFrame) -> Self:
-        """The trie of rows with a ``conv_id`` and ``turns``, an array of ``role`` and whole ``text`` of any length.
+    def of_turns(cls, turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> Self:
+        """The trie of rows with ``conv_id``, ``position``, ``role`` and ``text``, as ``in_turn_order`` gives them.
 
-        A null role or text is empty, and null or no turns end at the root. Each repeated row is a member. A null id
-        counts as a member but is never listed. Other columns are ignored, and no rows give no nodes, not even a root.
+        Positions may have gaps. Tied turns are ordered by their digest, and each repeated row is a turn. A row with a
+        null position is no turn; it only says that its conversation exists, even if that has no turn at all.
         """
-        spark = conversations.sparkSession
-        prepare_workers(spark)
-        with workspace(spark, "trie") as stage:
-            order = "path", "conv_id"
-            paths = stage(_paths(conversations)).repartitionByRange(*order).sortWithinPartitions(*order)
-            # Range borders come from a sample; the checkpoint makes both readers see the same slices.
-            paths = materialise(paths.withColumn("slice_no", F.spark_partition_id()))
-        shares = staged(_forests(paths), "trie-nodes")
-
-        sums = (F.sum(name).alias(name) for name in COUNTS)
-        merged = shares.where("is_open").groupBy("node_id", "parent_id", "depth")
-        merged = staged(merged.agg(F.min("conv_id").alias("conv_id"), *sums), "trie-borders")
-        parents = merged.select(F.col("node_id").alias("parent_id"), F.col("conv_id").alias("parent_conv_id"))
-        finished = shares.where("NOT is_open")
-        adopted = finished.where("has_open_parent").select(*merged.columns).union(merged)
-        columns = "node_id", "parent_id", "conv_id", "depth", "parent_conv_id", *COUNTS
-        nodes = [finished.where("NOT has_open_parent"), adopted.join(parents, "parent_id", "left")]
-        endings = shares.where(F.size("conv_ids") > 0).select("node_id", "conv_ids")
-        return cls(DataFrame.union(*(part.select(*columns) for part in nodes)), endings)
+        rows = turns.select(F.struct("conv_id").alias("member"), "conv_id", "position", "role", "text")
+        return cls._build(rows, segment_turns)
+
+    @classmethod
+    def of(cls, conversations: DataFrame, segment_turns: int = SEGMENT_TURNS) -> Self:
+        """The trie of rows with a ``conv_id`` and ``turns``, an array of ``role`` and ``text``.
+
+        Null or no turns end at the root, and each repeated row is a member.
+        """
+        members = conversations.select("conv_id", "turns", F.monotonically_increasing_id().alias("member"))
+        turns = members.select("member", "conv_id", F.posexplode_outer("turns").alias("position", "turn"))
+        return cls._build(turns.select("*", "turn.role", "turn.text"), segment_turns)
 
     def with_ending_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the digest of the ascending ids that end there, joined by commas.
@@ -91,22 +84,63 @@ class PrefixTrie:
         nodes = self.nodes.join(corpus_sized(digests), "node_id", "left")
         return nodes.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
+    @classmethod
+    def _build(cls, turns: DataFrame, segment_turns: int) -> Self:
+        prepare_workers(turns.sparkSession)
+        with workspace(turns.sparkSession, "trie") as stage:
+            shares = staged(_forests(_with_later_sums(segments(turns, stage, segment_turns), stage)), "trie-nodes")
+
+        # Where a later segment starts, all but its children have been counted by the segment before.
+        is_counted = F.isnotnull("parent_id") | (F.col("depth") == 0)
+        sums = (F.sum(F.when(is_counted | (name == "n_children"), F.col(name))).alias(name) for name in COUNTS)
+        owners = (F.min(name).alias(name) for name in ("parent_id", "conv_id", "parent_conv_id"))
+        merged = staged(shares.where("is_open").groupBy("node_id", "depth").agg(*owners, *sums), "trie-borders")
+        finished, parents = shares.where("NOT is_open"), merged.selectExpr("node_id AS parent_id", "conv_id AS owner")
+        adopted = finished.where("has_open_parent").select(*merged.columns).union(merged)
+        adopted = adopted.join(parents, "parent_id", "left")
+        adopted = adopted.withColumn("parent_conv_id", F.coalesce("owner", "parent_conv_id"))
+        columns = "node_id", "parent_id", "conv_id", "depth", "parent_conv_id", *COUNTS
+        nodes = [finished.where("NOT has_open_parent"), adopted]
+        endings = shares.where(F.size("conv_ids") > 0).select("node_id", "conv_ids")
+        return cls(DataFrame.union(*(part.select(*columns) for part in nodes)), endings)
 
-def _paths(conversations: DataFrame) -> DataFrame:
-    def digest(turn: Column) -> Column:
-        role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
-        return F.left(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256), F.lit(2 * TURN_BYTES))
 
-    turns = F.coalesce("turns", F.array())
-    return conversations.select(
-        F.col("conv_id").cast("bigint"),
-        F.unhex(F.array_join(F.transform(turns, digest), "")).alias("path"),
-        F.transform(turns, lambda turn: F.coalesce(F.regexp_count(turn.text, F.lit(r"\S+")), F.lit(0))).alias("n_words"),
-    )
+def _with_later_sums(parts: DataFrame, stage: Stage) -> DataFrame:
+    """Add ``SUBTREE_SUMS``, such that the members of any node add up to what lies under it in later segments."""
+    last = parts.where("NOT goes_on").withColumns(dict.fromkeys(SUBTREE_SUMS, F.lit(0).cast("bigint")))
+    if (later := parts.where("base > 0")).isEmpty():
+        return last
+    tops = _forests(later.withColumns(dict.fromkeys(SUBTREE_SUMS, F.lit(0)))).where("parent_id IS NULL")
+    contracted = tops.groupBy(F.col("node_id").alias("end_id")).agg(*(F.sum(name).alias(name) for name in SUBTREE_SUMS))
+    carriers = parts.where("goes_on").groupBy("end_id").agg(F.min("member").alias("member")).join(contracted, "end_id")
+    loaded = stage(parts.where("goes_on").join(carriers, ["end_id", "member"], "left").withColumn("up", -F.col("base")))
+    upwards = OrderedGroups.of(loaded, ["member"], ["up"], sized_like=loaded)
+    return last.union(upwards.running({name: F.zeroifnull(name) for name in SUBTREE_SUMS}).rows.select(*last.columns))
+
+
+def _forests(parts: DataFrame) -> DataFrame:
+    """The ``NODE_SHARES`` of all runs. A run is one Arrow batch of a slice of the sorted segments."""
+    order = "path", "goes_on", "conv_id"
+    paths = parts.select(*Segment._fields).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range borders come from a sample; the checkpoint makes both readers see the same slices.
+    paths = materialise(paths.withColumn("slice_no", F.spark_partition_id()))
+    borders, schema = _shared_at_borders(paths), to_arrow_schema(StructType.fromDDL(NODE_SHARES))
+
+    def of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        after = None
+        for batch, following in pairwise(chain(batches, [None])):
+            *fields, slice_numbers = batch.to_pydict().values()
+            run, (at_start, at_end) = list(map(Segment, *fields)), borders[slice_numbers[0]]
+            before = at_start if after is None else after
+            after = at_end if following is None else shared_steps(run[-1].path, following["path"][0].as_py())
+            for rows in batched(Run(run, before, after).node_shares(), ROWS_PER_BATCH):
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+
+    return paths.mapInArrow(of_slice, NODE_SHARES)
 
 
 def _shared_at_borders(paths: DataFrame) -> dict[int, tuple[int, int]]:
-    """For each slice that has rows, the turns that it shares with the slice before and with the one after."""
+    """For each slice that has rows, the steps that it shares with the slice before and with the one after."""
     ends = paths.groupBy("slice_no").agg(F.hex(F.min("path")).alias("first"), F.hex(F.max("path")).alias("last"))
     in_order = Window.orderBy("slice_no")
     ends = ends.withColumn("previous", F.lag("last").over(in_order))
@@ -116,23 +150,6 @@ def _shared_at_borders(paths: DataFrame) -> dict[int, tuple[int, int]]:
     return {slice_no: (before, after) for slice_no, before, after in borders.collect()}
 
 
-def _forests(paths: DataFrame) -> DataFrame:
-    """The ``NODE_SHARES`` of all runs. A run is one Arrow batch of a slice."""
-    borders, schema = _shared_at_borders(paths), to_arrow_schema(StructType.fromDDL(NODE_SHARES))
-
-    def of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        after = None
-        for batch, following in pairwise(chain(batches, [None])):
-            conv_ids, paths, n_words, slice_numbers = batch.to_pydict().values()
-            at_start, at_end = borders[slice_numbers[0]]
-            before = at_start if after is None else after
-            after = at_end if following is None else shared_turns(paths[-1], following["path"][0].as_py())
-            for rows in batched(Run(conv_ids, paths, n_words, before, after).node_shares(), ROWS_PER_BATCH):
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
-
-    return paths.mapInArrow(of_slice, NODE_SHARES)
-
-
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(lists: Iterator[tuple[bytes, bytes]]) -> str:
         running = hashlib.sha256(next(lists)[1])

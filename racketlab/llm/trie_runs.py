@@ -1,6 +1,6 @@
-"""The prefix trie of one run of sorted conversations, by union-find over the prefixes that neighbours share.
+"""The prefix trie of one run of sorted segments, by union-find over the prefixes that neighbours share.
 
-Each conversation starts as a component whose top is its own last node. The edges between neighbours are taken from the
+Each segment starts as a component whose top is its own last node. The edges between neighbours are taken from the
 longest shared prefix to the shortest. Each lifts the tops of two components to its depth and fuses them, which makes
 the node at which they branch.
 """
@@ -8,7 +8,7 @@ the node at which they branch.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import xxhash
 
@@ -22,19 +22,37 @@ NODE_SHARES = (
 )
 
 
+class Segment(NamedTuple):
+    """Some turns of a conversation (see ``trie_segments``), and the sums that it brings up from later segments."""
+
+    conv_id: int | None
+    base: int
+    path: bytes
+    n_words: Sequence[int]
+    end_id: bytes | None
+    goes_on: bool
+    n_leaves: int
+    saved_tokens: int
+
+
 @dataclass(slots=True, eq=False)
 class Node:
-    """A prefix of ``depth`` turns that the conversations from ``first`` to ``last`` of the run start with."""
+    """The first ``depth`` steps of the paths from ``first`` to ``last`` of the run. Step 1 names what precedes them."""
 
     depth: int
     first: int
     last: int
-    ending: list[int] = field(default_factory=list)
+    ending: list[Segment] = field(default_factory=list)
     children: list[Self] = field(default_factory=list)
     conv_id: int | None = None
     n_leaves: int = 0
     saved_tokens: int = 0
 
+    @property
+    def is_junction(self) -> bool:
+        """Whether a conversation goes on from here in another segment."""
+        return bool(self.ending) and self.ending[-1].goes_on
+
     def lifted(self, depth: int) -> Self:
         """The ancestor at that depth, at the top of a new chain of nodes with one child each."""
         node = self
@@ -45,39 +63,34 @@ class Node:
 
 @dataclass(frozen=True)
 class Run:
-    """Conversations in order of ``paths``, which hold a digest per turn, and then of id.
+    """Segments in order of path, of whether they go on, and of id.
 
-    ``before`` and ``after`` count the turns shared with the neighbours outside the run. A node that reaches across
-    either border is open: it gets only this run's share of its counts, such that the shares of all runs add up.
+    ``before`` and ``after`` count the steps shared with the neighbours outside the run. A node is open if it reaches
+    across either border, or if segments meet at it. It then gets only a share of its counts, and all shares add up.
     """
 
-    conv_ids: Sequence[int | None]
-    paths: Sequence[bytes]
-    n_words: Sequence[Sequence[int]]
+    segments: Sequence[Segment]
     before: int
     after: int
 
     def node_shares(self) -> Iterator[tuple]:
-        """A row of ``NODE_SHARES`` for each node."""
-        top_down = [(self._root(), None, xxhash.xxh128_digest(b""), None)]
+        """A row of ``NODE_SHARES`` for each node. The nodes at which segments start have no parent."""
+        top_down = [(top, None, self.segments[top.first].path[:TURN_BYTES], None) for top in self._tops()]
         for node, _, node_id, _ in top_down:
-            turn = slice(node.depth * TURN_BYTES, (node.depth + 1) * TURN_BYTES)
-            for child in node.children:
-                top_down.append((child, node, xxhash.xxh128_digest(node_id + self.paths[child.first][turn]), node_id))
+            top_down.extend((child, node, self._id(child, node_id), node_id) for child in node.children)
         for node, *_ in reversed(top_down):
             self._sum_up(node)
         for node, parent, node_id, parent_id in top_down:
+            place = self.segments[node.first].base + node.depth - 1, node.conv_id, parent and parent.conv_id
             n_children = sum(not self._began_before(child) for child in node.children)
             counts = node.last - node.first + 1, n_children, node.n_leaves, node.saved_tokens
+            ended = [each.conv_id for each in node.ending if not each.goes_on and each.conv_id is not None]
             borders = self._is_open(node), parent is not None and self._is_open(parent)
-            yield node_id, parent_id, node.depth, node.conv_id, parent and parent.conv_id, *counts, node.ending, *borders
+            yield node_id, parent_id, *place, *counts, ended, *borders
 
-    def _root(self) -> Node:
-        leaders = list(range(len(self.paths)))
-        tops = [
-            Node(len(path) // TURN_BYTES, place, place, [] if conv_id is None else [conv_id])
-            for place, (conv_id, path) in enumerate(zip(self.conv_ids, self.paths, strict=True))
-        ]
+    def _tops(self) -> list[Node]:
+        leaders = list(range(len(self.segments)))
+        tops = [Node(len(each.path) // TURN_BYTES, place, place, [each]) for place, each in enumerate(self.segments)]
 
         def find(place: int) -> int:
             while leaders[place] != place:
@@ -85,7 +98,7 @@ class Run:
                 place = leaders[place]
             return place
 
-        depths = [shared_turns(one, other) for one, other in pairwise(self.paths)]
+        depths = [shared_steps(one.path, other.path) for one, other in pairwise(self.segments)]
         for edge in sorted(range(len(depths)), key=lambda edge: -depths[edge]):
             left, right = find(edge), find(edge + 1)
             branching, other = tops[left].lifted(depths[edge]), tops[right].lifted(depths[edge])
@@ -93,30 +106,36 @@ class Run:
             branching.ending += other.ending
             branching.children += other.children
             leaders[right], tops[left] = left, branching
-        return tops[0].lifted(0)
+        return tops[0].lifted(0).children
+
+    def _id(self, node: Node, parent_id: bytes) -> bytes:
+        if node.ending and node.ending[0].end_id:
+            return node.ending[0].end_id
+        step = self.segments[node.first].path[(node.depth - 1) * TURN_BYTES : node.depth * TURN_BYTES]
+        return xxhash.xxh128_digest(parent_id + step)
 
     def _sum_up(self, node: Node) -> None:
         """Conversations that end at a node sort before those that go on, so its last run knows whether it is a leaf."""
-        ids = [*node.ending[:1], *(child.conv_id for child in node.children if child.conv_id is not None)]
+        below = [*node.ending, *node.children]
         n_repeats = node.last - node.first + self._began_before(node)
-        node.conv_id = min(ids, default=None)
-        node.saved_tokens = n_repeats * self.n_words[node.first][node.depth - 1] if node.depth else 0
-        node.n_leaves = int(not node.children and not self._goes_on(node))
-        for child in node.children:
-            node.saved_tokens += child.saved_tokens
-            node.n_leaves += child.n_leaves
+        n_words = self.segments[node.first].n_words[node.depth - 2] if node.depth > 1 else 0
+        is_leaf = not (node.children or node.is_junction or self._reaches_beyond(node))
+        node.conv_id = min((each.conv_id for each in below if each.conv_id is not None), default=None)
+        node.saved_tokens = n_repeats * n_words + sum(each.saved_tokens for each in below)
+        node.n_leaves = is_leaf + sum(each.n_leaves for each in below)
 
     def _began_before(self, node: Node) -> bool:
         return node.first == 0 and node.depth <= self.before
 
-    def _goes_on(self, node: Node) -> bool:
-        return node.last == len(self.paths) - 1 and node.depth <= self.after
+    def _reaches_beyond(self, node: Node) -> bool:
+        return node.last == len(self.segments) - 1 and node.depth <= self.after
 
     def _is_open(self, node: Node) -> bool:
-        return self._began_before(node) or self._goes_on(node)
+        continues_a_segment = node.depth == 1 and self.segments[node.first].base > 0
+        return self._began_before(node) or self._reaches_beyond(node) or node.is_junction or continues_a_segment
 
 
-def shared_turns(one: bytes, other: bytes) -> int:
+def shared_steps(one: bytes, other: bytes) -> int:
     size = min(len(one), len(other))
     differing_bits = (int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])).bit_length()
     return (8 * size - differing_bits) // (8 * TURN_BYTES)

@@ -3,10 +3,13 @@
 import hashlib
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
-from racketlab.llm.conversation_trie import COUNTS, PrefixTrie, gather_turns
+from racketlab.llm.conversation_trie import COUNTS, PrefixTrie
+from racketlab.llm.trie_segments import in_turn_order
 from racketlab.runtime import settings
 from tests.llm.support import documents, prose, with_clashing_columns
 
@@ -59,8 +62,8 @@ def test_a_trie_worked_out_by_hand(spark):
     assert ends == {conv_id: len(turns) for conv_id, turns in rows}
 
 
-@pytest.mark.parametrize(("n_slices", "run_size"), [(1, 10_000), (23, 7), (3, 1)])
-def test_forests_merge_into_the_same_trie_wherever_the_borders_fall(spark, n_slices, run_size):
+@pytest.mark.parametrize(("n_slices", "run_size", "segment_turns"), [(1, 10_000, 1), (23, 7, 256), (3, 1, 2)])
+def test_forests_merge_into_the_same_trie_wherever_the_borders_fall(spark, n_slices, run_size, segment_turns):
     rng = random.Random(n_slices)
     choices = [("user", "a"), ("user", "b c"), ("bot", "a"), ("", ""), ("us", "era")]
     talks = [rng.choices(choices, [8, 4, 2, 1, 1], k=rng.randint(0, 6)) for _ in range(500)] + [choices[:3]] * 250
@@ -71,7 +74,7 @@ def test_forests_merge_into_the_same_trie_wherever_the_borders_fall(spark, n_sli
         "spark.sql.execution.arrow.maxRecordsPerBatch": str(run_size),
     }
     with settings(spark, layout):
-        trie = PrefixTrie.of(documents(spark, rows, CONVERSATIONS))
+        trie = PrefixTrie.of(documents(spark, rows, CONVERSATIONS), segment_turns)
         assert nodes_of(trie) == by_listing_prefixes(rows)
         assert max(len(row.conv_ids) for row in trie.endings.collect()) <= run_size
 
@@ -88,8 +91,8 @@ def test_odd_turns_have_a_defined_order(spark):
         (None, [("a", "z"), ("b", "x y\x0bz"), ("c", "nameless")]),
         (4, [("", ""), ("user", f"{long}!")]),
     ]
-    gathered = gather_turns(with_clashing_columns(documents(spark, rows, TURNS)))
-    assert nodes_of(PrefixTrie.of(with_clashing_columns(gathered))) == by_listing_prefixes(expected)
+    ordered = in_turn_order(with_clashing_columns(documents(spark, rows, TURNS)))
+    assert nodes_of(PrefixTrie.of_turns(with_clashing_columns(ordered))) == by_listing_prefixes(expected)
 
 
 def test_turnless_and_repeated_conversations_end_at_a_root_that_is_a_leaf(spark):
@@ -104,5 +107,18 @@ def test_very_long_conversations(spark):
     assert tuple(nodes.where("depth = 0").select(*COUNTS).first()) == (2, 1, 2, 2 * 19_999)
 
 
+def test_conversations_that_hold_most_rows_are_never_gathered_into_one(spark):
+    lengths = {7: 30_000, 8: 25_600, 9: 2}
+    turns = spark.range(30_000).selectExpr("id AS turn", "'user' AS role", "concat('turn ', id) AS text")
+    turns = turns.withColumn("conv_id", F.explode(F.lit(list(lengths))))
+    turns = turns.where(F.col("turn") < F.get(F.lit(list(lengths.values())), F.col("conv_id") - 7))
+    nodes = PrefixTrie.of_turns(in_turn_order(turns)).nodes.orderBy("depth").toPandas()
+    members = [sum(depth <= length for length in lengths.values()) for depth in range(30_001)]
+    saved = list(accumulate(2 * (n - 1) for n in members[:0:-1]))[::-1]
+    assert list(nodes.n_convs) == members and list(nodes.saved_tokens) == [saved[0], *saved]
+    assert list(nodes.n_children) == [1] * 30_000 + [0] and set(nodes.n_leaves) == {1}
+    assert list(nodes.parent_id[1:]) == list(nodes.node_id[:-1])
+
+
 def test_no_conversations_give_no_nodes(spark):
-    assert not nodes_of(PrefixTrie.of(gather_turns(documents(spark, [], TURNS))))
+    assert not nodes_of(PrefixTrie.of_turns(in_turn_order(documents(spark, [], TURNS))))
