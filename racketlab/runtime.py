@@ -17,6 +17,9 @@ T = TypeVar("T")
 
 PACKAGE_ARCHIVE = "racketlab.zip"
 _shipping = threading.Lock()
+_configuring = threading.Lock()
+# Per session and setting, its own value and then the one that each open ``settings`` block asks for.
+_wishes: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -67,18 +70,31 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
+    """Change session settings for the duration of the block.
+
+    Blocks of different threads may overlap: the latest one that is still open decides, and the last one to end
+    restores what the session had.
+    """
+    block = object()
+    with _configuring:
         for name, value in values.items():
+            before = spark.conf.get(name, None)
             spark.conf.set(name, value)
+            _wishes.setdefault((spark, name), {None: before})[block] = value
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _configuring:
+            for name in values:
+                wishes = _wishes[spark, name]
+                del wishes[block]
+                *others, value = wishes.values()
+                if not others:
+                    del _wishes[spark, name]
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:

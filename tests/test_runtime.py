@@ -1,9 +1,10 @@
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
 
 from racketlab.plans import recordings
-from racketlab.runtime import shared_root
+from racketlab.runtime import settings, shared_root
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
@@ -27,3 +28,13 @@ def test_short_recordings_take_one_shuffle_and_one_transform(spark, small_data,
     recordings.recording_spectrum(spark, small_data).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == plan.count("ArrowEvalPython") == 1
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(settings(spark, {name: "true"}))
+        second.enter_context(settings(spark, {name: "true"}))
+        first.close()
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"
