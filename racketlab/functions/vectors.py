@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame
 
 def sized_vector(values: Column, size: int, name: str) -> Column:
     """An array of ``size`` numbers as the dense vector column ``name``."""
-    return array_to_vector(values.cast("array<double>")).alias(name, metadata={"ml_attr": {"num_attrs": size}})
+    return array_to_vector(values.cast("array<double>")).alias(name, metadata=size_metadata(size))
+
+
+def size_metadata(size: int) -> dict:
+    return {"ml_attr": {"num_attrs": size}}
 
 
 def vector_size(rows: DataFrame, name: str) -> int:

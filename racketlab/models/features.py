@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racketlab.functions.numeric import finite_sql
-from racketlab.functions.vectors import sized_vector
+from racketlab.functions.vectors import size_metadata, sized_vector
 from racketlab.ml.indicators import INDEX_SCHEMA, with_indicators
 from racketlab.operators.preprocessing import fit_scalings
 from racketlab.schema import AXES, BINARY_COLUMNS, BUCKET_COLUMNS, SENSOR_COLUMNS
@@ -93,4 +93,6 @@ def with_feature_vector(rows: DataFrame, features: Sequence[Feature]) -> DataFra
     rows = with_indicators(rows, small_table(rows.sparkSession, index, INDEX_SCHEMA), sizes, "indicators")
     rows = rows.select("*", sized_vector(feature_array(numeric), len(numeric), "numbers"))
     parts = ["numbers", "indicators"]
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop(*parts)
+    rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop(*parts)
+    # The assembler describes every entry, and that description would travel with each task of each iteration.
+    return rows.withMetadata("features", size_metadata(len(features)))

@@ -29,7 +29,7 @@ from racketlab.models.features import Feature, feature_array, in_vector_order, s
 from racketlab.models.shards import Shards
 from racketlab.operators.profiling import class_counts
 from racketlab.operators.splitting import N_FOLDS
-from racketlab.runtime import cached, concurrently
+from racketlab.runtime import concurrently, materialise
 from racketlab.schema import CLASS_NAMES, CLASSES, LABEL
 
 C_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -57,9 +57,9 @@ class LogisticModel:
     ) -> Self:
         """Minimise the class-balanced log loss plus the squared coefficients over twice ``c_value``."""
         estimator = BalancedLogisticRegression(labelCol=LABEL, inversePenalty=c_value, tol=tolerance)
-        with cached(with_feature_vector(rows, features).select(LABEL, "features")) as examples:
-            sizes = list(examples.agg(*class_counts()).first())
-            return cls(in_vector_order(features), estimator.fit_counted(examples, sizes), sizes)
+        examples = materialise(with_feature_vector(rows, features).select(LABEL, "features"))
+        sizes = list(examples.agg(*class_counts()).first())
+        return cls(in_vector_order(features), estimator.fit_counted(examples, sizes), sizes)
 
     @classmethod
     def restore(cls, spark: SparkSession, path: str, features: Sequence[Feature], class_sizes: list[int]) -> Self:
@@ -176,8 +176,11 @@ def predict_out_of_fold(folded: DataFrame, features: Sequence[Feature]) -> DataF
 
 def _search_sparse_grid(folded: DataFrame, features: Sequence[Feature]) -> GridResult:
     counts, evaluator = np.zeros((N_FOLDS, len(CLASSES)), np.int64), MacroF1Evaluator(labelCol=LABEL)
+    examples = materialise(with_feature_vector(folded, features).select(LABEL, "fold_no", "features"))
+    for fold_no, label, count in examples.groupBy("fold_no", LABEL).count().collect():
+        counts[fold_no, label] = count
 
-    def validate(examples: DataFrame, c_value: float, fold: int) -> tuple[float, float]:
+    def validate(c_value: float, fold: int) -> tuple[float, float]:
         sizes, is_held_out = (counts.sum(axis=0) - counts[fold]).tolist(), F.col("fold_no") == fold
         if not (any(sizes) and counts[fold].any()):
             return 0.0, 0.0
@@ -186,11 +189,8 @@ def _search_sparse_grid(folded: DataFrame, features: Sequence[Feature]) -> GridR
         seconds = time.perf_counter() - started
         return evaluator.evaluate(model.transform(examples.where(is_held_out))), seconds
 
-    with cached(with_feature_vector(folded, features).select(LABEL, "fold_no", "features")) as vectors:
-        for fold_no, label, count in vectors.groupBy("fold_no", LABEL).count().collect():
-            counts[fold_no, label] = count
-        fits = [partial(validate, vectors, c_value, fold) for c_value in C_GRID for fold in range(N_FOLDS)]
-        outcomes = np.reshape(concurrently(folded.sparkSession, fits), (len(C_GRID), N_FOLDS, 2))
+    fits = [partial(validate, c_value, fold) for c_value in C_GRID for fold in range(N_FOLDS)]
+    outcomes = np.reshape(concurrently(folded.sparkSession, fits), (len(C_GRID), N_FOLDS, 2))
     return GridResult(outcomes[..., 0], counts.sum(axis=1).tolist(), outcomes[..., 1])
 
 

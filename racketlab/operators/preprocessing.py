@@ -181,8 +181,13 @@ class Preprocessor:
             return processed.drop("indicators")
         # Parsing the flags as one record keeps the plan small; an expression per indicator would not.
         schema = StructType([StructField(name, IntegerType()) for name in self._indicator_names])
-        flags = F.transform(F.lit(self._indicator_names), lambda name: F.array_contains("indicators", name).cast("int"))
-        record = F.from_csv(F.array_join(flags, ","), schema.toDDL(), {"maxColumns": str(len(schema) + 1)})
+        codes = F.split(F.lit(",".join(name.encode().hex().upper() for name in schema.names)), ",")
+        flags = F.aggregate(
+            "indicators",
+            F.lit(",".join("0" * len(schema))),
+            lambda text, name: F.overlay(text, F.lit("1"), 2 * F.array_position(codes, F.hex(name)).cast("int") - 1),
+        )
+        record = F.from_csv(flags, schema.toDDL(), {"maxColumns": str(len(schema) + 1)})
         return processed.select("*", F.inline(F.array(record))).drop("indicators")
 
     @cached_property

@@ -2,7 +2,7 @@
 
 import csv
 import re
-from itertools import count
+from itertools import accumulate, chain, count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,24 +49,29 @@ def read_full_swings(spark: SparkSession, path: str) -> DataFrame:
 def read_processed(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """The CSV table that the preparation job wrote, and the names of its features.
 
-    Each bucket's indicators are folded back into one column that holds the category which is set, by joining its place
-    among them to an index. The table then stays narrow however many categories there are, and those that differ only
-    in case, which Spark's column names do not, stay apart.
+    Its lines end in the indicators, a comma and a digit each. Those of a bucket are folded back into one column, by
+    joining the place of the 1 to an index of the categories. The table then stays narrow however many there are, and
+    categories that differ only in case, which Spark's column names do not, stay apart.
     """
     names, header_lines = _header(spark, path)
-    places = {name: place for place, name in enumerate(names)}
-    rows = spark.read.text(path).where(~F.col("value").isin(header_lines))
-    table = rows.select(F.split("value", ",").alias("fields"))  # Below the header there are only numbers.
-    for bucket in BUCKET_COLUMNS:
-        own = [name for name in names if name.startswith(f"{bucket}_")]
-        categories = enumerate((name.removeprefix(f"{bucket}_") for name in own), start=1)
+    declared = list(takewhile(SWING_TYPES.__contains__, names))
+    indicators = names[len(declared) :]
+    own = {bucket: [name for name in indicators if name.startswith(f"{bucket}_")] for bucket in BUCKET_COLUMNS}
+    if not declared or list(chain(*own.values())) != indicators:
+        raise ValueError(f"{path} does not have the columns of a processed table, in their order")
+
+    lines = spark.read.text(path).where(~F.col("value").isin(header_lines))
+    table = lines.withColumn("fields", F.split("value", ",", len(declared) + 1)).selectExpr(
+        *(f"nullif(fields[{place}], '') AS {name}" for place, name in enumerate(declared)),
+        f"right(value, {2 * len(indicators)}) AS flags",
+    )
+    for bucket, start in zip(own, accumulate(map(len, own.values()), initial=0), strict=False):
+        categories = enumerate((name.removeprefix(f"{bucket}_") for name in own[bucket]), start=1)
         index = small_table(spark, categories, f"position bigint, {bucket} string")
-        flags = F.slice("fields", places[own[0]] + 1 if own else 1, len(own))
-        table = table.withColumn("position", F.array_position(flags, "1"))
-        table = table.join(F.broadcast(index) if len(own) <= MAX_BROADCAST_ROWS else index, "position", "left")
-    declared = [name for name in names if name in SWING_TYPES]
-    texts = table.selectExpr(*(f"nullif(fields[{places[name]}], '') AS {name}" for name in declared), *BUCKET_COLUMNS)
-    typed = texts.selectExpr(*(_cast_sql(name, SWING_TYPES[name]) for name in declared), *BUCKET_COLUMNS)
+        position = F.expr(f"instr(substr(flags, {2 * start + 1}, {2 * len(own[bucket])}), '1') DIV 2")
+        index = F.broadcast(index) if len(own[bucket]) <= MAX_BROADCAST_ROWS else index
+        table = table.withColumn("position", position).join(index, "position", "left")
+    typed = table.selectExpr(*(_cast_sql(name, SWING_TYPES[name]) for name in declared), *BUCKET_COLUMNS)
     return typed, [name for name in names if name not in ID_COLUMNS]
 
 

@@ -1,5 +1,7 @@
 """Logistic models with one-hot indicators, which are fitted on sparse vectors."""
 
+from itertools import batched
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -65,7 +67,8 @@ def test_a_model_is_trained_from_a_processed_table_with_ten_thousand_indicators(
         {"swing_id": n, "player_id": n % 50, "testmode": n % 3, "ax_mean": n % 3, "age": f"{n:05d}"}
         for n in range(10_001)
     )
-    write_part(tmp_path / "swings.parquet", arrow_table("swings", swings))
+    for part in batched(swings, 2_501):
+        write_part(tmp_path / "swings.parquet", arrow_table("swings", part))
     rows = train_from_processed(spark, str(tmp_path), str(tmp_path)).toPandas()
     assert len(rows) == 10_001 and set(rows.n_features) == {27 + 10_000}
     assert_sound_predictions(rows)
