@@ -8,7 +8,9 @@ only the new splits go to the driver. Their number is bounded by ``num_leaves``,
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from itertools import batched, chain, groupby
+from operator import attrgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from racketlab.functions.arrow import from_vectors, gathered, to_numpy, to_vectors
+from racketlab.functions.arrow import gathered, to_numpy
 from racketlab.functions.numeric import SEED, scrambled
 from racketlab.functions.probabilities import log_softmax
 from racketlab.models.growth import Rows, grow_branch, histogram_of, may_split, pruned, split_once
@@ -25,17 +27,44 @@ from racketlab.models.residuals import N_CLASSES, Block, Residuals
 from racketlab.models.shards import FAN_IN
 from racketlab.models.training_table import TrainingTable
 from racketlab.models.trees import BRANCH_SCHEMA, Binning, Trees
-from racketlab.runtime import materialise, parallelism
+from racketlab.runtime import materialise, parallelism, spread
 
 ROOTS = np.arange(N_CLASSES)
 BLOCK_BYTES = 128 << 20
 ROUNDS_PER_CHECKPOINT = 25
+PARTS_PER_BATCH = 64
 
-PART_SCHEMA = pa.schema(
+PART_TYPES = pa.schema(
     dict.fromkeys(["fit", "node", "key"], pa.int64())
     | dict.fromkeys(["histogram", "figures", "bins", "statistics"], pa.binary())
 )
-GROWN_SCHEMA = f"fit bigint, node bigint, figures array<double>, {BRANCH_SCHEMA}"
+PART_SCHEMA = from_arrow_schema(PART_TYPES)
+GROWN_SCHEMA = f"fit bigint, node bigint, figures binary, {BRANCH_SCHEMA}"
+
+
+class Part(NamedTuple):
+    """What some rows contribute to an open node, as raw arrays: sums for a large node, else the rows themselves."""
+
+    fit: int
+    node: int
+    key: int
+    histogram: bytes = b""
+    figures: bytes = b""
+    bins: bytes = b""
+    statistics: bytes = b""
+
+    def plus(self, other: Self) -> Self:
+        pairs = (self.histogram, other.histogram), (self.figures, other.figures)
+        sums = ((np.frombuffer(own) + np.frombuffer(added)).tobytes() for own, added in pairs)
+        return Part(self.fit, self.node, self.key, *sums, self.bins + other.bins, self.statistics + other.statistics)
+
+    def branch(self, criterion: Residuals) -> Trees:
+        """What grows from the node, once this part holds all of it."""
+        if self.histogram:
+            return split_once(criterion, np.frombuffer(self.histogram).reshape(3, 1, -1, criterion.n_bins), self.key)
+        statistics = np.frombuffer(self.statistics, np.int32).reshape(-1, 2)
+        rows = Rows(np.frombuffer(self.bins, np.uint8).reshape(len(statistics), -1), statistics)
+        return grow_branch(criterion, rows, histogram_of(criterion, rows), self.key)
 
 
 class Step(NamedTuple):
@@ -61,19 +90,20 @@ class Round:
     def is_large(self, nodes: np.ndarray, max_task_rows: int) -> np.ndarray:
         return (nodes < N_CLASSES) | (self.criterion.size(self.trees.totals[nodes].T) > max_task_rows)
 
-    def parts(self, block: Block, scores: np.ndarray, max_task_rows: int) -> Iterator[dict]:
+    def parts(self, fit: int, block: Block, scores: np.ndarray, max_task_rows: int) -> Iterator[Part]:
         """What a block contributes to the open nodes. The figures travel with the first root."""
         log_proba = log_softmax(scores, axis=0)
         for label, sample in enumerate(self.criterion.sample(block, log_proba)):
+            nodes = self.open_nodes[self.trees.tree[self.open_nodes] == label]
             [reached] = self.trees.leaves_of(sample.bins, ROOTS[[label]])
-            for node in self.open_nodes[self.trees.tree[self.open_nodes] == label]:
-                rows, part = sample.take(np.flatnonzero(reached == node)), {"node": node, "key": self.trees.key[node]}
-                if node == 0:
-                    part["figures"] = self.criterion.figures(block, log_proba).tobytes()
-                if self.is_large(node, max_task_rows):
-                    yield part | {"histogram": histogram_of(self.criterion, rows).tobytes()}
+            for node, is_large in zip(nodes.tolist(), self.is_large(nodes, max_task_rows), strict=True):
+                rows = sample if node == label else sample.take(np.flatnonzero(reached == node))
+                owner = fit, node, int(self.trees.key[node])
+                if is_large:
+                    figures = self.criterion.figures(block, log_proba).tobytes() if node == 0 else b""
+                    yield Part(*owner, histogram_of(self.criterion, rows).tobytes(), figures)
                 elif len(rows.bins):
-                    yield part | {"bins": rows.bins.tobytes(), "statistics": rows.statistics.tobytes()}
+                    yield Part(*owner, bins=rows.bins.tobytes(), statistics=rows.statistics.tobytes())
 
     def grown(self, branches: pa.Table, max_task_rows: int) -> Self:
         """The round once each open node has its branch. Only the children of large nodes can be open next."""
@@ -82,7 +112,7 @@ class Round:
         forks = nodes[self.is_large(nodes, max_task_rows) & (trees.left[nodes] != nodes)]
         children = (trees.left[forks, None] + [0, 1]).ravel()
         open_nodes = children[may_split(self.criterion, trees, children)] if len(children) else children
-        figures = np.concatenate(to_vectors(branches["figures"].combine_chunks())) if 0 in nodes else self.figures
+        figures = np.frombuffer(branches["figures"][0].as_py()) if nodes[0] == 0 else self.figures
         return Round(self.criterion, trees, open_nodes, figures)
 
     def step(self) -> Step:
@@ -103,7 +133,7 @@ class ScoreLayout:
         """The rows as a block, and the function that gives a fit's current scores by class and row."""
         ids, label, fold_no = (to_numpy(rows[name]) for name in ("swing_id", "label", "fold_no"))
         block = Block(scrambled(ids, SEED), label, fold_no, self.binning.unpacked(rows["bins"]))
-        stored = np.frombuffer(_concatenated(rows["scores"])).reshape(len(rows), -1, N_CLASSES)
+        stored = np.frombuffer(b"".join(rows["scores"].to_pylist())).reshape(len(rows), -1, N_CLASSES)
 
         def scores_of(fit: int) -> np.ndarray:
             scores = stored[:, self.places[fit]].T.copy()
@@ -138,14 +168,13 @@ class ScoredTable:
     def grow_level(self, rounds: Mapping[int, Round]) -> dict[int, Round]:
         """The rounds, by fit, after one scan has grown all of their open nodes."""
         max_task_rows, criteria = self.table.max_task_rows, {fit: each.criterion for fit, each in rounds.items()}
-        scan = partial(_parts, self.layout, rounds, max_task_rows)
-        parts = self.frame.mapInArrow(lambda batches: scan(batches), from_arrow_schema(PART_SCHEMA))
+        parts = self.frame.mapInArrow(partial(_parts, self.layout, rounds, max_task_rows), PART_SCHEMA)
         n_nodes = sum(len(each.open_nodes) for each in rounds.values())
         branches = (
             _merged_in_steps(parts, self.table.n_partitions)
             .repartition(min(n_nodes, parallelism(parts.sparkSession)), "fit", "node")
-            .groupBy("fit", "node")
-            .applyInArrow(lambda own: _branch(criteria, own), GROWN_SCHEMA)
+            .sortWithinPartitions("fit", "node")
+            .mapInArrow(partial(_branches, criteria), GROWN_SCHEMA)
             .toArrow()
             .sort_by([("fit", "ascending"), ("node", "ascending")])
         )
@@ -158,7 +187,7 @@ class ScoredTable:
         layout = replace(self.layout, steps={fit: (*self.layout.steps[fit], step) for fit, step in steps.items()})
         if sum(map(len, layout.steps.values())) < ROUNDS_PER_CHECKPOINT:
             return replace(self, layout=layout)
-        frame = materialise(self.frame.mapInArrow(lambda rows: layout.rewrite(rows), self.frame.schema.toNullable()))
+        frame = materialise(self.frame.mapInArrow(layout.rewrite, self.frame.schema.toNullable()))
         places = {fit: place for place, fit in enumerate(steps)}
         return replace(self, frame=frame, layout=replace(layout, places=places, steps=dict.fromkeys(steps, ())))
 
@@ -168,42 +197,33 @@ def _parts(
 ) -> Iterator[pa.RecordBatch]:
     for rows in gathered(batches, BLOCK_BYTES):
         block, scores_of = layout.read(rows)
-        for fit, growing in rounds.items():
-            if parts := [part | {"fit": fit} for part in growing.parts(block, scores_of(fit), max_task_rows)]:
-                yield pa.RecordBatch.from_pylist(parts, PART_SCHEMA)
+        by_fit = (growing.parts(fit, block, scores_of(fit), max_task_rows) for fit, growing in rounds.items())
+        yield from _as_batches(chain.from_iterable(by_fit))
 
 
 def _merged_in_steps(parts: DataFrame, n_sources: int) -> DataFrame:
-    """Merge a node's parts from a few partitions at a time, until no task would receive those of many."""
-    schema, parts = parts.schema.toNullable().add("source", "long"), parts.withColumn("source", F.spark_partition_id())
+    """Merge each node's parts under ever fewer salts, until no task would receive those of many sources."""
     while n_sources > FAN_IN:
-        grouped = parts.withColumn("source", F.expr(f"source DIV {FAN_IN}")).groupBy("fit", "node", "source")
-        parts = grouped.applyInArrow(lambda own: pa.Table.from_pylist([_merged(own)]), schema)
         n_sources = math.ceil(n_sources / FAN_IN)
+        salted = spread(parts.withColumn("salt", F.spark_partition_id() % n_sources), "fit", "node", "salt")
+        in_order = salted.drop("salt").sortWithinPartitions("fit", "node")
+        parts = in_order.mapInArrow(lambda batches: _as_batches(_merged(batches)), PART_SCHEMA)
     return parts
 
 
-def _merged(parts: pa.Table) -> dict:
-    merged = {name: parts[name][0].as_py() for name in ("fit", "node", "key", "source")}
-    for name in ("histogram", "figures"):
-        given = [np.frombuffer(part) for part in parts[name].to_pylist() if part]
-        merged[name] = sum(given).tobytes() if given else b""
-    return merged | {name: _concatenated(parts[name]) for name in ("bins", "statistics")}
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
+    """One part per node, from batches that are sorted by fit and node."""
+    parts = chain.from_iterable(map(Part, *batch.to_pydict().values()) for batch in batches)
+    return (reduce(Part.plus, own) for _, own in groupby(parts, attrgetter("fit", "node")))
 
 
-def _branch(criteria: Mapping[int, Residuals], parts: pa.Table) -> pa.Table:
-    node = _merged(parts)
-    criterion = criteria[node["fit"]]
-    if node["histogram"]:
-        histogram = np.frombuffer(node["histogram"]).reshape(3, 1, -1, criterion.n_bins)
-        branch = split_once(criterion, histogram, node["key"])
-    else:
-        statistics = np.frombuffer(node["statistics"], np.int32).reshape(-1, 2)
-        rows = Rows(np.frombuffer(node["bins"], np.uint8).reshape(len(statistics), -1), statistics)
-        branch = grow_branch(criterion, rows, histogram_of(criterion, rows), node["key"])
-    columns = {name: parts[name][:1] for name in ("fit", "node")} | Trees.as_branches([branch])
-    return pa.table(columns | {"figures": from_vectors([np.frombuffer(node["figures"])])})
+def _as_batches(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
+    for some in batched(parts, PARTS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=PART_TYPES)
 
 
-def _concatenated(column: pa.ChunkedArray) -> bytes:
-    return b"".join(filter(None, column.to_pylist()))
+def _branches(criteria: Mapping[int, Residuals], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    grown = ((part.fit, part.node, part.figures, part.branch(criteria[part.fit])) for part in _merged(batches))
+    for some in batched(grown, PARTS_PER_BATCH):
+        fits, nodes, figures, branches = zip(*some, strict=True)
+        yield pa.record_batch({"fit": fits, "node": nodes, "figures": figures} | Trees.as_branches(branches))

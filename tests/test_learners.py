@@ -434,8 +434,8 @@ def test_trials_that_share_scans_are_logged_as_they_end_and_fail_one_by_one(binn
         for place, each in enumerate(settings):
             yield place, [1 / each["size"]]
 
-    trials = run_shared_search(binned, plan, cross_validate, str(tmp_path), at_once=4)
+    trials = run_shared_search(binned, plan, cross_validate, str(tmp_path), per_scan=4, at_once=1)
     assert calls == [[4, 2, 0, 5], [0], [5], [8]]
     assert [trial.score for trial in trials] == [0.25, 0.5, None, 0.2, 0.125]
-    assert run_shared_search(binned, plan, cross_validate, str(tmp_path))[:2] == trials[:2]
+    assert run_shared_search(binned, plan, cross_validate, str(tmp_path), per_scan=4)[:2] == trials[:2]
     assert calls[4:] == [[0]]
