@@ -57,6 +57,7 @@ STREAMS = {
 # Used where neither spark-submit nor the cluster's defaults say otherwise.
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",  # Recording each expression's origin slows planning.
     "spark.sql.codegen.hugeMethodLimit": "8000",  # The JVM never compiles longer methods, as wide tables give.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -36,6 +36,8 @@ C_GRID = (0.01, 0.1, 1.0, 10.0, 100.0)
 
 # Rare categories and outliers hardly move the objective, so their probabilities settle only at this tolerance.
 FINE_TOLERANCE = 1e-10
+# Decisions settle long before probabilities do, and a search looks only at decisions.
+SEARCH_TOLERANCE = 1e-4
 
 
 def mllib_label() -> Column:
@@ -184,7 +186,8 @@ def _search_sparse_grid(folded: DataFrame, features: Sequence[Feature]) -> GridR
         sizes, is_held_out = (counts.sum(axis=0) - counts[fold]).tolist(), F.col("fold_no") == fold
         if not (any(sizes) and counts[fold].any()):
             return 0.0, 0.0
-        estimator, started = BalancedLogisticRegression(labelCol=LABEL, inversePenalty=c_value), time.perf_counter()
+        estimator = BalancedLogisticRegression(labelCol=LABEL, inversePenalty=c_value, tol=SEARCH_TOLERANCE)
+        started = time.perf_counter()
         model = estimator.fit_counted(examples.where(~is_held_out), sizes)
         seconds = time.perf_counter() - started
         return evaluator.evaluate(model.transform(examples.where(is_held_out))), seconds

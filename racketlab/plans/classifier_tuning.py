@@ -20,7 +20,7 @@ from racketlab.ml.evaluator import MacroF1Evaluator
 from racketlab.ml.tuning import CrossValidation, Grid, PreparedClassifier
 from racketlab.models.cohort import Cohort, with_folds
 from racketlab.models.features import COLLINEAR_FOR_LINEAR
-from racketlab.models.logistic import C_GRID, mllib_label
+from racketlab.models.logistic import C_GRID, SEARCH_TOLERANCE, mllib_label
 from racketlab.runtime import concurrently, scratch_dir
 from racketlab.schema import BINARY_COLUMNS, BUCKET_COLUMNS, LABEL, SENSOR_COLUMNS
 from racketlab.sources import files
@@ -60,7 +60,8 @@ class Winner:
 
 def stock_contenders() -> list[Contender]:
     """The class-balanced logistic regression at five penalties, and a single Gini tree at three depths."""
-    logistic, tree = BalancedLogisticRegression(), DecisionTreeClassifier(impurity="gini", seed=SEED)
+    logistic = BalancedLogisticRegression(tol=SEARCH_TOLERANCE)
+    tree = DecisionTreeClassifier(impurity="gini", seed=SEED)
     return [
         Contender("logistic", logistic, ParamGridBuilder().addGrid(logistic.inversePenalty, C_GRID).build()),
         Contender("tree", tree, ParamGridBuilder().addGrid(tree.maxDepth, TREE_DEPTHS).build()),
