@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,3 +58,9 @@ def edited(text: str, n_edits: int, rng: random.Random, alphabet: str = "abé
         new, skipped = rng.choice([(rng.choice(alphabet), 0), (rng.choice(alphabet), 1), ("", 1)])
         text = text[:place] + new + text[place + skipped :]
     return text
+
+
+def ngrams(text: str) -> list[str]:
+    """The 3-grams and 5-grams by which a text's language is judged."""
+    folded = "    " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+    return [folded[stop - order : stop] for order in (3, 5) for stop in range(5, len(folded) + 1)]

@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +8,7 @@ import pytest
 from racketlab.llm import language
 from racketlab.llm.language import LanguageFilters, bloom_filter, ngram_hashes
 from racketlab.llm.reports import predicted_languages
-from tests.llm.support import ENGLISH_LIKE, GERMAN_LIKE, documents, prose, with_clashing_columns
+from tests.llm.support import ENGLISH_LIKE, GERMAN_LIKE, documents, ngrams, prose, with_clashing_columns
 
 LABELLED = "doc_id bigint, text string, lang string"
 
@@ -53,10 +52,6 @@ def test_unknown_scripts_are_rejected_and_kept_rows_are_untouched(spark, filters
 
 
 def test_the_filters_score_like_exact_sets_of_ngrams(spark, filters):
-    def ngrams(text: str) -> list[str]:
-        folded = "    " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
-        return [folded[stop - order : stop] for order in (3, 5) for stop in range(5, len(folded) + 1)]
-
     known = {"en": set(ngrams(prose(1, 5000, ENGLISH_LIKE))), "de": set(ngrams(prose(2, 5000, GERMAN_LIKE)))}
     texts = [prose(seed, 80, ENGLISH_LIKE[: seed + 1] + GERMAN_LIKE[seed:] + ["xo"]) for seed in range(13)]
     for row in filters.identify(documents(spark, enumerate(texts))).collect():
