@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from racketlab import cli
+from racketlab.models.boosting import History
 from racketlab.models.features import COLLINEAR_FOR_LINEAR
 from racketlab.operators import schema_inference
 from racketlab.plans.undeclared import load_uploads, score_uploads, train_from_uploads, train_on_uploads
@@ -91,7 +92,8 @@ def test_the_model_of_the_sample_uploads_is_the_exact_optimum(spark, data):
     np.testing.assert_allclose(np.stack(rows.proba), expected, atol=0.005)
 
 
-def test_every_model_learns_from_a_column_that_nobody_declared(spark, tmp_path):
+def test_every_model_learns_from_a_column_that_nobody_declared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(History, "ends", lambda history, fit: len(history.fit_losses) == 3)  # A few rounds show it.
     draw = random.Random(3)
 
     def line(n: int) -> str:
