@@ -8,6 +8,7 @@ One earlier partner condemns a line, so pairs are never listed. Each line has it
 a line that is still without a partner tries more of them, in the end all. Every line stays in the index throughout.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ MAX_EDITS = 2
 MIN_CHARS = 20
 BUCKET_SIZE = 256
 SECOND_TRIES = 16
+PARITY_BITS = 64
 
 
 def remove_repeated_lines(
@@ -53,7 +55,8 @@ def verified_pairs(lines: DataFrame, stage: Stage, max_edits: int, bucket_size:
     Every line within ``max_edits`` of an earlier one has a close row. ``lines`` are distinct, and have a unique
     ``line_id``, the ``line``, its ``n_chars`` and a ``place`` that orders them.
     """
-    matched = stage(_with_a_shared_segment(lines, stage, max_edits).withColumn("parity", _bigram_parity("line")))
+    parities = {"parity": _bigram_parity("line"), "layout": _position_parity("line")}
+    matched = stage(_with_a_shared_segment(lines, stage, max_edits).withColumns(parities))
     entries = _entries(matched, stage, max_edits, bucket_size)
 
     def verify(candidates: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def _entries(lines: DataFrame, stage: Stage, max_edits: int, bucket_size: int) -
     A crowded bucket, such as the variants of one template, is not kept. The shared segment is taken out of its lines
     and what remains is partitioned again, until buckets are small or fewer characters than segments remain.
     """
-    indexed, probing = _roles(lines.select("line_id", "line", "n_chars", "parity", "place"), max_edits)
+    indexed, probing = _roles(lines.select("line_id", "line", "n_chars", "parity", "layout", "place"), max_edits)
     found = []
     while True:
         indexed, probing = _cut(indexed, max_edits, shifted=False), _cut(probing, max_edits, shifted=True)
@@ -161,14 +164,16 @@ def _cut(lines: DataFrame, max_edits: int, shifted: bool) -> DataFrame:
 def _earlier_candidates(seekers: DataFrame, entries: DataFrame, max_edits: int) -> DataFrame:
     """``line_id``, ``partner_id`` and the ``gap`` between their parities, for pairs that an index hit makes plausible.
 
-    Two equally long lines probe each other, so only the later one's probes count.
+    Two equally long lines probe each other, so only the later one's probes count. Pairs that differ at only a few
+    positions get the smallest gaps, since bigrams alone take shuffled digits for a match.
     """
     partners = entries.where("surplus IS DISTINCT FROM 0").select(F.struct("*").alias("partner"))
     partner = F.col("partner")
     is_hit = (F.col("bucket") == partner.bucket) & (F.isnull("surplus") != F.isnull(partner.surplus))
     gap = F.bit_count(F.col("parity").bitwiseXOR(partner.parity))
     hits = seekers.join(corpus_sized(partners), is_hit & (gap <= 4 * max_edits) & (partner.place < F.col("place")))
-    return hits.select("line_id", partner.line_id.alias("partner_id"), gap.alias("gap"))
+    moved = F.least(F.bit_count(F.col("layout").bitwiseXOR(partner.layout)), F.lit(2 * max_edits + 1))
+    return hits.select("line_id", partner.line_id.alias("partner_id"), (moved * PARITY_BITS + gap).alias("gap"))
 
 
 def _likeliest(candidates: DataFrame) -> DataFrame:
@@ -189,11 +194,19 @@ def _all(candidates: DataFrame) -> DataFrame:
 
 def _bigram_parity(line: str) -> Column:
     """One bit flipped per pair of neighbouring characters. An edit removes and adds at most two pairs each."""
+    return _parity(line, lambda characters, place: F.hash(F.get(characters, place - 1), F.get(characters, place)))
 
+
+def _position_parity(line: str) -> Column:
+    """One bit flipped per character at its position. A replacement changes at most two bits."""
+    return _parity(line, lambda characters, place: F.hash(place, F.get(characters, place)))
+
+
+def _parity(line: str, hash_at: Callable[[Column, Column], Column]) -> Column:
     def parity(characters: Column) -> Column:
-        def flip(bits: Column, position: Column) -> Column:
-            bit = F.hash(F.get(characters, position - 1), F.get(characters, position))
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(bit, 64)))
+        def flip(bits: Column, place: Column) -> Column:
+            bit = F.pmod(hash_at(characters, place), PARITY_BITS)
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
 
         return F.aggregate(F.sequence(F.lit(0), F.size(characters)), F.lit(0).cast("bigint"), flip)
 
