@@ -1 +1,5 @@
 """Preparation, profiling, classification and evaluation of racket-swing sensor data on Spark."""
+
+from racketlab.workers import settle_in
+
+settle_in()

@@ -1,10 +1,14 @@
+import gc
 from contextlib import ExitStack
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
+from racketlab.functions.arrow import map_matrix
 from racketlab.plans import recordings
 from racketlab.runtime import settings, shared_root
+from racketlab.workers import settle_in
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
@@ -38,3 +42,15 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
         first.close()
         assert spark.conf.get(name) == "true"
     assert spark.conf.get(name) == "false"
+
+
+def test_workers_do_not_search_their_libraries_for_garbage(spark):
+    census = map_matrix(lambda ids: np.full((len(ids), 1), gc.get_freeze_count()), "id")
+    for [[n_spared]] in spark.range(2).select(census).collect():
+        assert n_spared > 50_000
+
+
+def test_the_garbage_collector_of_the_calling_program_is_left_alone():
+    n_spared = gc.get_freeze_count()
+    settle_in()
+    assert gc.get_freeze_count() == n_spared
