@@ -36,6 +36,7 @@ MIN_WORDS = 51
 MAX_LOST_SHARE = 0.5
 BUCKET_SIZE = 512
 DIVISION = 8
+FIRST_REACH = 64
 ROWS_PER_BATCH = 10_000
 
 
@@ -106,9 +107,10 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_size: int
         sections = places.join(search.repeats(places), "stretch_id").select("repeat_id", "length", "document", starts)
         sections = stage(sections.distinct())
         chains = stage(sections.drop("length").join(stage(_joined_up(sections, stage)), "repeat_id"))
+        texts = stage(_contents(docs, _bytes()).join(stage(chains.select("document").distinct()), "document", "semi"))
         # Chains that grow into the same repeat agree on where it first occurs and on its length.
         identity = F.md5(F.to_json(F.struct("home", "origin", "length"))).alias("repeat_id")
-        groups = _extended(chains, docs, stage).select(identity, "length", "n_occurrences", "document", "start")
+        groups = _extended(chains, texts, stage).select(identity, "length", "n_occurrences", "document", "start")
         columns = "repeat_id", "length", "n_occurrences", "document.doc_id", "start"
         return staged(groups.distinct().select(*columns), "repeat-groups")
 
@@ -220,17 +222,22 @@ def _joined_up(sections: DataFrame, stage: Stage) -> DataFrame:
     return chains.groupBy(*same_places, "chain").agg(first_section, *extent).drop("layout", "chain")
 
 
-def _extended(groups: DataFrame, docs: DataFrame, stage: Stage, reach: int = 1024) -> DataFrame:
-    """Grow each group both ways. All its occurrences agree as far as their least and greatest contexts do."""
+def _extended(groups: DataFrame, texts: DataFrame, stage: Stage, reach: int = FIRST_REACH) -> DataFrame:
+    """Grow each group both ways. All its occurrences agree as far as their least and greatest contexts do.
+
+    A group that agrees over the whole ``reach`` goes on with a longer one.
+    """
     start = F.col("start")
     behind = F.least(start, F.lit(reach))
     contexts = {
-        "left": F.reverse(F.hex(F.substr("bytes", start - behind + 1, behind))),
-        "right": F.hex(F.substr("bytes", start + F.col("length") + 1, F.lit(reach))),
+        "left": F.unhex(F.reverse(F.hex(F.substr("bytes", start - behind + 1, behind)))),
+        "right": F.substr("bytes", start + F.col("length") + 1, F.lit(reach)),
     }
-    digits = {side: common_prefix(F.min(context), F.max(context)) for side, context in contexts.items()}
+    # The aggregation sorts its input, so the contexts are cut out first; else each occurrence would carry its text.
+    surroundings = groups.join(texts, "document").withColumns(contexts).select("repeat_id", *contexts)
+    digits = {side: common_prefix(F.hex(F.min(side)), F.hex(F.max(side))) for side in contexts}
     agreed = ((n_digits / 2).cast("int").alias(side) for side, n_digits in digits.items())
-    growth = stage(groups.join(_contents(docs, _bytes()), "document").groupBy("repeat_id").agg(*agreed))
+    growth = stage(surroundings.groupBy("repeat_id").agg(*agreed))
     left, right = F.col("left"), F.col("right")
     grown = groups.join(growth, "repeat_id").withColumns(
         {"start": start - left, "origin": F.col("origin") - left, "length": F.col("length") + left + right}
@@ -239,7 +246,7 @@ def _extended(groups: DataFrame, docs: DataFrame, stage: Stage, reach: int = 102
     finished = grown.where(~goes_on).drop(*contexts)
     if growth.where(goes_on).isEmpty():
         return finished
-    return finished.unionByName(_extended(stage(grown.where(goes_on).drop(*contexts)), docs, stage, reach * DIVISION))
+    return finished.unionByName(_extended(stage(grown.where(goes_on).drop(*contexts)), texts, stage, reach * DIVISION))
 
 
 def _merged(rows: DataFrame, key: str, start: Column, stop: Column) -> DataFrame:
