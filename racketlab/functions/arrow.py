@@ -39,16 +39,21 @@ def from_vectors(vectors: Sequence[np.ndarray], is_null: pa.Array | None = None)
     return pa.ListArray.from_arrays(offsets, np.concatenate(vectors), mask=is_null)
 
 
-def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
-    """Consecutive batches as tables, each of which is complete once it holds ``n_bytes``."""
+def portions[T](items: Iterable[T], n_bytes: int) -> Iterator[list[T]]:
+    """Lists of consecutive items, each of which is complete once their ``nbytes`` add up to ``n_bytes``."""
     held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        if (size := size + batch.nbytes) >= n_bytes:
-            yield pa.Table.from_batches(held)
+    for item in items:
+        held.append(item)
+        if (size := size + item.nbytes) >= n_bytes:
+            yield held
             held, size = [], 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
+
+
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each of which is complete once it holds ``n_bytes``."""
+    return map(pa.Table.from_batches, portions(batches, n_bytes))
 
 
 def map_matrix(function: Callable[..., np.ndarray], *columns: Column | str, kind: str = "double") -> Column:

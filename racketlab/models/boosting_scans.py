@@ -19,20 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from racketlab.functions.arrow import gathered, to_numpy
+from racketlab.functions.arrow import gathered, portions, to_numpy
 from racketlab.functions.numeric import SEED, scrambled
 from racketlab.functions.probabilities import log_softmax
-from racketlab.models.growth import Rows, grow_branch, histogram_of, may_split, pruned, split_once
+from racketlab.models.growth import Rows, grow_branches, histogram_of, may_split, pruned, split_once
 from racketlab.models.residuals import N_CLASSES, Block, Residuals
 from racketlab.models.shards import FAN_IN
 from racketlab.models.training_table import TrainingTable
 from racketlab.models.trees import BRANCH_SCHEMA, Binning, Trees
+from racketlab.operators.splitting import N_FOLDS
 from racketlab.runtime import materialise, parallelism, spread
 
 ROOTS = np.arange(N_CLASSES)
 BLOCK_BYTES = 128 << 20
 ROUNDS_PER_CHECKPOINT = 25
 PARTS_PER_BATCH = 64
+BYTES_GROWN_AT_ONCE = 512 << 10
 
 PART_TYPES = pa.schema(
     dict.fromkeys(["fit", "node", "key"], pa.int64())
@@ -58,13 +60,9 @@ class Part(NamedTuple):
         sums = ((np.frombuffer(own) + np.frombuffer(added)).tobytes() for own, added in pairs)
         return Part(self.fit, self.node, self.key, *sums, self.bins + other.bins, self.statistics + other.statistics)
 
-    def branch(self, criterion: Residuals) -> Trees:
-        """What grows from the node, once this part holds all of it."""
-        if self.histogram:
-            return split_once(criterion, np.frombuffer(self.histogram).reshape(3, 1, -1, criterion.n_bins), self.key)
-        statistics = np.frombuffer(self.statistics, np.int32).reshape(-1, 2)
-        rows = Rows(np.frombuffer(self.bins, np.uint8).reshape(len(statistics), -1), statistics)
-        return grow_branch(criterion, rows, histogram_of(criterion, rows), self.key)
+    @property
+    def nbytes(self) -> int:
+        return len(self.histogram) + len(self.bins) + len(self.statistics)
 
 
 class Step(NamedTuple):
@@ -170,9 +168,11 @@ class ScoredTable:
         max_task_rows, criteria = self.table.max_task_rows, {fit: each.criterion for fit, each in rounds.items()}
         parts = self.frame.mapInArrow(partial(_parts, self.layout, rounds, max_task_rows), PART_SCHEMA)
         n_nodes = sum(len(each.open_nodes) for each in rounds.values())
+        # The folds of a trial have the same settings, so a task can grow their nodes together.
+        trial = F.expr(f"fit DIV {N_FOLDS}")
         branches = (
             _merged_in_steps(parts, self.table.n_partitions)
-            .repartition(min(n_nodes, parallelism(parts.sparkSession)), "fit", "node")
+            .repartition(min(n_nodes, parallelism(parts.sparkSession)), trial, "node")
             .sortWithinPartitions("fit", "node")
             .mapInArrow(partial(_branches, criteria), GROWN_SCHEMA)
             .toArrow()
@@ -223,7 +223,25 @@ def _as_batches(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
 
 
 def _branches(criteria: Mapping[int, Residuals], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    grown = ((part.fit, part.node, part.figures, part.branch(criteria[part.fit])) for part in _merged(batches))
+    runs = groupby(_merged(batches), lambda part: (criteria[part.fit].settings, bool(part.histogram)))
+    alike = chain.from_iterable(portions(run, BYTES_GROWN_AT_ONCE) for _, run in runs)
+    grown = (
+        (part.fit, part.node, part.figures, branch)
+        for parts in alike
+        for part, branch in zip(parts, _grown(criteria[parts[0].fit], parts).separated(), strict=True)
+    )
     for some in batched(grown, PARTS_PER_BATCH):
         fits, nodes, figures, branches = zip(*some, strict=True)
         yield pa.record_batch({"fit": fits, "node": nodes, "figures": figures} | Trees.as_branches(branches))
+
+
+def _grown(criterion: Residuals, parts: Sequence[Part]) -> Trees:
+    """A branch for each of the parts, which hold whole nodes that are either all large or all small."""
+    _, _, keys, histograms, _, bins, statistics = zip(*parts, strict=True)
+    if histograms[0]:
+        sums = np.stack([np.frombuffer(each).reshape(3, -1, criterion.n_bins) for each in histograms], axis=1)
+        return split_once(criterion, sums, keys)
+    statistics = [np.frombuffer(each, np.int32).reshape(-1, 2) for each in statistics]
+    slots = np.repeat(np.arange(len(parts)), list(map(len, statistics)))
+    rows = Rows(np.frombuffer(b"".join(bins), np.uint8).reshape(len(slots), -1), np.concatenate(statistics))
+    return grow_branches(criterion, rows, slots, keys)
