@@ -17,6 +17,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")  # No result may depend on the session's zone.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
