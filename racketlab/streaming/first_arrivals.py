@@ -2,6 +2,7 @@
 
 ``dropDuplicates`` would keep a key per sample for ever. Samples are numbered within their recording, so a bit each is
 enough: the state is one bitmap per segment of a recording, which for an ordinary swing is a single key of a few bytes.
+The stateful step pays for every column of every key, so a segment's samples pass through it packed into one value.
 """
 
 from collections.abc import Iterator
@@ -13,10 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from racketlab.functions.arrow import to_numpy
 from racketlab.operators.signals import SEGMENT_SAMPLES, SWING_KEY
 from racketlab.runtime import ship_package
 from racketlab.schema import AXES
 
+# A packed sample is a 64-bit integer for each of these, and then one whose bits say which of them are null.
+FIELDS = ("recording_id", "segment_start", "place", "player_id", *AXES, "micros")
+SEGMENT, PLACE = FIELDS[:2], FIELDS.index("place")
+# Spark limits the batches of a stateful step by rows, not by bytes.
+MAX_PACKED_SAMPLES = 64
+
 
 def first_arrivals(samples: DataFrame) -> DataFrame:
     """The player, recording, readings and ``sampled_at`` of each sample that the stream has not seen before.
@@ -24,37 +32,51 @@ def first_arrivals(samples: DataFrame) -> DataFrame:
     Only ``sampled_at`` may be null. The segments of a recording that never ends are spread over all tasks.
     """
     ship_package(samples.sparkSession)
-    # pandas would turn a column with nulls into floats, and a time into an ambiguous local one.
-    micros = F.unix_micros("sampled_at")
     place = F.pmod("sample_no", F.lit(SEGMENT_SAMPLES))
-    plain = samples.select(
-        *SWING_KEY,
-        *AXES,
-        F.zeroifnull(micros).alias("micros"),
-        micros.isNotNull().alias("has_time"),
-        (F.col("sample_no") - place).alias("segment_start"),
-        place.alias("place"),
-    )
-    schema = plain.schema.toNullable()
+    derived = {"segment_start": F.col("sample_no") - place, "place": place, "micros": F.unix_micros("sampled_at")}
+    plain = samples.withColumns(derived).select(*(F.col(name).cast("bigint") for name in FIELDS))
+    as_given = (F.col(name).cast(samples.schema[name].dataType) for name in (*SWING_KEY, *AXES))
     return (
-        plain.mapInArrow(_without_nearby_copies, schema)
-        .groupBy("recording_id", "segment_start")
-        .applyInPandasWithState(_unseen, schema, "bitmap binary", "append", GroupStateTimeout.NoTimeout)
-        .select(*SWING_KEY, *AXES, F.when(F.col("has_time"), F.timestamp_micros("micros")).alias("sampled_at"))
+        plain.mapInArrow(_packed, "recording_id bigint, segment_start bigint, samples binary")
+        .groupBy(*SEGMENT)
+        .applyInPandasWithState(_unseen, "samples binary", "bitmap binary", "append", GroupStateTimeout.NoTimeout)
+        .mapInArrow(_unpacked, ", ".join(f"{name} bigint" for name in FIELDS))
+        .select(*as_given, F.timestamp_micros("micros").alias("sampled_at"))
     )
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stateful step does not aggregate before its shuffle, so a stuck sender would flood a single task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of one segment's samples each. A batch's copies go first, since a stuck sender would flood a single task."""
+    for batch in filter(len, batches):
+        nulls = sum(to_numpy(column.is_null()).astype(np.int64) << bit for bit, column in enumerate(batch.columns))
+        values = np.column_stack([*(to_numpy(column.fill_null(0)) for column in batch.columns), nulls])
+        keys = np.column_stack([nulls % (1 << len(SEGMENT)), values[:, : PLACE + 1]])
+        order = np.lexsort(keys.T[::-1])
+        changes = np.insert(keys[order[1:]] != keys[order[:-1]], 0, True, axis=0)
+        is_new = changes.any(axis=1)
+        kept, starts = order[is_new], np.flatnonzero(changes[is_new, :-1].any(axis=1))
+        starts = np.union1d(starts, np.arange(0, len(kept), MAX_PACKED_SAMPLES))
+        segments = [rows.tobytes() for rows in np.split(values[kept], starts[1:])]
+        yield batch.select(SEGMENT).take(kept[starts]).append_column("samples", pa.array(segments))
 
 
 def _unseen(_segment: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     bitmap = bytes(state.get[0]) if state.exists else b""
     seen = np.unpackbits(np.frombuffer(bitmap.ljust(SEGMENT_SAMPLES // 8, b"\0"), np.uint8))
     for rows in arrivals:
-        places, firsts = np.unique(rows["place"].to_numpy(), return_index=True)
-        yield rows.take(firsts[seen[places] == 0])
+        values = _values(rows["samples"].tolist())
+        places, firsts = np.unique(values[:, PLACE], return_index=True)
+        yield pd.DataFrame(np.array([[values[firsts[seen[places] == 0]].tobytes()]], object), columns=rows.columns[-1:])
         seen[places] = 1
     state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        *columns, nulls = _values(batch["samples"].to_pylist()).T.copy()
+        arrays = [pa.array(column, mask=(nulls >> bit) % 2 == 1) for bit, column in enumerate(columns)]
+        yield pa.record_batch(arrays, list(FIELDS))
+
+
+def _values(segments: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(segments), np.int64).reshape(-1, len(FIELDS) + 1)
