@@ -106,13 +106,19 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_size: int
         starts = F.explode(F.sequence(first, first + (F.col("copies") - 1) * F.col("period"), "period")).alias("start")
         sections = places.join(search.repeats(places), "stretch_id").select("repeat_id", "length", "document", starts)
         sections = stage(sections.distinct())
-        chains = stage(sections.drop("length").join(stage(_joined_up(sections, stage)), "repeat_id"))
-        texts = stage(_contents(docs, _bytes()).join(stage(chains.select("document").distinct()), "document", "semi"))
-        # Chains that grow into the same repeat agree on where it first occurs and on its length.
-        identity = F.md5(F.to_json(F.struct("home", "origin", "length"))).alias("repeat_id")
-        groups = _extended(chains, texts, stage).select(identity, "length", "n_occurrences", "document", "start")
-        columns = "repeat_id", "length", "n_occurrences", "document.doc_id", "start"
-        return staged(groups.distinct().select(*columns), "repeat-groups")
+        chains = stage(_joined_up(sections, stage))
+        occurrences = stage(sections.drop("length").join(chains.select("repeat_id", "length"), "repeat_id"))
+        holders = stage(occurrences.select("document").distinct())
+        texts = stage(_contents(docs, _bytes()).join(holders, "document", "semi"))
+        grown = _grown(chains.join(_extensions(occurrences, texts, stage), "repeat_id"), "origin")
+        # Chains that grow into the same repeat agree on where it first occurs and on its length. Each of them has all
+        # of its occurrences, so one is enough.
+        extent = "home", "origin", "length"
+        groups = stage(grown.dropDuplicates([*extent, "n_occurrences"]))
+        listed = occurrences.drop("length").join(groups, "repeat_id")
+        identity, start = F.md5(F.to_json(F.struct(*extent))), F.col("start") - F.col("left")
+        columns = identity.alias("repeat_id"), "length", "n_occurrences", "document.doc_id", start.alias("start")
+        return staged(listed.select(*columns), "repeat-groups")
 
 
 @dataclass(frozen=True)
@@ -222,10 +228,11 @@ def _joined_up(sections: DataFrame, stage: Stage) -> DataFrame:
     return chains.groupBy(*same_places, "chain").agg(first_section, *extent).drop("layout", "chain")
 
 
-def _extended(groups: DataFrame, texts: DataFrame, stage: Stage, reach: int = FIRST_REACH) -> DataFrame:
-    """Grow each group both ways. All its occurrences agree as far as their least and greatest contexts do.
+def _extensions(groups: DataFrame, texts: DataFrame, stage: Stage, reach: int = FIRST_REACH) -> DataFrame:
+    """For each ``repeat_id``, how many bytes to the ``left`` and ``right`` all of its occurrences agree on.
 
-    A group that agrees over the whole ``reach`` goes on with a longer one.
+    They agree as far as their least and greatest contexts do. A group that agrees over the whole ``reach`` goes on with
+    a longer one.
     """
     start = F.col("start")
     behind = F.least(start, F.lit(reach))
@@ -238,15 +245,17 @@ def _extended(groups: DataFrame, texts: DataFrame, stage: Stage, reach: int = FI
     digits = {side: common_prefix(F.hex(F.min(side)), F.hex(F.max(side))) for side in contexts}
     agreed = ((n_digits / 2).cast("int").alias(side) for side, n_digits in digits.items())
     growth = stage(surroundings.groupBy("repeat_id").agg(*agreed))
-    left, right = F.col("left"), F.col("right")
-    grown = groups.join(growth, "repeat_id").withColumns(
-        {"start": start - left, "origin": F.col("origin") - left, "length": F.col("length") + left + right}
-    )
-    goes_on = F.greatest(left, right) == reach
-    finished = grown.where(~goes_on).drop(*contexts)
+    goes_on = F.greatest(*contexts) == reach
     if growth.where(goes_on).isEmpty():
-        return finished
-    return finished.unionByName(_extended(stage(grown.where(goes_on).drop(*contexts)), texts, stage, reach * DIVISION))
+        return growth
+    unfinished = _grown(groups.join(stage(growth.where(goes_on)), "repeat_id"), "start")
+    further = _extensions(stage(unfinished.drop(*contexts)), texts, stage, reach * DIVISION)
+    return growth.union(further).groupBy("repeat_id").agg(*(F.sum(side).cast("int").alias(side) for side in contexts))
+
+
+def _grown(rows: DataFrame, position: str) -> DataFrame:
+    left, right = F.col("left"), F.col("right")
+    return rows.withColumns({position: F.col(position) - left, "length": F.col("length") + left + right})
 
 
 def _merged(rows: DataFrame, key: str, start: Column, stop: Column) -> DataFrame:
