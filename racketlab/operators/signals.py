@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Self
 
 import numpy as np
@@ -44,7 +44,7 @@ FEATURE_SOURCES = {
     "std": "std_value",
     "rms": "rms",
     "max": "max_value",
-    "fft": "series",
+    "fft": "mean_magnitude",
     "psdx": "mean_square",  # By Parseval's theorem, the mean of |X|^2 / n is the mean square of the series.
     "kurt": "excess_kurtosis",
     "skewn": "skew",
@@ -113,15 +113,12 @@ class Recordings:
         long_ones = None if beyond.isEmpty() else materialise(beyond.select(*keys).distinct())
         return cls(sound_samples(samples), keys, segment_samples, long_ones)
 
-    def statistics(self, channels: Sequence[str], with_series: Sequence[str] = ()) -> DataFrame:
-        """Moments and extremes in SI units, and the entropy of 20 equal-width bins, per recording and channel.
+    def statistics(self, channels: Sequence[str]) -> DataFrame:
+        """Moments and extremes in SI units, and the entropy of 20 equal-width bins, per recording and channel."""
+        return self._statistics([self._series(part, channels, in_order=False) for part in self._parts], channels)
 
-        The channels named in ``with_series`` also keep their ``series`` in counts, unless the recording is long.
-        """
+    def _statistics(self, parts: list[DataFrame], channels: Sequence[str]) -> DataFrame:
         extremes = {"low": (F.min, F.array_min("values")), "high": (F.max, F.array_max("values"))}
-        parts = [self._series(part, channels, in_order=bool(with_series)) for part in self._parts]
-        is_kept = F.col("channel_no").isin([channels.index(name) for name in with_series])
-        parts = [part.withColumn("is_kept", is_kept & F.lit(part is parts[0])) for part in parts]
         series = self._with_overall(parts, extremes)
         value, factor = F.col("value"), pick([unit_factor(name) for name in channels], "channel_no")
         place = F.floor(F.try_divide(ENTROPY_BINS * (value - F.col("low")), F.col("high") - F.col("low")))
@@ -129,8 +126,7 @@ class Recordings:
         bin_sizes = ", ".join(f"count_if(bin_no = {number})" for number in range(ENTROPY_BINS))
         entropy = F.expr("aggregate(bin_sizes, 0D, (total, n) -> total + n / n_samples * ln(n_samples / n))")
         return (
-            series.select("*", F.posexplode("values").alias("position", "value"))
-            .withColumn("series", F.expr("IF(is_kept AND position = 0, values, NULL)"))
+            series.select("*", F.explode("values").alias("value"))
             .withColumn("bin_no", F.least(place, F.lit(ENTROPY_BINS - 1)))
             .groupBy(*self.keys, "channel_no")
             .agg(
@@ -146,7 +142,6 @@ class Recordings:
                 F.when(varies, F.skewness(value)).alias("skew"),
                 F.when(varies, F.kurtosis(value)).alias("excess_kurtosis"),
                 F.expr(f"array_remove(array({bin_sizes}), 0)").alias("bin_sizes"),
-                *([F.get(F.collect_list("series"), 0).alias("series")] if with_series else []),
             )
             .withColumns({"n_bins_used": F.size("bin_sizes"), "entropy_nats": entropy})
             .drop("bin_sizes")
@@ -154,18 +149,10 @@ class Recordings:
 
     def summaries(self, names: Sequence[str]) -> DataFrame:
         """One row per recording with ``n_samples`` and the named sensor columns, such as ``ax_rms``."""
-        channels, suffixes = zip(*(name.split("_") for name in names), strict=True)
-        sources = [FEATURE_SOURCES[suffix] for suffix in suffixes]
-        by_channel = F.map_from_entries(F.collect_list(F.struct("channel", F.struct(*sorted(set(sources))))))
-        columns = [f"of['{c}'].{source} AS {name}" for c, source, name in zip(channels, sources, names, strict=True)]
-        spectral = [channel for channel, source in zip(channels, sources, strict=True) if source == "series"]
-        summaries = (
-            self.statistics(sorted(set(channels)), spectral)
-            .groupBy(*self.keys, "n_samples")
-            .agg(by_channel.alias("of"))
-            .selectExpr(*self.keys, "n_samples", *columns)
-        )
-        return self._with_spectral_levels(summaries, spectral) if spectral else summaries
+        wanted = {name: (name.split("_")[0], FEATURE_SOURCES[name.split("_")[1]]) for name in names}
+        short, *long = self._parts
+        parts = [self._short_summaries(short, wanted), *(self._long_summaries(samples, wanted) for samples in long)]
+        return reduce(DataFrame.unionByName, parts)
 
     def spectrum(self) -> DataFrame:
         """Magnitude and power of each sensor's vector length at every frequency up to half the sampling rate."""
@@ -205,18 +192,18 @@ class Recordings:
             return [self.samples]
         return [lookup(self.samples, self.long_ones, self.keys, how) for how in ("left_anti", "left_semi")]
 
-    def _series(self, samples: DataFrame, channels: Sequence[str], in_order: bool = True) -> DataFrame:
-        """A row per segment and channel with its ``values`` in counts."""
+    def _segments(self, samples: DataFrame, channels: Sequence[str], in_order: bool = True) -> DataFrame:
+        """A row per segment with its distinct ``samples``, each of which has the channels in counts."""
         segment = [] if self.long_ones is None else [F.expr(f"sample_no DIV {self.segment_samples} AS segment_no")]
         readings = [F.sqrt(squared_length(name)).alias(name) if name in SENSORS else name for name in channels]
         gathered = F.collect_set(F.struct("sample_no", *readings))
-        per_channel = F.array(*(F.col(f"samples.{name}").cast("array<double>") for name in channels))
-        return (
-            samples.groupBy(*self.keys, *segment)
-            .agg((F.sort_array(gathered) if in_order else gathered).alias("samples"))
-            .select("*", F.posexplode(per_channel).alias("channel_no", "values"))
-            .drop("samples")
-        )
+        gathered = F.sort_array(gathered) if in_order else gathered
+        return samples.groupBy(*self.keys, *segment).agg(gathered.alias("samples"))
+
+    def _series(self, samples: DataFrame, channels: Sequence[str], in_order: bool = True) -> DataFrame:
+        """A row per segment and channel with its ``values`` in counts."""
+        per_channel = F.posexplode(F.array(*map(_values, channels))).alias("channel_no", "values")
+        return self._segments(samples, channels, in_order).select("*", per_channel).drop("samples")
 
     def _with_overall(self, parts: list[DataFrame], figures: Mapping[str, tuple[Callable, Column]]) -> DataFrame:
         """The rows of all parts with figures of their whole series, given as ``(aggregate, the row's own figure)``."""
@@ -227,21 +214,44 @@ class Recordings:
         overall = long[0].groupBy(*series_key).agg(*(merge(name).alias(name) for name, (merge, _) in figures.items()))
         return short.unionByName(lookup(long[0].drop(*figures), overall, series_key))
 
-    def _with_spectral_levels(self, summaries: DataFrame, sensors: Sequence[str]) -> DataFrame:
-        """Replace the series in each ``<sensor>_fft`` by the mean magnitude of its transform, in SI units.
-
-        This comes last because Spark forgets how rows are partitioned once they have passed through Python.
-        """
-        levels = {sensor: map_equally_long(_mean_magnitudes, f"{sensor}_fft")[0] for sensor in sensors}
-        if self.long_ones is not None:
+    def _short_summaries(self, samples: DataFrame, wanted: Mapping[str, tuple[str, str]]) -> DataFrame:
+        """The ``wanted`` pairs of a channel and a figure, worked out within the one row that holds each recording."""
+        channels = sorted({channel for channel, _ in wanted.values()})
+        figures = {channel: [figure for own, figure in wanted.values() if own == channel] for channel in channels}
+        arrays = [
+            map_equally_long(partial(_figures, names, unit_factor(channel)), _values(channel)).alias(channel)
+            for channel, names in figures.items()
+        ]
+        columns = [
+            F.nanvl(F.col(channel)[figures[channel].index(figure)], F.lit(None)).alias(name)
+            for name, (channel, figure) in wanted.items()
+        ]
+        n_samples = F.size("samples").cast("bigint").alias("n_samples")
+        summarised = self._segments(samples, channels).select(*self.keys, n_samples, *arrays)
+        return summarised.select(*self.keys, "n_samples", *columns)
+
+    def _long_summaries(self, samples: DataFrame, wanted: Mapping[str, tuple[str, str]]) -> DataFrame:
+        """Like ``_short_summaries``, but merged from the recordings' segments."""
+        channels = sorted({channel for channel, _ in wanted.values()})
+        spectral = {name: channel for name, (channel, figure) in wanted.items() if figure == FEATURE_SOURCES["fft"]}
+        picked = [
+            F.max(F.when(F.col("channel") == channel, F.col(figure))).alias(name)
+            for name, (channel, figure) in wanted.items()
+            if name not in spectral
+        ]
+        series = self._series(samples, channels, in_order=bool(spectral))
+        statistics = self._statistics([series.limit(0), series], channels)
+        summaries = statistics.groupBy(*self.keys).agg(F.max("n_samples").alias("n_samples"), *picked)
+        if spectral:
             # The upper half of a transform mirrors the lower, except for the constant and the middle term.
             term = F.expr("IF(frequency_no > 0 AND 2L * frequency_no < n_samples, 2, 1) / n_samples * magnitude")
-            sums = (F.sum(F.when(F.col("channel_no") == SENSORS.index(name), term)).alias(name) for name in sensors)
-            long = _terms(self._long_spectra(self._parts[1])).groupBy(*self.keys).agg(*sums)
-            summaries = lookup(summaries, long, self.keys, "left")
-            levels = {sensor: F.coalesce(level, sensor) for sensor, level in levels.items()}
-        in_units = {f"{sensor}_fft": level * unit_factor(sensor) for sensor, level in levels.items()}
-        return summaries.withColumns(in_units).drop(*sensors)
+            sums = [
+                (F.sum(F.when(F.col("channel_no") == SENSORS.index(sensor), term)) * unit_factor(sensor)).alias(name)
+                for name, sensor in spectral.items()
+            ]
+            levels = _terms(self._long_spectra(samples)).groupBy(*self.keys).agg(*sums)
+            summaries = lookup(summaries, levels, self.keys, "left")
+        return summaries.select(*self.keys, "n_samples", *wanted)
 
     def _spectra(self) -> list[DataFrame]:
         """Per part, runs of ``magnitudes`` in counts from the frequency ``first_no``; one run for a short series."""
@@ -278,8 +288,38 @@ class Recordings:
         return long_magnitudes(segments.join(places, [*series_key, "segment_no"]), [*series_key, "varies"])
 
 
-def _mean_magnitudes(series: np.ndarray) -> np.ndarray:
-    return np.abs(np.fft.fft(series)).mean(axis=1, keepdims=True)
+def _values(channel: str) -> Column:
+    return F.col(f"samples.{channel}").cast("array<double>")
+
+
+def _figures(names: Sequence[str], factor: float, series: np.ndarray) -> np.ndarray:
+    """The named figures of equally long series of counts, in SI units, with NaN for those that are not defined."""
+    n, low, high = series.shape[1], series.min(axis=1), series.max(axis=1)
+    above = series - low[:, None]
+    centred = above - above.mean(axis=1, keepdims=True)
+    squares, mean_square = centred * centred, (series * series).mean(axis=1)
+    spread = squares.sum(axis=1)
+
+    def entropy() -> np.ndarray:
+        bins = np.fmin(ENTROPY_BINS * above / (high - low)[:, None], ENTROPY_BINS - 1).astype(int)
+        cells = bins + ENTROPY_BINS * np.arange(len(series))[:, None]
+        sizes = np.bincount(cells.ravel(), minlength=ENTROPY_BINS * len(series)).reshape(-1, ENTROPY_BINS)
+        return (sizes / n * np.log(n / np.maximum(sizes, 1))).sum(axis=1)
+
+    formulas = {
+        "mean_value": lambda: series.mean(axis=1) * factor,
+        "var_value": lambda: spread / (n - 1) * factor * factor,
+        "std_value": lambda: np.sqrt(spread / (n - 1)) * factor,
+        "mean_square": lambda: mean_square * factor * factor,
+        "rms": lambda: np.sqrt(mean_square) * factor,
+        "max_value": lambda: high * factor,
+        "skew": lambda: np.sqrt(n) * (squares * centred).sum(axis=1) / spread**1.5,
+        "excess_kurtosis": lambda: n * (squares * squares).sum(axis=1) / spread**2 - 3,
+        "entropy_nats": entropy,
+        "mean_magnitude": lambda: np.abs(np.fft.fft(series)).mean(axis=1) * factor,
+    }
+    with np.errstate(invalid="ignore"):
+        return np.column_stack([formulas[name]() for name in names])
 
 
 def _terms(spectra: DataFrame) -> DataFrame:

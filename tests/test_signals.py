@@ -6,7 +6,7 @@ from racketlab.operators.signals import SEGMENT_SAMPLES, SWING_KEY, Recordings
 from racketlab.plans import recordings, recordings_sql
 from racketlab.schema import AXES, CLASS_TITLES, unit_factor
 from racketlab.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 
 @pytest.mark.parametrize(
@@ -50,3 +50,13 @@ def test_distinct_counts_are_estimated_closely(spark, request, tables):
     for name, n_rows, *estimates in rows:
         assert n_rows == len(groups[name])
         assert estimates == pytest.approx(groups[name][list(SWING_KEY)].nunique().tolist(), rel=0.03)
+
+
+def test_short_recordings_are_summarised_without_a_row_per_sample_and_channel(spark):
+    rows = [(1, 0, 3, 0, 4, 1, 1, 1), (1, 1, 9, 0, 12, 1, 1, 1), (1, 1, 9, 0, 12, 1, 1, 1), (2, 0, 1, 1, 1, 1, 1, 1)]
+    features = Recordings.of(spark.createDataFrame(rows, ["recording_id", "sample_no", *AXES])).features()
+    assert "Generate" not in physical_plan(features)
+    (pair, lone), unit = features.orderBy("recording_id").collect(), unit_factor("a")
+    assert (pair.n_samples, pair.g_skewn, pair.g_kurt, pair.g_entropy, lone.ax_var) == (2, None, None, 0, None)
+    expected = 18 * unit**2, 15 * unit, -2, np.log(2)
+    assert (pair.ax_var, pair.a_fft, pair.a_kurt, pair.a_entropy) == pytest.approx(expected)
