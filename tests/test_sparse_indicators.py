@@ -73,3 +73,14 @@ def test_a_model_is_trained_from_a_processed_table_with_ten_thousand_indicators(
     assert len(rows) == 10_001 and set(rows.n_features) == {27 + 10_000}
     assert_sound_predictions(rows)
     assert (rows.y_pred == rows.testmode).all()
+
+
+def test_many_rows_with_few_indicators_are_searched_in_shared_scans(spark, table, monkeypatch):
+    monkeypatch.setattr(logistic, "MIN_NEWTON_ROWS", len(table))
+    monkeypatch.delattr(logistic.BalancedLogisticRegression, "fit_counted")
+    grid, x, labels = logistic.search_grid(spark.createDataFrame(table), FEATURES), dense(table), table.testmode.values
+    assert grid.fold_sizes == [60] * 5
+    for c_value, fold, score, _ in grid.folds():
+        held_out = table.fold_no == fold
+        predicted = optimal_probabilities(x[~held_out], labels[~held_out], x[held_out], c_value).argmax(axis=1)
+        assert score == pytest.approx(macro_f1(labels[held_out], predicted))
